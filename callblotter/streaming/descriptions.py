@@ -1,0 +1,79 @@
+"""Giving calls the description of their outcome code."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from callblotter.feeds.code_lists import editions_of
+from callblotter.functions.times import DAY, slot_number
+from callblotter.operators.codec import decode_calls
+from callblotter.operators.joins import lookup_join
+from callblotter.plans.evaluation import cached
+from callblotter.schemas import CODE_FIELDS, CRIME_TYPE
+from callblotter.streaming.runner import StreamJob
+
+_PERIOD_SECONDS = 7 * DAY
+
+
+def with_description(calls: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add `description`, null for unknown codes. A call comes once for each entry that has its code."""
+    entries = codes.select(F.col("disposition_code").alias("disposition"), "description")
+    return lookup_join(calls, entries, ["disposition"])
+
+
+def described_calls(events: DataFrame, codes: DataFrame, *extra: str) -> DataFrame:
+    """Every call as event time, crime type and described outcome, after any `extra` columns."""
+    described = with_description(events.select(*extra, "event_time", CRIME_TYPE, "disposition"), codes)
+    return described.select(*extra, F.col("event_time").alias("call_date_time"), CRIME_TYPE, "description")
+
+
+def describe_by_edition(calls: DataFrame, base_codes: DataFrame, editions: DataFrame) -> DataFrame:
+    """Add the `file_id` of the edition in force at each call's `msg_timestamp`, and its `description`.
+
+    Before the first edition `base_codes` apply, and `file_id` is null.
+    """
+    entries = editions.select("file_id", F.inline("entries")).unionByName(
+        base_codes.select(*CODE_FIELDS), allowMissingColumns=True
+    )
+    # Wrapped in a struct, the null `file_id` of the base list matches itself.
+    edition = F.struct("file_id").alias("edition")
+    return lookup_join(
+        _with_edition_in_force(calls, editions).select("*", edition),
+        entries.select(edition, F.col("disposition_code").alias("disposition"), "description"),
+        ["edition", "disposition"],
+    ).drop("edition")
+
+
+def _with_edition_in_force(calls: DataFrame, editions: DataFrame) -> DataFrame:
+    """An as-of join made an equi-join: each edition is listed under every week in which it is in force.
+
+    Calls after the week of the newest edition are looked up under that week.
+    """
+    successor = F.lead("delivered_at").over(Window.orderBy("delivered_at", "file_id"))
+    terms = editions.select("file_id", "delivered_at", successor.alias("replaced_at"))
+    first_week, last_week = (slot_number(name, _PERIOD_SECONDS) for name in ("delivered_at", "replaced_at"))
+    calendar = (
+        terms.select("*", F.explode(F.sequence(first_week, F.coalesce(last_week, first_week))).alias("week"))
+        .groupBy("week")
+        .agg(F.collect_list(F.struct("delivered_at", "file_id")).alias("candidates"))
+    )
+    newest_week = editions.agg(F.max(first_week)).first()[0]
+    dated = calls.withColumn("week", F.least(slot_number("msg_timestamp", _PERIOD_SECONDS), F.lit(newest_week)))
+    in_force = F.array_max(F.filter("candidates", lambda term: term["delivered_at"] <= F.col("msg_timestamp")))
+    return lookup_join(dated, calendar, ["week"]).select(*calls.columns, in_force["file_id"].alias("file_id"))
+
+
+def describe_with_refresh(job: StreamJob, base_codes: DataFrame, read_files: Callable[[], DataFrame]) -> DataFrame:
+    """Run the join while the code list changes. `read_files` is asked anew at every trigger."""
+    output = job.table(
+        "output", "msg_partition int, msg_offset bigint, disposition string, file_id bigint, description string"
+    )
+
+    def describe(calls: DataFrame, batch_id: int) -> None:
+        with cached(editions_of(read_files())) as editions:
+            output.add(describe_by_edition(calls, base_codes, editions).drop("msg_timestamp"), batch_id)
+
+    calls = decode_calls(job.messages(), ["disposition"])
+    job.for_each_batch(calls.select("msg_partition", "msg_offset", "msg_timestamp", "disposition"), describe)
+    return output.read()
