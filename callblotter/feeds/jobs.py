@@ -16,7 +16,7 @@ from callblotter.functions.json_text import utf8_text
 from callblotter.operators.codec import decode_calls, decode_files, encode_calls
 from callblotter.plans.workspace import new_folder
 from callblotter.schemas import CALL_FIELDS, CODE_FIELDS
-from callblotter.sources.tables import read_table
+from callblotter.sources.tables import read_for_parsing, read_table
 from callblotter.sources.topics import open_topic
 from callblotter.streaming.settings import DEFAULT_CAP, DEFAULT_TRIGGER_SECONDS
 
@@ -24,7 +24,7 @@ from callblotter.streaming.settings import DEFAULT_CAP, DEFAULT_TRIGGER_SECONDS
 def publish_call_files(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Send every record of the export files to `topic` as a keyless JSON message, and list the messages."""
     target = open_topic(spark, topic or new_folder(spark, "exported_calls"))
-    target.publish(publishing.file_payloads(read_table(spark, data_dir, "call_files")))
+    target.publish(publishing.file_payloads(_files(spark, data_dir)))
     return publishing.published_records(target.read())
 
 
@@ -38,7 +38,7 @@ def publish_archive_calls(spark: SparkSession, data_dir: str, topic: str | None
 def load_call_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the export files into a table with the call schema, setting unreadable files aside."""
     loader = CallLoader(spark, output_dir or new_folder(spark, "loaded_calls"))
-    loader.load(read_table(spark, data_dir, "call_files"))
+    loader.load(_files(spark, data_dir))
     return loader.calls.read()
 
 
@@ -55,7 +55,7 @@ def merge_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | Non
     failure during a long backfill costs only its last step.
     """
     daily = DailyCounts(spark, output_dir or new_folder(spark, "daily_counts"))
-    daily.update(read_table(spark, data_dir, "call_files"), runs)
+    daily.update(_files(spark, data_dir), runs)
     return daily.counts.read()
 
 
@@ -69,7 +69,7 @@ def merge_code_editions(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def profile_call_files(spark: SparkSession, data_dir: str, preview: int = 5) -> DataFrame:
     """Print the first records of the export files, and profile their fields, dates and types."""
-    files = read_table(spark, data_dir, "call_files")
+    files = _files(spark, data_dir)
     records.show_first_records(files, preview)
     return records.profile_export(files)
 
@@ -83,24 +83,24 @@ def profile_code_files(spark: SparkSession, data_dir: str, preview: int = 100) -
 
 def infer_call_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the schema of the export files from all their records, and compare it with the call schema."""
-    return records.field_kinds(read_table(spark, data_dir, "call_files"))
+    return records.field_kinds(_files(spark, data_dir))
 
 
 def reconcile_files_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the calls that are lost, unexpected, changed or repeated on the topic, judged by the export files."""
-    return topic_health.reconcile(read_table(spark, data_dir, "call_files"), _messages(spark, data_dir))
+    return topic_health.reconcile(_files(spark, data_dir), _messages(spark, data_dir))
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each partition for balance, offset gaps and stamps out of order."""
-    return topic_health.audit_partitions(_messages(spark, data_dir))
+    return topic_health.audit_partitions(read_table(spark, data_dir, "call_messages"))
 
 
 def topic_arrival_rate(
     spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP, trigger_seconds: int = DEFAULT_TRIGGER_SECONDS
 ) -> DataFrame:
     """Compare the sender's pace, day by day, with what a job takes per trigger."""
-    return topic_health.arrival_rate(_messages(spark, data_dir), cap, trigger_seconds)
+    return topic_health.arrival_rate(read_table(spark, data_dir, "call_messages"), cap, trigger_seconds)
 
 
 def watermark_lateness_study(
@@ -118,4 +118,8 @@ def approx_delivery_delay_quantiles(
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "call_messages")
+    return read_for_parsing(spark, data_dir, "call_messages")
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "call_files")

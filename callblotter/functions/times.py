@@ -12,10 +12,8 @@ DAY = 24 * HOUR
 HOURS_PER_WEEK = 168
 
 _USUAL_TIME = r"^[1-9]\d{3}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?\z"
-_ISO_TIME = (
-    r"^\s*((?!0000)\d{4}-\d\d-\d\d)"
-    r"(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\s*\z"
-)
+_LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?|(?=\s*\z))"
+_ISO_TIME = rf"^\s*({_LOCAL_TIME})(?:Z|([+-]\d\d(?::?\d\d)?))?\s*\z"
 
 
 def parse_time(text: Column) -> Column:
@@ -24,16 +22,9 @@ def parse_time(text: Column) -> Column:
     A plain cast would not do: it reads `2024` or `12:30` as times, rejects a zone that follows the
     minutes, and applies the session's zone. So the text is first spelled out in full.
     """
-
-    def part(group: int, default: str) -> Column:
-        return F.regexp_replace(F.regexp_extract(text, _ISO_TIME, group), "^$", default)
-
-    spelled_out = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return (
-        F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z")))
-        .when(text.rlike(_ISO_TIME), spelled_out)
-        .try_cast("timestamp")
-    )
+    local, offset = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2))
+    spelled_out = F.concat(F.overlay(F.lit("0000-00-00T00:00:00"), local, 1), F.lit("UTC"), offset)
+    return F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z"))).otherwise(spelled_out).try_cast("timestamp")
 
 
 def as_utc(moment: datetime | str) -> datetime:

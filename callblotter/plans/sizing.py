@@ -7,9 +7,24 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 16
 
+# By default Spark gives a scan task at least 4 MB of files. A sixteenth of that, as compressed JSON,
+# already takes longer to parse than to shuffle.
+_BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
+_BYTES_PER_PARSING_TASK = _BYTES_PER_SCAN_TASK // 16
+
 
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of `rows`, measured by a pass over them rather than guessed from files."""
     contents = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
     row_bytes = F.octet_length(contents) + _BYTES_PER_FIELD * len(rows.columns)
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def spread_for_parsing(rows: DataFrame, stored_bytes: int, *keys: str) -> DataFrame:
+    """Shuffle an input by `keys` if its files are so small that most cores would idle while it is parsed.
+
+    An input that fills the cores by itself, as any large one does, is left alone.
+    """
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, stored_bytes // _BYTES_PER_PARSING_TASK)
+    scan_tasks = stored_bytes // _BYTES_PER_SCAN_TASK + 1
+    return rows.repartition(tasks, *keys) if tasks > 2 * scan_tasks else rows

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from callblotter.sources.filesystem import Location
 
+MIN_SEGMENT_ROWS = 3000
 MAX_SEGMENT_ROWS = 250_000
 
 _STAMP_STEP_MS = 1000
@@ -24,7 +25,8 @@ def capped_stream(messages: DataFrame, cap: int, order: Sequence[str], work_dir:
     the same `work_dir`, a later call cuts only the files that have arrived since.
     """
     spark = messages.sparkSession
-    segments_per_batch = math.ceil(cap / MAX_SEGMENT_ROWS)
+    one_per_core = min(spark.sparkContext.defaultParallelism, cap // MIN_SEGMENT_ROWS)
+    segments_per_batch = max(one_per_core, math.ceil(cap / MAX_SEGMENT_ROWS))
     segment_rows = cap // segments_per_batch
     segments = Location(spark, f"{work_dir}/segments")
     segments.make_folder()

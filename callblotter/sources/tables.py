@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callblotter import schemas
+from callblotter.plans.sizing import spread_for_parsing
+from callblotter.sources.filesystem import Location
 from callblotter.sources.topics import Topic, open_topic
 
 TABLE_SCHEMAS = {
@@ -14,6 +16,11 @@ TABLE_SCHEMAS = {
     "tuning_runs": schemas.TUNING_RUN_SCHEMA,
     "progress_reports": schemas.PROGRESS_LOG_SCHEMA,
 }
+_EVEN_KEYS = {
+    "call_messages": ("msg_partition", "msg_offset"),
+    "call_files": ("file_id",),
+    "progress_reports": ("run_id", "logged_at"),
+}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -25,6 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table whose JSON text will be parsed, making sure that the work reaches all cores."""
+    rows = read_table(spark, data_dir, table)
+    stored_bytes = Location(spark, table_path(data_dir, table)).total_bytes()
+    return spread_for_parsing(rows, stored_bytes, *_EVEN_KEYS[table])
+
+
 def call_topic(spark: SparkSession, data_dir: str, address: str | None = None) -> Topic:
     """The topic at `address`, or else the data folder's `call_messages`."""
     return open_topic(spark, address or table_path(data_dir, "call_messages"))

@@ -12,6 +12,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callblotter.plans.sizing import spread_for_parsing
 from callblotter.schemas import MESSAGE_SCHEMA
 from callblotter.sources.filesystem import Location
 from callblotter.sources.segments import capped_stream
@@ -101,12 +102,13 @@ class FolderTopic:
 
     def stream(self, cap: int | None, work_dir: str, order: Sequence[str] = OFFSET_ORDER) -> DataFrame:
         """The messages as a stream. With a cap, its micro-batches follow each other in `order`."""
-        path = self.path
-        if Location(self.spark, path).is_file():
-            # The file source refuses the path of a single file but accepts a glob that matches it.
-            path = f"{path[:-1]}[{path[-1]}]"
+        location = Location(self.spark, self.path)
+        # The file source refuses the path of a single file but accepts a glob that matches it.
+        path = f"{self.path[:-1]}[{self.path[-1]}]" if location.is_file() else self.path
         messages = self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(path)
-        return messages if cap is None else capped_stream(messages, cap, order, work_dir)
+        if cap is not None:
+            return capped_stream(messages, cap, order, work_dir)
+        return spread_for_parsing(messages, location.total_bytes(), *OFFSET_ORDER)
 
     def publish(self, payloads: DataFrame) -> None:
         """Send each row's `msg_value`, and `msg_headers` if present, as a message without a key.

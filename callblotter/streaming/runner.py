@@ -27,11 +27,13 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On mounted disks the default manager starts a shell process for every rename of a checkpoint file.
-_DIRECT_RENAMES = {
+# On a mounted disk the default manager starts shell processes for every rename of a checkpoint file,
+# and Hadoop already keeps a checksum beside each file.
+_MOUNTED_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _POLL_SECONDS = 0.1
 _session_settings_lock = Lock()
@@ -109,7 +111,7 @@ class StreamJob:
         if large_state:
             fallbacks |= _STATE_ON_DISK
         if Location(self.spark, self.folder).is_mounted():
-            fallbacks |= _DIRECT_RENAMES
+            fallbacks |= _MOUNTED_DISK
         with _session_settings_lock:
             before = {key: conf.get(key, None) for key in fallbacks}
             chosen = {key: before[key] or fallback for key, fallback in fallbacks.items()}
