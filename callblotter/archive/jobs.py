@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callblotter.archive import outcomes, places, profile, quality, summaries, trends
 from callblotter.functions.times import HOUR, utc_month
+from callblotter.operators.calls import count_by_type, described_calls
 from callblotter.operators.codec import with_event_time
 from callblotter.plans.workspace import new_folder
 from callblotter.schemas import CRIME_TYPE
 from callblotter.sources.tables import read_table
 from callblotter.sources.versioned import store
-from callblotter.streaming.descriptions import described_calls
 
 
 def archive_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +60,11 @@ def code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.code_usage(_calls(spark, data_dir), read_table(spark, data_dir, "radio_codes"))
 
 
+def count_archive_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the archived calls per crime type by the rules of the running count, so that the two compare."""
+    return count_by_type(with_event_time(_calls(spark, data_dir)))
+
+
 def describe_archive_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every call with the description of its outcome, partitioned by month."""
     events = with_event_time(_calls(spark, data_dir)).withColumn("call_month", utc_month("event_time"))

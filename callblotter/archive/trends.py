@@ -60,11 +60,9 @@ def monthly_change(calls: DataFrame) -> DataFrame:
 
 def weekly_load(calls: DataFrame) -> DataFrame:
     """Each agency's calls and arrests in all 168 hours of the week, the quiet ones included."""
-    busy_hours = (
-        timed_calls(calls)
-        .groupBy("agency_id", utc_hour_of_week("event_time").alias("hour"))
-        .agg(F.struct(F.count("*").alias("calls"), F.count_if(F.col("disposition") == ARREST).alias("arrests")).alias("load"))
-    )
+    tallies = F.struct(F.count("*").alias("calls"), F.count_if(F.col("disposition") == ARREST).alias("arrests"))
+    by_hour = timed_calls(calls).groupBy("agency_id", utc_hour_of_week("event_time").alias("hour"))
+    busy_hours = by_hour.agg(tallies.alias("load"))
     weeks = busy_hours.groupBy("agency_id").agg(
         F.map_from_entries(F.collect_list(F.struct("hour", "load"))).alias("week"), F.sum("load.calls").alias("total")
     )

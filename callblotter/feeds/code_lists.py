@@ -3,21 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callblotter.functions.json_text import parse_records
+from callblotter.operators.codec import decode_editions
 from callblotter.operators.ranking import greatest_per_key
-from callblotter.plans.evaluation import with_columns_once
-from callblotter.schemas import CODE_FIELDS, CODE_SCHEMA
+from callblotter.schemas import CODE_FIELDS
 from callblotter.sources.versioned import VersionedTable
 
 EDITION_ORDER = ("delivered_at", "file_id")
 
 
-def editions_of(files: DataFrame) -> DataFrame:
-    """The readable code files, each with its array of `entries`."""
-    parsed = with_columns_once(files, entries=parse_records(F.col("content"), CODE_SCHEMA))
-    return parsed.where(F.col("entries").isNotNull()).select(*EDITION_ORDER, "entries")
-
-
 class MergedCodes:
     """A lookup table with one row per code that any edition has had, so a join never multiplies calls.
 
@@ -39,7 +32,7 @@ class MergedCodes:
 
     def apply_files(self, files: DataFrame) -> None:
         # An empty edition retires every code, so it is recorded too, as an entry without a code.
-        self._upsert(editions_of(files).select(*EDITION_ORDER, F.inline_outer("entries")))
+        self._upsert(decode_editions(files).select(*EDITION_ORDER, F.inline_outer("entries")))
 
     def read(self) -> DataFrame:
         """Each code with its description, its edition, and whether the newest edition has `retired` it."""

@@ -1,7 +1,8 @@
 """Entry points of the jobs that load, publish and check the inputs.
 
-Each takes a session and a data folder. Jobs that write keep their tables below `output_dir`, and
-continue what an earlier run left there; without it they use a new folder.
+Each takes a session and a data folder. Delivered files come from its tables `call_files` and `code_files`,
+or from the JSON files at `json_path` if that is given. Jobs that write keep their tables below
+`output_dir`, and continue what an earlier run left there; without it they use a new folder.
 """
 
 from collections.abc import Sequence
@@ -9,22 +10,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callblotter.feeds import publishing, records, topic_health
+from callblotter.feeds import pace, publishing, records, topic_health
 from callblotter.feeds.code_lists import MergedCodes
 from callblotter.feeds.loading import CallLoader, DailyCounts
 from callblotter.functions.json_text import utf8_text
 from callblotter.operators.codec import decode_calls, decode_files, encode_calls
 from callblotter.plans.workspace import new_folder
 from callblotter.schemas import CALL_FIELDS, CODE_FIELDS
-from callblotter.sources.tables import read_for_parsing, read_table
+from callblotter.sources.json_files import read_deliveries
+from callblotter.sources.tables import call_topic, read_for_parsing, read_table
 from callblotter.sources.topics import open_topic
 from callblotter.streaming.settings import DEFAULT_CAP, DEFAULT_TRIGGER_SECONDS
 
 
-def publish_call_files(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+def publish_call_files(
+    spark: SparkSession, data_dir: str, topic: str | None = None, json_path: str | None = None
+) -> DataFrame:
     """Send every record of the export files to `topic` as a keyless JSON message, and list the messages."""
     target = open_topic(spark, topic or new_folder(spark, "exported_calls"))
-    target.publish(publishing.file_payloads(_files(spark, data_dir)))
+    target.publish(publishing.file_payloads(_call_files(spark, data_dir, json_path)))
     return publishing.published_records(target.read())
 
 
@@ -35,91 +39,125 @@ def publish_archive_calls(spark: SparkSession, data_dir: str, topic: str | None
     return decode_calls(target.read()).select(*CALL_FIELDS, utf8_text("msg_value").alias("message"))
 
 
-def load_call_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_call_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, json_path: str | None = None
+) -> DataFrame:
     """Load the export files into a table with the call schema, setting unreadable files aside."""
     loader = CallLoader(spark, output_dir or new_folder(spark, "loaded_calls"))
-    loader.load(_files(spark, data_dir))
+    loader.load(_call_files(spark, data_dir, json_path))
     return loader.calls.read()
 
 
-def load_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_code_files(spark: SparkSession, data_dir: str, json_path: str | None = None) -> DataFrame:
     """List the entries of the delivered code lists, with the code named as in a call, ready to be joined."""
-    entries = decode_files(read_table(spark, data_dir, "code_files"), CODE_FIELDS)
+    entries = decode_files(_code_files(spark, data_dir, json_path), CODE_FIELDS)
     return entries.select("file_id", F.col("disposition_code").alias("disposition"), "description")
 
 
-def merge_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
+def merge_daily_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, json_path: str | None = None, runs: int = 2
+) -> DataFrame:
     """Bring the stored counts per day and crime type up to date with the delivered export files.
 
     The new files are taken in order of delivery, in up to `runs` steps that are each committed, so a
     failure during a long backfill costs only its last step.
     """
     daily = DailyCounts(spark, output_dir or new_folder(spark, "daily_counts"))
-    daily.update(_files(spark, data_dir), runs)
+    daily.update(_call_files(spark, data_dir, json_path), runs)
     return daily.counts.read()
 
 
-def merge_code_editions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_code_editions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, json_path: str | None = None
+) -> DataFrame:
     """Merge all editions of the code list into one lookup table that also keeps retired codes."""
     merged = MergedCodes(spark, output_dir or new_folder(spark, "merged_codes"))
     merged.apply_base(read_table(spark, data_dir, "radio_codes"))
-    merged.apply_files(read_table(spark, data_dir, "code_files"))
+    merged.apply_files(_code_files(spark, data_dir, json_path))
     return merged.read()
 
 
-def profile_call_files(spark: SparkSession, data_dir: str, preview: int = 5) -> DataFrame:
+def profile_call_files(spark: SparkSession, data_dir: str, json_path: str | None = None, preview: int = 5) -> DataFrame:
     """Print the first records of the export files, and profile their fields, dates and types."""
-    files = _files(spark, data_dir)
+    files = _call_files(spark, data_dir, json_path)
     records.show_first_records(files, preview)
     return records.profile_export(files)
 
 
-def profile_code_files(spark: SparkSession, data_dir: str, preview: int = 100) -> DataFrame:
+def profile_code_files(
+    spark: SparkSession, data_dir: str, json_path: str | None = None, preview: int = 100
+) -> DataFrame:
     """Print the first entries of the code files, and count entries and filled values per file and field."""
-    files = read_table(spark, data_dir, "code_files")
+    files = _code_files(spark, data_dir, json_path)
     records.show_first_records(files, preview)
     return records.filled_values_per_file(files)
 
 
-def infer_call_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_call_file_schema(spark: SparkSession, data_dir: str, json_path: str | None = None) -> DataFrame:
     """Derive the schema of the export files from all their records, and compare it with the call schema."""
-    return records.field_kinds(_files(spark, data_dir))
+    return records.field_kinds(_call_files(spark, data_dir, json_path))
+
+
+def audit_call_deliveries(spark: SparkSession, data_dir: str, json_path: str | None = None) -> DataFrame:
+    """Tell for each export file whether it is new, a repeat, empty or unreadable, and so must be asked for again."""
+    return records.delivery_status(_call_files(spark, data_dir, json_path))
 
 
-def reconcile_files_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_files_with_topic(
+    spark: SparkSession, data_dir: str, topic: str | None = None, json_path: str | None = None
+) -> DataFrame:
     """Find the calls that are lost, unexpected, changed or repeated on the topic, judged by the export files."""
-    return topic_health.reconcile(_files(spark, data_dir), _messages(spark, data_dir))
+    return topic_health.reconcile(_call_files(spark, data_dir, json_path), _messages_to_parse(spark, data_dir, topic))
 
 
-def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_partition_audit(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Check each partition for balance, offset gaps and stamps out of order."""
-    return topic_health.audit_partitions(read_table(spark, data_dir, "call_messages"))
+    return topic_health.audit_partitions(call_topic(spark, data_dir, topic).read())
 
 
 def topic_arrival_rate(
-    spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP, trigger_seconds: int = DEFAULT_TRIGGER_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    topic: str | None = None,
+    cap: int = DEFAULT_CAP,
+    trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
 ) -> DataFrame:
     """Compare the sender's pace, day by day, with what a job takes per trigger."""
-    return topic_health.arrival_rate(read_table(spark, data_dir, "call_messages"), cap, trigger_seconds)
+    return pace.arrival_rate(call_topic(spark, data_dir, topic).read(), cap, trigger_seconds)
+
+
+def topic_backlog_by_cap(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str | None = None,
+    caps: Sequence[int] = (10, 200, DEFAULT_CAP, 5000),
+    trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
+) -> DataFrame:
+    """Show per day how many messages would have had to wait, and how long, under each candidate cap."""
+    return pace.backlog(call_topic(spark, data_dir, topic).read(), caps, trigger_seconds)
 
 
 def watermark_lateness_study(
-    spark: SparkSession, data_dir: str, delays_in_minutes: Sequence[int] = (1, 10, 60)
+    spark: SparkSession, data_dir: str, topic: str | None = None, delays_in_minutes: Sequence[int] = (1, 10, 60)
 ) -> DataFrame:
     """Count per day the calls that each candidate watermark would treat as late."""
-    return topic_health.lateness(_messages(spark, data_dir), delays_in_minutes)
+    return pace.lateness(_messages_to_parse(spark, data_dir, topic), delays_in_minutes)
 
 
 def approx_delivery_delay_quantiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)
+    spark: SparkSession, data_dir: str, topic: str | None = None, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Estimate per day how long calls take to reach the topic: the median and the tail."""
-    return topic_health.delivery_delays(_messages(spark, data_dir), percents)
+    return pace.delivery_delays(_messages_to_parse(spark, data_dir, topic), percents)
+
+
+def _messages_to_parse(spark: SparkSession, data_dir: str, topic: str | None) -> DataFrame:
+    return open_topic(spark, topic).read() if topic else read_for_parsing(spark, data_dir, "call_messages")
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "call_messages")
+def _call_files(spark: SparkSession, data_dir: str, json_path: str | None) -> DataFrame:
+    return read_deliveries(spark, json_path) if json_path else read_for_parsing(spark, data_dir, "call_files")
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "call_files")
+def _code_files(spark: SparkSession, data_dir: str, json_path: str | None) -> DataFrame:
+    return read_deliveries(spark, json_path) if json_path else read_table(spark, data_dir, "code_files")

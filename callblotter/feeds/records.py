@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from callblotter.functions import json_text
+from callblotter.functions.conditions import first_that_applies
+from callblotter.functions.digests import text_digest
 from callblotter.functions.json_text import ANY_OBJECT, last_entries, parse_records
+from callblotter.operators.joins import attach
 from callblotter.plans.evaluation import with_columns_once
 from callblotter.plans.workspace import checkpoint
 from callblotter.schemas import CALL_FIELDS, CRIME_TYPE
@@ -41,6 +44,24 @@ def show_first_records(files: DataFrame, count: int) -> None:
         record_texts(files).show(count, truncate=False)
 
 
+def delivery_status(files: DataFrame) -> DataFrame:
+    """Each file's records and `status`: unreadable, empty, a repeat of the file `repeat_of`, or new."""
+    records = F.array_size(parse_records(F.col("content"), StructType())).cast("bigint")
+    listed = checkpoint(files.withColumns({"records": records, "digest": text_digest("content")}).drop("content"))
+    firsts = (
+        listed.where(F.col("records") > 0)
+        .groupBy("digest")
+        .agg(F.min(F.struct("delivered_at", "file_id"))["file_id"].alias("first_id"))
+    )
+    repeat_of = F.nullif("first_id", "file_id")
+    status = first_that_applies(
+        unreadable=F.col("records").isNull(), empty=F.col("records") == 0, repeat=repeat_of.isNotNull()
+    ).otherwise("new")
+    return attach(listed, firsts, ["digest"], "left").select(
+        "file_id", "file_name", "delivered_at", status.alias("status"), "records", repeat_of.alias("repeat_of")
+    )
+
+
 def filled_values_per_file(files: DataFrame) -> DataFrame:
     """For each file and key found in it: the file's records, and those in which the key is not null."""
     return (

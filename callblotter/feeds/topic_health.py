@@ -1,22 +1,14 @@
-"""Checks of the topic as a whole: completeness, order, pace and lateness."""
-
-from collections.abc import Sequence
+"""Checks that the topic is complete and in order."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callblotter.functions.conditions import first_that_applies
 from callblotter.functions.digests import row_digest
-from callblotter.functions.times import MICROS_PER_SECOND, MINUTE, slot_number, slot_start, utc_day
-from callblotter.operators.codec import decode_calls, decode_files, decode_timed_calls
-from callblotter.operators.ordered import with_previous, with_running
-from callblotter.plans.workspace import checkpoint
+from callblotter.operators.codec import decode_calls, decode_files
+from callblotter.operators.ordered import ROWS_PER_BLOCK, same_as_previous, steps_where
 from callblotter.schemas import CALL_FIELDS
 
-OFFSETS_PER_BLOCK = 100_000
-
-_QUANTILE_ACCURACY = 1000
-
 
 def reconcile(files: DataFrame, messages: DataFrame) -> DataFrame:
     """Compare export files and topic call by call. A version of a call is the tuple of its fields."""
@@ -43,84 +35,34 @@ def reconcile(files: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def audit_partitions(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
+def audit_partitions(messages: DataFrame, offsets_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Per partition: its share of the messages, its offset gaps and its stamps that run backwards."""
-    offset, stamp, count = F.col("msg_offset"), F.col("msg_timestamp"), F.count("*")
-    neighbours = with_previous(
-        messages.select("msg_partition", offset, stamp, F.octet_length("msg_value").alias("size")),
-        ["msg_offset", "msg_timestamp"],
-        keys=["msg_partition"],
-        order=["msg_offset"],
-        block=F.floor(offset / offsets_per_block),
+    is_gap = F.col("msg_offset") - 1 > F.col("previous.msg_offset")
+    is_reversal = F.col("msg_timestamp") < F.col("previous.msg_timestamp")
+    odd_steps = steps_where(
+        messages.select("msg_partition", "msg_offset", "msg_timestamp"),
+        same_as_previous("msg_partition") & (is_gap | is_reversal),
+        order=["msg_partition", "msg_offset"],
+        block=F.struct("msg_partition", F.floor(F.col("msg_offset") / offsets_per_block)),
     )
-    partitions = neighbours.groupBy("msg_partition").agg(
-        count.alias("messages"),
-        F.min(offset).alias("first_offset"),
-        F.max(offset).alias("last_offset"),
-        F.count_if(offset - F.col("previous.msg_offset") > 1).alias("gaps"),
-        F.count_if(stamp < F.col("previous.msg_timestamp")).alias("stamp_reversals"),
-        (F.max(offset) - F.min(offset) + 1 - count).alias("missing_offsets"),
-        F.coalesce(F.sum("size"), F.lit(0)).alias("value_bytes"),
+    faults = odd_steps.groupBy("msg_partition").agg(
+        F.count_if(is_gap).alias("gaps"), F.count_if(is_reversal).alias("stamp_reversals")
     )
-    share = F.col("messages") / F.sum("messages").over(Window.partitionBy())
-    return partitions.select("msg_partition", "messages", share.alias("share"), *partitions.columns[2:])
-
-
-def messages_per_slot(messages: DataFrame, seconds: int) -> DataFrame:
-    """The number of `messages` sent in each `slot` of `seconds` that has any."""
-    return messages.groupBy(slot_start("msg_timestamp", seconds).alias("slot")).agg(F.count("*").alias("messages"))
-
-
-def arrival_rate(messages: DataFrame, cap: int, trigger_seconds: int) -> DataFrame:
-    """Per day: how many trigger intervals brought messages, how many more than `cap`, and the fullest."""
-    sent = F.col("messages")
-    return (
-        messages_per_slot(messages, trigger_seconds)
-        .groupBy(utc_day("slot").alias("arrival_day"))
-        .agg(
-            F.sum(sent).alias("messages"),
-            F.count("*").alias("busy_slots"),
-            F.count_if(sent > cap).alias("slots_over_cap"),
-            F.min(F.struct(-sent, "slot"))["slot"].alias("peak_start"),
-            F.max(sent).alias("peak_messages"),
-            (F.max(sent) / trigger_seconds).alias("peak_per_second"),
-        )
+    totals = messages.groupBy("msg_partition").agg(
+        F.count("*").alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.sum(F.octet_length("msg_value")).alias("value_bytes"),
     )
-
-
-def lateness(messages: DataFrame, delays_in_minutes: Sequence[int]) -> DataFrame:
-    """Per day and watermark delay: the calls that trail the newest call sent before them by more than it.
-
-    Calls with one stamp are ordered by event time, so they cannot make each other late.
-    """
-    arrivals = checkpoint(decode_timed_calls(messages).groupBy("msg_timestamp", "event_time").count())
-    with_frontier = with_running(
-        arrivals,
-        "frontier",
-        F.max,
-        "event_time",
-        order=["msg_timestamp", "event_time"],
-        block=slot_number("msg_timestamp", MINUTE),
-    )
-    lag = F.unix_micros("frontier") - F.unix_micros("event_time")
-    is_late = lag > F.col("delay_minutes").cast("bigint") * MINUTE * MICROS_PER_SECOND
-    return (
-        with_frontier.withColumn("delay_minutes", F.explode(F.lit(sorted(set(delays_in_minutes)))))
-        .groupBy(utc_day("msg_timestamp").alias("arrival_day"), "delay_minutes")
-        .agg(F.sum("count").alias("messages"), F.sum(F.when(is_late, F.col("count")).otherwise(0)).alias("late"))
-        .withColumn("late_share", F.col("late") / F.col("messages"))
-    )
-
-
-def delivery_delays(messages: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per day: quantiles of the seconds from a call to its message, off by at most 0.1% in rank."""
-    delay = (F.unix_micros("msg_timestamp") - F.unix_micros("event_time")) / MICROS_PER_SECOND
-    quantiles = F.percentile_approx(delay, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    return (
-        decode_timed_calls(messages)
-        .groupBy(utc_day("msg_timestamp").alias("arrival_day"))
-        .agg(
-            F.count("*").alias("messages"),
-            *(quantiles[index].alias(f"p{percent}_seconds") for index, percent in enumerate(percents)),
-        )
+    partitions = totals.join(faults, "msg_partition", "left").fillna(0)
+    return partitions.select(
+        "msg_partition",
+        "messages",
+        (F.col("messages") / F.sum("messages").over(Window.partitionBy())).alias("share"),
+        "first_offset",
+        "last_offset",
+        "gaps",
+        "stamp_reversals",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).alias("missing_offsets"),
+        "value_bytes",
     )

@@ -11,7 +11,6 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 HOURS_PER_WEEK = 168
 
-_USUAL_TIME = r"^[1-9]\d{3}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?\z"
 _LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?|(?=\s*\z))"
 _ISO_TIME = rf"^\s*({_LOCAL_TIME})(?:Z|([+-]\d\d(?::?\d\d)?))?\s*\z"
 
@@ -20,11 +19,18 @@ def parse_time(text: Column) -> Column:
     """An ISO date or date-time as an instant, else null. Text without a zone means UTC.
 
     A plain cast would not do: it reads `2024` or `12:30` as times, rejects a zone that follows the
-    minutes, and applies the session's zone. So the text is first spelled out in full.
+    minutes, and applies the session's zone. So the text is first spelled out in full. Pattern and zone
+    cost several times as much as the cast, so times in the usual form skip whatever they can of that.
     """
     local, offset = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2))
     spelled_out = F.concat(F.overlay(F.lit("0000-00-00T00:00:00"), local, 1), F.lit("UTC"), offset)
-    return F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z"))).otherwise(spelled_out).try_cast("timestamp")
+    in_utc = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(_has_usual_form(text), in_utc).otherwise(spelled_out).try_cast("timestamp")
+
+
+def _has_usual_form(text: Column) -> Column:
+    """Of the texts that a cast accepts, only those like `2024-03-07T22:42:00.000` pass."""
+    return (F.octet_length(text) == 23) & text.endswith(".000") & (text >= "1") & (F.substring(text, 5, 1) == "-")
 
 
 def as_utc(moment: datetime | str) -> datetime:
@@ -66,6 +72,4 @@ def utc_hour_of_week(time: Column | str) -> Column:
 def utc_clock(time: Column | str) -> Column:
     """The UTC time of day as `HH:mm`."""
     minute = F.pmod(slot_number(time, MINUTE), 60)
-    return F.concat(
-        F.lpad(utc_hour(time).cast("string"), 2, "0"), F.lit(":"), F.lpad(minute.cast("string"), 2, "0")
-    )
+    return F.concat(F.lpad(utc_hour(time).cast("string"), 2, "0"), F.lit(":"), F.lpad(minute.cast("string"), 2, "0"))

@@ -1,44 +1,40 @@
 """Incidents: separate calls about the same happening."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callblotter.functions.conditions import is_filled
-from callblotter.functions.times import MICROS_PER_SECOND, slot_number
+from callblotter.functions.times import MICROS_PER_SECOND
 from callblotter.operators.codec import timed_calls
 from callblotter.operators.components import component_labels
 from callblotter.operators.joins import attach
-from callblotter.operators.ordered import with_session
+from callblotter.operators.ordered import in_blocks, same_as_previous, steps_where
 from callblotter.schemas import CRIME_TYPE
 
-_SCENE = (CRIME_TYPE, "place_kind", "place")
+_SCENE = ("place", CRIME_TYPE, "place_kind")
 
 
 def incident_links(calls: DataFrame, within_seconds: int) -> DataFrame:
     """Links that connect calls of one type at one address or landmark at most `within_seconds` apart.
 
-    The calls in one slot of that length are all linked, so slots are summarised first and then chained
-    into bursts. Every call is linked to the least call number of its burst.
+    Two calls that close are also connected by way of the calls between them, so each is linked only to
+    the one before it.
     """
     sightings = (
         timed_calls(calls.where(is_filled("crime_id")), CRIME_TYPE)
-        .unpivot(["crime_id", CRIME_TYPE, "event_time"], ["address", "common_location"], "place_kind", "place")
+        .withColumn("moment", F.unix_micros("event_time"))
+        .unpivot(["crime_id", CRIME_TYPE, "moment"], ["address", "common_location"], "place_kind", "place")
         .where(is_filled("place"))
-        .withColumn("slot", slot_number("event_time", within_seconds))
+        .distinct()
     )
-    slots = sightings.groupBy(*_SCENE, "slot").agg(
-        F.min(F.unix_micros("event_time")).alias("first"),
-        F.max(F.unix_micros("event_time")).alias("last"),
-        F.min("crime_id").alias("least_id"),
-        F.max("crime_id").alias("greatest_id"),
+    follows_closely = F.col("moment") - F.col("previous.moment") <= within_seconds * MICROS_PER_SECOND
+    steps = steps_where(
+        in_blocks(sightings, [*_SCENE, "moment", "crime_id"]),
+        same_as_previous(*_SCENE) & follows_closely,
+        order=["position"],
+        block=F.col("block"),
     )
-    anchors = (
-        with_session(slots, _SCENE, F.col("first"), F.col("last"), within_seconds * MICROS_PER_SECOND)
-        .withColumn("anchor", F.min("least_id").over(Window.partitionBy(*_SCENE, "session")))
-        .where(F.col("greatest_id") != F.col("anchor"))
-        .select(*_SCENE, "slot", "anchor")
-    )
-    return attach(sightings, anchors, [*_SCENE, "slot"]).select("crime_id", "anchor")
+    return steps.select("crime_id", F.col("previous.crime_id").alias("earlier_id"))
 
 
 def call_incidents(calls: DataFrame, within_seconds: int) -> DataFrame:

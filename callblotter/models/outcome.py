@@ -41,7 +41,8 @@ def apply_rules(calls: DataFrame, rules: DataFrame) -> DataFrame:
     best = rules.where(F.col("level") == 0).select(verdict).scalar()
     for level in range(1, len(CONTEXT) + 1):
         context, name = CONTEXT[:level], f"verdict_{level}"
-        scored = attach(scored, rules.where(F.col("level") == level).select(*context, verdict.alias(name)), context, "left")
+        verdicts = rules.where(F.col("level") == level).select(*context, verdict.alias(name))
+        scored = attach(scored, verdicts, context, "left")
         best = F.coalesce(name, best)
     return scored.withColumn("best", best).select(*calls.columns, "best.*")
 

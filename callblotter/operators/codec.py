@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callblotter.functions.conditions import all_present
-from callblotter.functions.json_text import may_hold_text, parse_json, parse_records, utf8_text
+from callblotter.functions.json_text import KEEP_NULLS, may_hold_text, parse_json, parse_records, utf8_text
 from callblotter.functions.times import parse_time
 from callblotter.plans.evaluation import with_columns_once
-from callblotter.schemas import CALL_FIELDS, CRIME_TYPE, text_schema
-from callblotter.sources.json_files import KEEP_NULLS
+from callblotter.schemas import CALL_FIELDS, CODE_SCHEMA, CRIME_TYPE, text_schema
 
 
 def encode_calls(calls: DataFrame) -> DataFrame:
@@ -32,6 +31,12 @@ def decode_files(files: DataFrame, fields: Sequence[str] = CALL_FIELDS) -> DataF
     return files.select("*", F.inline(parse_records(F.col("content"), text_schema(fields)))).drop("content")
 
 
+def decode_editions(files: DataFrame) -> DataFrame:
+    """The readable editions of the code list, each with its array of `entries`."""
+    parsed = with_columns_once(files, entries=parse_records(F.col("content"), CODE_SCHEMA))
+    return parsed.where(F.col("entries").isNotNull()).select("delivered_at", "file_id", "entries")
+
+
 def with_event_time(calls: DataFrame) -> DataFrame:
     """Add `event_time`: the call's `call_date_time` as an instant, null where it is unreadable."""
     return with_columns_once(calls, event_time=parse_time(F.col("call_date_time")))

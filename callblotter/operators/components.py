@@ -1,15 +1,16 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by repeated local contraction.
 
-In each pass every node takes the label of a connected node with the least hash, and nodes with equal
-labels are merged. A constant share of nodes is expected to vanish each time, so even a long chain
-needs only a logarithmic number of passes. Tasks follow links through the whole chunk of edges they
-hold, not just to direct neighbours, which in practice ends the work after one to three passes.
+In each pass a task labels the nodes of every chunk of edges it holds with the connected node that has
+the least hash. A node that got different labels from different chunks shows that these labels belong
+together, and such pairs of labels are the edges of the next pass. Their number never grows, and with a
+new hash in each pass even a chain that is scattered over all chunks loses a third of its nodes each
+time. This is the small-star step of Kiveris et al. (SoCC 2014), widened from one edge to a chunk.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +24,26 @@ def component_labels(links: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -
     """Each linked `node` with its `label`: one node that stands for all connected to it by chains of links.
 
     `links` has two columns of non-null nodes. Their direction and repeats don't matter, and a link from
-    a node to itself is ignored.
+    a node to itself is ignored. They are not shuffled before the first pass, because links that are made
+    together mostly belong together.
     """
     passes: list[DataFrame] = []
-    edges = _distinct_edges(links.toDF("a", "b"))
-    while not edges.isEmpty():
-        labels = checkpoint(_contract(edges, len(passes), edges_per_chunk))
-        edges = _distinct_edges(_relabel(_relabel(edges, "a", labels), "b", labels))
-        passes.append(labels)
-
-    labels = passes.pop() if passes else edges.toDF("node", "label")
+    edges = links.toDF("a", "b").where(F.col("a") != F.col("b"))
+    while True:
+        proposals = checkpoint(_label_chunks(edges, len(passes), edges_per_chunk))
+        verdicts = checkpoint(
+            proposals.groupBy("node").agg(
+                F.min("proposal").alias("label"), (F.min("proposal") != F.max("proposal")).alias("is_disputed")
+            )
+        )
+        passes.append(verdicts.select("node", "label"))
+        disputed = verdicts.where("is_disputed").select("node", "label")
+        if disputed.isEmpty():
+            break
+        overruled = attach(proposals, disputed, ["node"]).where(F.col("proposal") != F.col("label"))
+        edges = overruled.select("proposal", "label").distinct().toDF("a", "b")
+
+    labels = passes.pop()
     while passes:
         labels = checkpoint(_relabel(passes.pop(), "label", labels))
     return labels
@@ -43,43 +54,39 @@ def with_component(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     return _relabel(nodes.withColumn("component", F.col(key)), "component", component_labels(links))
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return checkpoint(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     joined = attach(rows, labels.toDF(column, "_label"), [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _contract(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
-    """One pass, as (node, label). A hub's edges may lie in any number of chunks."""
+def _label_chunks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """One (node, proposal) for each node and chunk that has it. A hub's edges may lie in any number of chunks."""
 
-    def label_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
-        ends = np.concatenate([chunk["a"], chunk["b"]])
-        by_hash = np.argsort(np.concatenate([chunk["hash_a"], chunk["hash_b"]]), kind="stable")
-        index = np.empty(len(ends), dtype=np.int64)
-        index[by_hash], names = pd.factorize(ends[by_hash])
-        root = np.arange(len(names))
-        a, b = index.reshape(2, -1)
-        while (a != b).any():
+    def label_chunk(chunk: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[ends.indices] = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
+        by_hash = np.argsort(hashes, kind="stable")
+        a, b = np.argsort(by_hash)[ends.indices].reshape(2, -1)
+        root = np.arange(len(by_hash))
+        while len(a):
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
             while (root != root[root]).any():
                 root = root[root]
-            a, b = root[a], root[b]
-        return pd.DataFrame({"a": names, "b": names[root]})
+            apart = root[a] != root[b]
+            a, b = root[a[apart]], root[b[apart]]
+        nodes = ends.dictionary.take(by_hash)
+        return pa.record_batch([nodes, nodes.take(root)], names=["a", "b"])
 
-    def label_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+    def label_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= edges_per_chunk:
-                yield label_chunk(pd.concat(held))
+                yield label_chunk(pa.Table.from_batches(held))
                 held = []
         if held:
-            yield label_chunk(pd.concat(held))
+            yield label_chunk(pa.Table.from_batches(held))
 
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    proposals = hashed.mapInPandas(label_task, edges.schema).toDF("node", "label")
-    return proposals.groupBy("node").agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
+    return hashed.mapInArrow(label_task, edges.schema).toDF("node", "proposal")

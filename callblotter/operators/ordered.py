@@ -1,7 +1,8 @@
 """Order-dependent calculations that never sort a whole key in one task.
 
-The order is cut into blocks by an expression that never falls along it, such as the minute of a time.
-Blocks are worked on side by side, and only a row or two per block meet in the key's own task.
+The order is cut into blocks by an expression that never falls along it. Blocks are worked on side by
+side, and only a row or two of each have to meet afterwards. Where no column gives blocks of a bounded
+size, `in_blocks` makes them.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,6 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_BLOCK = 50_000
+
+
+def in_blocks(rows: DataFrame, order: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Add a `position` that rises along `order`, and a `block` shared by at most `rows_per_block` neighbours.
+
+    Rows that tie in `order` must be equal. The sort samples its input, so two readings may number the
+    rows differently: checkpoint the result if it is read twice.
+    """
+    numbered = rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id())
+    return numbered.withColumn("block", F.floor(F.col("position") / rows_per_block))
+
 
 def with_running(
     rows: DataFrame,
@@ -44,23 +57,27 @@ def with_running(
     )
 
 
-def with_previous(
-    rows: DataFrame, columns: Sequence[str], *, keys: Sequence[str], order: Sequence[str], block: Column
-) -> DataFrame:
-    """Add `previous`: a struct of `columns` from the key's preceding row, null for its first row."""
-    values = F.struct(*columns)
-    in_block = Window.partitionBy(*keys, block).orderBy(*order)
-    local = rows.withColumns(
-        {"previous": F.lag(values).over(in_block), "_closes_block": F.lead(values).over(in_block).isNull()}
-    )
-    opens_block = F.col("previous").isNull()
-    openers = (
-        local.where(opens_block | F.col("_closes_block"))
-        .withColumn("_before_block", F.lag(values).over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(opens_block)
-        .select(*rows.columns, F.col("_before_block").alias("previous"))
+def steps_where(rows: DataFrame, condition: Column, *, order: Sequence[str], block: Column) -> DataFrame:
+    """The rows that meet `condition`, in which `previous` is the row before in `order`, as a struct.
+
+    The result keeps `previous`. The very first row has none and is never part of it.
+    """
+    row, previous = F.struct(*rows.columns), F.col("previous")
+    in_block = Window.partitionBy(block).orderBy(*order)
+    at_edge = previous.isNull() | F.col("_has_next").isNull()
+    among_edges = Window.partitionBy(F.when(~at_edge, block)).orderBy(*order)
+    return (
+        rows.withColumns({"previous": F.lag(row).over(in_block), "_has_next": F.lead(F.lit(True)).over(in_block)})
+        .where(at_edge | condition)
+        .withColumn("previous", F.coalesce(previous, F.lag(row).over(among_edges)))
+        .where(previous.isNotNull() & condition)
+        .drop("_has_next")
     )
-    return local.where(~opens_block).drop("_closes_block").unionByName(openers)
+
+
+def same_as_previous(*columns: str) -> Column:
+    """A condition for `steps_where`: the row before has the same values in `columns`. Null equals null."""
+    return F.struct(*columns) == F.struct(*(F.col("previous")[name].alias(name) for name in columns))
 
 
 def with_session(spans: DataFrame, keys: Sequence[str | Column], first: Column, last: Column, gap: int) -> DataFrame:

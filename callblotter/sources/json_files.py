@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callblotter.functions.json_text import STRICT_SYNTAX
+from callblotter.functions.json_text import KEEP_NULLS, STRICT_SYNTAX
 from callblotter.schemas import CODE_SCHEMA
 
-KEEP_NULLS = {"ignoreNullFields": "false"}
-
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The files at `path` in `DELIVERY_SCHEMA`, one row each, for the jobs that take delivered files.

@@ -18,16 +18,23 @@ MAX_SEGMENT_ROWS = 250_000
 _STAMP_STEP_MS = 1000
 
 
-def capped_stream(messages: DataFrame, cap: int, order: Sequence[str], work_dir: str) -> DataFrame:
+def has_segments(spark: SparkSession, work_dir: str) -> bool:
+    """Whether `segmented_stream` has been used with this `work_dir`."""
+    return Location(spark, f"{work_dir}/segments").exists()
+
+
+def segmented_stream(messages: DataFrame, cap: int | None, order: Sequence[str], work_dir: str) -> DataFrame:
     """Serve what a file stream holds now in micro-batches of at most `cap` rows, following `order`.
 
     A large cap is spread over many segments, so a micro-batch is written and read in parallel. With
     the same `work_dir`, a later call cuts only the files that have arrived since.
     """
     spark = messages.sparkSession
-    one_per_core = min(spark.sparkContext.defaultParallelism, cap // MIN_SEGMENT_ROWS)
-    segments_per_batch = max(one_per_core, math.ceil(cap / MAX_SEGMENT_ROWS))
-    segment_rows = cap // segments_per_batch
+    segment_rows, limit = MAX_SEGMENT_ROWS, {}
+    if cap is not None:
+        one_per_core = min(spark.sparkContext.defaultParallelism, cap // MIN_SEGMENT_ROWS)
+        segments_per_batch = max(one_per_core, math.ceil(cap / MAX_SEGMENT_ROWS))
+        segment_rows, limit = cap // segments_per_batch, {"maxFilesPerTrigger": segments_per_batch}
     segments = Location(spark, f"{work_dir}/segments")
     segments.make_folder()
 
@@ -46,8 +53,7 @@ def capped_stream(messages: DataFrame, cap: int, order: Sequence[str], work_dir:
         query.awaitTermination()
     finally:
         query.stop()
-    reader = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", segments_per_batch)
-    return reader.parquet(f"{work_dir}/segments/*")
+    return spark.readStream.schema(messages.schema).options(**limit).parquet(f"{work_dir}/segments/*")
 
 
 def _write_sorted(rows: DataFrame, order: Sequence[str], segment_rows: int, path: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from callblotter.plans.sizing import spread_for_parsing
 from callblotter.schemas import MESSAGE_SCHEMA
 from callblotter.sources.filesystem import Location
-from callblotter.sources.segments import capped_stream
+from callblotter.sources.segments import has_segments, segmented_stream
 
 OFFSET_ORDER = ("msg_offset", "msg_partition")
 SENDING_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
@@ -101,14 +101,22 @@ class FolderTopic:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def stream(self, cap: int | None, work_dir: str, order: Sequence[str] = OFFSET_ORDER) -> DataFrame:
-        """The messages as a stream. With a cap, its micro-batches follow each other in `order`."""
+        """The messages as a stream. With a cap, its micro-batches follow each other in `order`.
+
+        A saved position refers either to the topic's own files or to segments cut from them, and
+        `work_dir` remembers which. So a cap can be changed or lifted later, but not introduced.
+        """
         location = Location(self.spark, self.path)
         # The file source refuses the path of a single file but accepts a glob that matches it.
         path = f"{self.path[:-1]}[{self.path[-1]}]" if location.is_file() else self.path
         messages = self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(path)
-        if cap is not None:
-            return capped_stream(messages, cap, order, work_dir)
-        return spread_for_parsing(messages, location.total_bytes(), *OFFSET_ORDER)
+        uncapped_marker = Location(self.spark, f"{work_dir}/uncapped")
+        if cap is None and not has_segments(self.spark, work_dir):
+            uncapped_marker.make_folder()
+            return spread_for_parsing(messages, location.total_bytes(), *OFFSET_ORDER)
+        if uncapped_marker.exists():
+            raise ValueError(f"{self.name} was read without a cap so far. Go on without one, or start with new state.")
+        return segmented_stream(messages, cap, order, work_dir)
 
     def publish(self, payloads: DataFrame) -> None:
         """Send each row's `msg_value`, and `msg_headers` if present, as a message without a key.

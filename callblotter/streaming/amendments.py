@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callblotter.functions.conditions import is_filled
-from callblotter.functions.times import MINUTE, slot_number
 from callblotter.operators.codec import decode_calls
-from callblotter.operators.ordered import with_previous
+from callblotter.operators.ordered import in_blocks, same_as_previous, steps_where
 from callblotter.operators.ranking import greatest_per_key
 from callblotter.plans.evaluation import cached
 from callblotter.schemas import CALL_FIELDS
@@ -51,17 +50,19 @@ def keep_current_calls(job: StreamJob, archive: DataFrame) -> DataFrame:
 def outcome_changes(messages: DataFrame, known: DataFrame) -> DataFrame:
     """The messages whose disposition differs from the call's previous one, which may be a `known` one."""
     history = messages.unionByName(known.select("crime_id", "disposition"), allowMissingColumns=True)
-    compared = with_previous(
-        history, ["disposition"], keys=["crime_id"], order=SENDING_ORDER, block=slot_number("msg_timestamp", MINUTE)
+    changes = steps_where(
+        in_blocks(history, ["crime_id", *SENDING_ORDER]),
+        same_as_previous("crime_id") & ~same_as_previous("disposition"),
+        order=["position"],
+        block=F.col("block"),
     )
-    old, new = F.col("previous.disposition"), F.col("disposition")
-    return compared.where(F.col("previous").isNotNull() & ~old.eqNullSafe(new)).select(
+    return changes.select(
         "msg_partition",
         "msg_offset",
         "crime_id",
         F.col("msg_timestamp").alias("changed_at"),
-        old.alias("old_disposition"),
-        new.alias("new_disposition"),
+        F.col("previous.disposition").alias("old_disposition"),
+        F.col("disposition").alias("new_disposition"),
     )
 
 

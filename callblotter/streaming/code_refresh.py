@@ -1,33 +1,20 @@
-"""Giving calls the description of their outcome code."""
+"""Describing outcomes while the list of codes changes."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callblotter.feeds.code_lists import editions_of
 from callblotter.functions.times import DAY, slot_number
-from callblotter.operators.codec import decode_calls
+from callblotter.operators.codec import decode_calls, decode_editions
 from callblotter.operators.joins import lookup_join
 from callblotter.plans.evaluation import cached
-from callblotter.schemas import CODE_FIELDS, CRIME_TYPE
+from callblotter.schemas import CODE_FIELDS
 from callblotter.streaming.runner import StreamJob
 
 _PERIOD_SECONDS = 7 * DAY
 
 
-def with_description(calls: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add `description`, null for unknown codes. A call comes once for each entry that has its code."""
-    entries = codes.select(F.col("disposition_code").alias("disposition"), "description")
-    return lookup_join(calls, entries, ["disposition"])
-
-
-def described_calls(events: DataFrame, codes: DataFrame, *extra: str) -> DataFrame:
-    """Every call as event time, crime type and described outcome, after any `extra` columns."""
-    described = with_description(events.select(*extra, "event_time", CRIME_TYPE, "disposition"), codes)
-    return described.select(*extra, F.col("event_time").alias("call_date_time"), CRIME_TYPE, "description")
-
-
 def describe_by_edition(calls: DataFrame, base_codes: DataFrame, editions: DataFrame) -> DataFrame:
     """Add the `file_id` of the edition in force at each call's `msg_timestamp`, and its `description`.
 
@@ -71,7 +58,7 @@ def describe_with_refresh(job: StreamJob, base_codes: DataFrame, read_files: Cal
     )
 
     def describe(calls: DataFrame, batch_id: int) -> None:
-        with cached(editions_of(read_files())) as editions:
+        with cached(decode_editions(read_files())) as editions:
             output.add(describe_by_edition(calls, base_codes, editions).drop("msg_timestamp"), batch_id)
 
     calls = decode_calls(job.messages(), ["disposition"])

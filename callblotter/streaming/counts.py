@@ -1,41 +1,23 @@
-"""Counts of calls by type, outcome and time. Each function takes a batch or a stream."""
+"""Counts of calls by outcome and time. Each function that takes a DataFrame takes a batch or a stream."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callblotter.functions.conditions import all_present
 from callblotter.functions.times import utc_hour
-from callblotter.operators.codec import decode_calls, decode_calls_of_types, decode_timed_calls, with_event_time
+from callblotter.operators.calls import call_events, count_by_type, countable
+from callblotter.operators.codec import decode_calls_of_types, decode_timed_calls
 from callblotter.operators.joins import lookup_join
 from callblotter.operators.ranking import top_per_group
-from callblotter.schemas import COUNTED_FIELDS, CRIME_TYPE
+from callblotter.schemas import CRIME_TYPE
 from callblotter.streaming.runner import StreamJob, latest_counts
 
 
-def call_events(messages: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Each message with its crime type, disposition and `event_time`; resends and broken ones too.
-
-    A watermark takes effect only where calls are grouped by a time window. Elsewhere it drops nothing
-    and merely makes the progress reports show how far event time has advanced.
-    """
-    events = with_event_time(decode_calls(messages, COUNTED_FIELDS))
-    return events.withWatermark("event_time", watermark) if watermark else events
-
-
-def countable(events: DataFrame) -> DataFrame:
-    """The calls that counts accept: those with a crime type, a disposition and an event time."""
-    return events.where(all_present(CRIME_TYPE, "disposition", "event_time"))
-
-
-def count_by_type(events: DataFrame) -> DataFrame:
-    """Calls per crime type, most frequent first."""
-    return most_frequent_first(countable(events).groupBy(CRIME_TYPE).count())
-
-
-def most_frequent_first(counts: DataFrame) -> DataFrame:
-    return counts.orderBy(F.desc("count"), CRIME_TYPE)
+def count_by_main_spelling(messages: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Calls per crime type, each under its `main_spelling`. A type that `spellings` lacks stays as it is."""
+    folded = lookup_join(call_events(messages), spellings.select(CRIME_TYPE, "main_spelling"), [CRIME_TYPE])
+    return count_by_type(folded.withColumn(CRIME_TYPE, F.coalesce("main_spelling", CRIME_TYPE)))
 
 
 def outcomes_per_day(messages: DataFrame, crime_type: str, outcomes: Sequence[str]) -> DataFrame:

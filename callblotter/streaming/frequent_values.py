@@ -6,26 +6,37 @@ al., "Mergeable Summaries" (PODS 2012). With k counters a count is at most total
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callblotter.operators.codec import decode_calls
-from callblotter.plans.evaluation import cached
+from callblotter.operators.ranking import EARLY_LIMIT_SETTING, top_per_group
 from callblotter.streaming.runner import StreamJob
 
 # Besides its counters, a field has one row with a null item that holds its exact total.
 SUMMARY_SCHEMA = "column_name string, item string, count bigint"
 
 
-def shrink_summary(counts: DataFrame, field: str, counters: int) -> DataFrame:
-    """Keep a field's `counters` greatest counts, each lowered by the greatest count that is dropped."""
-    items = counts.where((F.col("column_name") == field) & F.col("item").isNotNull())
-    leading = items.orderBy(F.desc("count"), "item").limit(counters + 1)
-    whole = Window.partitionBy("column_name")
-    dropped = F.when(F.count("*").over(whole) > counters, F.min("count").over(whole)).otherwise(0)
-    return leading.withColumn("count", F.col("count") - dropped).where(F.col("count") > 0)
+def merge_into_summary(summary: DataFrame, rows: DataFrame, counters: int) -> DataFrame:
+    """Count in the values of all columns of `rows`, and keep each column's `counters` greatest counts.
+
+    Each kept count is lowered by the greatest one that is dropped.
+    """
+    values = rows.unpivot([], rows.columns, "column_name", "item").where(F.col("item").isNotNull())
+    tallies = values.select("column_name", F.explode(F.array("item", F.lit(None))).alias("item"))
+    merged = (
+        tallies.withColumn("count", F.lit(1))
+        .unionByName(summary)
+        .groupBy("column_name", "item")
+        .agg(F.sum("count").alias("count"))
+    )
+    group = ["column_name", "is_total"]
+    leading = top_per_group(
+        merged.withColumn("is_total", F.col("item").isNull()), group, [F.desc("count"), "item"], counters + 1, "rank"
+    )
+    dropped = F.max(F.when(F.col("rank") > counters, F.col("count")).otherwise(0)).over(Window.partitionBy(*group))
+    return leading.select("column_name", "item", (F.col("count") - dropped).alias("count")).where(F.col("count") > 0)
 
 
 def track_frequent_values(job: StreamJob, fields: Sequence[str], min_share: float, max_error: float) -> DataFrame:
@@ -39,13 +50,9 @@ def track_frequent_values(job: StreamJob, fields: Sequence[str], min_share: floa
     summary = job.table("summary", SUMMARY_SCHEMA)
 
     def absorb(calls: DataFrame, batch_id: int) -> None:
-        values = calls.unpivot([], list(fields), "column_name", "item").where(F.col("item").isNotNull())
-        arrived = values.groupingSets([["column_name", "item"], ["column_name"]], "column_name", "item").count()
-        merged = arrived.unionByName(summary.read()).groupBy("column_name", "item").agg(F.sum("count").alias("count"))
-        with cached(merged):
-            totals = merged.where(F.col("item").isNull())
-            shrunk = (shrink_summary(merged, field, counters) for field in fields)
-            summary.replace(reduce(DataFrame.unionByName, shrunk, totals), batch_id)
+        # A query has a session of its own, so this setting reaches no other job.
+        calls.sparkSession.conf.set(EARLY_LIMIT_SETTING, counters + 1)
+        summary.replace(merge_into_summary(summary.read(), calls, counters), batch_id)
 
     job.for_each_batch(decode_calls(job.messages(), fields).select(*fields), absorb)
     total = F.max(F.when(F.col("item").isNull(), F.col("count"))).over(Window.partitionBy("column_name"))

@@ -101,9 +101,8 @@ def first_sightings(messages: DataFrame) -> DataFrame:
     so a flood of copies is first thinned out in salted groups.
     """
     calls = decode_calls(messages).where(F.col("crime_id").isNotNull())
-    keyed = calls.select(
-        *CALL_FIELDS, row_digest(*CALL_FIELDS).alias("version"), F.pmod(F.hash(*MESSAGE_ID), _RESEND_SALTS).alias("salt")
-    )
+    salt = F.pmod(F.hash(*MESSAGE_ID), _RESEND_SALTS)
+    keyed = calls.select(*CALL_FIELDS, row_digest(*CALL_FIELDS).alias("version"), salt.alias("salt"))
     return keyed.dropDuplicates(["version", "salt"]).dropDuplicates(["version"]).select(*CALL_FIELDS)
 
 

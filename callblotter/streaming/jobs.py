@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callblotter.functions.times import MINUTE, as_utc
+from callblotter.linking.spellings import spelling_groups
+from callblotter.operators.calls import call_events, described_calls, most_frequent_first, with_description
 from callblotter.operators.joins import attach
 from callblotter.plans.workspace import checkpoint, new_folder
 from callblotter.schemas import ARREST, CRIME_TYPE, HANDLED
@@ -22,8 +24,8 @@ from callblotter.sources.topics import SENDING_ORDER, FolderTopic, cap_for_batch
 from callblotter.streaming import (
     amendments,
     app,
+    code_refresh,
     counts,
-    descriptions,
     episodes,
     frequent_values,
     intake,
@@ -62,6 +64,14 @@ def run_call_stream_app(
     return app.run_app(topic, code_list or _exported_code_list(spark, data_dir), settings, counting_seconds)
 
 
+def stream_folded_type_counts(spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP) -> DataFrame:
+    """Keep the running count per crime type with misspellings folded in, as the archive has taught them."""
+    job = _job(spark, data_dir, "folded_type_counts", settings)
+    groups = spelling_groups(read_table(spark, data_dir, "service_calls"))
+    misspellings = checkpoint(groups.where(F.col(CRIME_TYPE) != F.col("main_spelling")))
+    return most_frequent_first(job.replace_table(counts.count_by_main_spelling(job.messages(), misspellings)))
+
+
 def stream_daily_trespasser_outcomes(
     spark: SparkSession,
     data_dir: str,
@@ -88,7 +98,7 @@ def stream_windowed_described_counts(
     """Count calls per time window, crime type and described outcome. Late calls update old windows."""
     job = _job(spark, data_dir, "described_counts", settings)
     codes = read_table(spark, data_dir, "radio_codes")
-    described = descriptions.with_description(counts.call_events(job.messages()), codes)
+    described = with_description(call_events(job.messages()), codes)
     return job.update_counts(counts.count_per_window(described, window, CRIME_TYPE, "description"))
 
 
@@ -214,7 +224,7 @@ def stream_burglary_after_trespasser(
 
 def stream_code_refresh(spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP) -> DataFrame:
     """Describe each call by the edition of the code list that was in force when it was sent."""
-    return descriptions.describe_with_refresh(
+    return code_refresh.describe_with_refresh(
         _job(spark, data_dir, "described_by_edition", settings),
         read_table(spark, data_dir, "radio_codes"),
         lambda: read_table(spark, data_dir, "code_files"),
@@ -254,7 +264,9 @@ def replay_topic_from_time(
 
 def resume_type_counts(spark: SparkSession, data_dir: str, stop_at: datetime | str = RESTART_MOMENT) -> DataFrame:
     """Stop the running count at `stop_at`, resume it, and show the counts after each run."""
-    at_stop, final = _run_with_restart(spark, data_dir, app.COUNTING_QUERY, stop_at, lambda job, _: app.run_counting(job))
+    at_stop, final = _run_with_restart(
+        spark, data_dir, app.COUNTING_QUERY, stop_at, lambda job, _run_number: app.run_counting(job)
+    )
     both = attach(final, at_stop.withColumnRenamed("count", "count_at_stop"), [CRIME_TYPE], "left")
     return both.select(CRIME_TYPE, F.coalesce("count_at_stop", F.lit(0)).alias("count_at_stop"), "count")
 
@@ -264,8 +276,8 @@ def resume_described_calls(spark: SparkSession, data_dir: str, stop_at: datetime
     codes = read_table(spark, data_dir, "radio_codes")
 
     def run(job: StreamJob, run_number: int) -> DataFrame:
-        events = counts.call_events(job.messages()).withColumn("run_number", F.lit(run_number))
-        return job.append_rows(descriptions.described_calls(events, codes, *MESSAGE_ID, "run_number"))
+        events = call_events(job.messages()).withColumn("run_number", F.lit(run_number))
+        return job.append_rows(described_calls(events, codes, *MESSAGE_ID, "run_number"))
 
     return _run_with_restart(spark, data_dir, app.JOIN_QUERY, stop_at, run)[-1]
 

@@ -40,18 +40,23 @@ _session_settings_lock = Lock()
 
 
 class StreamJob:
-    """A named query over a topic, with one folder for its read position, state and tables."""
+    """A named query over a topic, with one folder for its read position, state and tables.
 
-    def __init__(self, topic: Topic, name: str, settings: StreamSettings):
+    A capped folder topic is cut into segments in `input_dir`. Jobs with the same topic, cap and order
+    that run one after another may share it.
+    """
+
+    def __init__(self, topic: Topic, name: str, settings: StreamSettings, input_dir: str | None = None):
         self.spark = topic.spark
         self.topic = topic
         self.name = name
         self.settings = settings
         self.folder = f"{settings.state_dir}/{name}" if settings.state_dir else new_folder(self.spark, name)
+        self.input_dir = input_dir or f"{self.folder}/input"
 
     def messages(self, order: Sequence[str] = OFFSET_ORDER) -> DataFrame:
         """The topic as a stream, from the saved position or else from the earliest offset."""
-        return self.topic.stream(self.settings.cap, f"{self.folder}/input", order)
+        return self.topic.stream(self.settings.cap, self.input_dir, order)
 
     def table(self, name: str, schema: StructType | str, merge: Merge | None = None) -> VersionedTable:
         """A table that lives and continues together with the job's read position."""

@@ -71,7 +71,8 @@ def flag_sequels(job: StreamJob, earlier_type: str, later_type: str, within_seco
     calls = (
         decode_calls_of_types(job.messages(), [earlier_type, later_type], "address")
         .where(is_filled("address"))
-        .select(*MESSAGE_ID, "address", CRIME_TYPE, "event_time", slot_number("event_time", within_seconds).alias("slot"))
+        .select(*MESSAGE_ID, "address", CRIME_TYPE, "event_time")
+        .withColumn("slot", slot_number("event_time", within_seconds))
     )
     seen = job.table("calls", calls.schema)
     flags = job.table("output", _FLAG_SCHEMA, partial(greatest_per_key, keys=MESSAGE_ID, order=["earlier_calls"]))

@@ -7,6 +7,7 @@ from callblotter.streaming.sinks import Sink
 
 DEFAULT_CAP = 2000
 DEFAULT_TRIGGER_SECONDS = 30
+DEFAULT_WATERMARK = "60 minutes"
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class StreamSettings:
     cap: int | None = DEFAULT_CAP
     trigger_seconds: float | None = DEFAULT_TRIGGER_SECONDS
     time_limit_seconds: float | None = None
-    watermark: str = "60 minutes"
+    watermark: str = DEFAULT_WATERMARK
     shuffle_partitions: int | None = None
     source: str | None = None
     state_dir: str | None = None

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from callblotter.sources.json_files import KEEP_NULLS
+from callblotter.functions.json_text import KEEP_NULLS
 from callblotter.sources.topics import Topic
 
 Sink = Callable[[DataStreamWriter], DataStreamWriter]

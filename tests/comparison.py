@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -53,6 +55,14 @@ def assert_matches_definition(result: DataFrame, job_name: str, data_dir: str) -
     assert_same_rows(actual, rows_of(expected))
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it was run, after adaptive execution has had its say."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     return [(value is None, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row]
 

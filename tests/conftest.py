@@ -1,9 +1,13 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from callblotter.session import build_session
+from callblotter.sources.versioned import VersionedTable
+from tests.odd_data import fill_with_odd_data
+from tests.samples import DataFolder
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +16,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -24,19 +28,62 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_data() -> str:
+    """A realistic data folder with some twenty thousand calls."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_data(data_root) -> str:
-    return str(data_root / "sf0.001")
+def odd_data(tmp_path_factory) -> str:
+    """A small data folder full of nulls, repeats, ties and broken texts."""
+    odd = DataFolder(tmp_path_factory.mktemp("odd"))
+    fill_with_odd_data(odd)
+    return odd.path
 
 
 @pytest.fixture(scope="session")
-def medium_data(data_root) -> str:
-    return str(data_root / "sf0.01")
+def empty_data(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return DataFolder(tmp_path_factory.mktemp("empty")).path
+
+
+@pytest.fixture(params=["sample_data", "odd_data"])
+def data_dir(request) -> str:
+    """The realistic and the odd data folder in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def folder(tmp_path) -> DataFolder:
+    """An empty data folder for the test to fill."""
+    return DataFolder(tmp_path / "data")
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def crash_after_write(monkeypatch):
+    """A context in which the job must fail, which it does right after writing to the table of the given name."""
+
+    @contextmanager
+    def crashing(table_name: str):
+        def crash_after(write):
+            def write_and_crash(table: VersionedTable, *arguments, **options) -> None:
+                write(table, *arguments, **options)
+                if table.path.endswith(f"/{table_name}"):
+                    raise RuntimeError("simulated crash")
+
+            return write_and_crash
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(VersionedTable, "add", crash_after(VersionedTable.add))
+            patch.setattr(VersionedTable, "replace", crash_after(VersionedTable.replace))
+            yield
+
+    return crashing
 
 
 @pytest.fixture
