@@ -1,13 +1,14 @@
 """Result tables on plain Parquet that a failed or repeated write cannot damage.
 
-Spark's `overwrite` deletes the old rows before the new ones exist, and its `append` doubles rows on
-a retry. Here every write goes to a new numbered subfolder, which counts once Spark has marked it
-with `_SUCCESS`. The table is the newest full write plus the additions after it.
+Spark's `overwrite` deletes the old rows before the new ones exist, and its `append` doubles rows on a
+retry. Here every write goes to a new subfolder, named after the versions it covers, which counts once
+Spark has marked it with `_SUCCESS`. So `v7-7-…` adds to the table, and `v0-8-…` stands for all before it.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,65 +19,86 @@ from callblotter.sources.filesystem import Location
 
 Merge = Callable[[DataFrame], DataFrame]
 
-_ADDITION, _FULL = "added", "full"
+
+class _Part(NamedTuple):
+    first: int
+    last: int
+    path: str
 
 
 @dataclass
 class VersionedTable:
     """A Parquet table with one writer.
 
-    `merge` folds the rows of several writes into the table's rows, for instance by summing counts or
-    keeping the newest row per key. Each write must already be folded in itself. An upsert therefore
-    costs only as much as its own rows; after `compact_every` additions the folded table is rewritten.
-
     A write may name its `version`, such as the id of a micro-batch. Repeating it then changes nothing.
+
+    Attributes:
+        schema: The table's columns. Without them, a table cannot be read before its first write.
+        merge: Folds the rows of any run of consecutive writes, for instance by summing counts or keeping
+            the newest row per key. Each write must already be folded in itself. An upsert therefore
+            costs only as much as its own rows.
+        sort_by: Columns by which each file is sorted, so that a filter on them skips most of it.
+        max_parts: Beyond this many subfolders the newer ones are rewritten as one.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str | None = None
     merge: Merge | None = None
-    compact_every: int = 100
-    _made_here: set[str] = field(default_factory=set, init=False, repr=False)
+    sort_by: Sequence[str] = ()
+    max_parts: int = 30
+    _made_here: set[_Part] = field(default_factory=set, init=False, repr=False)
 
     @property
     def version(self) -> int:
         """The number of the last write, or -1 before the first."""
-        return _last_version(self._parts())
+        return max((part.last for part in self._parts()), default=-1)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that agree with a row of `matching` in its columns."""
-        parts = self._parts()
-        rows = self._scan(parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        return self.merge(rows).select(rows.columns) if self.merge and len(parts) > 1 else rows
+        return self._fold(self._parts(), matching)
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows, to be merged with the stored ones."""
-        self._write(rows, _ADDITION, version)
-        if len(self._parts()) > self.compact_every:
-            self.compact()
+        if (number := self._unwritten(version)) is not None:
+            self._write(rows, number, number)
+        if len(parts := self._parts()) > self.max_parts:
+            self._compact(parts)
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        self._write(rows, _FULL, version, partition_by)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that readers have nothing left to merge."""
-        parts = self._parts()
-        if len(parts) > 1:
-            self._write_part(self.read().hint("rebalance"), _FULL, _last_version(parts), parts)
+        if (number := self._unwritten(version)) is not None:
+            self._write(rows, 0, number, partition_by)
+
+    def _unwritten(self, version: int | None) -> int | None:
+        """The number that a write gets, or None if it repeats the last one."""
+        last = self.version
+        if version is None:
+            return last + 1
+        if version < last:
+            raise ValueError(f"{self.path} is at version {last}, so version {version} is from another history.")
+        return None if version == last else version
 
-    def _parts(self) -> list[str]:
+    def _parts(self) -> list[_Part]:
         """The subfolders that make up the table, oldest first."""
-        markers = Location(self.spark, self.path).find("[0-9]*-*-*/_SUCCESS")
-        parts = [marker.split("/")[-2] for marker in markers]
-        start = max((index for index, part in enumerate(parts) if f"-{_FULL}-" in part), default=0)
-        return parts[start:]
+        complete = []
+        for marker in Location(self.spark, self.path).find("v[0-9]*-*-*/_SUCCESS"):
+            name = marker.split("/")[-2]
+            first, last, _ = name.removeprefix("v").split("-")
+            complete.append(_Part(int(first), int(last), f"{self.path}/{name}"))
+        current: list[_Part] = []
+        for part in sorted(complete, key=lambda part: (part.first, -part.last)):
+            if not current or part.first > current[-1].last:
+                current.append(part)
+        return current
+
+    def _fold(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan([part.path for part in parts])
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        return self.merge(rows).select(rows.columns) if self.merge and len(parts) > 1 else rows
 
-    def _scan(self, parts: list[str]) -> DataFrame:
-        paths = [f"{self.path}/{part}" for part in parts]
+    def _scan(self, paths: list[str]) -> DataFrame:
         if self.schema is None:
             if not paths:
                 raise FileNotFoundError(f"No table has been written to {self.path}.")
@@ -86,29 +108,22 @@ class VersionedTable:
             return self.spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema.toNullable())))).limit(0)
         return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()) -> None:
-        parts = self._parts()
-        last = _last_version(parts)
-        if version is not None and version < last:
-            raise ValueError(f"{self.path} is at version {last}, so version {version} is from another history.")
-        if version != last:
-            self._write_part(rows, kind, last + 1 if version is None else version, parts, partition_by)
-
-    def _write_part(
-        self, rows: DataFrame, kind: str, version: int, current: list[str], partition_by: Sequence[str] = ()
-    ) -> None:
-        part = f"{version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(f"{self.path}/{part}")
+    def _compact(self, parts: list[_Part]) -> None:
+        """A part larger than all after it is left out, so small additions don't get a large table rewritten."""
+        sizes = [Location(self.spark, part.path).total_bytes() for part in parts]
+        start = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), -2)
+        self._write(self._fold(parts[start:]).hint("rebalance"), parts[start].first, parts[-1].last)
+
+    def _write(self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()) -> None:
+        outdated = self._made_here.difference(self._parts())
+        part = _Part(first, last, f"{self.path}/v{first}-{last}-{uuid.uuid4().hex[:12]}")
+        writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write.partitionBy(*partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(part.path)
         # A long-running writer clears away its own outdated folders. Those that were current until
         # now stay for readers that are under way, and those of earlier runs are never touched.
-        for outdated in self._made_here.difference(current):
-            Location(self.spark, f"{self.path}/{outdated}").remove()
-        self._made_here = self._made_here.intersection(current) | {part}
-
-
-def _last_version(parts: list[str]) -> int:
-    return int(parts[-1].split("-")[0]) if parts else -1
+        for old in outdated:
+            Location(self.spark, old.path).remove()
+        self._made_here = (self._made_here - outdated) | {part}
 
 
 def store(rows: DataFrame, folder: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

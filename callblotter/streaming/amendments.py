@@ -12,12 +12,8 @@ from callblotter.operators.ranking import greatest_per_key
 from callblotter.plans.evaluation import cached
 from callblotter.schemas import CALL_FIELDS
 from callblotter.sources.topics import SENDING_ORDER
-from callblotter.sources.versioned import VersionedTable
 from callblotter.streaming.runner import StreamJob
 
-# These tables hold a row for every call ever made, so they are rewritten only daily at the default trigger.
-_BATCHES_PER_COMPACTION = 2880
-
 _CHANGE_SCHEMA = """
     msg_partition int, msg_offset bigint, crime_id string, changed_at timestamp,
     old_disposition string, new_disposition string
@@ -36,9 +32,7 @@ def keep_current_calls(job: StreamJob, archive: DataFrame) -> DataFrame:
     The winner depends on the rows alone, so neither the order of batches nor a repeated one matters.
     """
     versions = decode_calls(job.messages()).select(*CALL_FIELDS, *SENDING_ORDER)
-    current = VersionedTable(
-        job.spark, f"{job.folder}/output", versions.schema, newest_versions, _BATCHES_PER_COMPACTION
-    )
+    current = job.table("output", versions.schema, newest_versions)
     if current.version < 0:
         unsent = {name: F.lit(None).cast(versions.schema[name].dataType) for name in SENDING_ORDER}
         current.replace(newest_versions(archive.select(*CALL_FIELDS).withColumns(unsent)))
@@ -73,13 +67,8 @@ def record_outcome_changes(job: StreamJob) -> DataFrame:
     outcomes, so a batch that is repeated after a failure never compares messages with themselves.
     """
     changes = job.table("output", _CHANGE_SCHEMA)
-    last_outcomes = VersionedTable(
-        job.spark,
-        f"{job.folder}/last_outcomes",
-        _LAST_OUTCOME_SCHEMA,
-        partial(greatest_per_key, keys=["crime_id"], order=["batch_id"]),
-        _BATCHES_PER_COMPACTION,
-    )
+    from_latest_batch = partial(greatest_per_key, keys=["crime_id"], order=["batch_id"])
+    last_outcomes = job.table("last_outcomes", _LAST_OUTCOME_SCHEMA, from_latest_batch)
 
     def compare(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -17,64 +17,59 @@ from callblotter.plans.evaluation import cached
 from callblotter.schemas import CRIME_TYPE
 from callblotter.streaming.runner import StreamJob
 
-_EPISODE = ("address", "first_call", "last_call")
-_SCHEMA = f"address string, first_call timestamp, last_call timestamp, {CRIME_TYPE} string, messages bigint"
-
-
-def join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Widen each span to the episode it belongs to. Spans that start in one slot of the gap always join."""
-    slotted = spans.withColumn("slot", slot_number("first_call", gap_seconds))
-    slots = slotted.groupBy("address", "slot").agg(F.min("first_call").alias("first"), F.max("last_call").alias("last"))
-    chained = with_session(
-        slots, ["address"], F.unix_micros("first"), F.unix_micros("last"), gap_seconds * MICROS_PER_SECOND
-    )
-    episode = Window.partitionBy("address", "session")
-    bounds = chained.select(
-        "address",
-        "slot",
-        F.min("first").over(episode).alias("first_call"),
-        F.max("last").over(episode).alias("last_call"),
-    )
-    return attach(slotted.drop("first_call", "last_call"), bounds, ["address", "slot"]).drop("slot")
+# `first` and `last` are microseconds since 1970. Unlike Spark's stored timestamps, these let a scan skip old rows.
+_EPISODE = ("address", "first", "last")
+_SCHEMA = f"address string, first bigint, last bigint, {CRIME_TYPE} string, messages bigint"
 
 
 def keep_episodes(job: StreamJob, gap_seconds: int) -> DataFrame:
     """Maintain all episodes. A late call may extend one or join two, however old they are."""
-    episodes = job.table("episodes", _SCHEMA, merge=_net_messages)
-    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    episodes = job.table("episodes", _SCHEMA, merge=_net_messages, sort_by=["last"])
+    gap = gap_seconds * MICROS_PER_SECOND
 
     def extend(calls: DataFrame, batch_id: int) -> None:
         with cached(_as_spans(calls, gap_seconds)) as arrived:
-            reach = arrived.groupBy("address").agg(
-                (F.min("first_call") - gap).alias("earliest"), (F.max("last_call") + gap).alias("latest")
-            )
+            earliest, latest = F.min("first") - gap, F.max("last") + gap
+            reach = arrived.groupBy("address").agg(earliest.alias("earliest"), latest.alias("latest"))
+            is_recent = F.col("last") >= arrived.agg(earliest).first()[0]
             touched = (
-                attach(episodes.read(matching=reach.select("address")), reach, ["address"])
-                .where((F.col("last_call") >= F.col("earliest")) & (F.col("first_call") <= F.col("latest")))
+                attach(episodes.read(matching=reach.select("address")).where(is_recent), reach, ["address"])
+                .where((F.col("last") >= F.col("earliest")) & (F.col("first") <= F.col("latest")))
                 .select(arrived.columns)
             )
             taken_out = touched.withColumn("messages", -F.col("messages"))
-            put_back = join_spans(arrived.unionByName(touched), gap_seconds)
+            put_back = _join_spans(arrived.unionByName(touched), gap_seconds)
             episodes.add(_net_messages(put_back.unionByName(taken_out)), batch_id)
 
     calls = decode_timed_calls(job.messages(), "address", CRIME_TYPE).where(is_filled("address"))
     job.for_each_batch(calls.select("address", CRIME_TYPE, "event_time"), extend)
+    bounds = [F.timestamp_micros(end).alias(f"{end}_call") for end in ("first", "last")]
     totals = [F.sum("messages").alias("messages"), F.count(CRIME_TYPE).alias("types")]
-    return episodes.read().groupBy(*_EPISODE).agg(*totals)
+    return episodes.read().groupBy("address", *bounds).agg(*totals)
 
 
 def _as_spans(calls: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sum up the calls of each slot as long as the gap, which always belong to one episode."""
+    moment = F.unix_micros("event_time")
     return (
         calls.groupBy("address", CRIME_TYPE, slot_number("event_time", gap_seconds).alias("slot"))
-        .agg(
-            F.min("event_time").alias("first_call"),
-            F.max("event_time").alias("last_call"),
-            F.count("*").alias("messages"),
-        )
+        .agg(F.min(moment).alias("first"), F.max(moment).alias("last"), F.count("*").alias("messages"))
         .drop("slot")
     )
 
 
+def _join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Widen each span to the episode it belongs to. An address's task sees one row per slot, not per call."""
+    slotted = spans.withColumn("slot", slot_number(F.timestamp_micros("first"), gap_seconds))
+    slots = slotted.groupBy("address", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    chained = with_session(slots, ["address"], F.col("first"), F.col("last"), gap_seconds * MICROS_PER_SECOND)
+    episode = Window.partitionBy("address", "session")
+    bounds = chained.select(
+        "address", "slot", F.min("first").over(episode).alias("first"), F.max("last").over(episode).alias("last")
+    )
+    return attach(slotted.drop("first", "last"), bounds, ["address", "slot"]).drop("slot")
+
+
 def _net_messages(rows: DataFrame) -> DataFrame:
     """Sum rows that were put in and taken out; an episode that has been absorbed nets to zero."""
     net = rows.groupBy(*_EPISODE, CRIME_TYPE).agg(F.sum("messages").alias("messages"))

@@ -58,9 +58,11 @@ class StreamJob:
         """The topic as a stream, from the saved position or else from the earliest offset."""
         return self.topic.stream(self.settings.cap, self.input_dir, order)
 
-    def table(self, name: str, schema: StructType | str, merge: Merge | None = None) -> VersionedTable:
+    def table(
+        self, name: str, schema: StructType | str, merge: Merge | None = None, sort_by: Sequence[str] = ()
+    ) -> VersionedTable:
         """A table that lives and continues together with the job's read position."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge, sort_by)
 
     def append_rows(self, rows: DataFrame, partition_by: Sequence[str] = (), large_state: bool = False) -> DataFrame:
         """Run in append mode and return all rows written so far."""
@@ -82,7 +84,7 @@ class StreamJob:
         """
         keys = [name for name in rows.columns if name != "count"]
         output = self.table("output", rows.schema, partial(latest_counts, keys=keys))
-        self.run(rows, "update", self.settings.sink or batch_sink(lambda batch, _: output.add(batch)), True)
+        self.run(rows, "update", self.settings.sink or batch_sink(lambda batch, _: output.add(batch)), large_state=True)
         return output.read()
 
     def for_each_batch(

@@ -74,14 +74,15 @@ def flag_sequels(job: StreamJob, earlier_type: str, later_type: str, within_seco
         .select(*MESSAGE_ID, "address", CRIME_TYPE, "event_time")
         .withColumn("slot", slot_number("event_time", within_seconds))
     )
-    seen = job.table("calls", calls.schema)
+    seen = job.table("calls", calls.schema, sort_by=["slot"])
     flags = job.table("output", _FLAG_SCHEMA, partial(greatest_per_key, keys=MESSAGE_ID, order=["earlier_calls"]))
 
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             seen.add(batch, batch_id)
             neighbours = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-            nearby = seen.read(matching=batch.select("address", neighbours).distinct())
+            is_recent = F.col("slot") >= batch.agg(F.min("slot") - 1).first()[0]
+            nearby = seen.read(matching=batch.select("address", neighbours).distinct()).where(is_recent)
             flags.add(find_sequels(nearby, earlier_type, later_type, within_seconds))
 
     job.for_each_batch(calls, match)

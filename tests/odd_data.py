@@ -11,7 +11,7 @@ _MINUTES_PER_DAY = 24 * 60
 _ARCHIVE_DAYS = (-19_000, -95, -64, -63, -34, -33, -32, -31, -1)
 _TOPIC_DAYS = (-1, 13, 14, 40, 41)
 
-_TYPES = ["Burglary", "Trespasser"] * 4 + ["burglary", "Burglery", " Burglary\t", "Café", "Cafe\u0301", "😀", "\uff5e"]
+_TYPES = ["Burglary", "Trespasser"] * 4 + ["burglary", "Burglery", " Burglary\t", "Café", "Cafe\u0301", "😀", "～"]
 _ODD_TEXTS = [None, None, "", " ", 'a "quoted"\\ note\nover two lines', "null"]
 _ODD_TIMES = [
     "2024-09-16",

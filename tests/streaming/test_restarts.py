@@ -1,6 +1,7 @@
 """Results don't depend on how the topic is cut into micro-batches and runs, nor on failures in between."""
 
 from dataclasses import replace
+from functools import partial
 from operator import itemgetter
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from callblotter.catalog import JOBS
 from callblotter.sources.tables import table_path
 from callblotter.sources.topics import SENDING_ORDER
+from callblotter.sources.versioned import VersionedTable
 from callblotter.streaming import jobs
 from callblotter.streaming.sinks import batch_sink
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
@@ -42,7 +44,10 @@ def forget_last_commit(state_dir: str) -> None:
 
 
 @pytest.mark.parametrize("name", RESUMABLE_JOBS)
-def test_small_batches_a_restart_and_a_repeated_batch_change_nothing(spark, odd_data, folder, resumable, name):
+def test_small_batches_compaction_a_restart_and_a_repeated_batch_change_nothing(
+    spark, odd_data, folder, resumable, monkeypatch, name
+):
+    monkeypatch.setattr("callblotter.streaming.runner.VersionedTable", partial(VersionedTable, max_parts=2))
     messages = stored_rows(odd_data, "call_messages")
     if name == "stream_disposition_changes":
         messages.sort(key=itemgetter(*SENDING_ORDER))
