@@ -40,6 +40,7 @@ class DailySummary:
         self._table.add(rebuilt.unionByName(markers, allowMissingColumns=True).withColumn("build", build))
 
     def read(self) -> DataFrame:
+        """The calls and distinct call numbers per day, crime type and outcome."""
         return self._table.read().where(F.col("count").isNotNull()).drop("build")
 
 

@@ -27,11 +27,12 @@ class MergedCodes:
         )
 
     def apply_base(self, codes: DataFrame) -> None:
+        """Take in the list that was in use before any edition was delivered."""
         undelivered = {"delivered_at": F.lit(None).cast("timestamp"), "file_id": F.lit(None).cast("bigint")}
         self._upsert(codes.select(*CODE_FIELDS).withColumns(undelivered))
 
     def apply_files(self, files: DataFrame) -> None:
-        # An empty edition retires every code, so it is recorded too, as an entry without a code.
+        """Take in the readable editions. An empty one retires every code, so it leaves an entry without a code."""
         self._upsert(decode_editions(files).select(*EDITION_ORDER, F.inline_outer("entries")))
 
     def read(self) -> DataFrame:

@@ -18,7 +18,7 @@ from callblotter.operators.codec import decode_calls, decode_files, encode_calls
 from callblotter.plans.workspace import new_folder
 from callblotter.schemas import CALL_FIELDS, CODE_FIELDS
 from callblotter.sources.json_files import read_deliveries
-from callblotter.sources.tables import call_topic, read_for_parsing, read_table
+from callblotter.sources.tables import call_topic, read_for_json, read_table
 from callblotter.sources.topics import open_topic
 from callblotter.streaming.settings import DEFAULT_CAP, DEFAULT_TRIGGER_SECONDS
 
@@ -35,7 +35,7 @@ def publish_call_files(
 def publish_archive_calls(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Send every archived call to `topic`, and decode the topic to show that nothing was lost on the way."""
     target = open_topic(spark, topic or new_folder(spark, "archived_calls"))
-    target.publish(encode_calls(read_table(spark, data_dir, "service_calls")))
+    target.publish(encode_calls(read_for_json(spark, data_dir, "service_calls")))
     return decode_calls(target.read()).select(*CALL_FIELDS, utf8_text("msg_value").alias("message"))
 
 
@@ -45,7 +45,7 @@ def load_call_files(
     """Load the export files into a table with the call schema, setting unreadable files aside."""
     loader = CallLoader(spark, output_dir or new_folder(spark, "loaded_calls"))
     loader.load(_call_files(spark, data_dir, json_path))
-    return loader.calls.read()
+    return loader.calls()
 
 
 def load_code_files(spark: SparkSession, data_dir: str, json_path: str | None = None) -> DataFrame:
@@ -152,11 +152,11 @@ def approx_delivery_delay_quantiles(
 
 
 def _messages_to_parse(spark: SparkSession, data_dir: str, topic: str | None) -> DataFrame:
-    return open_topic(spark, topic).read() if topic else read_for_parsing(spark, data_dir, "call_messages")
+    return open_topic(spark, topic).read() if topic else read_for_json(spark, data_dir, "call_messages")
 
 
 def _call_files(spark: SparkSession, data_dir: str, json_path: str | None) -> DataFrame:
-    return read_deliveries(spark, json_path) if json_path else read_for_parsing(spark, data_dir, "call_files")
+    return read_deliveries(spark, json_path) if json_path else read_for_json(spark, data_dir, "call_files")
 
 
 def _code_files(spark: SparkSession, data_dir: str, json_path: str | None) -> DataFrame:

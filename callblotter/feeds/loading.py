@@ -4,10 +4,10 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from callblotter.feeds.records import is_readable
 from callblotter.functions.digests import text_digest
+from callblotter.functions.json_text import parse_records
 from callblotter.functions.times import utc_day
 from callblotter.operators.codec import decode_files, timed_calls
 from callblotter.operators.joins import attach
@@ -15,27 +15,37 @@ from callblotter.plans.evaluation import cached, with_columns_once
 from callblotter.schemas import CALL_FIELDS, CALL_SCHEMA, COUNTED_FIELDS, CRIME_TYPE
 from callblotter.sources.versioned import VersionedTable
 
+_FILE_COLUMNS = ("file_id", "file_name", "delivered_at")
+_ORIGIN_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp, readable boolean, record_index int"
+
 
 class CallLoader:
-    """Loads export files into a table of `calls` and lists the `unreadable` ones beside it."""
+    """A table of the records of all export files, and beside it a list of the `unreadable` files.
+
+    A file without records gets one row without a `record_index`. The table thus accounts for every file
+    it has seen, and a single write takes in a run's files and marks them as done.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = StructType([StructField("file_id", LongType()), *CALL_SCHEMA])
-        self.calls = VersionedTable(spark, f"{folder}/calls", schema)
-        self.unreadable = VersionedTable(
-            spark, f"{folder}/unreadable_files", "file_id bigint, file_name string, delivered_at timestamp"
-        )
+        schema = StructType([*StructType.fromDDL(_ORIGIN_SCHEMA), *CALL_SCHEMA])
+        self._records = VersionedTable(spark, f"{folder}/records", schema)
+        self.unreadable = VersionedTable(spark, f"{folder}/unreadable_files")
 
     def load(self, files: DataFrame) -> None:
-        """Load those of `files` that are in neither table yet."""
-        self.calls.add(decode_files(self._unaccounted(files)).select("file_id", *CALL_FIELDS))
-        # Only files without a loaded record are parsed again, to tell the damaged from the empty.
-        checked = with_columns_once(self._unaccounted(files), readable=is_readable(F.col("content")))
-        self.unreadable.add(checked.where(~F.col("readable")).select("file_id", "file_name", "delivered_at"))
+        """Load those of `files` that no run has seen."""
+        seen = self._records.read()
+        for period in _delivery_periods(_unseen(files, seen), 1):
+            arrived = _unseen(files.where(period), seen.where(period))
+            parsed = with_columns_once(arrived, calls=parse_records(F.col("content"), CALL_SCHEMA))
+            records = parsed.withColumn("readable", F.col("calls").isNotNull()).select(
+                *_FILE_COLUMNS, "readable", F.posexplode_outer("calls").alias("record_index", "call")
+            )
+            self._records.add(records.select(*_FILE_COLUMNS, "readable", "record_index", "call.*"))
+        self.unreadable.replace(self._records.read().where(~F.col("readable")).select(*_FILE_COLUMNS))
 
-    def _unaccounted(self, files: DataFrame) -> DataFrame:
-        known = self.calls.read().select("file_id").union(self.unreadable.read().select("file_id"))
-        return files.join(known.distinct(), "file_id", "left_anti")
+    def calls(self) -> DataFrame:
+        """All loaded calls, each with its `file_id`."""
+        return self._records.read().where(F.col("record_index").isNotNull()).select("file_id", *CALL_FIELDS)
 
 
 class DailyCounts:
@@ -63,7 +73,7 @@ class DailyCounts:
         if self.counts.version < self.ledger.version:
             unfinished = self.ledger.read().where(F.col("run") == self.ledger.version)
             self._count_last_run(files.where(_delivery_periods(unfinished, 1)[0]))
-        unseen = files.join(self.ledger.read().select("file_id"), "file_id", "left_anti")
+        unseen = _unseen(files, self.ledger.read())
         for period in _delivery_periods(unseen, runs):
             self._enter(unseen.where(period))
             self._count_last_run(files.where(period))
@@ -90,6 +100,10 @@ class DailyCounts:
         self.counts.add(countable.groupBy(utc_day("event_time").alias("call_day"), CRIME_TYPE).count(), run)
 
 
+def _unseen(files: DataFrame, seen: DataFrame) -> DataFrame:
+    return files.join(seen.select("file_id").distinct(), "file_id", "left_anti")
+
+
 def _delivery_periods(files: DataFrame, parts: int) -> list[Column]:
     """Filters that split `files` by delivery time into up to `parts` non-empty groups, oldest first.
 

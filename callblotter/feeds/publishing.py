@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callblotter.feeds.records import record_texts
-from callblotter.functions.json_text import ANY_OBJECT, key_count, last_value, parse_json, utf8_text
+from callblotter.functions.json_text import ANY_OBJECT, key_count, parse_json, utf8_text, without_repeated_keys
 from callblotter.plans.evaluation import with_columns_once
 
 _ORIGIN_HEADERS = {"file_id": "bigint", "record_index": "int"}
@@ -27,6 +27,7 @@ def published_records(messages: DataFrame) -> DataFrame:
     origin = [headers[name].cast("string").try_cast(kind).alias(name) for name, kind in _ORIGIN_HEADERS.items()]
     texts = messages.select(*origin, utf8_text("msg_value").alias("message")).where(F.col("file_id").isNotNull())
     record = F.col("record")
+    crime_id = F.try_element_at(without_repeated_keys(record), F.lit("crime_id"))
     return with_columns_once(texts, record=parse_json(F.col("message"), ANY_OBJECT)).select(
-        *texts.columns, last_value(record, "crime_id").alias("crime_id"), key_count(record).alias("key_count")
+        *texts.columns, crime_id.alias("crime_id"), key_count(record).alias("key_count")
     )

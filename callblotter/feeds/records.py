@@ -9,9 +9,8 @@ from pyspark.sql.types import StringType, StructType
 from callblotter.functions import json_text
 from callblotter.functions.conditions import first_that_applies
 from callblotter.functions.digests import text_digest
-from callblotter.functions.json_text import ANY_OBJECT, last_entries, parse_records
+from callblotter.functions.json_text import ANY_OBJECT, parse_records
 from callblotter.operators.joins import attach
-from callblotter.plans.evaluation import with_columns_once
 from callblotter.plans.workspace import checkpoint
 from callblotter.schemas import CALL_FIELDS, CRIME_TYPE
 
@@ -19,23 +18,22 @@ _RANGE_FIELD = "call_date"
 _LISTED_FIELDS = (CRIME_TYPE, "address_type")
 
 
-def is_readable(content: Column) -> Column:
-    """The content is one JSON array of objects."""
-    return parse_records(content, StructType()).isNotNull()
+def record_count(content: Column) -> Column:
+    """The number of records in a file's content, or null if it is not one JSON array of objects."""
+    return F.array_size(parse_records(content, StructType())).cast("bigint")
 
 
 def record_texts(files: DataFrame) -> DataFrame:
     """Each record as JSON `text`, with its `file_id` and its `record_index` in that file."""
     content = F.col("content")
-    texts = F.when(is_readable(content), parse_records(content, StringType()))
+    texts = F.when(record_count(content).isNotNull(), parse_records(content, StringType()))
     return files.select("file_id", F.posexplode(texts).alias("record_index", "text"))
 
 
 def record_maps(files: DataFrame) -> DataFrame:
-    """Each `record` as a map from key to text, with its `file_id` and that file's number of `records`."""
-    parsed = with_columns_once(files, parsed=parse_records(F.col("content"), ANY_OBJECT))
-    sized = with_columns_once(parsed, records=F.array_size("parsed").cast("bigint"))
-    return sized.select("file_id", "records", F.explode("parsed").alias("record"))
+    """Replace each file's `content` with one row per `record`, a map from key to text."""
+    records = files.withColumn("record", F.explode(parse_records(F.col("content"), ANY_OBJECT))).drop("content")
+    return records.withColumn("record", json_text.without_repeated_keys(F.col("record")))
 
 
 def show_first_records(files: DataFrame, count: int) -> None:
@@ -46,8 +44,8 @@ def show_first_records(files: DataFrame, count: int) -> None:
 
 def delivery_status(files: DataFrame) -> DataFrame:
     """Each file's records and `status`: unreadable, empty, a repeat of the file `repeat_of`, or new."""
-    records = F.array_size(parse_records(F.col("content"), StructType())).cast("bigint")
-    listed = checkpoint(files.withColumns({"records": records, "digest": text_digest("content")}).drop("content"))
+    measures = {"records": record_count(F.col("content")), "digest": text_digest("content")}
+    listed = checkpoint(files.withColumns(measures).drop("content"))
     firsts = (
         listed.where(F.col("records") > 0)
         .groupBy("digest")
@@ -65,8 +63,8 @@ def delivery_status(files: DataFrame) -> DataFrame:
 def filled_values_per_file(files: DataFrame) -> DataFrame:
     """For each file and key found in it: the file's records, and those in which the key is not null."""
     return (
-        record_maps(files)
-        .select("file_id", "records", F.inline(last_entries(F.col("record"))))
+        record_maps(files.withColumn("records", record_count(F.col("content"))))
+        .select("file_id", "records", F.explode("record"))
         .groupBy("file_id", F.col("key").alias("column_name"), "records")
         .agg(F.count("value").alias("non_null"))
     )
@@ -77,7 +75,7 @@ def field_kinds(files: DataFrame) -> DataFrame:
     quoted = files.withColumn("content", json_text.keep_opening_quotes(F.col("content")))
     per_file = (
         record_maps(quoted)
-        .select("file_id", F.inline(last_entries(F.col("record"))))
+        .select("file_id", F.explode("record"))
         .groupBy("key", json_text.json_kind(F.col("value")).alias("kind"), "file_id")
         .count()
     )
@@ -94,18 +92,7 @@ def profile_export(files: DataFrame) -> DataFrame:
     The metrics are `non_null` for every key, `min` and `max` of the call date, each `value` and the
     `distinct` count of crime and address types, and the `frequency` of crime types, descending.
     """
-    record, key, value, n = (F.col(name) for name in ("record", "key", "value", "n"))
-    absent = F.array_except(F.lit(list(_LISTED_FIELDS)), F.map_keys(record))
-    entries = F.concat(
-        F.transform(last_entries(record), lambda entry: _entry(entry["key"], entry["value"], found=True)),
-        F.transform(absent, lambda name: _entry(name, F.lit(None).cast("string"), found=False)),
-    )
-    counts = checkpoint(
-        record_maps(files)
-        .select(F.inline(entries))
-        .groupBy(key.alias("column_name"), F.when(key.isin(_RANGE_FIELD, *_LISTED_FIELDS), value).alias("item"))
-        .agg(F.count(value).alias("n"), F.bool_or("found").alias("found"))
-    )
+    counts, n = _value_counts(files), F.col("n")
 
     def of(*fields: str) -> DataFrame:
         return counts.where(F.col("column_name").isin(*fields))
@@ -114,17 +101,39 @@ def profile_export(files: DataFrame) -> DataFrame:
         return of(field).agg(F.lit(field).alias("column_name"), figure)
 
     metrics = [
-        ("non_null", counts.where("found").groupBy("column_name").agg(F.sum(n).alias("n"))),
+        ("non_null", counts.where(n.isNotNull()).groupBy("column_name").agg(F.sum(n).alias("n"))),
         ("min", overall(_RANGE_FIELD, F.min("item").alias("item"))),
         ("max", overall(_RANGE_FIELD, F.max("item").alias("item"))),
         ("value", of(*_LISTED_FIELDS).select("column_name", "item")),
         *(("distinct", overall(field, F.count("*").alias("n"))) for field in _LISTED_FIELDS),
-        ("frequency", of(CRIME_TYPE).where(F.col("item").isNotNull()).drop("found")),
+        ("frequency", of(CRIME_TYPE).where(F.col("item").isNotNull())),
     ]
     labelled = (rows.withColumn("metric", F.lit(metric)) for metric, rows in metrics)
     profile = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
     return profile.select("metric", "column_name", "item", "n").orderBy("metric", "column_name", n.desc(), "item")
 
 
-def _entry(key: Column, value: Column, found: bool) -> Column:
-    return F.struct(key.alias("key"), value.alias("value"), F.lit(found).alias("found"))
+def _value_counts(files: DataFrame) -> DataFrame:
+    """The number `n` of filled values per key, and per `item` for the fields whose values are profiled.
+
+    A listed field that some record lacks gets a null item, without a number unless a record has it as null.
+    """
+    item = F.when(F.col("key").isin(_RANGE_FIELD, *_LISTED_FIELDS), F.col("value"))
+    found = checkpoint(
+        record_maps(files)
+        .select(F.posexplode_outer("record"))
+        .groupBy(F.col("key").alias("column_name"), item.alias("item"))
+        .agg(F.count("value").alias("n"), F.count_if(F.zeroifnull("pos") == 0).alias("records"))
+    )
+
+    def if_ever_unfilled(field: str) -> Column:
+        filled = F.sum(F.when(F.col("column_name") == field, F.col("n")).otherwise(0))
+        return F.when(filled < F.sum("records"), field)
+
+    unfilled = found.agg(F.array(*map(if_ever_unfilled, _LISTED_FIELDS)).alias("fields"))
+    return (
+        found.unionByName(unfilled.select(F.explode("fields").alias("column_name")), allowMissingColumns=True)
+        .where(F.col("column_name").isNotNull())
+        .groupBy("column_name", "item")
+        .agg(F.sum("n").alias("n"))
+    )

@@ -66,20 +66,15 @@ def key_count(record: Column) -> Column:
     return F.array_size(F.array_distinct(F.map_keys(record)))
 
 
-def last_entries(record: Column) -> Column:
-    """The (key, value) entries of a record parsed as `ANY_OBJECT`; of a repeated key only the last."""
-    keys, entries = F.map_keys(record), F.map_entries(record)
+def without_repeated_keys(record: Column) -> Column:
+    """A record parsed as `ANY_OBJECT`, with only the last value of a repeated key. The parser keeps them all."""
+    keys = F.map_keys(record)
 
     def is_last(entry: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
 
-    return F.when(key_count(record) == F.size(keys), entries).otherwise(F.filter(entries, is_last))
-
-
-def last_value(record: Column, key: str) -> Column:
-    """The value of `key` in a record parsed as `ANY_OBJECT`; the last one if the key is repeated."""
-    values = F.map_values(F.map_filter(record, lambda name, _: name == key))
-    return F.try_element_at(values, F.lit(-1))
+    last_entries = F.filter(F.map_entries(record), is_last)
+    return F.when(key_count(record) == F.size(keys), record).otherwise(F.map_from_entries(last_entries))
 
 
 def keep_opening_quotes(text: Column) -> Column:

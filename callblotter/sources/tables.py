@@ -17,13 +17,14 @@ TABLE_SCHEMAS = {
     "progress_reports": schemas.PROGRESS_LOG_SCHEMA,
 }
 _EVEN_KEYS = {
+    "service_calls": ("crime_id", "call_date_time"),
     "call_messages": ("msg_partition", "msg_offset"),
     "call_files": ("file_id",),
-    "progress_reports": ("run_id", "logged_at"),
 }
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps the table."""
     return f"{data_dir}/{table}.parquet"
 
 
@@ -32,8 +33,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table whose JSON text will be parsed, making sure that the work reaches all cores."""
+def read_for_json(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table in order to parse or write JSON, making sure that the work reaches all cores."""
     rows = read_table(spark, data_dir, table)
     stored_bytes = Location(spark, table_path(data_dir, table)).total_bytes()
     return spread_for_parsing(rows, stored_bytes, *_EVEN_KEYS[table])

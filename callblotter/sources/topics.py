@@ -46,6 +46,7 @@ class KafkaTopic:
     bounded: ClassVar[bool] = False
 
     def reader_options(self, cap: int | None = None) -> dict[str, str]:
+        """The connector's options for reading from the earliest offset, at most `cap` messages per trigger."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -56,6 +57,7 @@ class KafkaTopic:
         }
 
     def writer_options(self) -> dict[str, str]:
+        """The connector's options for sending to the topic."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def read(self) -> DataFrame:
@@ -73,10 +75,12 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source in `MESSAGE_SCHEMA`."""
     return records.select([F.col(theirs).alias(ours) for theirs, ours in _KAFKA_COLUMNS.items()])
 
 
 def to_kafka_records(payloads: DataFrame) -> DataFrame:
+    """Payloads under the column names of Spark's Kafka sink."""
     return _payload_columns(payloads).withColumnsRenamed({"msg_value": "value", "msg_headers": "headers"})
 
 

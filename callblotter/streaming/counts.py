@@ -9,9 +9,9 @@ from callblotter.functions.times import utc_hour
 from callblotter.operators.calls import call_events, count_by_type, countable
 from callblotter.operators.codec import decode_calls_of_types, decode_timed_calls
 from callblotter.operators.joins import lookup_join
-from callblotter.operators.ranking import top_per_group
+from callblotter.operators.ranking import greatest_per_key, top_per_group
 from callblotter.schemas import CRIME_TYPE
-from callblotter.streaming.runner import StreamJob, latest_counts
+from callblotter.streaming.runner import StreamJob
 
 
 def count_by_main_spelling(messages: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def keep_trending_board(job: StreamJob, length: str, slide: str, size: int) -> D
     board = job.table(
         "board",
         f"window_start timestamp, window_rank int, {CRIME_TYPE} string, count bigint",
-        merge=lambda rows: leaders(latest_counts(rows, ["window_start", CRIME_TYPE])),
+        merge=lambda rows: leaders(greatest_per_key(rows, ["window_start", CRIME_TYPE], ["count"])),
     )
     counts = count_per_window(countable(call_events(job.messages())), length, CRIME_TYPE, slide=slide)
     job.for_each_batch(counts, lambda changed, _: board.add(leaders(changed)), "update", large_state=True)

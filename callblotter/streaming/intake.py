@@ -75,15 +75,13 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     def issues(names: Column, issue: str) -> Column:
         return F.transform(names, lambda name: F.struct(name.alias("key"), F.lit(issue).alias("issue")))
 
-    def is_not_text(entry: Column) -> Column:
-        return ~entry["value"].startswith('"') & F.array_contains(expected, entry["key"])
-
     expected = F.lit([f'"{name}' for name in CALL_FIELDS])
-    record, keys = F.col("record"), F.map_keys("record")
+    keys = F.map_keys("record")
+    not_text = F.map_filter(json_text.without_repeated_keys(F.col("record")), lambda _, value: ~value.startswith('"'))
     found = F.concat(
         issues(F.array_except(keys, expected), "unknown"),
         issues(F.array_except(expected, keys), "absent"),
-        issues(F.filter(json_text.last_entries(record), is_not_text)["key"], "not_text"),
+        issues(F.array_intersect(F.map_keys(not_text), expected), "not_text"),
     )
     quoted = json_text.keep_opening_quotes(utf8_text("msg_value"))
     return (

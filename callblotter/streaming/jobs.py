@@ -134,7 +134,7 @@ def stream_surge_alerts(
     """Alert on hours with far more calls of a crime type than the archive has at that hour of the day."""
     job = _job(spark, data_dir, "surge_alerts", settings)
     usual = surges.usual_hourly_calls(read_table(spark, data_dir, "service_calls"))
-    return job.update_counts(surges.surges(job.messages(), usual, min_calls, deviations))
+    return job.update_counts(surges.surges(job.messages(), usual, min_calls, deviations), ["window_start", CRIME_TYPE])
 
 
 def stream_approx_frequent_values(

@@ -9,10 +9,10 @@ from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from callblotter.operators.ranking import greatest_per_key
 from callblotter.plans.workspace import new_folder
 from callblotter.sources.filesystem import Location
 from callblotter.sources.topics import OFFSET_ORDER, Topic
@@ -77,13 +77,14 @@ class StreamJob:
         self.run(rows, "complete", self.settings.sink or batch_sink(lambda batch, _: output.replace(batch)))
         return output.read()
 
-    def update_counts(self, rows: DataFrame) -> DataFrame:
+    def update_counts(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """Run in update mode, emitting only the changed rows at each trigger, and return all current rows.
 
-        The column `count` may only grow; all others identify the row.
+        The column `count` may only grow, so a key's row with the greatest count is its latest, and repeated
+        updates do no harm. By default all other columns are `keys`.
         """
-        keys = [name for name in rows.columns if name != "count"]
-        output = self.table("output", rows.schema, partial(latest_counts, keys=keys))
+        keys = keys or [name for name in rows.columns if name != "count"]
+        output = self.table("output", rows.schema, partial(greatest_per_key, keys=keys, order=["count"]))
         self.run(rows, "update", self.settings.sink or batch_sink(lambda batch, _: output.add(batch)), large_state=True)
         return output.read()
 
@@ -143,11 +144,6 @@ class StreamJob:
             ended.result()
 
 
-def latest_counts(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold updates of growing counts. The latest is the greatest, so repeated updates do no harm."""
-    return updates.groupBy(*keys).agg(F.max("count").alias("count"))
-
-
 def _apply(spark: SparkSession, settings: dict[str, str | None]) -> None:
     for key, value in settings.items():
         if value is None:

@@ -14,7 +14,7 @@ MONDAY, TUESDAY = date(2024, 9, 2), date(2024, 9, 3)
 def test_a_rerun_loads_only_new_files_and_unreadable_ones_are_listed_once(spark, folder, output_dir, crash_after_write):
     # File 2 is cut off on purpose.
     folder.add("call_files", [delivery(1, [call()] * 2), delivery(2, '[{"crime_id": "9"}'), delivery(3, [])])
-    with crash_after_write("calls"):
+    with crash_after_write("records"):
         jobs.load_call_files(spark, folder.path, output_dir)
     jobs.load_call_files(spark, folder.path, output_dir)
     folder.add("call_files", [delivery(4, [call(crime_id=4)]), delivery(5, None)])

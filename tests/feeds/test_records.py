@@ -1,6 +1,7 @@
 import json
 
 from callblotter.feeds import jobs
+from callblotter.schemas import CRIME_TYPE
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import call, delivery
 
@@ -14,6 +15,24 @@ def test_a_file_on_disk_is_previewed_and_its_frequencies_descend(spark, tmp_path
     assert capsys.readouterr().out.count("id-") == 5
 
 
+def test_an_absent_key_is_a_null_value_but_not_a_column(spark, folder):
+    folder.add("call_files", [delivery(1, '[{}, {"address_type": null, "address_type": "Street", "unit": null}]')])
+    assert_same_rows(
+        jobs.profile_call_files(spark, folder.path, preview=0),
+        [
+            ("non_null", "address_type", None, 1),
+            ("non_null", "unit", None, 0),
+            ("min", "call_date", None, None),
+            ("max", "call_date", None, None),
+            ("value", "address_type", "Street", None),
+            ("value", "address_type", None, None),
+            ("value", CRIME_TYPE, None, None),
+            ("distinct", "address_type", None, 2),
+            ("distinct", CRIME_TYPE, None, 1),
+        ],
+    )
+
+
 def test_the_earliest_delivery_of_a_content_is_the_new_one(spark, folder):
     files = [delivery(1, [call()], 9), delivery(2, [call()], 3), delivery(3, []), delivery(4, []), delivery(5, "")]
     folder.add("call_files", files)

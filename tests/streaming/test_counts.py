@@ -55,6 +55,14 @@ def test_late_calls_correct_an_old_board(spark, folder, resumable):
     assert_same_rows(board(), [(at(0), 1, "Theft", 3), (at(6000), 1, "Fight", 1)])
 
 
+def test_an_alert_is_updated_rather_than_doubled_when_the_archive_has_grown(spark, folder, resumable):
+    folder.send(*[call()] * 3, *[call("Theft")] * 2)
+    assert_same_rows(jobs.stream_surge_alerts(spark, folder.path, resumable), [(at(0), "Noise", 3, 0.0)])
+    folder.add("service_calls", [call(minute=-24 * 60)])
+    folder.send(*[call()] * 3)
+    assert_same_rows(jobs.stream_surge_alerts(spark, folder.path, resumable), [(at(0), "Noise", 6, 1.0)])
+
+
 def test_crime_type_outcomes_and_window_can_be_chosen(spark, folder):
     folder.send(call("911", 70, disposition="GOA"), call("911", 80), call("Burglary", 80, disposition="GOA"))
     daily = jobs.stream_daily_trespasser_outcomes(spark, folder.path, crime_type="911", outcomes=["GOA"])

@@ -86,6 +86,21 @@ def test_a_live_query_runs_until_it_is_asked_to_stop(spark):
     assert not spark.streams.active
 
 
+def test_a_stop_in_the_middle_of_a_micro_batch_is_no_failure_and_the_batch_comes_again(spark, folder, resumable):
+    request = threading.Event()
+
+    def work_for_ages(batch, _batch_id):
+        threading.Timer(3, request.set).start()
+        batch.sparkSession.range(10**15).agg(F.bit_xor(F.hash("id"))).collect()
+
+    folder.send(call())
+    jobs.consume_topic_messages(
+        spark, folder.path, replace(resumable, sink=batch_sink(work_for_ages), stop_request=request)
+    )
+    assert not spark.streams.active
+    assert jobs.consume_topic_messages(spark, folder.path, resumable).count() == 1
+
+
 def test_the_app_moves_on_from_counting_to_joining_when_time_is_up(spark, tmp_path):
     code_list = tmp_path / "codes.json"
     code_list.write_text(json.dumps([code("HAN", "Handled")], indent=2))
