@@ -1,5 +1,5 @@
 """Finding what belongs together in the archive: spellings, places and calls. Entry points are in `jobs`.
 
-Wherever many items are all linked to each other, each is linked only to the least of them. That connects
-the same items with a linear number of links.
+Wherever many items are all linked to each other, each is linked to only one of them, the least or the one
+before it. That connects the same items with a linear number of links.
 """

@@ -25,7 +25,6 @@ def incident_links(calls: DataFrame, within_seconds: int) -> DataFrame:
         .withColumn("moment", F.unix_micros("event_time"))
         .unpivot(["crime_id", CRIME_TYPE, "moment"], ["address", "common_location"], "place_kind", "place")
         .where(is_filled("place"))
-        .distinct()
     )
     follows_closely = F.col("moment") - F.col("previous.moment") <= within_seconds * MICROS_PER_SECOND
     steps = steps_where(

@@ -2,7 +2,7 @@
 
 A crime type's forecast is its recent weekly volume, spread over the 168 hours by its long-run rhythm.
 Where an hour has seen few calls, its share leans on the product of its weekday's and its clock hour's
-shares, which are far less noisy.
+shares, which are far less noisy. A one-off surge says nothing about next week, so it is cut down first.
 """
 
 from datetime import datetime
@@ -17,6 +17,10 @@ from callblotter.schemas import CRIME_TYPE
 
 RECENT_WEEKS = 4
 
+# An hour is a surge beyond this multiple of its median over the weeks, plus a margin for chance.
+_SURGE_FACTOR = 2
+_SURGE_MARGIN = 10
+
 # The smooth rhythm weighs as much as this many calls in each hour of the week.
 _PRIOR_CALLS_PER_HOUR = 50
 
@@ -27,43 +31,61 @@ def week_ahead(calls: DataFrame, start: datetime, min_percent: float) -> DataFra
     Only earlier calls are learned from. Those within the week are counted as `actual`, for comparison.
     """
     start_second = int(start.timestamp())
-    hours_ahead = F.floor((F.unix_seconds("event_time") - start_second) / HOUR)
-    tally = F.struct(
-        F.count_if(hours_ahead < 0).alias("past"),
-        F.count_if(hours_ahead.between(-RECENT_WEEKS * HOURS_PER_WEEK, -1)).alias("recent"),
-        F.count_if(hours_ahead >= 0).alias("actual"),
-    )
     weeks = checkpoint(
-        timed_calls(calls, CRIME_TYPE)
-        .where(hours_ahead < HOURS_PER_WEEK)
-        .groupBy(CRIME_TYPE, F.pmod(hours_ahead, HOURS_PER_WEEK).cast("int").alias("hour"))
-        .agg(tally.alias("tally"))
+        _tally_hours_of_week(calls, start_second)
         .groupBy(CRIME_TYPE)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("hour", "tally"))).alias("week"),
-            F.sum("tally.past").alias("total"),
-            (F.sum("tally.recent") / RECENT_WEEKS).alias("volume"),
+            F.map_from_entries(F.collect_list(F.struct("hour", F.struct("usual", "actual")))).alias("week"),
+            F.sum("past").alias("past"),
+            F.sum("usual").alias("total"),
+            (F.sum("recent") / RECENT_WEEKS).alias("volume"),
         )
     )
-    total = F.col("total")
-    common = weeks.where((total > 0) & (total * 100 >= weeks.agg(F.sum(total)).scalar() * min_percent))
+    past = F.col("past")
+    common = weeks.where((past > 0) & (past * 100 >= weeks.agg(F.sum(past)).scalar() * min_percent))
     seen = F.try_element_at("week", "hour")
     hours = common.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))).select(
         CRIME_TYPE,
         "total",
         "volume",
         F.timestamp_seconds(F.col("hour").cast("bigint") * HOUR + start_second).alias("hour_start"),
-        F.zeroifnull(seen["past"]).alias("past"),
+        F.zeroifnull(seen["usual"]).alias("usual"),
         F.zeroifnull(seen["actual"]).alias("actual"),
     )
     return hours.select(CRIME_TYPE, "hour_start", "actual", (F.col("volume") * _share_of_week()).alias("forecast"))
 
 
+def _tally_hours_of_week(calls: DataFrame, start_second: int) -> DataFrame:
+    """Per crime type and `hour` of the forecast week: the `actual` calls, and all `past` ones in that hour.
+
+    `usual` is the past without surges, and `recent` the part of it in the last weeks.
+    """
+    ahead, count = F.col("hours_ahead"), F.col("count")
+    hourly = (
+        timed_calls(calls, CRIME_TYPE)
+        .groupBy(CRIME_TYPE, F.floor((F.unix_seconds("event_time") - start_second) / HOUR).alias("hours_ahead"))
+        .count()
+        .where(ahead < HOURS_PER_WEEK)
+        .withColumns({"hour": F.pmod(ahead, HOURS_PER_WEEK).cast("int"), "past": F.when(ahead < 0, count)})
+    )
+    surge_level = F.median("past").over(Window.partitionBy(CRIME_TYPE, "hour")) * _SURGE_FACTOR + _SURGE_MARGIN
+    return (
+        hourly.withColumn("usual", F.when(ahead < 0, F.least(count, surge_level)).otherwise(0))
+        .groupBy(CRIME_TYPE, "hour")
+        .agg(
+            F.sum(F.when(ahead >= 0, count)).alias("actual"),
+            F.sum("past").alias("past"),
+            F.sum("usual").alias("usual"),
+            F.sum(F.when(ahead >= -RECENT_WEEKS * HOURS_PER_WEEK, F.col("usual")).otherwise(0)).alias("recent"),
+        )
+    )
+
+
 def _share_of_week() -> Column:
     def share_of(period: Column) -> Column:
-        return F.sum("past").over(Window.partitionBy(CRIME_TYPE, period)) / F.col("total")
+        return F.sum("usual").over(Window.partitionBy(CRIME_TYPE, period)) / F.col("total")
 
     hour = utc_hour_of_week("hour_start")
     smooth = share_of(F.floor(hour / 24)) * share_of(hour % 24)
     prior_calls = _PRIOR_CALLS_PER_HOUR * HOURS_PER_WEEK
-    return (F.col("past") + prior_calls * smooth) / (F.col("total") + prior_calls)
+    return (F.col("usual") + prior_calls * smooth) / (F.col("total") + prior_calls)

@@ -16,10 +16,12 @@ ROWS_PER_BLOCK = 50_000
 def in_blocks(rows: DataFrame, order: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Add a `position` that rises along `order`, and a `block` shared by at most `rows_per_block` neighbours.
 
-    Rows that tie in `order` must be equal. The sort samples its input, so two readings may number the
-    rows differently: checkpoint the result if it is read twice.
+    Rows that tie in `order` must be equal. A flood of such copies is spread by the tasks they come from.
+    The sort samples its input, so two readings may number the rows differently: checkpoint the result
+    if it is read twice.
     """
-    numbered = rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id())
+    in_order = rows.withColumn("_task", F.spark_partition_id()).orderBy(*order, "_task").drop("_task")
+    numbered = in_order.withColumn("position", F.monotonically_increasing_id())
     return numbered.withColumn("block", F.floor(F.col("position") / rows_per_block))
 
 

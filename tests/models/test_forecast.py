@@ -31,7 +31,17 @@ def test_the_held_out_week_is_forecast_better_than_by_repeating_the_last(spark,
     error = sum((actual - forecast) ** 2 for _, _, actual, forecast in rows)
     assert error <= sum((actual - hourly[kind, hour - WEEK]) ** 2 for kind, hour, actual, _ in rows)
     assert min(row[3] for row in rows) >= 0
-    assert sum(row[3] for row in rows) == pytest.approx(recent / 4)
+    assert 0.9 * recent / 4 <= round(sum(row[3] for row in rows), 6) <= recent / 4
+
+
+def test_a_steady_load_is_carried_on_and_a_one_off_surge_is_not(spark, folder):
+    def forecasts() -> list[float]:
+        return [row.forecast for row in jobs.forecast_hourly_calls(spark, folder.path, START).collect()]
+
+    folder.add("service_calls", [call(minute=-60 * hours) for hours in range(1, 5 * 168 + 1)])
+    assert forecasts() == pytest.approx([1] * 168)
+    folder.add("service_calls", [call(minute=-9000)] * 5000)
+    assert forecasts() == pytest.approx([1] * 168, abs=0.6)
 
 
 def test_calls_in_the_forecast_week_do_not_change_the_forecast(spark, folder):

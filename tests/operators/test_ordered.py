@@ -30,6 +30,13 @@ def test_blocks_follow_the_order_and_split_a_hot_key(rows):
     assert max(map(blocks.count, blocks)) <= 10
 
 
+def test_copies_of_one_row_do_not_all_meet_in_one_task(spark, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    copies = spark.range(0, 8000, numPartitions=8).select((F.col("id") % 1).alias("value"))
+    task_sizes = rows_of(in_blocks(copies, ["value"], rows_per_block=2**33).groupBy("block").count().select("count"))
+    assert max(task_sizes) <= (2000,)
+
+
 @pytest.mark.parametrize("rows_per_block", [1, 2, 7, 1000])
 def test_steps_are_found_across_blocks_and_tasks(rows, session_settings, rows_per_block):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
