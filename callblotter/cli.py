@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import signal
 import threading
 import typing
@@ -20,6 +21,8 @@ from callblotter.streaming.sinks import Sink, console_sink, topic_sink
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that `arguments` name, then print or save its result."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("callblotter").setLevel(logging.INFO)
     result = _run(build_session(dict(options.conf)), options)
     if options.save:
         result.write.parquet(options.save)
@@ -53,6 +56,7 @@ def stream_settings(
         trigger_seconds=None if options.catch_up else options.trigger_seconds,
         time_limit_seconds=options.time_limit_seconds,
         watermark=options.watermark,
+        close_windows=options.close_windows,
         shuffle_partitions=options.shuffle_partitions,
         source=options.source,
         state_dir=options.state_dir,
@@ -114,6 +118,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     pace.add_argument("--catch-up", action="store_true", help="read what is waiting, without pauses or default cap")
     group.add_argument("--time-limit-seconds", type=float, help="stop the query after this long")
     group.add_argument("--watermark", default=DEFAULT_WATERMARK, help="default: %(default)s")
+    group.add_argument("--close-windows", action="store_true", help="forget windows that the watermark has passed")
     group.add_argument("--shuffle-partitions", type=int, help="width of shuffles and state")
     sink = group.add_mutually_exclusive_group()
     sink.add_argument("--console", action="store_true", help="print each micro-batch instead of storing it")

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from callblotter.functions.digests import text_digest
 from callblotter.functions.json_text import parse_records
 from callblotter.functions.times import utc_day
-from callblotter.operators.codec import decode_files, timed_calls
+from callblotter.operators.calls import countable
+from callblotter.operators.codec import decode_files, with_event_time
 from callblotter.operators.joins import attach
 from callblotter.plans.evaluation import cached, with_columns_once
 from callblotter.schemas import CALL_FIELDS, CALL_SCHEMA, COUNTED_FIELDS, CRIME_TYPE
@@ -73,19 +74,20 @@ class DailyCounts:
         if self.counts.version < self.ledger.version:
             unfinished = self.ledger.read().where(F.col("run") == self.ledger.version)
             self._count_last_run(files.where(_delivery_periods(unfinished, 1)[0]))
-        unseen = _unseen(files, self.ledger.read())
-        for period in _delivery_periods(unseen, runs):
-            self._enter(unseen.where(period))
+        for period in _delivery_periods(_unseen(files, self.ledger.read()), runs):
+            self._enter_unseen(files.where(period))
             self._count_last_run(files.where(period))
 
-    def _enter(self, files: DataFrame) -> None:
+    def _enter_unseen(self, files: DataFrame) -> None:
+        ledger = self.ledger.read()
         with cached(files.select("file_id", "delivered_at", text_digest("content").alias("digest"))) as digests:
+            arrived = _unseen(digests, ledger)
             originals = (
-                digests.groupBy("digest")
+                arrived.groupBy("digest")
                 .agg(F.min("file_id").alias("original"))
-                .join(self.ledger.read().where("is_original"), "digest", "left_anti")
+                .join(ledger.where("is_original"), "digest", "left_anti")
             )
-            entries = attach(digests, originals, ["digest"], "left").select(
+            entries = attach(arrived, originals, ["digest"], "left").select(
                 *digests.columns,
                 F.col("file_id").eqNullSafe(F.col("original")).alias("is_original"),
                 F.lit(self.ledger.version + 1).cast("bigint").alias("run"),
@@ -93,11 +95,12 @@ class DailyCounts:
             self.ledger.add(entries)
 
     def _count_last_run(self, files: DataFrame) -> None:
+        """Repeats are left out after parsing, so that the join moves three short columns rather than files."""
         run = self.ledger.version
         originals = self.ledger.read().where((F.col("run") == run) & F.col("is_original")).select("file_id")
-        calls = decode_files(files.join(originals, "file_id", "left_semi"), COUNTED_FIELDS)
-        countable = timed_calls(calls, CRIME_TYPE, "disposition")
-        self.counts.add(countable.groupBy(utc_day("event_time").alias("call_day"), CRIME_TYPE).count(), run)
+        calls = countable(with_event_time(decode_files(files, COUNTED_FIELDS)))
+        dated = calls.select("file_id", utc_day("event_time").alias("call_day"), CRIME_TYPE)
+        self.counts.add(dated.join(originals, "file_id").groupBy("call_day", CRIME_TYPE).count(), run)
 
 
 def _unseen(files: DataFrame, seen: DataFrame) -> DataFrame:

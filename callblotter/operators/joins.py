@@ -11,18 +11,23 @@ SALTS = 64
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT_BYTES
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Left join a batch or stream to a static lookup table. Null keys match nothing.
 
     The lookup is measured first. Within the limit it is broadcast and `rows` are not shuffled at all.
-    Beyond it each key is salted over `SALTS` tasks, since a stateful stream gets no help from adaptive
-    execution. The salt is a hash of the row, so a retried task sends every row the same way.
+    Beyond it each key is spread over `salts` tasks, since a stateful stream gets no help from adaptive
+    execution. That copies the lookup as often, so use one salt where no key can be hot. The salt is a
+    hash of the row, so a retried task sends every row the same way.
     """
     if measured_bytes(lookup) <= broadcast_limit:
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), SALTS))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 

@@ -62,7 +62,9 @@ def with_running(
 def steps_where(rows: DataFrame, condition: Column, *, order: Sequence[str], block: Column) -> DataFrame:
     """The rows that meet `condition`, in which `previous` is the row before in `order`, as a struct.
 
-    The result keeps `previous`. The very first row has none and is never part of it.
+    The result keeps `previous`. The very first row has none and is never part of it. Within a block
+    `previous` is a plain lag. The first and last rows of all blocks then meet, and there a block's first
+    row finds the last one of the block before. `rows` are read only once.
     """
     row, previous = F.struct(*rows.columns), F.col("previous")
     in_block = Window.partitionBy(block).orderBy(*order)

@@ -5,8 +5,9 @@ Both give messages in `MESSAGE_SCHEMA`, so every job runs unchanged on either.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import ClassVar
+from dataclasses import dataclass, field, replace
+from datetime import datetime
+from typing import ClassVar, Self
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,11 +61,17 @@ class KafkaTopic:
         """The connector's options for sending to the topic."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
+    def skipping_to(self, moment: datetime) -> Self:
+        """The topic without those messages of each partition that precede its first one stamped `moment` or later."""
+        millis = str(int(moment.timestamp() * 1000))
+        start = {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
+        return replace(self, options={**self.options, **start})
+
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
         return from_kafka_records(self.spark.read.format("kafka").options(**self.reader_options()).load())
 
-    def stream(self, cap: int | None, work_dir: str, order: Sequence[str] = OFFSET_ORDER) -> DataFrame:
+    def stream(self, cap: int | None, work_dir: str, order: Sequence[str] = SENDING_ORDER) -> DataFrame:
         """The messages as a stream. A broker always serves them in offset order."""
         records = self.spark.readStream.format("kafka").options(**self.reader_options(cap)).load()
         return from_kafka_records(records)
@@ -100,11 +107,15 @@ class FolderTopic:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def skipping_to(self, moment: datetime) -> Self:
+        """The whole topic, since files have no index by time to skip ahead with."""
+        return self
+
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def stream(self, cap: int | None, work_dir: str, order: Sequence[str] = OFFSET_ORDER) -> DataFrame:
+    def stream(self, cap: int | None, work_dir: str, order: Sequence[str] = SENDING_ORDER) -> DataFrame:
         """The messages as a stream. With a cap, its micro-batches follow each other in `order`.
 
         A saved position refers either to the topic's own files or to segments cut from them, and

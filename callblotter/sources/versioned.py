@@ -5,6 +5,7 @@ retry. Here every write goes to a new subfolder, named after the versions it cov
 Spark has marked it with `_SUCCESS`. So `v7-7-…` adds to the table, and `v0-8-…` stands for all before it.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -19,6 +20,8 @@ from callblotter.sources.filesystem import Location
 
 Merge = Callable[[DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 class _Part(NamedTuple):
     first: int
@@ -119,6 +122,7 @@ class VersionedTable:
         part = _Part(first, last, f"{self.path}/v{first}-{last}-{uuid.uuid4().hex[:12]}")
         writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write.partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(part.path)
+        _log.info("Wrote %s.", part.path)
         # A long-running writer clears away its own outdated folders. Those that were current until
         # now stay for readers that are under way, and those of earlier runs are never touched.
         for old in outdated:

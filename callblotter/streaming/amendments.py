@@ -79,6 +79,6 @@ def record_outcome_changes(job: StreamJob) -> DataFrame:
                 latest.select("crime_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "disposition"), batch_id
             )
 
-    calls = decode_calls(job.messages(SENDING_ORDER), ["crime_id", "disposition"]).where(is_filled("crime_id"))
+    calls = decode_calls(job.messages(), ["crime_id", "disposition"]).where(is_filled("crime_id"))
     job.for_each_batch(calls.select("crime_id", "disposition", *SENDING_ORDER), compare)
     return changes.read()

@@ -73,6 +73,7 @@ def keep_trending_board(job: StreamJob, length: str, slide: str, size: int) -> D
         f"window_start timestamp, window_rank int, {CRIME_TYPE} string, count bigint",
         merge=lambda rows: leaders(greatest_per_key(rows, ["window_start", CRIME_TYPE], ["count"])),
     )
-    counts = count_per_window(countable(call_events(job.messages())), length, CRIME_TYPE, slide=slide)
+    events = call_events(job.messages(), job.settings.window_watermark)
+    counts = count_per_window(countable(events), length, CRIME_TYPE, slide=slide)
     job.for_each_batch(counts, lambda changed, _: board.add(leaders(changed)), "update", large_state=True)
     return board.read()

@@ -12,6 +12,7 @@ from callblotter.functions.times import utc_day
 from callblotter.operators.codec import decode_calls, with_event_time
 from callblotter.plans.evaluation import with_columns_once
 from callblotter.schemas import CALL_FIELDS, CALL_SCHEMA, CRIME_TYPE
+from callblotter.sources.topics import OFFSET_ORDER
 from callblotter.streaming.runner import StreamJob
 
 MESSAGE_ID = ("msg_partition", "msg_offset")
@@ -116,5 +117,5 @@ def record_batches(job: StreamJob) -> DataFrame:
     def record(batch: DataFrame, batch_id: int) -> None:
         output.add(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    job.for_each_batch(job.messages().select(*MESSAGE_ID, value_bytes()), record)
+    job.for_each_batch(job.messages(OFFSET_ORDER).select(*MESSAGE_ID, value_bytes()), record)
     return output.read()

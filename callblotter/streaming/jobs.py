@@ -20,7 +20,7 @@ from callblotter.plans.workspace import checkpoint, new_folder
 from callblotter.schemas import ARREST, CRIME_TYPE, HANDLED
 from callblotter.sources.json_files import read_code_list, write_json_arrays
 from callblotter.sources.tables import call_topic, read_table
-from callblotter.sources.topics import SENDING_ORDER, FolderTopic, cap_for_batches
+from callblotter.sources.topics import FolderTopic, cap_for_batches
 from callblotter.streaming import (
     amendments,
     app,
@@ -36,6 +36,7 @@ from callblotter.streaming.intake import MESSAGE_ID
 from callblotter.streaming.runner import StreamJob
 from callblotter.streaming.settings import CATCH_UP, DEFAULT_CAP, StreamSettings
 
+# Where the restart drills stop their first run, unless another moment is given.
 RESTART_MOMENT = "2024-09-16 00:00"
 
 
@@ -98,7 +99,7 @@ def stream_windowed_described_counts(
     """Count calls per time window, crime type and described outcome. Late calls update old windows."""
     job = _job(spark, data_dir, "described_counts", settings)
     codes = read_table(spark, data_dir, "radio_codes")
-    described = with_description(call_events(job.messages()), codes)
+    described = with_description(call_events(job.messages(), settings.window_watermark), codes)
     return job.update_counts(counts.count_per_window(described, window, CRIME_TYPE, "description"))
 
 
@@ -113,7 +114,7 @@ def stream_closed_hour_counts(
     topic = call_topic(spark, data_dir, settings.source)
     cap = settings.cap or cap_for_batches(topic, backlog_batches)
     job = StreamJob(topic, "closed_hour_counts", replace(settings, cap=cap))
-    return job.append_rows(counts.closed_hour_counts(job.messages(SENDING_ORDER), settings.watermark))
+    return job.append_rows(counts.closed_hour_counts(job.messages(), settings.watermark))
 
 
 def stream_trending_types(
@@ -134,7 +135,8 @@ def stream_surge_alerts(
     """Alert on hours with far more calls of a crime type than the archive has at that hour of the day."""
     job = _job(spark, data_dir, "surge_alerts", settings)
     usual = surges.usual_hourly_calls(read_table(spark, data_dir, "service_calls"))
-    return job.update_counts(surges.surges(job.messages(), usual, min_calls, deviations), ["window_start", CRIME_TYPE])
+    events = call_events(job.messages(), settings.window_watermark)
+    return job.update_counts(surges.surges(events, usual, min_calls, deviations), ["window_start", CRIME_TYPE])
 
 
 def stream_approx_frequent_values(
@@ -256,8 +258,9 @@ def replay_topic_from_time(
     The query is named after the moment, so it shares no saved state with other counts.
     """
     moment = as_utc(start)
-    job = _job(spark, data_dir, f"replay_from_{moment:%Y%m%dT%H%M%S_%f}", settings)
-    since = job.topic.read().where(F.col("msg_timestamp") >= F.lit(moment))
+    topic = call_topic(spark, data_dir, settings.source).skipping_to(moment)
+    job = StreamJob(topic, f"replay_from_{moment:%Y%m%dT%H%M%S_%f}", settings)
+    since = topic.read().where(F.col("msg_timestamp") >= F.lit(moment))
     starts = checkpoint(since.groupBy("msg_partition").agg(F.min("msg_offset").alias("start_offset")))
     return job.update_counts(counts.count_from_offsets(job.messages(), starts))
 

@@ -1,5 +1,6 @@
 """Starting, awaiting and stopping one named streaming query."""
 
+import logging
 import math
 import time
 from collections.abc import Iterator, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from callblotter.operators.ranking import greatest_per_key
 from callblotter.plans.workspace import new_folder
 from callblotter.sources.filesystem import Location
-from callblotter.sources.topics import OFFSET_ORDER, Topic
+from callblotter.sources.topics import SENDING_ORDER, Topic
 from callblotter.sources.versioned import Merge, VersionedTable
 from callblotter.streaming.settings import StreamSettings
 from callblotter.streaming.sinks import BatchHandler, Sink, batch_sink, folder_sink
@@ -37,6 +38,7 @@ _MOUNTED_DISK = {
 }
 _POLL_SECONDS = 0.1
 _session_settings_lock = Lock()
+_log = logging.getLogger(__name__)
 
 
 class StreamJob:
@@ -54,7 +56,7 @@ class StreamJob:
         self.folder = f"{settings.state_dir}/{name}" if settings.state_dir else new_folder(self.spark, name)
         self.input_dir = input_dir or f"{self.folder}/input"
 
-    def messages(self, order: Sequence[str] = OFFSET_ORDER) -> DataFrame:
+    def messages(self, order: Sequence[str] = SENDING_ORDER) -> DataFrame:
         """The topic as a stream, from the saved position or else from the earliest offset."""
         return self.topic.stream(self.settings.cap, self.input_dir, order)
 
@@ -109,7 +111,9 @@ class StreamJob:
             writer = writer.trigger(processingTime=f"{int(self.settings.trigger_seconds * 1000)} milliseconds")
         with self._query_settings(large_state):
             query = writer.start()
+        _log.info("Started %s in %s.", self.name, self.folder)
         self._await(query)
+        _log.info("Stopped %s.", self.name)
 
     @contextmanager
     def _query_settings(self, large_state: bool) -> Iterator[None]:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from callblotter.streaming.sinks import Sink
 
+# Messages per micro-batch, seconds between micro-batches and tolerated lateness, unless a run chooses others.
 DEFAULT_CAP = 2000
 DEFAULT_TRIGGER_SECONDS = 30
 DEFAULT_WATERMARK = "60 minutes"
@@ -21,6 +22,8 @@ class StreamSettings:
             pauses and then ends, also on a live topic.
         time_limit_seconds: Stop the query after this long.
         watermark: How late a call may be, in the jobs that close time windows.
+        close_windows: Let the watermark also close the windows of the described counts, the trending board
+            and the surge alerts. That bounds their state, but calls later than the watermark are dropped.
         shuffle_partitions: Width of shuffles and state; fixed once state has been saved. By default the
             session's setting, or one per core if the session has none.
         source: Address of the topic, if it is not the data folder's `call_messages`.
@@ -34,6 +37,7 @@ class StreamSettings:
     trigger_seconds: float | None = DEFAULT_TRIGGER_SECONDS
     time_limit_seconds: float | None = None
     watermark: str = DEFAULT_WATERMARK
+    close_windows: bool = False
     shuffle_partitions: int | None = None
     source: str | None = None
     state_dir: str | None = None
@@ -48,6 +52,11 @@ class StreamSettings:
         if self.trigger_seconds is not None and self.trigger_seconds < 0:
             raise ValueError(f"trigger_seconds must not be negative, but is {self.trigger_seconds}.")
 
+    @property
+    def window_watermark(self) -> str | None:
+        """The watermark for the jobs whose windows stay open unless `close_windows` is set."""
+        return self.watermark if self.close_windows else None
+
     @property
     def stop_requested(self) -> bool:
         return self.stop_request is not None and self.stop_request.is_set()

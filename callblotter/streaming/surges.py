@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callblotter.functions.times import utc_day, utc_hour
-from callblotter.operators.codec import decode_timed_calls, timed_calls
+from callblotter.operators.codec import timed_calls
 from callblotter.operators.joins import lookup_join
 from callblotter.plans.workspace import checkpoint
 from callblotter.schemas import CRIME_TYPE
@@ -25,12 +25,13 @@ def usual_hourly_calls(archive: DataFrame) -> DataFrame:
     return hours.select(CRIME_TYPE, "hour_of_day", F.try_divide("count", F.lit(days)).alias("expected"))
 
 
-def surges(messages: DataFrame, usual: DataFrame, min_calls: int, deviations: float) -> DataFrame:
+def surges(events: DataFrame, usual: DataFrame, min_calls: int, deviations: float) -> DataFrame:
     """The hours and types whose count is more than `deviations` Poisson deviations above the usual."""
-    calls = decode_timed_calls(messages, CRIME_TYPE).where(F.col(CRIME_TYPE).isNotNull())
+    calls = events.where(F.col(CRIME_TYPE).isNotNull())
     busy = count_per_window(calls, "1 hour", CRIME_TYPE).where(F.col("count") >= min_calls)
-    compared = lookup_join(busy.withColumn("hour_of_day", utc_hour("window_start")), usual, [CRIME_TYPE, "hour_of_day"])
+    hours = busy.withColumn("hour_of_day", utc_hour("window_start"))
     return (
-        compared.select("window_start", CRIME_TYPE, "count", F.coalesce("expected", F.lit(0.0)).alias("expected"))
+        lookup_join(hours, usual, [CRIME_TYPE, "hour_of_day"], salts=1)
+        .select("window_start", CRIME_TYPE, "count", F.coalesce("expected", F.lit(0.0)).alias("expected"))
         .where(F.col("count") > F.col("expected") + deviations * F.sqrt("expected"))
     )

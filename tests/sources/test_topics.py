@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql.types import StructType
 
+from callblotter.functions.times import as_utc
 from callblotter.schemas import MESSAGE_SCHEMA
 from callblotter.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
 from tests.comparison import records_of
@@ -22,6 +23,11 @@ def test_a_kafka_address_becomes_connector_options(spark):
     assert topic.writer_options() == {**servers, "topic": "calls"}
 
 
+def test_kafka_is_asked_to_skip_to_a_moment(spark):
+    options = open_topic(spark, "kafka://one.example:9092/calls").skipping_to(as_utc("1970-01-02")).reader_options()
+    assert (options["startingTimestamp"], options["startingOffsetsByTimestampStrategy"]) == ("86400000", "latest")
+
+
 @pytest.mark.parametrize("address", ["kafka://one.example:9092", "kafka:///calls"])
 def test_a_kafka_address_needs_servers_and_a_topic(spark, address):
     with pytest.raises(ValueError, match="servers and a topic"):

@@ -4,6 +4,8 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 from operator import itemgetter
 
+import pytest
+
 from callblotter.schemas import CRIME_TYPE
 from callblotter.streaming import jobs
 from tests import plain
@@ -45,6 +47,25 @@ def test_a_closed_hour_is_published_once_and_forgotten(spark, folder, resumable)
     assert_same_rows(state.select("key.window.start"), [(at(60),), (at(120),)])
 
 
+@pytest.mark.parametrize(
+    "job, query_name",
+    [
+        (jobs.stream_windowed_described_counts, "described_counts"),
+        (jobs.stream_trending_types, "trending_types"),
+        (jobs.stream_surge_alerts, "surge_alerts"),
+    ],
+)
+def test_on_request_old_windows_leave_the_state_but_stay_in_the_output(spark, folder, resumable, job, query_name):
+    settings = replace(resumable, close_windows=True)
+    folder.send(*[call(minute=0), call(minute=600)] * 3)
+    job(spark, folder.path, settings)
+    folder.send(call(minute=0), call(minute=600))
+    counts = dict(rows_of(job(spark, folder.path, settings).select("window_start", "count")))
+    state = spark.read.format("statestore").load(f"{settings.state_dir}/{query_name}/checkpoint")
+    assert (counts[at(0)], counts[at(600)]) == (3, 4)
+    assert min(rows_of(state.select("key.window.start"))) > (at(500),)
+
+
 def test_late_calls_correct_an_old_board(spark, folder, resumable):
     def board():
         return jobs.stream_trending_types(spark, folder.path, resumable, "1 hour", "1 hour", size=1)
