@@ -24,11 +24,20 @@ from callblotter.streaming.settings import DEFAULT_CAP, DEFAULT_TRIGGER_SECONDS
 
 
 def publish_call_files(
-    spark: SparkSession, data_dir: str, topic: str | None = None, json_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topic: str | None = None,
+    json_path: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Send every record of the export files to `topic` as a keyless JSON message, and list the messages."""
+    """Send every record of the export files to `topic` as a keyless JSON message, and list the messages.
+
+    By default each task sends the files it has read. With `partitions` the records are dealt out to that many
+    senders instead, each of which fills one partition of a folder topic.
+    """
     target = open_topic(spark, topic or new_folder(spark, "exported_calls"))
-    target.publish(publishing.file_payloads(_call_files(spark, data_dir, json_path)))
+    payloads = publishing.file_payloads(_call_files(spark, data_dir, json_path))
+    target.publish(payloads.repartition(partitions, "msg_headers") if partitions else payloads)
     return publishing.published_records(target.read())
 
 
@@ -126,6 +135,18 @@ def topic_arrival_rate(
     return pace.arrival_rate(call_topic(spark, data_dir, topic).read(), cap, trigger_seconds)
 
 
+def topic_silences(spark: SparkSession, data_dir: str, topic: str | None = None, min_minutes: int = 60) -> DataFrame:
+    """Find the stretches in which nothing was sent. One that ends in a rush was an outage of the sender."""
+    return pace.silences(call_topic(spark, data_dir, topic).read(), min_minutes)
+
+
+def resend_delay_profile(
+    spark: SparkSession, data_dir: str, topic: str | None = None, horizons_in_minutes: Sequence[int] = (1, 60, 1440)
+) -> DataFrame:
+    """Count the resends that come within each horizon, to tell how long deduplication must remember a call."""
+    return pace.resend_delays(_messages_to_parse(spark, data_dir, topic), horizons_in_minutes)
+
+
 def topic_backlog_by_cap(
     spark: SparkSession,
     data_dir: str,

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callblotter.functions.digests import row_digest
 from callblotter.functions.times import MICROS_PER_SECOND, MINUTE, slot_number, slot_start, utc_day
-from callblotter.operators.codec import decode_timed_calls
-from callblotter.operators.ordered import ROWS_PER_BLOCK, in_blocks, with_running
+from callblotter.operators.codec import decode_calls, decode_timed_calls
+from callblotter.operators.joins import attach
+from callblotter.operators.ordered import ROWS_PER_BLOCK, in_blocks, steps_where, with_running
 from callblotter.plans.workspace import checkpoint
+from callblotter.schemas import CALL_FIELDS
 
 _QUANTILE_ACCURACY = 1000
 
@@ -35,6 +38,21 @@ def arrival_rate(messages: DataFrame, cap: int, trigger_seconds: int) -> DataFra
     )
 
 
+def silences(messages: DataFrame, min_minutes: int) -> DataFrame:
+    """The runs of at least `min_minutes` clock minutes without a message, and the messages of the minute after."""
+    silent_from = F.timestamp_seconds(F.unix_seconds("previous.slot") + MINUTE)
+    silent_minutes = slot_number("slot", MINUTE) - slot_number(silent_from, MINUTE)
+    endings = steps_where(
+        messages_per_slot(messages, MINUTE), silent_minutes >= min_minutes, order=["slot"], block=utc_day("slot")
+    )
+    return endings.select(
+        silent_from.alias("silent_from"),
+        F.col("slot").alias("silent_until"),
+        silent_minutes.alias("minutes"),
+        F.col("messages").alias("messages_after"),
+    )
+
+
 def backlog(messages: DataFrame, caps: Sequence[int], trigger_seconds: int) -> DataFrame:
     """Per day and cap: how far a job that takes `cap` messages per trigger falls behind the sender.
 
@@ -45,7 +63,7 @@ def backlog(messages: DataFrame, caps: Sequence[int], trigger_seconds: int) -> D
     slots = checkpoint(messages_per_slot(messages, trigger_seconds))
     surpluses = (
         with_running(slots, "sent_so_far", F.sum, "messages", order=["slot"], block=day)
-        .withColumn("cap", F.explode(F.lit(sorted(set(caps))).cast("array<bigint>")))
+        .withColumn("cap", _each_of(caps, "bigint"))
         .withColumn("surplus", F.col("sent_so_far") - cap * slot_number("slot", trigger_seconds))
         .withColumn("surplus_before", F.col("surplus") - sent + cap)
     )
@@ -71,15 +89,40 @@ def lateness(messages: DataFrame, delays_in_minutes: Sequence[int], rows_per_blo
     arrivals = checkpoint(in_blocks(decode_timed_calls(messages).groupBy(*order).count(), order, rows_per_block))
     with_frontier = with_running(arrivals, "frontier", F.max, "event_time", order=["position"], block=F.col("block"))
     lag = F.unix_micros("frontier") - F.unix_micros("event_time")
-    is_late = lag > F.col("delay_minutes").cast("bigint") * MINUTE * MICROS_PER_SECOND
+    is_late = lag > _as_micros("delay_minutes")
     return (
-        with_frontier.withColumn("delay_minutes", F.explode(F.lit(sorted(set(delays_in_minutes)))))
+        with_frontier.withColumn("delay_minutes", _each_of(delays_in_minutes))
         .groupBy(utc_day("msg_timestamp").alias("arrival_day"), "delay_minutes")
         .agg(F.sum("count").alias("messages"), F.sum(F.when(is_late, F.col("count")).otherwise(0)).alias("late"))
         .withColumn("late_share", F.col("late") / F.col("messages"))
     )
 
 
+def resend_delays(messages: DataFrame, horizons_in_minutes: Sequence[int]) -> DataFrame:
+    """Per horizon: all `resends` of a version of a call, and those `caught` that soon after its first sending."""
+    sendings = checkpoint(
+        decode_calls(messages)
+        .where(F.col("crime_id").isNotNull())
+        .groupBy(row_digest(*CALL_FIELDS).alias("version"), F.unix_micros("msg_timestamp").alias("sent"))
+        .count()
+    )
+    repeated = (
+        sendings.groupBy("version")
+        .agg(F.min("sent").alias("first_sent"), F.sum("count").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    delay = F.col("sent") - F.col("first_sent")
+    resends = F.col("count") - F.when(delay == 0, 1).otherwise(0)
+    caught = F.when(delay <= _as_micros("horizon_minutes"), resends).otherwise(0)
+    return (
+        attach(sendings, repeated, ["version"])
+        .withColumn("horizon_minutes", _each_of(horizons_in_minutes))
+        .groupBy("horizon_minutes")
+        .agg(F.sum(resends).alias("resends"), F.sum(caught).alias("caught"))
+        .withColumn("caught_share", F.col("caught") / F.col("resends"))
+    )
+
+
 def delivery_delays(messages: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per day: quantiles of the seconds from a call to its message, off by at most 0.1% in rank."""
     delay = (F.unix_micros("msg_timestamp") - F.unix_micros("event_time")) / MICROS_PER_SECOND
@@ -92,3 +135,11 @@ def delivery_delays(messages: DataFrame, percents: Sequence[int]) -> DataFrame:
             *(quantiles[index].alias(f"p{percent}_seconds") for index, percent in enumerate(percents)),
         )
     )
+
+
+def _each_of(candidates: Sequence[int], data_type: str = "int") -> Column:
+    return F.explode(F.lit(sorted(set(candidates))).cast(f"array<{data_type}>"))
+
+
+def _as_micros(minutes: str) -> Column:
+    return F.col(minutes).cast("bigint") * MINUTE * MICROS_PER_SECOND

@@ -30,6 +30,14 @@ def test_unusual_values_reach_the_topic_unchanged(spark, folder):
     assert (sent["crime_id"], sent["key_count"]) == (str(10**30), 5)
 
 
+def test_one_large_file_can_fill_several_partitions(spark, folder, output_dir):
+    folder.add("call_files", [delivery(1, [{"crime_id": "7"}] * 900)])
+    jobs.publish_call_files(spark, folder.path, topic=output_dir, partitions=3)
+    sizes = dict(rows_of(FolderTopic(spark, output_dir).read().groupBy("msg_partition").count()))
+    assert sum(sizes.values()) == 900
+    assert all(sizes[partition] > 200 for partition in range(3))
+
+
 def test_the_archive_comes_back_from_the_topic_row_for_row(spark, data_dir):
     returned = jobs.publish_archive_calls(spark, data_dir)
     assert_same_rows(returned.drop("message"), [tuple(row.values()) for row in stored_rows(data_dir, "service_calls")])

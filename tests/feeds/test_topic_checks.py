@@ -49,6 +49,20 @@ def test_the_backlog_is_that_of_a_queue_served_trigger_by_trigger(spark, folder)
     assert_same_rows(jobs.topic_backlog_by_cap(spark, folder.path, caps=[2, 15, 200], trigger_seconds=60), expected)
 
 
+def test_a_silence_may_span_days_and_only_whole_silent_minutes_count(spark, folder):
+    for minute, messages in {-0.5: 1, 59.9: 1, 120: 2, 5000.5: 7}.items():
+        folder.send(*[None] * messages, minute=minute)
+    assert_same_rows(jobs.topic_silences(spark, folder.path), [(at(60), at(120), 60, 2), (at(121), at(5000), 4879, 7)])
+
+
+def test_resends_are_timed_from_the_first_sending_and_amendments_are_none(spark, folder):
+    folder.send(call(), call(), call(disposition="ARR"), b"", b"")
+    for minute in (40, 80, 2000):
+        folder.send(call(), minute=minute)
+    profile = jobs.resend_delay_profile(spark, folder.path)
+    assert_same_rows(profile, [(1, 4, 1, 0.25), (60, 4, 2, 0.5), (1440, 4, 3, 0.75)])
+
+
 def test_delay_quantiles_are_within_one_percent_in_rank(spark, data_dir):
     timed = (row for row in plain.topic_calls(data_dir) if row["event_time"])
     by_day = plain.grouped(timed, lambda row: row["msg_timestamp"].date())
