@@ -110,14 +110,18 @@ def _unseen(files: DataFrame, seen: DataFrame) -> DataFrame:
 def _delivery_periods(files: DataFrame, parts: int) -> list[Column]:
     """Filters that split `files` by delivery time into up to `parts` non-empty groups, oldest first.
 
-    As literal ranges they reach the scan, which then skips the content of all other deliveries.
+    Each also names the range of their ids, by which the scan skips the content of other deliveries. Spark
+    cannot skip by times that are stored without a zone.
     """
     shares = [step / parts for step in range(parts + 1)]
-    borders = files.agg(F.percentile_approx(F.unix_micros("delivered_at"), shares)).first()[0]
+    borders, least_id, greatest_id = files.agg(
+        F.percentile_approx(F.unix_micros("delivered_at"), shares), F.min("file_id"), F.max("file_id")
+    ).first()
     if borders is None:
         return []
-    edges = [F.timestamp_micros(F.lit(micros)) for micros in sorted({borders[0] - 1, *borders[1:]})]
-    return [(F.col("delivered_at") > after) & (F.col("delivered_at") <= until) for after, until in pairwise(edges)]
+    delivered, among_ids = F.unix_micros("delivered_at"), F.col("file_id").between(least_id, greatest_id)
+    edges = sorted({borders[0] - 1, *borders[1:]})
+    return [among_ids & (delivered > after) & (delivered <= until) for after, until in pairwise(edges)]
 
 
 def _sum_counts(counts: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from callblotter.schemas import CODE_SCHEMA
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The files at `path` in `DELIVERY_SCHEMA`, one row each, for the jobs that take delivered files.
 
-    A file's id is a hash of its path, and its content is null if it is not UTF-8.
+    A file's id is a hash of its path and size, so a file that was seen half uploaded counts as new once it is
+    complete. Its content is null if it is not UTF-8.
     """
     files = spark.read.format("binaryFile").load(path)
     return files.select(
-        F.xxhash64("path").alias("file_id"),
+        F.xxhash64("path", "length").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("delivered_at"),
         F.try_validate_utf8("content").alias("content"),

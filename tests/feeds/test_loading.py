@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from pathlib import Path
 
@@ -23,6 +24,13 @@ def test_a_rerun_loads_only_new_files_and_unreadable_ones_are_listed_once(spark,
     assert_same_rows(CallLoader(spark, output_dir).unreadable.read().select("file_id"), [(2,), (5,)])
 
 
+def test_a_file_that_was_seen_half_uploaded_is_loaded_once_it_is_complete(spark, tmp_path, output_dir):
+    export, content = tmp_path / "calls.json", json.dumps([call()])
+    for uploaded, loaded in [(content[:20], 0), (content, 1), (content, 1)]:
+        export.write_text(uploaded)
+        assert jobs.load_call_files(spark, ".", output_dir, json_path=str(export)).count() == loaded
+
+
 @pytest.mark.parametrize("table", ["counted_files", "daily_counts"])
 def test_each_content_counts_once_wherever_a_run_fails(spark, folder, output_dir, crash_after_write, table):
     first = [call(), call()]
