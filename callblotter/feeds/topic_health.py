@@ -36,7 +36,10 @@ def reconcile(files: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def audit_partitions(messages: DataFrame, offsets_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Per partition: its share of the messages, its offset gaps and its stamps that run backwards."""
+    """Per partition: its share of the messages, its offset gaps and its stamps that run backwards.
+
+    Neighbours are compared in blocks of offsets. Only the finished rows, one per partition, meet for the shares.
+    """
     is_gap = F.col("msg_offset") - 1 > F.col("previous.msg_offset")
     is_reversal = F.col("msg_timestamp") < F.col("previous.msg_timestamp")
     odd_steps = steps_where(

@@ -35,7 +35,8 @@ def describe_by_edition(calls: DataFrame, base_codes: DataFrame, editions: DataF
 def _with_edition_in_force(calls: DataFrame, editions: DataFrame) -> DataFrame:
     """An as-of join made an equi-join: each edition is listed under every week in which it is in force.
 
-    Calls after the week of the newest edition are looked up under that week.
+    Calls after the week of the newest edition are looked up under that week. Only the editions' dates are
+    sorted in one task; the calls stay where they are.
     """
     successor = F.lead("delivered_at").over(Window.orderBy("delivered_at", "file_id"))
     terms = editions.select("file_id", "delivered_at", successor.alias("replaced_at"))
