@@ -38,8 +38,7 @@ def relaxed_plan(demand: np.ndarray, tolerance: float = TOLERANCE) -> tuple[np.n
     which guards against cycling, could only cost padding.
     """
     capacity, sizes = len(demand) - 1, np.flatnonzero(demand)
-    basis, shares = _first_basis(sizes, demand[sizes], capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse, shares = _first_basis(sizes, demand[sizes], capacity)
     fewest = sizes @ demand[sizes] / capacity
     for _ in range(_PRICINGS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
@@ -48,10 +47,13 @@ def relaxed_plan(demand: np.ndarray, tolerance: float = TOLERANCE) -> tuple[np.n
         if shares.sum() <= fewest * (1 + tolerance):
             break
         for column in columns:
-            used = np.flatnonzero(column)
-            direction = inverse[:, used] @ column[used]
+            direction = _in_basis(inverse, column)
             if direction.sum() > 1 + _EPSILON:
-                basis[_pivot(inverse, shares, direction)] = column
+                limits = np.divide(shares, direction, out=np.full(len(shares), np.inf), where=direction > 1e-7)
+                place = limits.argmin()
+                shares = np.maximum(shares - limits[place] * direction, 0)
+                basis[place], shares[place] = column, limits[place]
+                _pivot(inverse, direction, place)
     patterns = np.zeros((len(sizes), capacity + 1), np.int64)
     patterns[:, sizes] = basis
     return patterns, shares
@@ -79,32 +81,35 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return patterns
 
 
-def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns, each used until one of its sizes runs out. That makes them linearly independent."""
-    basis, shares = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Greedy patterns, their inverse and their shares. Each is used until one of its sizes runs out."""
+    basis, inverse, shares = np.eye(len(sizes), dtype=np.int64), np.eye(len(sizes)), np.zeros(len(sizes))
     left, waiting = demand.astype(float), list(range(len(sizes)))
-    for place, pattern in enumerate(basis):
-        room = capacity
+    while waiting:
+        pattern, room = np.zeros(len(sizes), np.int64), capacity
         for item in reversed(waiting):
             pattern[item], room = divmod(room, sizes[item])
         used = np.flatnonzero(pattern)
         scarcest = used[(left[used] / pattern[used]).argmin()]
-        shares[place] = left[scarcest] / pattern[scarcest]
-        left = np.maximum(left - shares[place] * pattern, 0)
+        basis[scarcest], shares[scarcest] = pattern, left[scarcest] / pattern[scarcest]
+        _pivot(inverse, _in_basis(inverse, pattern), scarcest)
+        left = np.maximum(left - shares[scarcest] * pattern, 0)
         waiting.remove(scarcest)
-    return basis, shares
+    return basis, inverse, shares
+
+
+def _in_basis(inverse: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    """A pattern as a combination of those in the basis."""
+    used = np.flatnonzero(pattern)
+    return inverse[:, used] @ pattern[used]
 
 
-def _pivot(inverse: np.ndarray, shares: np.ndarray, direction: np.ndarray) -> int:
-    """Bring a column into the basis, updating `inverse` and `shares`. Returns the place that it takes."""
-    limits = np.divide(shares, direction, out=np.full(len(shares), np.inf), where=direction > 1e-7)
-    place = int(limits.argmin())
+def _pivot(inverse: np.ndarray, direction: np.ndarray, place: int) -> None:
+    """Update `inverse` for the pattern with this `direction` taking `place` in the basis."""
     row = inverse[place] / direction[place]
     moved = np.flatnonzero(np.abs(direction) > 1e-13)
     inverse[moved] -= np.outer(direction[moved], row)
-    np.maximum(shares - limits[place] * direction, 0, out=shares)
-    inverse[place], shares[place] = row, limits[place]
-    return place
+    inverse[place] = row
 
 
 def _best_fit_decreasing(demand: np.ndarray) -> list[np.ndarray]:

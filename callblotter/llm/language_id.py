@@ -70,7 +70,7 @@ def fit_language_model(
     moments = _moments(examples, languages, np.packbits(present, axis=1))
     used, features = _landmark_features(present)
     among_landmarks = (features.T @ features).astype(float) + 1e-6 * np.eye(len(present))
-    duals = np.linalg.solve(moments[:, : len(present)] + ridge * among_landmarks, moments[:, len(present) :])
+    duals = np.linalg.lstsq(moments[:, : len(present)] + ridge * among_landmarks, moments[:, len(present) :])[0]
 
     # On this grid sums are exact in single precision, so a score does not depend on its batch.
     weights = np.zeros((FEATURES, len(languages)), np.float32)
