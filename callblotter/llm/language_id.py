@@ -101,13 +101,16 @@ def presence_matrices(texts: pa.Array) -> Iterator[np.ndarray]:
         letters = pc.replace_substring_regex(some, r"[^\p{L}\p{M} ]+ ?", " ")
         padded = [f" {text}{' ' * MAX_GRAM}" for text in letters.to_pylist()]
         points = np.frombuffer(("".join(padded) + " " * MAX_GRAM).encode("utf-32-le"), np.uint32)
-        rows = np.repeat(np.arange(len(padded), dtype=np.int64) * FEATURES, list(map(len, padded)))
-        present, grams = np.zeros(len(padded) * FEATURES, bool), np.zeros(len(rows), np.uint32)
+        lengths = list(map(len, padded))
+        rows = np.repeat(np.arange(len(padded), dtype=np.int64) * FEATURES, lengths)
+        # N-grams that would run into the next text go to a spare row.
+        rows[np.cumsum(lengths)[:, None] - np.arange(1, MAX_GRAM)] = len(padded) * FEATURES
+        present, grams = np.zeros((len(padded) + 1) * FEATURES, bool), np.zeros(len(rows), np.uint32)
         for step in range(MAX_GRAM):
             grams += points[step : step + len(rows)]
             grams *= np.uint32(0x9E3779B1)
             present[rows + (grams >> (32 - FEATURE_BITS))] = True
-        yield present.reshape(-1, FEATURES)
+        yield present.reshape(-1, FEATURES)[:-1]
 
 
 def _unit_product(present: np.ndarray, matrix: np.ndarray, used: np.ndarray | slice = slice(None)) -> np.ndarray:
