@@ -1,5 +1,7 @@
 """Strict JSON: a text is exactly one well-formed value, or it yields nothing."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
@@ -11,8 +13,19 @@ ANY_OBJECT = MapType(StringType(), StringType())
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
-_END_KEY = "end of the framed text"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# Random, so that no text can imitate it.
+_MARK = secrets.token_hex(8)
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING_LITERAL = f'"({_STRING_CONTENT})"'
+
+# The parser respells numbers with a fraction or an exponent, and -0. The first pattern is a quick test for
+# such a number. The second finds them exactly, by stepping over the strings and integers between them.
+_MAY_BE_RESPELLED = r"[-.eE](?:(?<=-)0|(?<=\d[.eE])[-+\deE]++)\s*+[,\]}]"
+_UP_TO_RESPELLED = (
+    rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}"|(?:0|-?[1-9]\d*+)(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,\]}])"
+)
 
 
 def utf8_text(raw: Column | str) -> Column:
@@ -26,16 +39,46 @@ def parse_json(text: Column, data_type: DataType) -> Column:
     On its own `from_json` keeps the readable part of a damaged text and ignores whatever follows the
     first value. So the text is parsed inside a frame, and counts only if the parser reports no damage
     and meets the frame's closing key right after it. String fields take any value, as its JSON text.
+    Where all fields are strings, numbers keep their spelling, by passing the parser as marked strings.
     """
-    framed = F.concat(F.lit('{"frame":{"value":'), text, F.lit(f',"{_END_KEY}":null}}}}'))
+    framed = F.concat(F.lit('{"frame":{"value":'), text, F.lit(f',"{_MARK}":null}}}}'))
     schema = StructType().add("frame", MapType(StringType(), data_type)).add("damage", StringType())
-    parsed = F.from_json(framed, schema, {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "damage"})
-
-    def unframe(result: Column) -> Column:
-        whole = F.map_keys(result["frame"]) == F.lit(["value", _END_KEY])
-        return F.when(result["damage"].isNull() & whole, F.map_values(result["frame"])[0])
-
-    return F.transform(F.array(parsed), unframe)[0]
+    keeps_numbers = set(_leaf_types(data_type)) == {StringType()}
+
+    def parse(has_numbers: Column) -> Column:
+        def unframe(result: Column) -> Column:
+            value = F.map_values(result["frame"])[0]
+            if keeps_numbers:
+                value = F.when(has_numbers, _unmark_numbers(value, data_type)).otherwise(value)
+            return F.when(result["damage"].isNull() & (F.map_keys(result["frame"]) == F.lit(["value", _MARK])), value)
+
+        marked = F.when(has_numbers, F.regexp_replace(framed, _UP_TO_RESPELLED, f'$1"{_MARK}($2)"')).otherwise(framed)
+        parsed = F.from_json(marked, schema, {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "damage"})
+        return F.transform(F.array(parsed), unframe)[0]
+
+    return F.transform(F.array(framed.rlike(_MAY_BE_RESPELLED)), parse)[0] if keeps_numbers else parse(F.lit(False))
+
+
+def _leaf_types(data_type: DataType) -> list[DataType]:
+    match data_type:
+        case StructType():
+            return [leaf for field in data_type for leaf in _leaf_types(field.dataType)]
+        case ArrayType(elementType=inner) | MapType(valueType=inner):
+            return _leaf_types(inner)
+    return [data_type]
+
+
+def _unmark_numbers(value: Column, data_type: DataType) -> Column:
+    """Turn marked strings back into bare numbers, also within the text of nested values."""
+    match data_type:
+        case StructType():
+            fields = (_unmark_numbers(value[field.name], field.dataType).alias(field.name) for field in data_type)
+            return F.when(value.isNotNull(), F.struct(*fields))
+        case ArrayType(elementType=inner):
+            return F.transform(value, lambda element: _unmark_numbers(element, inner))
+        case MapType(valueType=inner):
+            return F.transform_values(value, lambda _, entry: _unmark_numbers(entry, inner))
+    return F.regexp_replace(value, rf'"?{_MARK}\(([^)]*)\)"?', "$1")
 
 
 def parse_records(text: Column, record_type: DataType) -> Column:
