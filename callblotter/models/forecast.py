@@ -2,7 +2,8 @@
 
 A crime type's forecast is its recent weekly volume, spread over the 168 hours by its long-run rhythm.
 Where an hour has seen few calls, its share leans on the product of its weekday's and its clock hour's
-shares, which are far less noisy. A one-off surge says nothing about next week, so it is cut down first.
+shares, which are far less noisy. All calls count towards the volume. Only for the rhythm is a surge cut
+down, since the hour that it hit says nothing about next week.
 """
 
 from datetime import datetime
@@ -17,7 +18,12 @@ from callblotter.schemas import CRIME_TYPE
 
 RECENT_WEEKS = 4
 
-# An hour is a surge beyond this multiple of its median over the weeks, plus a margin for chance.
+# If the last week is further from the recent mean than chance explains, the volume follows it by up to this share.
+_MAX_TREND = 0.2
+_CHANCE_DEVIATIONS = 3
+
+# An hour is a surge beyond this multiple of its level, plus a margin for chance. Its level is its median over all
+# weeks, or what two of the recent weeks have reached if that is more.
 _SURGE_FACTOR = 2
 _SURGE_MARGIN = 10
 
@@ -38,7 +44,7 @@ def week_ahead(calls: DataFrame, start: datetime, min_percent: float) -> DataFra
             F.map_from_entries(F.collect_list(F.struct("hour", F.struct("usual", "actual")))).alias("week"),
             F.sum("past").alias("past"),
             F.sum("usual").alias("total"),
-            (F.sum("recent") / RECENT_WEEKS).alias("volume"),
+            _volume(F.sum("recent") / RECENT_WEEKS, F.sum("last_week")).alias("volume"),
         )
     )
     past = F.col("past")
@@ -55,10 +61,16 @@ def week_ahead(calls: DataFrame, start: datetime, min_percent: float) -> DataFra
     return hours.select(CRIME_TYPE, "hour_start", "actual", (F.col("volume") * _share_of_week()).alias("forecast"))
 
 
+def _volume(mean: Column, last_week: Column) -> Column:
+    is_trend = F.abs(last_week - mean) > _CHANCE_DEVIATIONS * F.sqrt(mean)
+    followed = F.least(F.greatest(last_week, mean * (1 - _MAX_TREND)), mean * (1 + _MAX_TREND))
+    return F.when(is_trend, followed).otherwise(mean)
+
+
 def _tally_hours_of_week(calls: DataFrame, start_second: int) -> DataFrame:
     """Per crime type and `hour` of the forecast week: the `actual` calls, and all `past` ones in that hour.
 
-    `usual` is the past without surges, and `recent` the part of it in the last weeks.
+    `usual` is the past without surges. `recent` and `last_week` are parts of the whole past.
     """
     ahead, count = F.col("hours_ahead"), F.col("count")
     hourly = (
@@ -68,7 +80,13 @@ def _tally_hours_of_week(calls: DataFrame, start_second: int) -> DataFrame:
         .where(ahead < HOURS_PER_WEEK)
         .withColumns({"hour": F.pmod(ahead, HOURS_PER_WEEK).cast("int"), "past": F.when(ahead < 0, count)})
     )
-    surge_level = F.median("past").over(Window.partitionBy(CRIME_TYPE, "hour")) * _SURGE_FACTOR + _SURGE_MARGIN
+
+    def in_last(weeks: int) -> Column:
+        return F.when(ahead.between(-weeks * HOURS_PER_WEEK, -1), count)
+
+    same_hour = Window.partitionBy(CRIME_TYPE, "hour")
+    reached_twice = F.get(F.sort_array(F.collect_list(in_last(RECENT_WEEKS)).over(same_hour), asc=False), 1)
+    surge_level = F.greatest(F.median("past").over(same_hour), reached_twice) * _SURGE_FACTOR + _SURGE_MARGIN
     return (
         hourly.withColumn("usual", F.when(ahead < 0, F.least(count, surge_level)).otherwise(0))
         .groupBy(CRIME_TYPE, "hour")
@@ -76,7 +94,8 @@ def _tally_hours_of_week(calls: DataFrame, start_second: int) -> DataFrame:
             F.sum(F.when(ahead >= 0, count)).alias("actual"),
             F.sum("past").alias("past"),
             F.sum("usual").alias("usual"),
-            F.sum(F.when(ahead >= -RECENT_WEEKS * HOURS_PER_WEEK, F.col("usual")).otherwise(0)).alias("recent"),
+            F.zeroifnull(F.sum(in_last(RECENT_WEEKS))).alias("recent"),
+            F.zeroifnull(F.sum(in_last(1))).alias("last_week"),
         )
     )
 

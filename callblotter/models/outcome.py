@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callblotter.functions.times import utc_hour
-from callblotter.operators.joins import attach
+from callblotter.operators.joins import attach, lookup_join
+from callblotter.plans.workspace import checkpoint
 from callblotter.schemas import CRIME_TYPE
 
 # Each level's context is that many of these fields; level 0 is the rule for all calls.
@@ -35,16 +36,21 @@ def train_rules(calls: DataFrame) -> DataFrame:
 
 
 def apply_rules(calls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the `predicted` outcome and its `confidence` to calls with an `event_time`."""
-    verdict = F.struct("predicted", "confidence")
-    scored = _with_context(calls)
+    """Add the `predicted` outcome and its `confidence` to calls with an `event_time`.
+
+    The rules are resolved for the distinct contexts, so the calls themselves are joined only once.
+    """
+    verdict, context = F.struct("predicted", "confidence"), F.struct(*CONTEXT).alias("_context")
+    contexts = _with_context(calls).select(*CONTEXT).distinct()
     best = rules.where(F.col("level") == 0).select(verdict).scalar()
     for level in range(1, len(CONTEXT) + 1):
-        context, name = CONTEXT[:level], f"verdict_{level}"
-        verdicts = rules.where(F.col("level") == level).select(*context, verdict.alias(name))
-        scored = attach(scored, verdicts, context, "left")
+        known, name = CONTEXT[:level], f"verdict_{level}"
+        verdicts = rules.where(F.col("level") == level).select(*known, verdict.alias(name))
+        contexts = attach(contexts, verdicts, known, "left")
         best = F.coalesce(name, best)
-    return scored.withColumn("best", best).select(*calls.columns, "best.*")
+    resolved = checkpoint(contexts.select(context, best.alias("_best")))
+    scored = lookup_join(_with_context(calls).select(*calls.columns, context), resolved, ["_context"])
+    return scored.select(*calls.columns, "_best.*")
 
 
 def _with_context(calls: DataFrame) -> DataFrame:

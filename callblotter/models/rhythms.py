@@ -11,6 +11,7 @@ from callblotter.operators.codec import timed_calls
 from callblotter.plans.workspace import checkpoint
 
 _MAX_STARTS = 10
+_MAX_ITERATIONS = 200
 
 
 def hourly_profiles(calls: DataFrame, min_calls: int) -> DataFrame:
@@ -32,17 +33,17 @@ def hourly_profiles(calls: DataFrame, min_calls: int) -> DataFrame:
 def with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add a k-means `cluster_id`. All clusters are used if there are that many different profiles.
 
-    K-means can end with an empty cluster, in which case it is started again from other centres.
+    A run that does not converge, or ends with an empty cluster, is started again from other centres.
     """
     points = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
     usable = points.select("profile").distinct().limit(clusters).count()
     if usable < 2:
         return points.drop("features").withColumn("cluster_id", F.lit(0))
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=usable, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_id").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == usable:
+        model = KMeans(k=usable, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, predictionCol="cluster_id").fit(points)
+        if model.summary.numIter < _MAX_ITERATIONS and sum(size > 0 for size in model.summary.clusterSizes) == usable:
             return model.transform(points).drop("features")
-    raise RuntimeError(f"K-means left a cluster empty in each of {_MAX_STARTS} starts.")
+    raise RuntimeError(f"K-means did not settle on {usable} clusters in any of {_MAX_STARTS} starts.")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

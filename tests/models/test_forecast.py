@@ -31,17 +31,26 @@ def test_the_held_out_week_is_forecast_better_than_by_repeating_the_last(spark,
     error = sum((actual - forecast) ** 2 for _, _, actual, forecast in rows)
     assert error <= sum((actual - hourly[kind, hour - WEEK]) ** 2 for kind, hour, actual, _ in rows)
     assert min(row[3] for row in rows) >= 0
-    assert 0.9 * recent / 4 <= round(sum(row[3] for row in rows), 6) <= recent / 4
+    assert sum(row[3] for row in rows) == pytest.approx(recent / 4, rel=0.25)
 
 
-def test_a_steady_load_is_carried_on_and_a_one_off_surge_is_not(spark, folder):
+def test_a_surge_counts_towards_the_volume_but_not_the_rhythm(spark, folder):
     def forecasts() -> list[float]:
         return [row.forecast for row in jobs.forecast_hourly_calls(spark, folder.path, START).collect()]
 
     folder.add("service_calls", [call(minute=-60 * hours) for hours in range(1, 5 * 168 + 1)])
     assert forecasts() == pytest.approx([1] * 168)
     folder.add("service_calls", [call(minute=-9000)] * 5000)
-    assert forecasts() == pytest.approx([1] * 168, abs=0.6)
+    after_surge = forecasts()
+    assert sum(after_surge) == pytest.approx(168 + 5000 / 4, rel=0.25)
+    assert max(after_surge) < 2 * min(after_surge)
+
+
+def test_lasting_growth_is_carried_on(spark, folder):
+    per_hour = {hour: 10 if hour < -6 * 168 else 60 for hour in range(-30 * 168, 168)}
+    folder.add("service_calls", [row for hour, calls in per_hour.items() for row in [call(minute=60 * hour)] * calls])
+    forecast = jobs.forecast_hourly_calls(spark, folder.path, START)
+    assert_same_rows(forecast.select("actual", "forecast"), [(60, 60.0)] * 168)
 
 
 def test_calls_in_the_forecast_week_do_not_change_the_forecast(spark, folder):

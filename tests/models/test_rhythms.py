@@ -36,3 +36,10 @@ def test_every_profile_gets_a_cluster_however_rare_it_is(spark, folder, profiles
     folder.add("service_calls", [call(minute=60 * hour, address=str(n)) for n, hour in enumerate(hours)])
     clustered = jobs.cluster_addresses_by_hour(spark, folder.path, min_calls=1)
     assert sorted(rows_of(clustered.select("cluster_id").distinct())) == list(zip(range(profiles)))
+
+
+def test_clusters_that_have_not_settled_are_never_returned(spark, odd_data, monkeypatch):
+    monkeypatch.setattr("callblotter.models.rhythms._MAX_ITERATIONS", 1)
+    monkeypatch.setattr("callblotter.models.rhythms._MAX_STARTS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        jobs.cluster_addresses_by_hour(spark, odd_data)
