@@ -87,7 +87,9 @@ def lateness(messages: DataFrame, delays_in_minutes: Sequence[int], rows_per_blo
     """
     order = ["msg_timestamp", "event_time"]
     arrivals = checkpoint(in_blocks(decode_timed_calls(messages).groupBy(*order).count(), order, rows_per_block))
-    with_frontier = with_running(arrivals, "frontier", F.max, "event_time", order=["position"], block=F.col("block"))
+    with_frontier = with_running(
+        arrivals, "frontier", F.max, "event_time", order=["position"], block=F.col("block"), section=F.col("section")
+    )
     lag = F.unix_micros("frontier") - F.unix_micros("event_time")
     is_late = lag > _as_micros("delay_minutes")
     return (

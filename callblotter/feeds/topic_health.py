@@ -47,6 +47,7 @@ def audit_partitions(messages: DataFrame, offsets_per_block: int = ROWS_PER_BLOC
         same_as_previous("msg_partition") & (is_gap | is_reversal),
         order=["msg_partition", "msg_offset"],
         block=F.struct("msg_partition", F.floor(F.col("msg_offset") / offsets_per_block)),
+        section=F.struct("msg_partition", F.floor(F.col("msg_offset") / offsets_per_block**2)),
     )
     faults = odd_steps.groupBy("msg_partition").agg(
         F.count_if(is_gap).alias("gaps"), F.count_if(is_reversal).alias("stamp_reversals")

@@ -32,6 +32,7 @@ def incident_links(calls: DataFrame, within_seconds: int) -> DataFrame:
         same_as_previous(*_SCENE) & follows_closely,
         order=["position"],
         block=F.col("block"),
+        section=F.col("section"),
     )
     return steps.select("crime_id", F.col("previous.crime_id").alias("earlier_id"))
 

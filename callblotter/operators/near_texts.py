@@ -1,7 +1,8 @@
 """Linking texts that differ by one character, without comparing pairs."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,18 +40,18 @@ def _pattern_hashes(text: Column) -> Column:
     Entry 2i has an empty hole before character i, and entry 2i + 1 has the hole in its place.
     """
 
-    def hashes_of(value: str) -> np.ndarray:
-        points = np.frombuffer(value.encode("utf-32-le"), dtype="<u4").astype(np.uint64) + np.uint64(1)
+    @F.arrow_udf("array<bigint>")
+    def pattern_hashes(texts: pa.Array) -> pa.Array:
+        places = pc.utf8_length(texts).to_numpy() + 1
+        ends = np.cumsum(places)
+        start, last, length = (np.repeat(each, places) for each in (ends - places, ends - 1, places - 1))
+        points = np.frombuffer("\0".join([*texts.to_pylist(), ""]).encode("utf-32-le"), "<u4") + np.uint64(1)
         base = np.uint64(_HASH_BASE)
-        terms = points * np.cumprod(np.full(len(points), base))
-        heads = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
-        hashes = np.empty(2 * len(points) + 1, np.uint64)
-        hashes[0::2] = heads + (heads[-1] - heads) * base + np.uint64(len(points) + 1)
-        hashes[1::2] = heads[-1] - terms + np.uint64(len(points))
-        return hashes.view(np.int64)
-
-    @F.pandas_udf("array<bigint>")
-    def pattern_hashes(values: pd.Series) -> pd.Series:
-        return values.map(hashes_of)
+        terms = points * np.cumprod(np.full(places.max(), base))[np.arange(len(points)) - start]
+        sums = np.cumsum(terms) - terms
+        heads, whole = sums - sums[start], sums[last] - sums[start]
+        both = np.column_stack([heads + (whole - heads) * base + np.uint64(1), whole - terms])
+        hashes = np.delete(both.view(np.int64) + length[:, None], 2 * ends - 1)
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(2 * places - 1)).astype(np.int32), hashes)
 
     return pattern_hashes(text)

@@ -2,7 +2,8 @@
 
 The order is cut into blocks by an expression that never falls along it. Blocks are worked on side by
 side, and only a row or two of each have to meet afterwards. Where no column gives blocks of a bounded
-size, `in_blocks` makes them.
+size, `in_blocks` makes them. Where the number of blocks grows with the data, they first meet within a
+`section`, a coarser cut of the same kind.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,17 +13,22 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 50_000
 
+_POSITIONS_PER_TASK = 2**33
+
 
 def in_blocks(rows: DataFrame, order: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Add a `position` that rises along `order`, and a `block` shared by at most `rows_per_block` neighbours.
 
+    The blocks that one task has sorted are a `section`.
+
     Rows that tie in `order` must be equal. A flood of such copies is spread by the tasks they come from.
     The sort samples its input, so two readings may number the rows differently: checkpoint the result
     if it is read twice.
     """
     in_order = rows.withColumn("_task", F.spark_partition_id()).orderBy(*order, "_task").drop("_task")
     numbered = in_order.withColumn("position", F.monotonically_increasing_id())
-    return numbered.withColumn("block", F.floor(F.col("position") / rows_per_block))
+    blocked = numbered.withColumn("block", F.floor(F.col("position") / rows_per_block))
+    return blocked.withColumn("section", F.floor((F.col("block") + 1) * rows_per_block / _POSITIONS_PER_TASK))
 
 
 def with_running(
@@ -34,49 +40,51 @@ def with_running(
     keys: Sequence[str] = (),
     order: Sequence[str],
     block: Column,
+    section: Column | None = None,
 ) -> DataFrame:
     """Add the running `F.sum`, `F.max` or `F.min` of `value`, up to and including each row.
 
     `rows` are read twice, so checkpoint them if they are costly.
     """
-    blocked = rows.withColumn("_block", block)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(aggregate(value).alias(value))
-        .withColumns({value: aggregate(value).over(earlier_blocks), "_carried": F.lit(True)})
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(F.desc_nulls_last("_carried"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate(value).over(so_far))
-        .where(F.col("_carried").isNull())
-        .drop("_block", "_carried")
-    )
-
-
-def steps_where(rows: DataFrame, condition: Column, *, order: Sequence[str], block: Column) -> DataFrame:
+    cuts = {"_block": block} if section is None else {"_section": section, "_block": block}
+
+    def running(parts: DataFrame, levels: list[str], within: Sequence[str], end: int) -> DataFrame:
+        """Add `_running`. Each piece of the finest level starts from one more row with the aggregate before it."""
+        every = parts.withColumn("_is_own", F.lit(True))
+        if levels:
+            totals = parts.groupBy(*keys, *levels).agg(aggregate(value).alias(value))
+            before = running(totals, levels[:-1], levels[-1:], -1)
+            carried = before.drop(value).withColumnRenamed("_running", value)
+            every = every.unionByName(carried, allowMissingColumns=True)
+        in_piece = Window.partitionBy(*keys, *levels).orderBy("_is_own", *within)
+        so_far = in_piece.rowsBetween(Window.unboundedPreceding, end)
+        return every.withColumn("_running", aggregate(value).over(so_far)).where("_is_own").drop("_is_own")
+
+    return running(rows.withColumns(cuts), list(cuts), order, 0).withColumnRenamed("_running", name).drop(*cuts)
+
+
+def steps_where(
+    rows: DataFrame, condition: Column, *, order: Sequence[str], block: Column, section: Column | None = None
+) -> DataFrame:
     """The rows that meet `condition`, in which `previous` is the row before in `order`, as a struct.
 
     The result keeps `previous`. The very first row has none and is never part of it. Within a block
-    `previous` is a plain lag. The first and last rows of all blocks then meet, and there a block's first
-    row finds the last one of the block before. `rows` are read only once.
+    `previous` is a plain lag. The first and last rows of the blocks then meet, and there a block's first
+    row finds the last one of the block before; likewise for sections. `rows` are read only once.
     """
-    row, previous = F.struct(*rows.columns), F.col("previous")
-    in_block = Window.partitionBy(block).orderBy(*order)
-    at_edge = previous.isNull() | F.col("_has_next").isNull()
-    among_edges = Window.partitionBy(F.when(~at_edge, block)).orderBy(*order)
-    return (
-        rows.withColumns({"previous": F.lag(row).over(in_block), "_has_next": F.lead(F.lit(True)).over(in_block)})
-        .where(at_edge | condition)
-        .withColumn("previous", F.coalesce(previous, F.lag(row).over(among_edges)))
-        .where(previous.isNotNull() & condition)
-        .drop("_has_next")
-    )
+    row, previous, is_last = F.struct(*rows.columns), F.col("previous"), F.col("_is_last")
+    at_edge = previous.isNull() | is_last
+
+    def neighbours(*parts: Column) -> tuple[Column, Column]:
+        window = Window.partitionBy(*parts).orderBy(*order)
+        return F.lag(row).over(window), F.lead(F.lit(True)).over(window).isNull()
+
+    steps = rows.withColumns(dict(zip(["previous", "_is_last"], neighbours(block))))
+    for level in [[]] if section is None else [[section], []]:
+        before, ends_level = neighbours(*level, F.when(~at_edge, block))
+        found = {"previous": F.coalesce(previous, before), "_is_last": is_last & ends_level}
+        steps = steps.where(at_edge | condition).withColumns(found)
+    return steps.where(previous.isNotNull() & condition).drop("_is_last")
 
 
 def same_as_previous(*columns: str) -> Column:

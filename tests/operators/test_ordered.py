@@ -38,13 +38,15 @@ def test_copies_of_one_row_do_not_all_meet_in_one_task(spark, session_settings):
 
 
 @pytest.mark.parametrize("rows_per_block", [1, 2, 7, 1000])
-def test_steps_are_found_across_blocks_and_tasks(rows, session_settings, rows_per_block):
+@pytest.mark.parametrize("section", [None, "section", "block DIV 3"])
+def test_steps_are_found_across_blocks_and_tasks(rows, session_settings, rows_per_block, section):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     changes = steps_where(
         in_blocks(rows, ["key", "step"], rows_per_block),
         same_as_previous("key") & ~same_as_previous("value"),
         order=["position"],
         block=F.col("block"),
+        section=section and F.expr(section),
     )
     assert_same_rows(
         changes.select("key", "step", "previous.step"),
@@ -53,13 +55,14 @@ def test_steps_are_found_across_blocks_and_tasks(rows, session_settings, rows_pe
 
 
 @pytest.mark.parametrize("aggregate, fold", [(F.sum, sum), (F.max, max), (F.min, min)])
-def test_running_aggregates_carry_over_from_earlier_blocks(rows, aggregate, fold):
+@pytest.mark.parametrize("section", [None, "floor(step / 50)"])
+def test_running_aggregates_carry_over_from_earlier_blocks(rows, aggregate, fold, section):
     def so_far(key: str | None, step: int) -> int | None:
         values = [row[2] for row in ROWS if row[0] == key and row[1] <= step and row[2] is not None]
         return fold(values) if values else None
 
-    block = F.floor(F.col("step") / 10)
-    running = with_running(rows, "running", aggregate, "value", keys=["key"], order=["step"], block=block)
+    cuts = {"block": F.floor(F.col("step") / 10), "section": section and F.expr(section)}
+    running = with_running(rows, "running", aggregate, "value", keys=["key"], order=["step"], **cuts)
     assert_same_rows(running, [(key, step, value, so_far(key, step)) for key, step, value in ROWS])
 
 
