@@ -50,7 +50,7 @@ def stream_settings(
     spark: SparkSession, options: argparse.Namespace, stop_request: threading.Event | None = None
 ) -> StreamSettings:
     """The settings that a stream job's options ask for."""
-    default_cap = None if options.catch_up else DEFAULT_CAP
+    default_cap = None if options.catch_up and not options.console else DEFAULT_CAP
     return StreamSettings(
         cap=default_cap if options.cap is None else options.cap,
         trigger_seconds=None if options.catch_up else options.trigger_seconds,
@@ -89,7 +89,7 @@ def _stop_on_signal() -> Iterator[threading.Event]:
 
 def _sink(spark: SparkSession, options: argparse.Namespace) -> Sink | None:
     if options.console:
-        return console_sink()
+        return console_sink
     return topic_sink(open_topic(spark, options.publish_to)) if options.publish_to else None
 
 
@@ -121,8 +121,8 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--close-windows", action="store_true", help="forget windows that the watermark has passed")
     group.add_argument("--shuffle-partitions", type=int, help="width of shuffles and state")
     sink = group.add_mutually_exclusive_group()
-    sink.add_argument("--console", action="store_true", help="print each micro-batch instead of storing it")
-    sink.add_argument("--publish-to", metavar="TOPIC", help="send rows as JSON messages instead of storing them")
+    sink.add_argument("--console", action="store_true", help="also print each micro-batch; keeps the default cap")
+    sink.add_argument("--publish-to", metavar="TOPIC", help="also send the rows as JSON messages")
 
 
 def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

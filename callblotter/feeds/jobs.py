@@ -19,7 +19,7 @@ from callblotter.plans.workspace import new_folder
 from callblotter.schemas import CALL_FIELDS, CODE_FIELDS
 from callblotter.sources.json_files import read_deliveries
 from callblotter.sources.tables import call_topic, read_for_json, read_table
-from callblotter.sources.topics import open_topic
+from callblotter.sources.topics import open_topic, publish_and_read_back
 from callblotter.streaming.settings import DEFAULT_CAP, DEFAULT_TRIGGER_SECONDS
 
 
@@ -37,15 +37,15 @@ def publish_call_files(
     """
     target = open_topic(spark, topic or new_folder(spark, "exported_calls"))
     payloads = publishing.file_payloads(_call_files(spark, data_dir, json_path))
-    target.publish(payloads.repartition(partitions, "msg_headers") if partitions else payloads)
-    return publishing.published_records(target.read())
+    sent = publish_and_read_back(target, payloads.repartition(partitions, "msg_headers") if partitions else payloads)
+    return publishing.published_records(sent)
 
 
 def publish_archive_calls(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
-    """Send every archived call to `topic`, and decode the topic to show that nothing was lost on the way."""
+    """Send every archived call to `topic`, and decode these messages to show that nothing was lost on the way."""
     target = open_topic(spark, topic or new_folder(spark, "archived_calls"))
-    target.publish(encode_calls(read_for_json(spark, data_dir, "service_calls")))
-    return decode_calls(target.read()).select(*CALL_FIELDS, utf8_text("msg_value").alias("message"))
+    sent = publish_and_read_back(target, encode_calls(read_for_json(spark, data_dir, "service_calls")))
+    return decode_calls(sent).select(*CALL_FIELDS, utf8_text("msg_value").alias("message"))
 
 
 def load_call_files(
@@ -86,10 +86,22 @@ def merge_code_editions(
     return merged.read()
 
 
+def preview_file_records(spark: SparkSession, data_dir: str, calls: int = 5, codes: int = 100) -> DataFrame:
+    """Print and return the first calls and the first code entries of the delivered files, with a column per field."""
+
+    def preview(source: str, table: str, count: int, fields: Sequence[str]) -> DataFrame:
+        shown = records.show_first_records(read_table(spark, data_dir, table), count, fields)
+        return shown.select(F.lit(source).alias("source"), "*")
+
+    first_calls = preview("calls", "call_files", calls, CALL_FIELDS)
+    return first_calls.unionByName(preview("codes", "code_files", codes, CODE_FIELDS), allowMissingColumns=True)
+
+
 def profile_call_files(spark: SparkSession, data_dir: str, json_path: str | None = None, preview: int = 5) -> DataFrame:
     """Print the first records of the export files, and profile their fields, dates and types."""
     files = _call_files(spark, data_dir, json_path)
-    records.show_first_records(files, preview)
+    if preview:
+        records.show_first_records(files, preview)
     return records.profile_export(files)
 
 
@@ -98,7 +110,8 @@ def profile_code_files(
 ) -> DataFrame:
     """Print the first entries of the code files, and count entries and filled values per file and field."""
     files = _code_files(spark, data_dir, json_path)
-    records.show_first_records(files, preview)
+    if preview:
+        records.show_first_records(files, preview)
     return records.filled_values_per_file(files)
 
 

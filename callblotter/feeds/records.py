@@ -1,8 +1,9 @@
 """Reading delivered files without a schema, to see what they really hold."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -17,6 +18,9 @@ from callblotter.schemas import CALL_FIELDS, CRIME_TYPE
 _RANGE_FIELD = "call_date"
 _LISTED_FIELDS = (CRIME_TYPE, "address_type")
 
+# A preview starts with this many files, and takes that many times more while they hold too few records.
+_FIRST_GLANCE = 8
+
 
 def record_count(content: Column) -> Column:
     """The number of records in a file's content, or null if it is not one JSON array of objects."""
@@ -36,10 +40,38 @@ def record_maps(files: DataFrame) -> DataFrame:
     return records.withColumn("record", json_text.without_repeated_keys(F.col("record")))
 
 
-def show_first_records(files: DataFrame, count: int) -> None:
-    """Print the first records in stored order, for a glance. Only as many files are parsed as it takes."""
-    if count:
-        record_texts(files).show(count, truncate=False)
+def first_records(files: DataFrame, count: int) -> DataFrame:
+    """The first `count` records by `file_id` and `record_index`, each a map `record` with its `row_position`.
+
+    Only as many of the leading files are parsed as it takes, and the scan skips the others.
+    """
+    order, leading = ["file_id", "record_index"], _FIRST_GLANCE
+    while True:
+        ids = files.select("file_id").orderBy("file_id").limit(leading)
+        taken, last_id = ids.agg(F.count("*"), F.max("file_id")).first()
+        records = F.posexplode(parse_records(F.col("content"), ANY_OBJECT)).alias("record_index", "record")
+        parsed = files.where(F.col("file_id") <= last_id).select("file_id", records)
+        first = checkpoint(parsed.orderBy(order).limit(count))
+        if taken < leading or first.count() == count:
+            position = F.row_number().over(Window.orderBy(*order)).alias("row_position")
+            return first.select(position, *order, json_text.without_repeated_keys(F.col("record")).alias("record"))
+        leading *= _FIRST_GLANCE
+
+
+def fields_as_columns(records: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """Replace the `record` of `first_records` by a column per field; by default for every key that they have."""
+    if fields is None:
+        keys = records.orderBy("row_position").select(F.map_keys("record")).collect()
+        fields = list(dict.fromkeys(key for (own,) in keys for key in own))
+    columns = [F.try_element_at("record", F.lit(name)).alias(name) for name in fields]
+    return records.orderBy("row_position").select("row_position", "file_id", "record_index", *columns)
+
+
+def show_first_records(files: DataFrame, count: int, fields: Sequence[str] | None = None) -> DataFrame:
+    """Print the first records as a table with one column per field, and return that table."""
+    table = fields_as_columns(first_records(files, count), fields)
+    table.show(count, truncate=False)
+    return table
 
 
 def delivery_status(files: DataFrame) -> DataFrame:

@@ -27,15 +27,10 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def find(self, pattern: str) -> dict[str, int]:
-        """The paths below this folder that match a glob, in name order, with modification times in ms."""
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob, in name order."""
         found = self._fs.globStatus(self._new_path(self._path, pattern)) or ()
-        return dict(sorted((status.getPath().toString(), status.getModificationTime()) for status in found))
-
-    def set_modification_times(self, times: dict[str, int]) -> None:
-        """Set the modification times of paths returned by `find`."""
-        for path, millis in times.items():
-            self._fs.setTimes(self._new_path(path), millis, -1)
+        return sorted(status.getPath().toString() for status in found)
 
     def write_text(self, text: str) -> None:
         """Create this file; it is an error if it exists."""

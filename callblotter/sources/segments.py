@@ -1,84 +1,153 @@
 """A cap on the messages per micro-batch for topics that are kept as files.
 
-Spark's file source can only cap the number of files, which it takes oldest first. So the messages
-are sorted once into segment files of known length, stamped in their order.
+Spark's file source caps files rather than rows, and knows no order but that of file times. So new messages
+are cut into numbered segments of exactly the cap, and the query watches a folder into which one segment after
+the other is moved. Like Spark's own checkpoints, that needs a rename that readers see all at once.
 """
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from callblotter.plans.evaluation import cached
 from callblotter.sources.filesystem import Location
 
-MIN_SEGMENT_ROWS = 3000
-MAX_SEGMENT_ROWS = 250_000
-
-_STAMP_STEP_MS = 1000
-
-
-def has_segments(spark: SparkSession, work_dir: str) -> bool:
-    """Whether `segmented_stream` has been used with this `work_dir`."""
-    return Location(spark, f"{work_dir}/segments").exists()
-
-
-def segmented_stream(messages: DataFrame, cap: int | None, order: Sequence[str], work_dir: str) -> DataFrame:
-    """Serve what a file stream holds now in micro-batches of at most `cap` rows, following `order`.
-
-    A large cap is spread over many segments, so a micro-batch is written and read in parallel. With
-    the same `work_dir`, a later call cuts only the files that have arrived since.
-    """
-    spark = messages.sparkSession
-    segment_rows, limit = MAX_SEGMENT_ROWS, {}
-    if cap is not None:
-        one_per_core = min(spark.sparkContext.defaultParallelism, cap // MIN_SEGMENT_ROWS)
-        segments_per_batch = max(one_per_core, math.ceil(cap / MAX_SEGMENT_ROWS))
-        segment_rows, limit = cap // segments_per_batch, {"maxFilesPerTrigger": segments_per_batch}
-    segments = Location(spark, f"{work_dir}/segments")
-    segments.make_folder()
-
-    def cut(arrivals: DataFrame, number: int) -> None:
-        target = f"{work_dir}/segments/{number:08d}"
-        if Location(spark, target).exists():
-            return
-        draft = f"{work_dir}/drafts/{uuid.uuid4().hex}"
-        _write_sorted(arrivals, order, segment_rows, draft)
-        _stamp_in_name_order(Location(spark, draft), after=max(segments.find("*/part-*").values(), default=0))
-        Location(spark, draft).rename(target)
-
-    cutting = messages.writeStream.foreachBatch(cut).option("checkpointLocation", f"{work_dir}/checkpoint")
-    query = cutting.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return spark.readStream.schema(messages.schema).options(**limit).parquet(f"{work_dir}/segments/*")
-
-
-def _write_sorted(rows: DataFrame, order: Sequence[str], segment_rows: int, path: str) -> None:
-    """Write files whose names sort like their rows.
-
-    The last file of each task is short, so a task gets at least two segments to write, and beyond
-    the number of cores only as many tasks are used as the volume calls for.
-    """
-    total = rows.count()
-    useful_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total // (4 * MAX_SEGMENT_ROWS))
-    tasks = max(1, min(useful_tasks, total // (2 * segment_rows)))
+MIN_FILE_ROWS = 3000
+
+# By default the file source passes over new files that are stamped a week before the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+
+class SegmentFeed:
+    """The segments of one query, kept in `folder`. A segment is named by the number of its cut and its own."""
+
+    def __init__(self, spark: SparkSession, folder: str, query_checkpoint: str):
+        self._spark, self._folder = spark, folder
+        # Here the query's file source notes the files of each micro-batch, in one numbered entry each.
+        self._read_log = f"{query_checkpoint}/sources/0"
+        self._cutter: DataStreamWriter | None = None
+        self._own_cuts: set[int] = set()
+        self._released: list[tuple[int, int]] = []
+        self._entries_due = 0
+
+    @property
+    def is_serving(self) -> bool:
+        return self._cutter is not None
+
+    @property
+    def was_used(self) -> bool:
+        """Whether an earlier run has read through segments, so that this one must too."""
+        return self._at("released").exists()
+
+    def serve(
+        self, messages: DataFrame, cap: int | None, order: Sequence[str], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Turn a file stream into one of segments that follow `order`. Only what `narrow` leaves of it is sorted.
+
+        Files that an earlier run has cut, or has read without a cap, are left out.
+        """
+
+        def cut(arrivals: DataFrame, number: int) -> None:
+            if number == 0 and Location(self._spark, self._read_log).exists():
+                arrivals = arrivals.join(self._files_read(), "file", "left_anti")
+            if not self._at(f"waiting/{number}").exists():
+                draft = f"waiting/draft-{uuid.uuid4().hex}"
+                _write_segments(narrow(arrivals.drop("file")), cap, order, f"{self._folder}/{draft}")
+                self._at(draft).rename(f"{self._folder}/waiting/{number}")
+                self._own_cuts.add(number)
+
+        cutting = messages.select("*", _as_file("_metadata.file_path")).writeStream.foreachBatch(cut)
+        self._cutter = cutting.trigger(availableNow=True).option("checkpointLocation", f"{self._folder}/checkpoint")
+        self._at("released").make_folder()
+        self.cut_arrivals()
+
+        entries = _numbers(Location(self._spark, self._read_log))
+        self._entries_due = entries[-1][0] + 1 if entries else 0
+        self._released = _numbers(self._at("released"))[-1:]
+        if self._released:
+            of_last = F.col("file").contains(f"/{_released(self._released[0])}/")
+            self._entries_due += self._files_read().where(of_last).isEmpty()
+        reader = self._spark.readStream.schema(narrow(messages).schema)
+        return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).parquet(f"{self._folder}/released/*")
+
+    def cut_arrivals(self) -> None:
+        """Cut the files that have come since the last cut."""
+        query = self._cutter.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def advance(self) -> bool:
+        """Release the next segment if the query has taken the last. False once it has taken them all.
+
+        A query takes a segment only after it has committed the one before, which can then go.
+        """
+        entry = f"{self._read_log}/{self._entries_due - 1}"
+        if self._entries_due and not any(Location(self._spark, entry + end).exists() for end in ("", ".compact")):
+            return True
+        for consumed in self._released[:-1]:
+            if consumed[0] in self._own_cuts:
+                self._at(_released(consumed)).remove()
+        self._released = self._released[-1:]
+        following = self._following(*self._released[0] if self._released else (0, -1))
+        if following:
+            self._at(_waiting(following)).rename(f"{self._folder}/{_released(following)}")
+            self._released.append(following)
+            self._entries_due += 1
+        return following is not None
+
+    def _following(self, cut: int, number: int) -> tuple[int, int] | None:
+        while self._at(f"waiting/{cut}").exists():
+            if self._at(_waiting((cut, number + 1))).exists():
+                return cut, number + 1
+            cut, number = cut + 1, -1
+        return None
+
+    def _files_read(self) -> DataFrame:
+        Location(self._spark, self._read_log).make_folder()
+        return self._spark.read.schema("path string").json(self._read_log).select(_as_file("path"))
+
+    def _at(self, path: str) -> Location:
+        return Location(self._spark, f"{self._folder}/{path}")
+
+
+def _as_file(address: str) -> Column:
+    """A file's address in one spelling, since Spark writes both `file:/a` and `file:///a`."""
+    return F.regexp_replace(address, ":///", ":/").alias("file")
+
+
+def _waiting(segment: tuple[int, int]) -> str:
+    return "waiting/{}/segment={}".format(*segment)
+
+
+def _released(segment: tuple[int, int]) -> str:
+    return "released/{}-{}".format(*segment)
+
+
+def _numbers(folder: Location) -> list[tuple[int, ...]]:
+    """The numbers in names like `7`, `9.compact` and `2-15`, ascending."""
+    names = (path.rpartition("/")[2].partition(".")[0] for path in folder.find("[0-9]*"))
+    return sorted(tuple(map(int, name.split("-"))) for name in names)
+
+
+def _write_segments(rows: DataFrame, cap: int | None, order: Sequence[str], path: str) -> None:
+    """Write a subfolder per segment; all but the last are full. A large one has a file for each core."""
+    if cap is None:
+        rows.withColumn("segment", F.lit(0)).write.partitionBy("segment").parquet(path)
+        return
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", None) or cores)
     in_order = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    in_order.write.option("maxRecordsPerFile", segment_rows).parquet(path)
-
-
-def _stamp_in_name_order(folder: Location, after: int) -> None:
-    written = folder.find("part-*")
-    start = max([after, *written.values()]) // _STAMP_STEP_MS + 1
-    stamps = {path: step * _STAMP_STEP_MS for step, path in enumerate(sorted(written, key=_task_and_file), start)}
-    folder.set_modification_times(stamps)
-    if folder.find("part-*") != stamps:
-        raise OSError("Capping a folder topic needs a file system that can set modification times.")
-
-
-def _task_and_file(path: str) -> tuple[int, int]:
-    """The two counters in a name like `part-00003-<job>-c012.snappy.parquet`, which outgrow their padding."""
-    pieces = path.rpartition("/")[2].partition(".")[0].split("-")
-    return int(pieces[1]), int(pieces[-1].removeprefix("c"))
+    places = {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % 2**33}
+    with cached(in_order.withColumns(places)) as placed:
+        rows_before = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
+        one_per_task = placed.groupBy("_task").count().select("_task", rows_before.alias("_before"))
+        segment = F.floor((F.col("_before") + F.col("_row")) / cap).alias("segment")
+        numbered = placed.join(F.broadcast(one_per_task), "_task").select(*rows.columns, segment)
+        file_rows = max(MIN_FILE_ROWS, math.ceil(cap / cores))
+        numbered.write.partitionBy("segment").option("maxRecordsPerFile", file_rows).parquet(path)

@@ -4,9 +4,10 @@ Both give messages in `MESSAGE_SCHEMA`, so every job runs unchanged on either.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from typing import ClassVar, Self
 from urllib.parse import parse_qsl, urlsplit
 
@@ -16,11 +17,16 @@ from pyspark.sql import functions as F
 from callblotter.plans.sizing import spread_for_parsing
 from callblotter.schemas import MESSAGE_SCHEMA
 from callblotter.sources.filesystem import Location
-from callblotter.sources.segments import has_segments, segmented_stream
+from callblotter.sources.segments import ANY_FILE_AGE, SegmentFeed
 
 OFFSET_ORDER = ("msg_offset", "msg_partition")
 SENDING_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
 
+# What a core takes of one micro-batch in a run that has no cap but must commit as it goes.
+STEP_MESSAGES_PER_CORE = 500_000
+STEP_BYTES_PER_CORE = 16 * 1024 * 1024
+
+_MAX_CLOCK_SKEW = timedelta(hours=1)
 _KAFKA_COLUMNS = {
     "offset": "msg_offset",
     "partition": "msg_partition",
@@ -33,6 +39,25 @@ _KAFKA_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class Reading:
+    """How a query wants its messages.
+
+    Attributes:
+        feed: Where a capped folder topic keeps its segments.
+        cap: Most messages per micro-batch.
+        order: The order in which the capped micro-batches of a folder topic follow each other.
+        narrow: Reduces messages to the rows and columns that the query needs, which must include `order`.
+        in_steps: Bound the micro-batches also without a cap.
+    """
+
+    feed: SegmentFeed
+    cap: int | None
+    order: Sequence[str]
+    narrow: Callable[[DataFrame], DataFrame]
+    in_steps: bool = False
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's `spark-sql-kafka-0-10` package.
@@ -67,14 +92,19 @@ class KafkaTopic:
         start = {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
         return replace(self, options={**self.options, **start})
 
+    def skipping_history(self) -> Self:
+        """The topic without most of what it holds now, but with all that is sent from now on."""
+        return self.skipping_to(datetime.now(UTC) - _MAX_CLOCK_SKEW)
+
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
         return from_kafka_records(self.spark.read.format("kafka").options(**self.reader_options()).load())
 
-    def stream(self, cap: int | None, work_dir: str, order: Sequence[str] = SENDING_ORDER) -> DataFrame:
+    def stream(self, reading: Reading) -> DataFrame:
         """The messages as a stream. A broker always serves them in offset order."""
-        records = self.spark.readStream.format("kafka").options(**self.reader_options(cap)).load()
-        return from_kafka_records(records)
+        step = STEP_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism if reading.in_steps else None
+        records = self.spark.readStream.format("kafka").options(**self.reader_options(reading.cap or step)).load()
+        return reading.narrow(from_kafka_records(records))
 
     def publish(self, payloads: DataFrame) -> None:
         """Send each row's `msg_value`, and `msg_headers` if present, as a message without a key."""
@@ -101,6 +131,7 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
+    first_offset: int | None = None
     bounded: ClassVar[bool] = True
 
     @property
@@ -111,39 +142,37 @@ class FolderTopic:
         """The whole topic, since files have no index by time to skip ahead with."""
         return self
 
+    def skipping_history(self) -> Self:
+        """The topic as `read` will see it without what it holds now."""
+        return replace(self, first_offset=self._next_offset())
+
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
-
-    def stream(self, cap: int | None, work_dir: str, order: Sequence[str] = SENDING_ORDER) -> DataFrame:
-        """The messages as a stream. With a cap, its micro-batches follow each other in `order`.
+        messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return messages if self.first_offset is None else messages.where(F.col("msg_offset") >= self.first_offset)
 
-        A saved position refers either to the topic's own files or to segments cut from them, and
-        `work_dir` remembers which. So a cap can be changed or lifted later, but not introduced.
-        """
+    def stream(self, reading: Reading) -> DataFrame:
+        """The messages as a stream. A cap may be set, changed or lifted from one run to the next."""
         location = Location(self.spark, self.path)
         # The file source refuses the path of a single file but accepts a glob that matches it.
         path = f"{self.path[:-1]}[{self.path[-1]}]" if location.is_file() else self.path
-        messages = self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(path)
-        uncapped_marker = Location(self.spark, f"{work_dir}/uncapped")
-        if cap is None and not has_segments(self.spark, work_dir):
-            uncapped_marker.make_folder()
-            return spread_for_parsing(messages, location.total_bytes(), *OFFSET_ORDER)
-        if uncapped_marker.exists():
-            raise ValueError(f"{self.name} was read without a cap so far. Go on without one, or start with new state.")
-        return segmented_stream(messages, cap, order, work_dir)
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_FILE_AGE)
+        if reading.cap is None and reading.in_steps:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", STEP_BYTES_PER_CORE * cores)
+        messages = reader.parquet(path)
+        if reading.cap is None and not reading.feed.was_used:
+            return reading.narrow(spread_for_parsing(messages, location.total_bytes(), *OFFSET_ORDER))
+        return reading.feed.serve(messages, reading.cap, reading.order, reading.narrow)
 
     def publish(self, payloads: DataFrame) -> None:
         """Send each row's `msg_value`, and `msg_headers` if present, as a message without a key.
 
         Each task fills one topic partition, with offsets above all that the topic holds.
         """
-        Location(self.spark, self.path).make_folder()
-        last_offset = self.read().agg(F.max("msg_offset")).first()[0]
-        first_offset = 0 if last_offset is None else last_offset + 1
         row_in_task = F.monotonically_increasing_id() % 2**33
         envelope = {
-            "msg_offset": row_in_task + first_offset,
+            "msg_offset": row_in_task + self._next_offset(),
             "msg_partition": F.spark_partition_id(),
             "topic": F.lit(self.name),
             "msg_key": F.lit(None).cast("binary"),
@@ -156,6 +185,11 @@ class FolderTopic:
         """Add messages that already have their partition, offset and stamp."""
         messages.write.mode("append").parquet(self.path)
 
+    def _next_offset(self) -> int:
+        is_there = Location(self.spark, self.path).exists()
+        last_offset = self.read().agg(F.max("msg_offset")).first()[0] if is_there else None
+        return (self.first_offset or 0) if last_offset is None else last_offset + 1
+
 
 Topic = KafkaTopic | FolderTopic
 
@@ -171,6 +205,15 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, url.netloc, name, dict(parse_qsl(url.query)))
 
 
+def publish_and_read_back(topic: Topic, payloads: DataFrame) -> DataFrame:
+    """Send the payloads and return them as the topic has them. A header tells them from all other messages."""
+    mark = F.struct(F.lit("publication").alias("key"), F.lit(uuid.uuid4().bytes).alias("value"))
+    headers = F.array_append("msg_headers", mark) if "msg_headers" in payloads.columns else F.array(mark)
+    from_now_on = topic.skipping_history()
+    from_now_on.publish(payloads.withColumn("msg_headers", headers))
+    return from_now_on.read().where(F.array_contains("msg_headers", mark))
+
+
 def cap_for_batches(topic: Topic, batches: int) -> int:
     """The cap under which the topic's messages fill about that many micro-batches."""
     return max(1, math.ceil(topic.read().count() / batches))

@@ -61,6 +61,17 @@ class VersionedTable:
         """The table's rows, or only those that agree with a row of `matching` in its columns."""
         return self._fold(self._parts(), matching)
 
+    def last_written(self) -> DataFrame:
+        """The rows of the last `add` or `replace`."""
+        oldest_first = sorted(self._complete(), key=lambda part: (part.last, part.first))
+        return self._scan([part.path for part in oldest_first[-1:]])
+
+    def set_aside_superseded(self) -> None:
+        """Keep the subfolders that no longer count under `_superseded`, where Parquet readers don't look."""
+        for part in set(self._complete()).difference(self._parts()):
+            Location(self.spark, f"{self.path}/_superseded").make_folder()
+            Location(self.spark, part.path).rename(f"{self.path}/_superseded/{part.path.rpartition('/')[2]}")
+
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows, to be merged with the stored ones."""
         if (number := self._unwritten(version)) is not None:
@@ -82,15 +93,18 @@ class VersionedTable:
             raise ValueError(f"{self.path} is at version {last}, so version {version} is from another history.")
         return None if version == last else version
 
-    def _parts(self) -> list[_Part]:
-        """The subfolders that make up the table, oldest first."""
+    def _complete(self) -> list[_Part]:
         complete = []
         for marker in Location(self.spark, self.path).find("v[0-9]*-*-*/_SUCCESS"):
             name = marker.split("/")[-2]
             first, last, _ = name.removeprefix("v").split("-")
             complete.append(_Part(int(first), int(last), f"{self.path}/{name}"))
+        return complete
+
+    def _parts(self) -> list[_Part]:
+        """The subfolders that make up the table, oldest first."""
         current: list[_Part] = []
-        for part in sorted(complete, key=lambda part: (part.first, -part.last)):
+        for part in sorted(self._complete(), key=lambda part: (part.first, -part.last)):
             if not current or part.first > current[-1].last:
                 current.append(part)
         return current
@@ -131,8 +145,12 @@ class VersionedTable:
 
 
 def store(rows: DataFrame, folder: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make `rows` the table `name` in `folder`, or in a new folder, and return the stored table."""
+    """Make `rows` the table `name` in `folder`, or in a new folder, and return the stored table.
+
+    Afterwards the glob `name/v*` matches just these rows, for any Parquet reader.
+    """
     spark = rows.sparkSession
     table = VersionedTable(spark, f"{folder or new_folder(spark, name)}/{name}", rows.schema)
     table.replace(rows.hint("rebalance", *partition_by) if partition_by else rows, partition_by=partition_by)
+    table.set_aside_superseded()
     return table.read()

@@ -1,24 +1,37 @@
-"""Following calls as they are amended: their current row, and changes of their outcome."""
+"""Following calls as they are amended: their current row, the counts of these, and changes of their outcome.
+
+Messages have no key, so those of one call may arrive in any order. What counts is the order of sending.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callblotter.functions.conditions import is_filled
-from callblotter.operators.codec import decode_calls
+from callblotter.functions.conditions import all_present, is_filled
+from callblotter.functions.times import utc_day
+from callblotter.operators.codec import decode_calls, with_event_time
+from callblotter.operators.joins import attach
 from callblotter.operators.ordered import in_blocks, same_as_previous, steps_where
 from callblotter.operators.ranking import greatest_per_key
 from callblotter.plans.evaluation import cached
-from callblotter.schemas import CALL_FIELDS
+from callblotter.plans.pruning import near_values
+from callblotter.schemas import CALL_FIELDS, COUNTED_FIELDS, CRIME_TYPE
 from callblotter.sources.topics import SENDING_ORDER
+from callblotter.sources.versioned import VersionedTable
+from callblotter.streaming.intake import MESSAGE_ID
 from callblotter.streaming.runner import StreamJob
 
 _CHANGE_SCHEMA = """
     msg_partition int, msg_offset bigint, crime_id string, changed_at timestamp,
-    old_disposition string, new_disposition string
+    old_disposition string, new_disposition string, revision bigint
 """
-_LAST_OUTCOME_SCHEMA = "crime_id string, batch_id bigint, disposition string"
+_COUNTED_BY = ("call_day", CRIME_TYPE, "disposition")
+
+# Call numbers begin with their year and day, so those with this many digits in common lie close together.
+_ZONE_DIGITS = 5
+
+_last_sent = partial(greatest_per_key, keys=["crime_id"], order=SENDING_ORDER)
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -36,23 +49,57 @@ def keep_current_calls(job: StreamJob, archive: DataFrame) -> DataFrame:
     if current.version < 0:
         unsent = {name: F.lit(None).cast(versions.schema[name].dataType) for name in SENDING_ORDER}
         current.replace(newest_versions(archive.select(*CALL_FIELDS).withColumns(unsent)))
-    job.for_each_batch(versions, lambda batch, _: current.add(newest_versions(batch)))
+    job.for_each_batch(versions, lambda batch, _: current.add(newest_versions(batch)), current.last_written)
     origin = F.when(F.col("msg_offset").isNull(), "archive").otherwise("topic")
     return current.read().select(*CALL_FIELDS, origin.alias("origin"))
 
 
+def rows_of_calls(table: VersionedTable, calls: DataFrame) -> DataFrame:
+    """The rows of these calls in a table that is sorted by `crime_id`. The scan skips the stretches without any."""
+    if table.version < 0:
+        return table.read()
+    is_near = near_values(calls, "crime_id", F.substring("crime_id", 1, _ZONE_DIGITS))
+    return table.read(matching=calls.select("crime_id").distinct()).where(is_near)
+
+
+def keep_amended_counts(job: StreamJob) -> DataFrame:
+    """Maintain the number of `calls` per day, crime type and outcome, by each call's last sent message.
+
+    A trigger takes its calls out of their old groups and puts them into their new ones. These moves are stored
+    before the calls' new state, so a batch that is repeated after a failure counts once.
+    """
+    events = with_event_time(decode_calls(job.messages(), ["crime_id", *COUNTED_FIELDS]).where(is_filled("crime_id")))
+    versions = events.withColumn("call_day", utc_day("event_time")).select("crime_id", *SENDING_ORDER, *_COUNTED_BY)
+    current = job.table("current_calls", versions.schema, _last_sent, sort_by=["crime_id"])
+    counts = job.table("output", f"call_day date, {CRIME_TYPE} string, disposition string, calls bigint", _net_calls)
+
+    def move(batch: DataFrame, batch_id: int) -> None:
+        with cached(_last_sent(batch)) as arrived, cached(rows_of_calls(current, arrived)) as before:
+            after = _last_sent(before.unionByName(arrived))
+            moves = after.withColumn("calls", F.lit(1)).unionByName(before.withColumn("calls", F.lit(-1)))
+            counts.add(_net_calls(moves.where(all_present(*_COUNTED_BY))), batch_id)
+            current.add(arrived, batch_id)
+
+    job.for_each_batch(versions, move, lambda: counts.read(matching=counts.last_written().select("call_day")))
+    return counts.read()
+
+
 def outcome_changes(messages: DataFrame, known: DataFrame) -> DataFrame:
-    """The messages whose disposition differs from the call's previous one, which may be a `known` one."""
-    history = messages.unionByName(known.select("crime_id", "disposition"), allowMissingColumns=True)
-    changes = steps_where(
-        in_blocks(history, ["crime_id", *SENDING_ORDER]),
-        same_as_previous("crime_id") & ~same_as_previous("disposition"),
+    """The steps from one message of a call to the next that `messages` add among the `known` ones.
+
+    These are the new messages that change the outcome, and the known ones that have a new one before them.
+    """
+    marked = messages.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    is_news = F.when(F.col("is_new"), ~same_as_previous("disposition")).otherwise(F.col("previous.is_new"))
+    steps = steps_where(
+        in_blocks(marked, ["crime_id", *SENDING_ORDER, "is_new"]),
+        same_as_previous("crime_id") & is_news,
         order=["position"],
         block=F.col("block"),
+        section=F.col("section"),
     )
-    return changes.select(
-        "msg_partition",
-        "msg_offset",
+    return steps.select(
+        *MESSAGE_ID,
         "crime_id",
         F.col("msg_timestamp").alias("changed_at"),
         F.col("previous.disposition").alias("old_disposition"),
@@ -61,24 +108,39 @@ def outcome_changes(messages: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def record_outcome_changes(job: StreamJob) -> DataFrame:
-    """Append a record for each change of a call's outcome, remembering every call's last outcome.
+    """Append a record for each change of a call's outcome, whatever the order in which its messages arrive.
 
-    Within a micro-batch messages count in the order of sending. A batch's changes are stored before its
-    outcomes, so a batch that is repeated after a failure never compares messages with themselves.
+    A message is normally compared with its call's last outcome. A straggler, sent before that, is put into its
+    place in the call's history, and the message after it gets a record of a higher `revision`. If its two outcomes
+    are equal, that withdraws the change. A batch's records are stored first, so one that is repeated after a
+    failure never compares messages with themselves.
     """
-    changes = job.table("output", _CHANGE_SCHEMA)
-    from_latest_batch = partial(greatest_per_key, keys=["crime_id"], order=["batch_id"])
-    last_outcomes = job.table("last_outcomes", _LAST_OUTCOME_SCHEMA, from_latest_batch)
+    calls = decode_calls(job.messages(), ["crime_id", "disposition"]).where(is_filled("crime_id"))
+    outcomes = calls.select("crime_id", "disposition", *SENDING_ORDER)
+    changes = job.table("output", _CHANGE_SCHEMA, partial(greatest_per_key, keys=MESSAGE_ID, order=["revision"]))
+    history = job.table("history", outcomes.schema, sort_by=["crime_id"])
+    last_outcomes = job.table("last_outcomes", outcomes.schema, _last_sent, sort_by=["crime_id"])
 
     def compare(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            known = last_outcomes.read(matching=batch.select("crime_id").distinct())
-            changes.add(outcome_changes(batch, known), batch_id)
-            latest = greatest_per_key(batch, ["crime_id"], SENDING_ORDER)
-            last_outcomes.add(
-                latest.select("crime_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "disposition"), batch_id
-            )
+        with cached(batch), cached(rows_of_calls(last_outcomes, batch)) as last:
+            known = last if history.version < 0 else last.union(_around_stragglers(history, batch, last)).distinct()
+            changes.add(outcome_changes(batch, known).withColumn("revision", F.lit(batch_id).cast("bigint")), batch_id)
+            history.add(batch, batch_id)
+            last_outcomes.add(_last_sent(batch), batch_id)
 
-    calls = decode_calls(job.messages(), ["crime_id", "disposition"]).where(is_filled("crime_id"))
-    job.for_each_batch(calls.select("crime_id", "disposition", *SENDING_ORDER), compare)
-    return changes.read()
+    job.for_each_batch(outcomes, compare, changes.last_written)
+    return changes.read().where(~F.col("old_disposition").eqNullSafe(F.col("new_disposition"))).drop("revision")
+
+
+def _around_stragglers(history: VersionedTable, messages: DataFrame, last: DataFrame) -> DataFrame:
+    """The history of each call that has a straggler among `messages`, from the message before its earliest on."""
+    sent = F.struct(*SENDING_ORDER)
+    earliest = messages.groupBy("crime_id").agg(F.min(sent).alias("earliest"))
+    overtaken = earliest.join(last, "crime_id").where(F.col("earliest") < sent).select("crime_id", "earliest")
+    past = attach(rows_of_calls(history, overtaken), overtaken, ["crime_id"])
+    is_before = sent < F.col("earliest")
+    return _last_sent(past.where(is_before)).unionByName(past.where(~is_before)).select(last.columns)
+
+
+def _net_calls(moves: DataFrame) -> DataFrame:
+    return moves.groupBy(*_COUNTED_BY).agg(F.sum("calls").alias("calls")).where(F.col("calls") != 0)

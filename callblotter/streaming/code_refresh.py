@@ -63,5 +63,6 @@ def describe_with_refresh(job: StreamJob, base_codes: DataFrame, read_files: Cal
             output.add(describe_by_edition(calls, base_codes, editions).drop("msg_timestamp"), batch_id)
 
     calls = decode_calls(job.messages(), ["disposition"])
-    job.for_each_batch(calls.select("msg_partition", "msg_offset", "msg_timestamp", "disposition"), describe)
+    outcomes = calls.select("msg_partition", "msg_offset", "msg_timestamp", "disposition")
+    job.for_each_batch(outcomes, describe, output.last_written)
     return output.read()

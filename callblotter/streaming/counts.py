@@ -10,7 +10,9 @@ from callblotter.operators.calls import call_events, count_by_type, countable
 from callblotter.operators.codec import decode_calls_of_types, decode_timed_calls
 from callblotter.operators.joins import lookup_join
 from callblotter.operators.ranking import greatest_per_key, top_per_group
+from callblotter.plans.pruning import in_any_zone
 from callblotter.schemas import CRIME_TYPE
+from callblotter.sources.topics import SENDING_ORDER
 from callblotter.streaming.runner import StreamJob
 
 
@@ -45,15 +47,24 @@ def count_per_window(events: DataFrame, length: str, *keys: str, slide: str | No
     return counts.select(F.col("window.start").alias("window_start"), *keys, "count")
 
 
-def closed_hour_counts(messages: DataFrame, watermark: str) -> DataFrame:
+def timed_types(messages: DataFrame) -> DataFrame:
+    """Of the messages that have an event time, just that, the crime type and their place in the sending order."""
+    return decode_timed_calls(messages, CRIME_TYPE).select(*SENDING_ORDER, CRIME_TYPE, "event_time")
+
+
+def closed_hour_counts(events: DataFrame, watermark: str) -> DataFrame:
     """Calls per hour and crime type, for append mode: an hour is emitted and forgotten once it closes."""
-    events = decode_timed_calls(messages, CRIME_TYPE).withWatermark("event_time", watermark)
-    return count_per_window(events, "1 hour", CRIME_TYPE)
+    return count_per_window(events.withWatermark("event_time", watermark), "1 hour", CRIME_TYPE)
 
 
 def count_from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Calls per partition and crime type, from each partition's `start_offset` on."""
-    replayed = lookup_join(messages, starts, ["msg_partition"]).where(F.col("msg_offset") >= F.col("start_offset"))
+    """Calls per partition and crime type, from each partition's `start_offset` on. A scan skips the earlier ones."""
+    may_follow_start = in_any_zone(
+        starts.select("msg_partition", "start_offset"),
+        lambda partition, start: (F.col("msg_partition") == partition) & (F.col("msg_offset") >= start),
+    )
+    with_start = lookup_join(messages.where(may_follow_start), starts, ["msg_partition"])
+    replayed = with_start.where(F.col("msg_offset") >= F.col("start_offset"))
     return countable(call_events(replayed)).groupBy("msg_partition", CRIME_TYPE, "start_offset").count()
 
 
@@ -73,7 +84,13 @@ def keep_trending_board(job: StreamJob, length: str, slide: str, size: int) -> D
         f"window_start timestamp, window_rank int, {CRIME_TYPE} string, count bigint",
         merge=lambda rows: leaders(greatest_per_key(rows, ["window_start", CRIME_TYPE], ["count"])),
     )
+
+    def changed_boards() -> DataFrame:
+        return board.read(matching=board.last_written().select("window_start")).orderBy("window_start", "window_rank")
+
     events = call_events(job.messages(), job.settings.window_watermark)
     counts = count_per_window(countable(events), length, CRIME_TYPE, slide=slide)
-    job.for_each_batch(counts, lambda changed, _: board.add(leaders(changed)), "update", large_state=True)
+    job.for_each_batch(
+        counts, lambda changed, _: board.add(leaders(changed)), changed_boards, "update", large_state=True
+    )
     return board.read()

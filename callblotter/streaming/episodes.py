@@ -5,16 +5,18 @@ trigger, and they gather all calls of an address in one task. Here episodes live
 per episode and crime type. A trigger takes out those that its calls touch and puts back their union.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callblotter.functions.conditions import is_filled
-from callblotter.functions.times import MICROS_PER_SECOND, slot_number
+from callblotter.functions.times import DAY, MICROS_PER_SECOND, slot_number
 from callblotter.operators.codec import decode_timed_calls
 from callblotter.operators.joins import attach
 from callblotter.operators.ordered import with_session
 from callblotter.plans.evaluation import cached
+from callblotter.plans.pruning import in_any_zone
 from callblotter.schemas import CRIME_TYPE
+from callblotter.sources.versioned import VersionedTable
 from callblotter.streaming.runner import StreamJob
 
 # `first` and `last` are microseconds since 1970. Unlike Spark's stored timestamps, these let a scan skip old rows.
@@ -28,24 +30,49 @@ def keep_episodes(job: StreamJob, gap_seconds: int) -> DataFrame:
     gap = gap_seconds * MICROS_PER_SECOND
 
     def extend(calls: DataFrame, batch_id: int) -> None:
-        with cached(_as_spans(calls, gap_seconds)) as arrived:
-            earliest, latest = F.min("first") - gap, F.max("last") + gap
-            reach = arrived.groupBy("address").agg(earliest.alias("earliest"), latest.alias("latest"))
-            is_recent = F.col("last") >= arrived.agg(earliest).first()[0]
-            touched = (
-                attach(episodes.read(matching=reach.select("address")).where(is_recent), reach, ["address"])
-                .where((F.col("last") >= F.col("earliest")) & (F.col("first") <= F.col("latest")))
-                .select(arrived.columns)
-            )
+        with cached(_as_spans(calls, gap_seconds)) as arrived, cached(touched_by(arrived, episodes, gap)) as touched:
             taken_out = touched.withColumn("messages", -F.col("messages"))
             put_back = _join_spans(arrived.unionByName(touched), gap_seconds)
             episodes.add(_net_messages(put_back.unionByName(taken_out)), batch_id)
 
     calls = decode_timed_calls(job.messages(), "address", CRIME_TYPE).where(is_filled("address"))
-    job.for_each_batch(calls.select("address", CRIME_TYPE, "event_time"), extend)
+    job.for_each_batch(
+        calls.select("address", CRIME_TYPE, "event_time"),
+        extend,
+        lambda: _totals(episodes.read(matching=episodes.last_written().select(*_EPISODE))),
+    )
+    return _totals(episodes.read())
+
+
+def touched_by(spans: DataFrame, episodes: VersionedTable, gap: int) -> DataFrame:
+    """The rows of the episodes within `gap` microseconds of a span at their address. Other days are not scanned."""
+    if episodes.version < 0:
+        return episodes.read()
+
+    def days(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(*(F.floor(end / (DAY * MICROS_PER_SECOND)) for end in (first, last)))).alias("day")
+
+    def overlaps(earliest: Column | int, latest: Column | int) -> Column:
+        return (F.col("last") >= earliest) & (F.col("first") <= latest)
+
+    reach = F.struct((F.min("first") - gap).alias("earliest"), (F.max("last") + gap).alias("latest")).alias("reach")
+    slots = spans.groupBy("address", F.floor(F.col("first") / gap)).agg(reach)
+    reaches = slots.select("address", "reach", days(F.col("reach.earliest"), F.col("reach.latest")))
+    zones = reaches.groupBy("day").agg(F.min("reach.earliest"), F.max("reach.latest")).drop("day")
+    nearby = episodes.read(matching=spans.select("address").distinct()).where(in_any_zone(zones, overlaps))
+    per_day = reaches.groupBy("address", "day").agg(F.collect_list("reach").alias("reaches"))
+    return (
+        attach(nearby.select("*", days(F.col("first"), F.col("last"))), per_day, ["address", "day"])
+        .where(F.exists("reaches", lambda reach: overlaps(reach["earliest"], reach["latest"])))
+        .select(spans.columns)
+        .distinct()
+    )
+
+
+def _totals(episodes: DataFrame) -> DataFrame:
     bounds = [F.timestamp_micros(end).alias(f"{end}_call") for end in ("first", "last")]
     totals = [F.sum("messages").alias("messages"), F.count(CRIME_TYPE).alias("types")]
-    return episodes.read().groupBy("address", *bounds).agg(*totals)
+    return episodes.groupBy("address", *bounds).agg(*totals)
 
 
 def _as_spans(calls: DataFrame, gap_seconds: int) -> DataFrame:

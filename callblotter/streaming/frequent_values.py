@@ -54,10 +54,13 @@ def track_frequent_values(job: StreamJob, fields: Sequence[str], min_share: floa
         calls.sparkSession.conf.set(EARLY_LIMIT_SETTING, counters + 1)
         summary.replace(merge_into_summary(summary.read(), calls, counters), batch_id)
 
-    job.for_each_batch(decode_calls(job.messages(), fields).select(*fields), absorb)
-    total = F.max(F.when(F.col("item").isNull(), F.col("count"))).over(Window.partitionBy("column_name"))
-    return (
-        summary.read()
-        .select("column_name", "item", total.alias("total"), F.col("count").alias("approx_count"))
-        .where(F.col("item").isNotNull() & (F.col("approx_count") >= (min_share - max_error) * F.col("total")))
-    )
+    def frequent() -> DataFrame:
+        total = F.max(F.when(F.col("item").isNull(), F.col("count"))).over(Window.partitionBy("column_name"))
+        return (
+            summary.read()
+            .select("column_name", "item", total.alias("total"), F.col("count").alias("approx_count"))
+            .where(F.col("item").isNotNull() & (F.col("approx_count") >= (min_share - max_error) * F.col("total")))
+        )
+
+    job.for_each_batch(decode_calls(job.messages(), fields).select(*fields), absorb, frequent)
+    return frequent()

@@ -1,5 +1,9 @@
 """Looking at raw messages: what they hold, whether they are usable, and whether they are new."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -17,8 +21,6 @@ from callblotter.streaming.runner import StreamJob
 
 MESSAGE_ID = ("msg_partition", "msg_offset")
 
-_RESEND_SALTS = 1024
-
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """Each message without any schema: its JSON kind, an object's number of keys, and its whole text.
@@ -97,12 +99,16 @@ def first_sightings(messages: DataFrame) -> DataFrame:
     """Each version of a call once, however late it is sent again.
 
     The state holds digests rather than calls. Streaming deduplication has no step before its shuffle,
-    so a flood of copies is first thinned out in salted groups.
+    so a flood of copies is first thinned out to one per Arrow batch, without any state.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["version"].unique(), batch["version"]))
+
     calls = decode_calls(messages).where(F.col("crime_id").isNotNull())
-    salt = F.pmod(F.hash(*MESSAGE_ID), _RESEND_SALTS)
-    keyed = calls.select(*CALL_FIELDS, row_digest(*CALL_FIELDS).alias("version"), salt.alias("salt"))
-    return keyed.dropDuplicates(["version", "salt"]).dropDuplicates(["version"]).select(*CALL_FIELDS)
+    keyed = calls.select(*CALL_FIELDS, row_digest(*CALL_FIELDS).alias("version"))
+    return keyed.mapInArrow(thin_out, keyed.schema).dropDuplicates(["version"]).select(*CALL_FIELDS)
 
 
 def value_bytes() -> Column:
@@ -117,5 +123,6 @@ def record_batches(job: StreamJob) -> DataFrame:
     def record(batch: DataFrame, batch_id: int) -> None:
         output.add(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    job.for_each_batch(job.messages(OFFSET_ORDER).select(*MESSAGE_ID, value_bytes()), record)
+    sizes = job.messages(OFFSET_ORDER, lambda messages: messages.select(*MESSAGE_ID, value_bytes()))
+    job.for_each_batch(sizes, record, output.last_written)
     return output.read()

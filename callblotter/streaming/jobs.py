@@ -12,15 +12,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callblotter.feeds.publishing import file_payloads
 from callblotter.functions.times import MINUTE, as_utc
 from callblotter.linking.spellings import spelling_groups
 from callblotter.operators.calls import call_events, described_calls, most_frequent_first, with_description
+from callblotter.operators.codec import decode_editions
 from callblotter.operators.joins import attach
-from callblotter.plans.workspace import checkpoint, new_folder
+from callblotter.plans.workspace import checkpoint, new_folder, scratch_folder
 from callblotter.schemas import ARREST, CRIME_TYPE, HANDLED
+from callblotter.sources.filesystem import Location
 from callblotter.sources.json_files import read_code_list, write_json_arrays
-from callblotter.sources.tables import call_topic, read_table
-from callblotter.sources.topics import FolderTopic, cap_for_batches
+from callblotter.sources.tables import call_topic, read_for_json, read_table
+from callblotter.sources.topics import FolderTopic, cap_for_batches, open_topic
 from callblotter.streaming import (
     amendments,
     app,
@@ -29,6 +32,7 @@ from callblotter.streaming import (
     episodes,
     frequent_values,
     intake,
+    redrive,
     sequels,
     surges,
 )
@@ -39,6 +43,9 @@ from callblotter.streaming.settings import CATCH_UP, DEFAULT_CAP, StreamSettings
 # Where the restart drills stop their first run, unless another moment is given.
 RESTART_MOMENT = "2024-09-16 00:00"
 
+# All windows of a micro-batch are in state at once.
+MAX_WINDOWED_BATCH = 250_000
+
 
 def stream_type_counts(spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP) -> DataFrame:
     """Keep a running count of calls per crime type, most frequent first."""
@@ -65,12 +72,26 @@ def run_call_stream_app(
     return app.run_app(topic, code_list or _exported_code_list(spark, data_dir), settings, counting_seconds)
 
 
+def run_feed_end_to_end(spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP) -> DataFrame:
+    """Publish the export files while the count and the join follow the topic, and report what both have stored.
+
+    The topic is a new folder, unless the settings name an empty one. The join uses the newest readable code list.
+    """
+    topic = open_topic(spark, settings.source or new_folder(spark, "feed"))
+    if isinstance(topic, FolderTopic):
+        Location(spark, topic.path).make_folder()
+    editions = decode_editions(read_table(spark, data_dir, "code_files"))
+    codes = checkpoint(editions.orderBy(F.desc("delivered_at"), F.desc("file_id")).limit(1).select(F.inline("entries")))
+    payloads = file_payloads(read_for_json(spark, data_dir, "call_files"))
+    return app.run_side_by_side(topic, lambda: topic.publish(payloads), codes, settings)
+
+
 def stream_folded_type_counts(spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP) -> DataFrame:
     """Keep the running count per crime type with misspellings folded in, as the archive has taught them."""
     job = _job(spark, data_dir, "folded_type_counts", settings)
     groups = spelling_groups(read_table(spark, data_dir, "service_calls"))
     misspellings = checkpoint(groups.where(F.col(CRIME_TYPE) != F.col("main_spelling")))
-    return most_frequent_first(job.replace_table(counts.count_by_main_spelling(job.messages(), misspellings)))
+    return job.replace_table(counts.count_by_main_spelling(job.messages(), misspellings), most_frequent_first)
 
 
 def stream_daily_trespasser_outcomes(
@@ -109,12 +130,12 @@ def stream_closed_hour_counts(
     """Publish each hour's counts once, when the watermark closes it, and drop calls that come later.
 
     The watermark moves only between micro-batches, so without a cap the backlog is read in
-    `backlog_batches` steps.
+    `backlog_batches` steps, or in more if these would exceed `MAX_WINDOWED_BATCH` messages.
     """
     topic = call_topic(spark, data_dir, settings.source)
-    cap = settings.cap or cap_for_batches(topic, backlog_batches)
+    cap = settings.cap or min(MAX_WINDOWED_BATCH, cap_for_batches(topic, backlog_batches))
     job = StreamJob(topic, "closed_hour_counts", replace(settings, cap=cap))
-    return job.append_rows(counts.closed_hour_counts(job.messages(), settings.watermark))
+    return job.append_rows(counts.closed_hour_counts(job.messages(narrow=counts.timed_types), settings.watermark))
 
 
 def stream_trending_types(
@@ -175,6 +196,17 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, settings: Stream
     return validated.where(F.col("verdict") == "rejected").select(*MESSAGE_ID, "reason", intake.value_bytes())
 
 
+def redrive_rejected_messages(
+    spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP, retry_topic: str | None = None
+) -> DataFrame:
+    """Repair the key case and event time of calls that the counts reject, and send them to `retry_topic`.
+
+    By default that is the folder `retry_topic` beside the job's output. The result lists all rejected messages.
+    """
+    job = _job(spark, data_dir, "redriven_messages", settings)
+    return redrive.redrive(job, open_topic(spark, retry_topic or f"{job.folder}/retry_topic"))
+
+
 def stream_schema_drift(spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP) -> DataFrame:
     """Count per day the messages with keys that the call schema ignores, misses or turns into text."""
     job = _job(spark, data_dir, "schema_drift", settings)
@@ -193,6 +225,11 @@ def upsert_current_calls(spark: SparkSession, data_dir: str, settings: StreamSet
     return amendments.keep_current_calls(job, read_table(spark, data_dir, "service_calls"))
 
 
+def stream_amended_counts(spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP) -> DataFrame:
+    """Keep daily counts per crime type and outcome in which each call counts once, as it was last amended."""
+    return amendments.keep_amended_counts(_job(spark, data_dir, "amended_counts", settings))
+
+
 def stream_disposition_changes(spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP) -> DataFrame:
     """Record every message that alters the outcome of a call."""
     return amendments.record_outcome_changes(_job(spark, data_dir, "outcome_changes", settings))
@@ -304,11 +341,12 @@ def _run_with_restart(
     The two runs share nothing but their state folder.
     """
     folder = new_folder(spark, f"restart_{name}")
-    arrivals = FolderTopic(spark, f"{folder}/topic")
     messages = read_table(spark, data_dir, "call_messages")
     before_stop = F.col("msg_timestamp") < F.lit(as_utc(stop_at))
     outputs = []
-    for run_number, arriving in enumerate([before_stop, ~before_stop], start=1):
-        arrivals.append(messages.where(arriving))
-        outputs.append(run(StreamJob(arrivals, name, replace(CATCH_UP, state_dir=folder)), run_number))
+    with scratch_folder(spark, "restart_topic") as path:
+        arrivals = FolderTopic(spark, path)
+        for run_number, arriving in enumerate([before_stop, ~before_stop], start=1):
+            arrivals.append(messages.where(arriving))
+            outputs.append(run(StreamJob(arrivals, name, replace(CATCH_UP, state_dir=folder)), run_number))
     return outputs

@@ -2,24 +2,24 @@
 
 import logging
 import math
-import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from functools import partial
 from threading import Lock
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from callblotter.operators.ranking import greatest_per_key
-from callblotter.plans.workspace import new_folder
+from callblotter.plans.workspace import is_local, new_folder
 from callblotter.sources.filesystem import Location
-from callblotter.sources.topics import SENDING_ORDER, Topic
+from callblotter.sources.segments import ANY_FILE_AGE, SegmentFeed
+from callblotter.sources.topics import SENDING_ORDER, Reading, Topic
 from callblotter.sources.versioned import Merge, VersionedTable
 from callblotter.streaming.settings import StreamSettings
-from callblotter.streaming.sinks import BatchHandler, Sink, batch_sink, folder_sink
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {
@@ -28,15 +28,17 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On a mounted disk the default manager starts shell processes for every rename of a checkpoint file,
+# On a local disk the default manager starts shell processes for every rename of a checkpoint file,
 # and Hadoop already keeps a checksum beside each file.
-_MOUNTED_DISK = {
+_LOCAL_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _POLL_SECONDS = 0.1
+_FEED_POLL_SECONDS = 0.02
+_ARRIVALS_POLL_SECONDS = 2
 _session_settings_lock = Lock()
 _log = logging.getLogger(__name__)
 
@@ -44,21 +46,24 @@ _log = logging.getLogger(__name__)
 class StreamJob:
     """A named query over a topic, with one folder for its read position, state and tables.
 
-    A capped folder topic is cut into segments in `input_dir`. Jobs with the same topic, cap and order
-    that run one after another may share it.
+    Its methods run until bounded input ends, time is up or a stop is requested, and leave no query running.
+    `large_state` keeps state that grows with the data in RocksDB instead of on the heap.
     """
 
-    def __init__(self, topic: Topic, name: str, settings: StreamSettings, input_dir: str | None = None):
+    def __init__(self, topic: Topic, name: str, settings: StreamSettings):
         self.spark = topic.spark
         self.topic = topic
         self.name = name
         self.settings = settings
         self.folder = f"{settings.state_dir}/{name}" if settings.state_dir else new_folder(self.spark, name)
-        self.input_dir = input_dir or f"{self.folder}/input"
+        self._feed = SegmentFeed(self.spark, f"{self.folder}/input", f"{self.folder}/checkpoint")
 
-    def messages(self, order: Sequence[str] = SENDING_ORDER) -> DataFrame:
-        """The topic as a stream, from the saved position or else from the earliest offset."""
-        return self.topic.stream(self.settings.cap, self.input_dir, order)
+    def messages(
+        self, order: Sequence[str] = SENDING_ORDER, narrow: Callable[[DataFrame], DataFrame] = lambda whole: whole
+    ) -> DataFrame:
+        """The topic as a stream, from the saved position or else from the earliest offset; see `Reading`."""
+        in_steps = self.settings.time_limit_seconds is not None
+        return self.topic.stream(Reading(self._feed, self.settings.cap, order, narrow, in_steps))
 
     def table(
         self, name: str, schema: StructType | str, merge: Merge | None = None, sort_by: Sequence[str] = ()
@@ -70,14 +75,21 @@ class StreamJob:
         """Run in append mode and return all rows written so far."""
         path = f"{self.folder}/output"
         Location(self.spark, path).make_folder()
-        self.run(rows, "append", self.settings.sink or folder_sink(path, partition_by), large_state)
+        writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+        with self._passing_on(path, rows.schema):
+            self._run(writer, large_state)
         return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
-    def replace_table(self, rows: DataFrame) -> DataFrame:
-        """Run in complete mode, emitting the whole result at each trigger, and return the last one."""
+    def replace_table(
+        self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    ) -> DataFrame:
+        """Run in complete mode, emitting the whole result at each trigger, and return the last one.
+
+        A stored table has no order, so `arrange` is applied to it for the sink and for the caller.
+        """
         output = self.table("output", rows.schema)
-        self.run(rows, "complete", self.settings.sink or batch_sink(lambda batch, _: output.replace(batch)))
-        return output.read()
+        self.for_each_batch(rows, lambda batch, _: output.replace(batch), lambda: arrange(output.read()), "complete")
+        return arrange(output.read())
 
     def update_counts(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """Run in update mode, emitting only the changed rows at each trigger, and return all current rows.
@@ -87,33 +99,58 @@ class StreamJob:
         """
         keys = keys or [name for name in rows.columns if name != "count"]
         output = self.table("output", rows.schema, partial(greatest_per_key, keys=keys, order=["count"]))
-        self.run(rows, "update", self.settings.sink or batch_sink(lambda batch, _: output.add(batch)), large_state=True)
+        self.for_each_batch(rows, lambda batch, _: output.add(batch), output.last_written, "update", large_state=True)
         return output.read()
 
     def for_each_batch(
-        self, rows: DataFrame, handle: BatchHandler, mode: str = "append", large_state: bool = False
+        self,
+        rows: DataFrame,
+        store: Callable[[DataFrame, int], None],
+        news: Callable[[], DataFrame],
+        mode: str = "append",
+        large_state: bool = False,
     ) -> None:
-        """Run a job that maintains its tables itself."""
-        if self.settings.sink is not None:
-            raise ValueError(f"{self.name} maintains tables and cannot write to another sink.")
-        self.run(rows, mode, batch_sink(handle), large_state)
+        """Run a job that maintains its tables itself. After each micro-batch a sink gets the rows of `news`."""
 
-    def run(self, rows: DataFrame, mode: str, sink: Sink, large_state: bool = False) -> None:
-        """Run until bounded input ends, time is up or a stop is requested. No query is left running.
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            store(batch, batch_id)
+            if self.settings.sink:
+                self.settings.sink(news(), batch_id)
 
-        `large_state` keeps state that grows with the data in RocksDB instead of on the heap.
-        """
-        writer = rows.writeStream.queryName(self.name).outputMode(mode)
-        writer = sink(writer.option("checkpointLocation", f"{self.folder}/checkpoint"))
-        if self.settings.trigger_seconds is None:
+        self._run(rows.writeStream.outputMode(mode).foreachBatch(handle), large_state)
+
+    @contextmanager
+    def _passing_on(self, path: str, schema: StructType) -> Iterator[None]:
+        """Spark's file sink takes no second destination, so a query of its own hands the new files to a sink."""
+        if not self.settings.sink:
+            yield
+            return
+        stored = self.spark.readStream.schema(schema).options(**ANY_FILE_AGE).parquet(path)
+        writer = stored.writeStream.foreachBatch(self.settings.sink).trigger(processingTime=f"{_POLL_SECONDS} seconds")
+        query = writer.option("checkpointLocation", f"{self.folder}/sink_checkpoint").start()
+        try:
+            yield
+            self._await(query, query.processAllAvailable, math.inf)
+        finally:
+            query.stop()
+
+    def _run(self, writer: DataStreamWriter, large_state: bool) -> None:
+        settings = self.settings
+        writer = writer.queryName(self.name).option("checkpointLocation", f"{self.folder}/checkpoint")
+        ends_by_itself = settings.trigger_seconds is None and not (self._feed.is_serving or settings.input_complete)
+        if ends_by_itself:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{int(self.settings.trigger_seconds * 1000)} milliseconds")
+            writer = writer.trigger(processingTime=f"{int((settings.trigger_seconds or 0) * 1000)} milliseconds")
         with self._query_settings(large_state):
             query = writer.start()
         _log.info("Started %s in %s.", self.name, self.folder)
-        self._await(query)
-        _log.info("Stopped %s.", self.name)
+        ends_when_idle = not ends_by_itself and (self.topic.bounded or settings.input_complete)
+        wait_for_end = partial(self._read_to_end, query) if ends_when_idle else query.awaitTermination
+        if self._await(query, wait_for_end, settings.time_limit_seconds or math.inf):
+            _log.info("Finished %s.", self.name)
+        else:
+            _log.warning("Stopped %s early. Its output covers only the micro-batches that were finished.", self.name)
 
     @contextmanager
     def _query_settings(self, large_state: bool) -> Iterator[None]:
@@ -122,8 +159,8 @@ class StreamJob:
         fallbacks = {_SHUFFLE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
         if large_state:
             fallbacks |= _STATE_ON_DISK
-        if Location(self.spark, self.folder).is_mounted():
-            fallbacks |= _MOUNTED_DISK
+        if is_local(self.spark) and Location(self.spark, self.folder).is_mounted():
+            fallbacks |= _LOCAL_DISK
         with _session_settings_lock:
             before = {key: conf.get(key, None) for key in fallbacks}
             chosen = {key: before[key] or fallback for key, fallback in fallbacks.items()}
@@ -135,17 +172,30 @@ class StreamJob:
             finally:
                 _apply(self.spark, before)
 
-    def _await(self, query: StreamingQuery) -> None:
-        ends_when_idle = self.topic.bounded and self.settings.trigger_seconds is not None
-        deadline = time.monotonic() + (self.settings.time_limit_seconds or math.inf)
+    def _read_to_end(self, query: StreamingQuery) -> None:
+        arrivals = self.settings.input_complete
+        is_complete = False
+        while query.isActive and not is_complete:
+            is_complete = arrivals is None or arrivals.wait(_ARRIVALS_POLL_SECONDS)
+            if arrivals and self._feed.is_serving:
+                self._feed.cut_arrivals()
+            while self._feed.is_serving and query.isActive and self._feed.advance():
+                sleep(_FEED_POLL_SECONDS)
+        query.processAllAvailable()
+
+    def _await(self, query: StreamingQuery, wait_for_end: Callable[[], object], seconds: float) -> bool:
+        """Stop the query at its end, after that many seconds or on request. True if it came to its end."""
+        deadline = monotonic() + seconds
         with ThreadPoolExecutor(max_workers=1) as waiter:
-            ended = waiter.submit(query.processAllAvailable if ends_when_idle else query.awaitTermination)
+            ended = waiter.submit(wait_for_end)
             try:
-                while not ended.done() and not self.settings.stop_requested and time.monotonic() < deadline:
+                while not ended.done() and not self.settings.stop_requested and monotonic() < deadline:
                     wait([ended], _POLL_SECONDS)
+                has_ended = ended.done()
             finally:
                 query.stop()
             ended.result()
+        return has_ended
 
 
 def _apply(spark: SparkSession, settings: dict[str, str | None]) -> None:

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callblotter.functions.conditions import is_filled
-from callblotter.functions.times import MICROS_PER_SECOND, slot_number
+from callblotter.functions.times import DAY, MICROS_PER_SECOND, slot_number
 from callblotter.operators.codec import decode_calls_of_types
 from callblotter.operators.joins import attach
 from callblotter.operators.ranking import greatest_per_key
 from callblotter.plans.evaluation import cached
+from callblotter.plans.pruning import near_values
 from callblotter.schemas import CRIME_TYPE
+from callblotter.sources.versioned import VersionedTable
 from callblotter.streaming.intake import MESSAGE_ID
 from callblotter.streaming.runner import StreamJob
 
@@ -80,10 +82,15 @@ def flag_sequels(job: StreamJob, earlier_type: str, later_type: str, within_seco
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             seen.add(batch, batch_id)
-            neighbours = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-            is_recent = F.col("slot") >= batch.agg(F.min("slot") - 1).first()[0]
-            nearby = seen.read(matching=batch.select("address", neighbours).distinct()).where(is_recent)
+            nearby = calls_next_to(batch, seen, within_seconds) if batch_id else batch
             flags.add(find_sequels(nearby, earlier_type, later_type, within_seconds))
 
-    job.for_each_batch(calls, match)
+    job.for_each_batch(calls, match, flags.last_written)
     return flags.read()
+
+
+def calls_next_to(arrived: DataFrame, seen: VersionedTable, slot_seconds: int) -> DataFrame:
+    """The stored calls in and beside the slots of the arrived ones at their address. Other days are not scanned."""
+    neighbours = arrived.select("address", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"))
+    is_near = near_values(neighbours, "slot", F.floor(F.col("slot") * slot_seconds / DAY))
+    return seen.read(matching=neighbours.distinct()).where(is_near)

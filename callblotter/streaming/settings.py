@@ -3,7 +3,7 @@
 import threading
 from dataclasses import dataclass
 
-from callblotter.streaming.sinks import Sink
+from callblotter.streaming.sinks import Sink, console_sink
 
 # Messages per micro-batch, seconds between micro-batches and tolerated lateness, unless a run chooses others.
 DEFAULT_CAP = 2000
@@ -20,7 +20,7 @@ class StreamSettings:
             all that are waiting.
         trigger_seconds: Time between the starts of micro-batches. None works off what is waiting without
             pauses and then ends, also on a live topic.
-        time_limit_seconds: Stop the query after this long.
+        time_limit_seconds: Stop the query after this long. It keeps the micro-batches that it has finished.
         watermark: How late a call may be, in the jobs that close time windows.
         close_windows: Let the watermark also close the windows of the described counts, the trending board
             and the surge alerts. That bounds their state, but calls later than the watermark are dropped.
@@ -29,7 +29,8 @@ class StreamSettings:
         source: Address of the topic, if it is not the data folder's `call_messages`.
         state_dir: Where the job keeps its read position, state and output. A run continues what it
             finds there. Without it, a run starts from the earliest offset in a folder of its own.
-        sink: Where rows go instead of the job's output table, which then stays empty.
+        sink: Where each trigger's rows also go, once they are stored.
+        input_complete: Follow the topic until another thread sets this event, then read what is left and end.
         stop_request: Setting this event from another thread stops the query.
     """
 
@@ -42,6 +43,7 @@ class StreamSettings:
     source: str | None = None
     state_dir: str | None = None
     sink: Sink | None = None
+    input_complete: threading.Event | None = None
     stop_request: threading.Event | None = None
 
     def __post_init__(self) -> None:
@@ -51,6 +53,8 @@ class StreamSettings:
                 raise ValueError(f"{name} must be positive, not {value}.")
         if self.trigger_seconds is not None and self.trigger_seconds < 0:
             raise ValueError(f"trigger_seconds must not be negative, but is {self.trigger_seconds}.")
+        if self.sink is console_sink and self.cap is None:
+            raise ValueError("Printing needs a cap, since all rows of a micro-batch pass through one process.")
 
     @property
     def window_watermark(self) -> str | None:

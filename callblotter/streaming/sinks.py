@@ -1,40 +1,30 @@
-"""Destinations for a stream's rows. A sink is a function that sets one on a stream writer."""
+"""Where a stream's rows can go besides the job's own table.
 
-from collections.abc import Callable, Sequence
+A sink is a function of a trigger's rows and its batch id. After a failure the last ones may come again.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from callblotter.functions.json_text import KEEP_NULLS
+from callblotter.sources.console import print_table
 from callblotter.sources.topics import Topic
 
-Sink = Callable[[DataStreamWriter], DataStreamWriter]
-BatchHandler = Callable[[DataFrame, int], None]
-
-_ALL_ROWS = 2**31 - 1
-
-
-def console_sink() -> Sink:
-    """Print every row of each micro-batch in full. For watching a job, not for large outputs."""
-    return lambda writer: writer.format("console").options(truncate=False, numRows=_ALL_ROWS)
-
-
-def folder_sink(path: str, partition_by: Sequence[str] = ()) -> Sink:
-    """Append to a Parquet folder. Readers of the folder see each micro-batch exactly once."""
-    return lambda writer: writer.format("parquet").partitionBy(*partition_by).option("path", path)
+Sink = Callable[[DataFrame, int], None]
 
 
-def batch_sink(handle: BatchHandler) -> Sink:
-    """Pass each micro-batch and its id to `handle`. After a failure the last one may come again."""
-    return lambda writer: writer.foreachBatch(handle)
+def console_sink(rows: DataFrame, batch_id: int) -> None:
+    """Print every row of each trigger in full."""
+    print_table(rows, f"Batch {batch_id}")
 
 
 def topic_sink(topic: Topic) -> Sink:
     """Publish each row as a JSON message, at least once."""
     options = {**KEEP_NULLS, "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        topic.publish(batch.select(F.to_json(F.struct("*"), options).cast("binary").alias("msg_value")))
+    def publish(rows: DataFrame, _batch_id: int) -> None:
+        topic.publish(rows.select(F.to_json(F.struct("*"), options).cast("binary").alias("msg_value")))
 
-    return batch_sink(publish)
+    return publish

@@ -63,6 +63,20 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the file scans deliver in computing the result, after skipping what they can."""
+    adaptive, settings = "spark.sql.adaptive.enabled", result.sparkSession.conf
+    settings.set(adaptive, False)
+    try:
+        replanned = result.select("*")
+        replanned.collect()
+    finally:
+        settings.unset(adaptive)
+    leaves = replanned._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     return [(value is None, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row]
 

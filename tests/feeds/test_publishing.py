@@ -1,10 +1,13 @@
 import json
+from dataclasses import replace
 
 from callblotter.feeds import jobs
 from callblotter.sources.topics import FolderTopic
+from callblotter.streaming import jobs as streaming
+from callblotter.streaming.settings import CATCH_UP
 from tests import plain
 from tests.comparison import assert_same_rows, records_of, rows_of
-from tests.samples import delivery, stored_rows
+from tests.samples import call, delivery, stored_rows
 
 
 def test_every_record_of_a_readable_file_becomes_one_equal_message(spark, data_dir, output_dir):
@@ -42,3 +45,25 @@ def test_the_archive_comes_back_from_the_topic_row_for_row(spark, data_dir):
     returned = jobs.publish_archive_calls(spark, data_dir)
     assert_same_rows(returned.drop("message"), [tuple(row.values()) for row in stored_rows(data_dir, "service_calls")])
     assert all(json.loads(row.pop("message")) == row for row in records_of(returned))
+
+
+def test_numbers_survive_loading_publishing_landing_and_deduplication_as_delivered(spark, folder, output_dir):
+    numbers = ["242150001.0", "1.50", "1.5", "1e3", "1e400", "12345678901234567890.5"]
+    records = [f'{{"crime_id":{number}}}' for number in numbers]
+    folder.add("call_files", [delivery(1, f"[{', '.join(records)}]")])
+    sent = jobs.publish_call_files(spark, folder.path, topic=output_dir)
+    assert_same_rows(sent.select("message", "crime_id"), list(zip(records, numbers)))
+    from_topic = replace(CATCH_UP, source=output_dir)
+    for calls in (
+        jobs.load_call_files(spark, folder.path),
+        streaming.land_topic_calls(spark, folder.path, from_topic),
+        streaming.stream_drop_resent_messages(spark, folder.path, from_topic),
+    ):
+        assert_same_rows(calls.select("crime_id"), list(zip(numbers)))
+
+
+def test_publishing_to_a_used_topic_returns_only_its_own_messages(spark, folder, output_dir):
+    folder.add("service_calls", [call(), call()])
+    folder.add("call_files", [delivery(1, [call()] * 3)])
+    runs = [job(spark, folder.path, output_dir) for job in [jobs.publish_call_files, jobs.publish_archive_calls] * 2]
+    assert [sent.count() for sent in runs] == [3, 2, 3, 2]

@@ -1,7 +1,10 @@
 import json
 
-from callblotter.feeds import jobs
+import pytest
+
+from callblotter.feeds import jobs, records
 from callblotter.schemas import CRIME_TYPE
+from callblotter.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import call, delivery
 
@@ -40,3 +43,12 @@ def test_the_earliest_delivery_of_a_content_is_the_new_one(spark, folder):
         jobs.audit_call_deliveries(spark, folder.path).select("file_id", "status", "repeat_of"),
         [(1, "repeat", 2), (2, "new", None), (3, "empty", None), (4, "empty", None), (5, "unreadable", None)],
     )
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_preview_has_the_same_first_records_under_any_partitioning(spark, folder, capsys, partitions):
+    folder.add("call_files", [delivery(number, [{"crime_id": number}, {"a.b": "x"}]) for number in range(99, 19, -1)])
+    folder.add("call_files", [delivery(number, '[{"crime_id": "cut off"},') for number in range(20)])
+    preview = records.show_first_records(read_table(spark, folder.path, "call_files").repartition(partitions), 3)
+    assert rows_of(preview) == [(1, 20, 0, "20", None), (2, 20, 1, None, "x"), (3, 21, 0, "21", None)]
+    assert "|crime_id|a.b " in capsys.readouterr().out

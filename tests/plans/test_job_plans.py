@@ -9,7 +9,9 @@ from callblotter.operators.calls import call_events, count_by_type, described_ca
 from callblotter.plans.sizing import spread_for_parsing
 from callblotter.schemas import CRIME_TYPE
 from callblotter.sources.tables import read_table
+from callblotter.streaming.counts import count_from_offsets
 from tests.comparison import final_plan
+from tests.samples import frame
 
 COLUMNS_READ = {
     "crime_type_frequency": {CRIME_TYPE},
@@ -51,6 +53,17 @@ def test_required_fields_are_filtered_in_the_scan(spark, sample_data):
     assert f"PushedFilters: [IsNotNull({CRIME_TYPE})]" in final_plan(JOBS["daily_type_trend"](spark, sample_data))
 
 
+def test_a_replay_bounds_the_offsets_in_the_scan(spark, session_settings, sample_data):
+    session_settings({"spark.sql.maxMetadataStringLength": 1000})
+    starts = frame(spark, [(0, 700), (1, 900)], "msg_partition int, start_offset bigint")
+    plan = final_plan(count_from_offsets(read_table(spark, sample_data, "call_messages"), starts))
+    assert re.search(r"PushedFilters: .*EqualTo\(msg_partition,1\),GreaterThanOrEqual\(msg_offset,900\)", plan)
+
+
+def test_scoring_joins_the_calls_once(spark, sample_data):
+    assert len(re.findall(r"\wJoin ", final_plan(JOBS["predict_call_outcome"](spark, sample_data)))) == 1
+
+
 def test_a_large_input_is_not_shuffled_for_parsing(spark):
     rows = spark.range(10)
     assert spread_for_parsing(rows, 10**14, "id") is rows

@@ -3,6 +3,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timedelta
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
@@ -66,6 +67,13 @@ def test_on_request_old_windows_leave_the_state_but_stay_in_the_output(spark, fo
     assert min(rows_of(state.select("key.window.start"))) > (at(500),)
 
 
+def test_a_backlog_of_closed_hours_is_read_in_batches_of_bounded_size(spark, folder, resumable, monkeypatch):
+    monkeypatch.setattr(jobs, "MAX_WINDOWED_BATCH", 2)
+    folder.send(*[call()] * 10)
+    jobs.stream_closed_hour_counts(spark, folder.path, resumable)
+    assert len(list(Path(resumable.state_dir).glob("*/checkpoint/sources/0/[0-9]*"))) == 5
+
+
 def test_late_calls_correct_an_old_board(spark, folder, resumable):
     def board():
         return jobs.stream_trending_types(spark, folder.path, resumable, "1 hour", "1 hour", size=1)

@@ -86,3 +86,10 @@ def test_draining_delivers_each_message_once_in_order_and_within_the_cap(spark,
     assert len(sizes) <= 2 * math.ceil(len(messages) / (cap or 2000))
     for partition in plain.grouped(rows, lambda row: row[0]).values():
         assert partition == sorted(partition, key=lambda row: row[2])
+
+
+def test_resends_are_dropped_with_one_state_operator(spark, folder, resumable):
+    folder.send(call(), call())
+    jobs.stream_drop_resent_messages(spark, folder.path, resumable)
+    operators = spark.read.format("state-metadata").load(f"{resumable.state_dir}/first_sightings/checkpoint")
+    assert rows_of(operators.select("operatorName")) == [("dedupe",)]

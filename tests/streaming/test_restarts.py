@@ -1,20 +1,20 @@
 """Results don't depend on how the topic is cut into micro-batches and runs, nor on failures in between."""
 
+import os
+import random
+import time
 from dataclasses import replace
 from functools import partial
-from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
 from callblotter.catalog import JOBS
 from callblotter.sources.tables import table_path
-from callblotter.sources.topics import SENDING_ORDER
 from callblotter.sources.versioned import VersionedTable
 from callblotter.streaming import jobs
-from callblotter.streaming.sinks import batch_sink
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
-from tests.samples import call, stored_rows
+from tests.samples import DataFolder, call, stored_rows
 
 RESUMABLE_JOBS = [
     "stream_type_counts",
@@ -29,6 +29,8 @@ RESUMABLE_JOBS = [
     "stream_schema_drift",
     "stream_drop_resent_messages",
     "upsert_current_calls",
+    "stream_amended_counts",
+    "redrive_rejected_messages",
     "stream_disposition_changes",
     "stream_address_episodes",
     "stream_burglary_after_trespasser",
@@ -49,8 +51,7 @@ def test_small_batches_compaction_a_restart_and_a_repeated_batch_change_nothing(
 ):
     monkeypatch.setattr("callblotter.streaming.runner.VersionedTable", partial(VersionedTable, max_parts=2))
     messages = stored_rows(odd_data, "call_messages")
-    if name == "stream_disposition_changes":
-        messages.sort(key=itemgetter(*SENDING_ORDER))
+    random.Random(0).shuffle(messages)
     settings = replace(resumable, cap=180, source=table_path(folder.path, "call_messages"))
 
     folder.add("call_messages", messages[:300])
@@ -63,7 +64,7 @@ def test_small_batches_compaction_a_restart_and_a_repeated_batch_change_nothing(
 
 def test_a_restart_reads_only_new_messages_and_a_fresh_start_reads_all(spark, folder, resumable):
     batches = []
-    settings = replace(resumable, sink=batch_sink(lambda batch, _: batches.append(batch.count())))
+    settings = replace(resumable, sink=lambda batch, _: batches.append(batch.count()))
     folder.send(call(), call())
     jobs.consume_topic_messages(spark, folder.path, settings)
     folder.send(call())
@@ -80,13 +81,23 @@ def test_the_cap_may_be_changed_or_lifted_between_runs(spark, folder, resumable)
         assert rows_of(counts) == [("Noise", 3 * runs)]
 
 
-def test_a_first_cap_on_saved_state_is_refused_rather_than_counting_twice(spark, folder, resumable):
+def test_a_run_that_has_caught_up_can_go_on_with_a_cap(spark, tmp_path, resumable):
+    folder = DataFolder(tmp_path / "calls of 100% é")
     folder.send(*[call()] * 3)
     jobs.stream_type_counts(spark, folder.path, resumable)
-    folder.send(call())
-    with pytest.raises(ValueError, match="without a cap"):
-        jobs.stream_type_counts(spark, folder.path, replace(resumable, cap=2))
-    assert rows_of(jobs.stream_type_counts(spark, folder.path, resumable)) == [("Noise", 4)]
+    forget_last_commit(resumable.state_dir)
+    for total in (6, 9):
+        folder.send(*[call()] * 3)
+        assert rows_of(jobs.stream_type_counts(spark, folder.path, replace(resumable, cap=2))) == [("Noise", total)]
+
+
+@pytest.mark.parametrize("cap", [None, 2])
+def test_a_resumed_run_reads_a_new_file_however_old_its_time_is(spark, folder, resumable, cap):
+    folder.send(call(), call())
+    jobs.stream_type_counts(spark, folder.path, replace(resumable, cap=cap))
+    folder.send(call(), call(), call())
+    os.utime(max(Path(table_path(folder.path, "call_messages")).iterdir()), (0, time.time() - 8 * 24 * 3600))
+    assert rows_of(jobs.stream_type_counts(spark, folder.path, replace(resumable, cap=cap))) == [("Noise", 5)]
 
 
 def test_a_replay_starts_empty_and_leaves_the_running_count_alone(spark, folder, resumable):

@@ -1,5 +1,6 @@
 import json
 import threading
+import time
 from dataclasses import replace
 
 import pytest
@@ -10,9 +11,9 @@ from callblotter.sources.topics import FolderTopic
 from callblotter.streaming import app, jobs
 from callblotter.streaming.runner import StreamJob
 from callblotter.streaming.settings import CATCH_UP, StreamSettings
-from callblotter.streaming.sinks import batch_sink, console_sink, topic_sink
-from tests.comparison import records_of, rows_of
-from tests.samples import call, code
+from callblotter.streaming.sinks import console_sink, topic_sink
+from tests.comparison import assert_matches_definition, records_of, rows_of
+from tests.samples import at, call, code
 
 
 class EndlessTopic:
@@ -23,8 +24,8 @@ class EndlessTopic:
     def __init__(self, spark):
         self.spark = spark
 
-    def stream(self, cap, _work_dir, _order):
-        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", cap).load()
+    def stream(self, reading):
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", reading.cap).load()
         return ticks.select(F.lit(json.dumps(call()).encode()).alias("msg_value"))
 
 
@@ -48,7 +49,7 @@ def test_the_named_count_emits_its_whole_sorted_table_at_each_trigger(spark, fol
         emitted.append(rows_of(batch))
         names.update(query.name for query in spark.streams.active)
 
-    jobs.stream_type_counts(spark, folder.path, StreamSettings(cap=2, trigger_seconds=0.1, sink=batch_sink(look)))
+    jobs.stream_type_counts(spark, folder.path, StreamSettings(cap=2, trigger_seconds=0.1, sink=look))
     assert emitted == [
         [("Noise", 1), ("Theft", 1)],
         [("Theft", 2), ("Fight", 1), ("Noise", 1)],
@@ -67,9 +68,58 @@ def test_rows_can_go_to_another_topic(spark, folder, output_dir):
     ]
 
 
-def test_a_job_that_keeps_tables_refuses_another_sink(spark, folder):
-    with pytest.raises(ValueError, match="another sink"):
-        jobs.stream_address_episodes(spark, folder.path, replace(CATCH_UP, sink=console_sink()))
+def test_printing_shows_both_queries_and_leaves_the_report_as_it_is(spark, folder, capsys):
+    folder.add("radio_codes", [code("HAN", "Handled")])
+    folder.send(call("Theft"), call("Noise"), call("Theft"))
+    report = jobs.run_call_stream_app(spark, folder.path, replace(CATCH_UP, cap=2, sink=console_sink))
+    printed = capsys.readouterr().out
+    assert_matches_definition(report, "run_call_stream_app", folder.path)
+    assert "Theft | 2 Noise | 1" in " ".join(printed.split())
+    assert printed.count("Handled") == 3
+
+
+def test_printing_needs_a_cap():
+    with pytest.raises(ValueError, match="needs a cap"):
+        replace(CATCH_UP, sink=console_sink)
+
+
+def test_a_sink_sees_the_whole_board_of_each_window_that_changes(spark, folder):
+    boards = []
+    folder.send(call("Noise"), call("Noise"), call("Fight", 600), call("Theft"))
+    settings = replace(CATCH_UP, cap=3, sink=lambda board, _: boards.append(rows_of(board)))
+    jobs.stream_trending_types(spark, folder.path, settings, "1 hour", "1 hour")
+    assert boards[-1] == [(at(0), 1, "Noise", 2), (at(0), 2, "Theft", 1)]
+
+
+def test_a_count_that_runs_out_of_time_keeps_its_finished_batches_and_says_so(spark, folder, monkeypatch, caplog):
+    def pass_an_hour_in_the_second_batch(rows, batch_id):
+        if batch_id == 1 and "count" in rows.columns:
+            monkeypatch.setattr("callblotter.streaming.runner.monotonic", lambda: time.monotonic() + 3600)
+            time.sleep(1)
+
+    monkeypatch.setattr("callblotter.sources.topics.STEP_BYTES_PER_CORE", 1)
+    for _ in range(5):
+        folder.send(call())
+    report = jobs.run_call_stream_app(spark, folder.path, replace(CATCH_UP, sink=pass_an_hour_in_the_second_batch))
+    ((_, counted, joined, _),) = rows_of(report)
+    assert 0 < counted < joined == 5
+    assert f"Stopped {app.COUNTING_QUERY} early" in caplog.text
+    assert f"Stopped {app.JOIN_QUERY} early" not in caplog.text
+
+
+def test_capped_and_printing_queries_follow_a_feed_that_starts_after_them(spark, odd_data, monkeypatch, capsys):
+    publish, running = FolderTopic.publish, set()
+
+    def look_and_publish(topic, payloads):
+        running.update(query.name for query in spark.streams.active)
+        publish(topic, payloads)
+
+    monkeypatch.setattr(FolderTopic, "publish", look_and_publish)
+    report = jobs.run_feed_end_to_end(spark, odd_data, StreamSettings(cap=150, trigger_seconds=0.2, sink=console_sink))
+    assert_matches_definition(report, "run_feed_end_to_end", odd_data)
+    assert {app.COUNTING_QUERY, app.JOIN_QUERY} <= running
+    assert "Batch 1" in capsys.readouterr().out
+    assert not spark.streams.active
 
 
 def test_a_live_query_runs_until_it_is_asked_to_stop(spark):
@@ -81,7 +131,7 @@ def test_a_live_query_runs_until_it_is_asked_to_stop(spark):
             request.set()
 
     job = StreamJob(EndlessTopic(spark), "live", StreamSettings(trigger_seconds=0.2, stop_request=request))
-    job.for_each_batch(job.messages(), stop_at_third)
+    job.for_each_batch(job.messages(), stop_at_third, lambda: spark.range(0))
     assert batch_ids[:3] == [0, 1, 2]
     assert not spark.streams.active
 
@@ -95,7 +145,7 @@ def test_a_stop_in_the_middle_of_a_micro_batch_is_no_failure_and_the_batch_comes
 
     folder.send(call())
     jobs.consume_topic_messages(
-        spark, folder.path, replace(resumable, sink=batch_sink(work_for_ages), stop_request=request)
+        spark, folder.path, replace(resumable, sink=work_for_ages, stop_request=request)
     )
     assert not spark.streams.active
     assert jobs.consume_topic_messages(spark, folder.path, resumable).count() == 1
@@ -112,7 +162,7 @@ def test_the_app_moves_on_from_counting_to_joining_when_time_is_up(spark, tmp_pa
             described.extend(row.description for row in rows)
             request.set()
 
-    settings = StreamSettings(cap=5, trigger_seconds=3600, sink=batch_sink(stop_once_joining), stop_request=request)
+    settings = StreamSettings(cap=5, trigger_seconds=3600, sink=stop_once_joining, stop_request=request)
     app.run_app(EndlessTopic(spark), str(code_list), settings, counting_seconds=0.5)
     assert described[:5] == ["Handled"] * 5
     assert not spark.streams.active
@@ -125,6 +175,6 @@ def test_a_failure_reaches_the_caller_and_the_session_is_left_as_it_was(spark, f
     folder.send(call())
     before = spark.conf.getAll
     with pytest.raises(Exception, match="sink is down"):
-        jobs.stream_schema_drift(spark, folder.path, replace(CATCH_UP, sink=batch_sink(fail), shuffle_partitions=3))
+        jobs.stream_schema_drift(spark, folder.path, replace(CATCH_UP, sink=fail, shuffle_partitions=3))
     assert spark.conf.getAll == before
     assert not spark.streams.active

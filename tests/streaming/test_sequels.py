@@ -1,5 +1,7 @@
+from callblotter.sources.versioned import VersionedTable
 from callblotter.streaming import jobs
-from tests.comparison import assert_same_rows
+from callblotter.streaming.sequels import calls_next_to
+from tests.comparison import assert_same_rows, rows_scanned
 from tests.samples import at, call
 
 
@@ -14,3 +16,12 @@ def test_calls_match_in_either_order_of_arrival_and_both_ends_count(spark, folde
     assert_same_rows(flags(), [(at(10), 1, at(-50))])
     folder.send(call("Alarm", 10), call("Theft", 560), call("Theft", 560.5))
     assert_same_rows(flags(), [(at(10), 2, at(10)), (at(560), 1, at(500))])
+
+
+def test_two_distant_calls_touch_only_their_neighbours(spark, output_dir):
+    hourly = spark.range(500_000).selectExpr("'1 Elm St' AS address", "id AS slot")
+    seen = VersionedTable(spark, output_dir, hourly.schema, sort_by=["slot"])
+    seen.add(hourly)
+    nearby = calls_next_to(hourly.where("slot IN (5, 499000)"), seen, 3600)
+    assert rows_scanned(nearby) < 50_000
+    assert_same_rows(nearby.select("slot"), list(zip([4, 5, 6, 498_999, 499_000, 499_001])))
