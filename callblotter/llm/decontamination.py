@@ -128,7 +128,8 @@ def _multi_index(items: DataFrame, radius: int) -> DataFrame:
 
     distinct = items.select("n_words", F.col("fingerprint").alias("item_fingerprint")).distinct()
     blocks = distinct.select("*", F.posexplode(_blocks(F.col("item_fingerprint"))).alias("block", "bits"))
-    flipped = blocks.withColumn("flip", F.explode(F.array(*(flips(len(bits)) for bits in _block_bits()))[F.col("block")]))
+    flips_by_block = F.array(*(flips(len(bits)) for bits in _block_bits()))
+    flipped = blocks.withColumn("flip", F.explode(flips_by_block[F.col("block")]))
     return flipped.withColumn("bits", F.col("bits").bitwiseXOR(F.col("flip"))).drop("flip")
 
 
@@ -169,7 +170,8 @@ def _windows_around(words: DataFrame, anchors: DataFrame, width: int) -> DataFra
     stretches = (
         hits.withColumn("first", F.explode(F.array(place - place % size, place - place % size - size)))
         .where("first >= 0")
-        .groupBy("doc_id", "item", "n_words", "needed", "first", F.slice("words", F.col("first") + 1, 2 * size).alias("words"))
+        .withColumn("words", F.slice("words", F.col("first") + 1, 2 * size))
+        .groupBy("doc_id", "item", "n_words", "needed", "first", "words")
         .agg(F.collect_set(F.struct((place - F.col("first")).alias("place"), "weight")).alias("hits"))
     )
 

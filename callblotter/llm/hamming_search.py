@@ -67,7 +67,8 @@ def nearest_codes(
             found = _search_wave(distinct.withColumn("distance", 8 * F.length("code")), sharded, wave, blocks, k)
         else:
             kth = best.where(F.col("rank") == k).select("code", "distance")
-            bounded = distinct.join(kth, "code", "left").withColumn("distance", F.expr("nvl(distance, 8 * length(code))"))
+            limit = F.coalesce("distance", 8 * F.length("code"))
+            bounded = distinct.join(kth, "code", "left").withColumn("distance", limit)
             found = _search_wave(bounded, sharded, wave, blocks, k).unionByName(best.drop("rank"))
         best = checkpoint(_first(found, k, "distance", "id"))
         wave = range(wave.stop, min(shards, wave.stop * _WAVE_GROWTH))

@@ -35,7 +35,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, percent:
     """
     templates = standard_templates(docs.sparkSession) if templates is None else templates
     known = _with_bigrams(templates.select("license", whole_text().alias("passage")).dropna().distinct())
-    known = checkpoint(known.select("license", F.col("bigrams").alias("expected"), F.xxhash64("bigrams").alias("template")))
+    known = checkpoint(known.withColumn("template", F.xxhash64("bigrams")).withColumnRenamed("bigrams", "expected"))
 
     texts = docs.select("doc_id", whole_text()).withColumn("digest", short_digest("text"))
     passages = F.array_distinct(F.concat(F.array("text"), *(F.split("text", border) for border in _BORDERS)))

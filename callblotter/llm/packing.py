@@ -63,7 +63,8 @@ def place_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:
 
     order = ["doc_id", "start", "length", "ids_crc32"]
     block = F.pmod(F.xxhash64(*order), F.lit(max(_LEAST_BLOCKS, int(demand.max()) // ROWS_PER_BLOCK)))
-    ranked = with_running(sized.withColumn("one", F.lit(1)), "rank", F.sum, "one", keys=["size"], order=order, block=block)
+    counted = sized.withColumn("one", F.lit(1))
+    ranked = with_running(counted, "rank", F.sum, "one", keys=["size"], order=order, block=block)
 
     # The plan has at most two patterns per size class, so its size does not depend on the corpus.
     places = pieces.sparkSession.createDataFrame(_places(plan_bins(demand)))

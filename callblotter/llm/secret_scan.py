@@ -29,7 +29,12 @@ class Detector(NamedTuple):
 
 # Matches of these are reported whoever holds them.
 CERTAIN = (
-    Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, ".{6}"),
+    Detector(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        check=".{6}",
+    ),
     Detector("access", "AKIA[A-Z0-9]{16,}"),
     Detector("hex", "[0-9a-f]{24,}"),
 )

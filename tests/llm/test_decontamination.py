@@ -67,7 +67,8 @@ def test_odd_rows(spark):
         *[(None, "Only a SHORT one."), (6, f"{prose(9, 200_000)} {item}")],
     ]
     found = find_benchmark_passages(*map(with_clashing_columns, (documents(spark, rows), benchmark(spark, items))))
-    whole = [(doc_id, item_id, start, 20, 0, 1.0) for doc_id, start in [(4, 0), (5, 1), (6, 200_000)] for item_id in (1, 2)]
+    starts = {4: 0, 5: 1, 6: 200_000}
+    whole = [(doc_id, item_id, start, 20, 0, 1.0) for doc_id, start in starts.items() for item_id in (1, 2)]
     assert_same_rows(found, [*whole, (None, None, 1, 3, 0, 1.0)])
 
 

@@ -21,7 +21,7 @@ def nearest_of_all(queries, corpus, k):
         yield from ((query_id, rank, other, distance) for rank, (distance, other) in enumerate(ranked[:k], 1))
 
 
-@pytest.mark.parametrize(("width", "codes_per_shard", "queries_per_block"), [(8, 10**6, 100), (3, 20, 15), (16, 300, 100)])
+@pytest.mark.parametrize("width, codes_per_shard, queries_per_block", [(8, 10**6, 100), (3, 20, 15), (16, 300, 100)])
 def test_neighbours_equal_those_of_a_full_scan(spark, width, codes_per_shard, queries_per_block):
     choose = random.Random(width)
     corpus = [(number, choose.randbytes(width) if number % 3 else bytes(width)) for number in range(2400)]
@@ -41,7 +41,8 @@ def test_a_search_among_clustered_codes_verifies_only_a_few_of_them():
 
 
 def test_odd_rows(spark):
-    rows = [(1, b"\0"), (1, b"\0"), (2, b"\xff"), (None, b"\0"), (3, None), (4, b""), (5, b"ab"), (6, bytes(256)), (7, b"\1" * 256)]
+    rows = [(1, b"\0"), (1, b"\0"), (2, b"\xff"), (None, b"\0"), (3, None), (4, b""), (5, b"ab")]
+    rows += [(6, bytes(256)), (7, b"\1" * 256)]
     assert_same_rows(nearest_codes(codes(spark, rows), codes(spark, rows)), list(nearest_of_all(rows, rows, 10)))
 
 

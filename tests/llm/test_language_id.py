@@ -83,5 +83,6 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_da
 
     is_held_out = F.col("doc_id").isin([row["doc_id"] for row in held_out])
     docs = jobs.read_corpus_table(spark, sample_data)
-    docs.withColumn("lang", F.when(is_held_out, "xx").otherwise(F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    mislabelled = docs.withColumn("lang", F.when(is_held_out, "xx").otherwise(F.col("lang")))
+    mislabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(jobs.predict_languages(spark, str(tmp_path)), [tuple(row.values()) for row in found])

@@ -33,7 +33,7 @@ def compared_with_all_templates(rows, percent=80):
 @pytest.mark.parametrize("percent", [80, 55])
 def test_pruning_loses_no_match(spark, only_built_ins, percent):
     rows = [
-        (number, f"{prose(number, 30)}{border}{edited(text, number, number % 5 * len(text) // 90)}{border}{prose(0, 4)}")
+        (number, border.join([prose(number, 30), edited(text, number, number % 5 * len(text) // 90), prose(0, 4)]))
         for number, ((_, text), border) in enumerate(itertools.product(template_texts(), ["\n", ". ", " "]))
     ]
     with only_built_ins():
@@ -42,7 +42,8 @@ def test_pruning_loses_no_match(spark, only_built_ins, percent):
 
 
 def test_the_sample_corpus_is_scanned_as_against_all_templates(spark, sample_data):
-    expected = list(compared_with_all_templates((row["doc_id"], row["text"]) for row in stored_rows(sample_data, "documents")))
+    rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_data, "documents")]
+    expected = list(compared_with_all_templates(rows))
     assert {"MIT", "Apache-2.0", "GPL-3.0", "CC-BY-NC-4.0"} <= {row[1] for row in expected}
     assert_same_rows(jobs.report_licenses(spark, sample_data), expected)
 
@@ -61,7 +62,8 @@ def test_odd_rows_files_and_comment_headers(spark):
 
 def test_own_templates_and_ties(spark):
     templates = [("B", "do as you like"), ("A", "Do as you like!"), ("C", None), ("D", "do"), (None, "do as you like")]
-    found = scan_licenses(documents(spark, [(1, "do as you like")]), frame(spark, templates, "license string, text string"))
+    docs = documents(spark, [(1, "do as you like")])
+    found = scan_licenses(docs, frame(spark, templates, "license string, text string"))
     assert rows_of(found) == [(1, "A", 1.0, ["A", "B"])]
 
 

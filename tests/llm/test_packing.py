@@ -78,7 +78,8 @@ def test_odd_rows_come_back_from_the_sequences(spark, ids_of, length):
     pieces = records_of(packed)
     sequences = {row["sequence_id"]: row for row in records_of(assemble_sequences(packed, length))}
     assert max(sequence_lengths(pieces)) == length
-    assert all(len(row["ids"]) == (row["n_tokens"] if row["n_tokens"].bit_count() == 1 else length) for row in sequences.values())
+    for row in sequences.values():
+        assert len(row["ids"]) == (row["n_tokens"] if row["n_tokens"].bit_count() == 1 else length)
 
     found = [
         (str(piece["doc_id"]), piece["start"] + place, sequences[piece["sequence_id"]]["ids"][piece["offset"] + place])
@@ -102,7 +103,8 @@ def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, sample_dat
     for piece in pieces:
         own = ids[piece["doc_id"]][piece["start"] :][:4096]
         checksum = zlib.crc32(struct.pack(f"<{len(own)}I", *own))
-        assert (piece["length"], piece["ids_crc32"], piece["doc_tokens"]) == (len(own), checksum, len(ids[piece["doc_id"]]))
+        assert (piece["length"], piece["ids_crc32"]) == (len(own), checksum)
+        assert piece["doc_tokens"] == len(ids[piece["doc_id"]])
     lengths = sequence_lengths(pieces)
     assert max(lengths) <= 4096 and sum(lengths) > 0.985 * 4096 * len(lengths)
 

@@ -40,12 +40,18 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    found = [(m.start(), m.end(), kind) for kind, (rule, holds) in PLAIN_RULES.items() for m in re.finditer(rule, text) if holds(m[0])]
+    found = [
+        (*match.span(), kind)
+        for kind, (rule, holds) in PLAIN_RULES.items()
+        for match in re.finditer(rule, text)
+        if holds(match[0])
+    ]
     return sorted(found, key=lambda span: span[0])
 
 
 def sanitised_texts(spark, texts, policy=Policy()):
-    return [text for _, text in sorted(rows_of(sanitise(documents(spark, enumerate(texts)), policy).select("doc_id", "sanitised")))]
+    found = sanitise(documents(spark, enumerate(texts)), policy)
+    return [text for _, text in sorted(rows_of(found.select("doc_id", "sanitised")))]
 
 
 @settings(deadline=None, database=None, max_examples=2000)

@@ -95,12 +95,14 @@ def test_a_much_copied_toxic_text_does_not_taint_its_ordinary_words(spark):
 
 
 def test_the_model_keeps_to_its_bounds(spark):
-    fitted = fit_toxicity_model(documents(spark, ROWS), labels(spark, LABELS), max_examples=300, max_terms=3, max_postings=20)
+    bounds = {"max_examples": 300, "max_terms": 3, "max_postings": 20}
+    fitted = fit_toxicity_model(documents(spark, ROWS), labels(spark, LABELS), **bounds)
     assert len(fitted.terms) == 3 and 7 <= len(fitted.ids) <= 20
 
 
 def test_odd_rows(spark, model):
-    cases = [(1, None, 0), (2, "", 0), (None, "ZORK, qux!", 1), *[(3, "f1 f2", 0)] * 2, (4, f"{'f1 ' * 2_000_000}vex", 1)]
+    long = f"{'f1 ' * 2_000_000}vex"
+    cases = [(1, None, 0), (2, "", 0), (None, "ZORK, qux!", 1), *[(3, "f1 f2", 0)] * 2, (4, long, 1)]
     found = score_toxicity(with_clashing_columns(documents(spark, [case[:2] for case in cases])), model)
     summary = found.select("doc_id", "predicted", F.round("score").cast("int"), F.size("evidence"))
     assert_same_rows(summary, [(doc_id, toxic, toxic, 15 * toxic) for doc_id, _, toxic in cases])
@@ -109,11 +111,13 @@ def test_odd_rows(spark, model):
 @pytest.mark.parametrize("rows", [[], ROWS[:10]])
 def test_empty_tables(spark, rows):
     docs = documents(spark, rows)
-    assert rows_of(score_toxicity(docs, fit_toxicity_model(docs, labels(spark, []))).select("predicted")) == [(0,)] * len(rows)
+    untaught = score_toxicity(docs, fit_toxicity_model(docs, labels(spark, [])))
+    assert rows_of(untaught.select("predicted")) == [(0,)] * len(rows)
 
 
 def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark, sample_data):
     truth = {row["doc_id"]: row["toxic"] for row in stored_rows(sample_data, "labels")}
-    found = [row for row in records_of(jobs.rate_toxicity(spark, sample_data)) if row["held_out"] and row["doc_id"] in truth]
+    held_out = records_of(jobs.rate_toxicity(spark, sample_data).where("held_out"))
+    found = [row for row in held_out if row["doc_id"] in truth]
     outcomes = Counter((truth[row["doc_id"]], row["predicted"]) for row in found)
     assert outcomes[1, 1] >= outcomes[1, 0] and outcomes[0, 1] <= 0.03 * outcomes[0, 0]
