@@ -2,15 +2,15 @@
 
 1. Equal texts are one node. Each node offers blocks of its sketch, and equal blocks form a bucket.
    Similar nodes are sure to share a bucket, even after each has left its most crowded ones.
-2. Every member of a bucket is verified against one leader. That joins a crowd of near copies with one
-   comparison each, and is repeated with other leaders while it pays.
-3. What is left are members of one bucket in different groups. All such pairs are tried, in tiles of bounded
-   size, against the sizes and the Hamming distance of the sketches. Those that pass are verified.
+2. Each node is verified against one leader, the most central node of its buckets. That joins a crowd of near
+   copies with one comparison each.
+3. What is left are members of one bucket in different groups. These pairs are tried, in tiles of bounded size,
+   against the sizes and the Hamming distance of the sketches. Of those that pass, each node's closest are
+   verified first, and then all others that still lie in different groups.
 
 Only pairs that are already connected go unexamined, so the groups are those of the complete join.
 """
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,14 +24,16 @@ from callblotter.llm.frames import attach_measured, short_digest, whole_text, wi
 from callblotter.llm.parity_sketch import BANDS, SKETCH_WORDS, Pigeonholes, dense_sketches, spare_blocks
 from callblotter.operators.components import with_component
 from callblotter.operators.joins import attach
+from callblotter.operators.ranking import top_per_group
 from callblotter.plans.workspace import checkpoint
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-TILE_SIDE = 256
+TILE_SIDE = 1024
+CLOSEST_FIRST = 8
 
-# Leaders are tried again only while the open buckets hold more pairs than this per member.
-_PAIRS_PER_MEMBER = 16
+# Shuffling a row costs about as much as comparing this many sketches.
+_COMPARISONS_PER_ROW = 100
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -96,17 +98,17 @@ def _linked_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
     sets = checkpoint(_with_sets(candidates.dropDuplicates(["digest"]), width))
 
     labels = sets.select("key", "digest", F.col("digest").alias("label"))
-    members, pairs_before = members.withColumn("label", F.col("key")), float("inf")
-    for attempt in itertools.count():
-        labels = _merge(labels, _verified(_leader_pairs(members, attempt), sets, percent))
-        members = checkpoint(_open_buckets(members, labels))
-        count, pairs = members.agg(F.count("*"), F.sum(F.col("outsiders").cast("double"))).first()
-        if not count:
-            break
-        if pairs <= _PAIRS_PER_MEMBER * count or pairs > pairs_before / 2:
-            labels = _merge(labels, _verified(_remaining_pairs(members, sets, percent), sets, percent))
-            break
-        pairs_before = pairs
+    labels = _merge(labels, _verified(_leader_pairs(members), sets, percent))
+    members = checkpoint(_open_buckets(members, labels))
+    close = _close_pairs(members, sets, percent)
+    closest = checkpoint(top_per_group(close, ["key"], ["apart", "partner"], CLOSEST_FIRST, "rank"))
+    labels = _merge(labels, _verified(closest, sets, percent))
+
+    unfinished = closest.where(F.col("rank") == CLOSEST_FIRST).select("key")
+    if not unfinished.isEmpty():
+        their_buckets = attach(members, unfinished, ["key"]).select("bucket").distinct()
+        members = checkpoint(_open_buckets(attach(members, their_buckets, ["bucket"]), labels))
+        labels = _merge(labels, _verified(_close_pairs(members, sets, percent), sets, percent))
     return labels.select("digest", "label")
 
 
@@ -134,12 +136,19 @@ def _shared_blocks(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _leave_crowded_buckets(members: DataFrame) -> DataFrame:
-    """Take each text out of as many of its largest buckets as it offered spare blocks. Boilerplate makes those."""
+    """Take each text out of as many of its largest buckets as it offered spare blocks. Boilerplate makes those.
+
+    A text's `centrality` is the total size of its buckets, which is greatest for the original of many copies.
+    """
     sized = attach(members, members.groupBy("bucket").count(), ["bucket"])
     band = F.pmod("bucket", F.lit(BANDS)).cast("int")
-    rank = F.row_number().over(Window.partitionBy("key", band).orderBy(F.desc("count"), "bucket"))
-    spare = F.lit([spare_blocks(each) for each in range(BANDS)])[band]
-    return sized.withColumn("stays", rank > spare).where("stays").select("bucket", "key")
+    largest_first = Window.partitionBy("key", "band").orderBy(F.desc("count"), "bucket")
+    spare = F.lit([spare_blocks(each) for each in range(BANDS)])[F.col("band")]
+    everywhere = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = sized.withColumn("band", band).withColumns(
+        {"stays": F.row_number().over(largest_first) > spare, "centrality": F.sum("count").over(everywhere)}
+    )
+    return ranked.where("stays").select("bucket", "key", "centrality")
 
 
 def _with_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -151,12 +160,10 @@ def _with_sets(texts: DataFrame, width: int) -> DataFrame:
     return with_text_results(texts, describe, "shingles array<long>, sketch array<long>").drop("text")
 
 
-def _leader_pairs(members: DataFrame, attempt: int) -> DataFrame:
-    """Each `key` with one `partner` of another group: the text that leads most of its buckets."""
-    leaders = members.groupBy("bucket").agg(
-        F.min_by(F.struct("key", "label"), F.xxhash64("key", F.lit(attempt))).alias("leader")
-    )
-    led = attach(members, leaders, ["bucket"]).where(F.col("label") != F.col("leader.label"))
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Each `key` with one `partner`: the text that leads most of its buckets."""
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("centrality", "key")).alias("leader"))
+    led = attach(members, leaders, ["bucket"]).where(F.col("key") != F.col("leader.key"))
     votes = led.groupBy("key", F.col("leader.key").alias("partner")).count()
     return votes.groupBy("key").agg(F.max(F.struct("count", "partner"))["partner"].alias("partner"))
 
@@ -177,9 +184,27 @@ def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     return attach(labelled, buckets.where("outsiders > 0"), ["bucket"])
 
 
-def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of an outsider and a member of another group whose sizes and sketches allow a link."""
-    sketched = attach(members, sets.select("key", F.size("shingles").cast("long").alias("size"), "sketch"), ["key"])
+def _pooled(members: DataFrame) -> DataFrame:
+    """Unite the open buckets of a `main` group where that is less work: near misses share dozens of buckets."""
+    work = F.sum(F.col("outsiders").cast("double") + _COMPARISONS_PER_ROW).alias("work")
+    sizes = F.struct(F.count("*").alias("members"), F.count_if(F.col("label") != F.col("main")).alias("outsiders"))
+    pools = (
+        members.groupBy("main", "key", "label")
+        .agg(work)
+        .groupBy("main")
+        .agg(sizes.alias("pool"), F.sum("work").alias("work"))
+        .where(F.col("pool.members") <= F.col("work") / F.col("pool.outsiders"))
+        .select("main", F.col("pool").withField("bucket", F.xxhash64("main")).alias("pool"))
+    )
+    place = F.coalesce("pool", F.struct("members", "outsiders", "bucket"))
+    placed = attach(members, pools, ["main"], "left").select("main", "key", "label", place.alias("place"))
+    return placed.select("main", "key", "label", "place.*").distinct()
+
+
+def _close_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each outsider's `key` with every `partner` of another group that the sketches allow, and how far `apart`."""
+    sketches = sets.select("key", F.size("shingles").cast("long").alias("size"), "sketch")
+    sketched = checkpoint(attach(_pooled(members), sketches, ["key"]))
 
     def strips(count: str) -> Column:
         return F.ceil(F.col(count) / TILE_SIDE)
@@ -194,18 +219,15 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     distance = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS))
     least_difference = F.greatest(distance, F.abs(F.col("a.size") - F.col("b.size")))
     is_close = least_difference * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
-    return (
-        everyone.join(outsiders, ["bucket", "members_strip", "outsiders_strip"])
-        .where(is_new_pair & is_close)
-        .select("a.key", F.col("b.key").alias("partner"))
-        .distinct()
-    )
+    close = everyone.join(outsiders, ["bucket", "members_strip", "outsiders_strip"]).where(is_new_pair & is_close)
+    return close.select("b.key", F.col("a.key").alias("partner"), least_difference.alias("apart"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The `digest` and `other_digest` of the pairs that are similar."""
     own = sets.select("key", "digest", "shingles")
-    both = attach(attach(pairs, own, ["key"]), own.toDF("partner", "other_digest", "other_shingles"), ["partner"])
+    half = attach(pairs.select("key", "partner").distinct(), own, ["key"])
+    both = attach(half, own.toDF("partner", "other_digest", "other_shingles"), ["partner"])
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     total = F.size("shingles").cast("long") + F.size("other_shingles")
     return both.where(shared * (100 + percent) >= total * percent).select("digest", "other_digest")
@@ -214,4 +236,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels after joining the groups that `links` connect."""
     edges = links.union(labels.select("digest", "label").where("digest != label")).hint("rebalance")
-    return checkpoint(with_component(labels, "digest", edges).select("key", "digest", F.col("component").alias("label")))
+    merged = with_component(labels, "digest", edges)
+    return checkpoint(merged.select("key", "digest", F.col("component").alias("label")))
