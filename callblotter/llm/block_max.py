@@ -14,7 +14,10 @@ from callblotter.llm.arrays import offsets_of, owners_of, ranges, slices_by_cost
 BLOCK = 128
 
 _CELLS_PER_STEP = 2_000_000
-_DECIMALS = 12
+
+# A neighbour is one integer, greater if better: its cosine in units of 1 / _UNITS, then its row counted backwards.
+_UNITS = 10**12
+_ROWS = 2**23
 
 
 class Vectors(NamedTuple):
@@ -33,6 +36,8 @@ class BlockMaxIndex:
     """An index of unit vectors over the terms 0 to `n_terms` - 1. It prunes best if similar vectors are adjacent."""
 
     def __init__(self, vectors: Vectors, n_terms: int):
+        if len(vectors.counts) > _ROWS - BLOCK:
+            raise ValueError(f"An index holds fewer than {_ROWS - BLOCK} vectors.")
         rows = owners_of(vectors.counts)
         self._blocks = len(vectors.counts) // BLOCK + 1
         cells = vectors.terms * self._blocks + rows // BLOCK
@@ -47,34 +52,37 @@ class BlockMaxIndex:
 
         Vectors that share no term with a query are no neighbours. Places left open have row -1 and cosine 0.
         """
-        rows, cosines = np.full((len(queries.counts), k), -1), np.zeros((len(queries.counts), k))
-        asking = np.flatnonzero(queries.counts)
+        best, asking = np.zeros((len(queries.counts), k), np.int64), np.flatnonzero(queries.counts)
         for part in slices_by_cost(queries.counts[asking] * max(BLOCK, self._blocks), _CELLS_PER_STEP):
-            rows[asking[part]], cosines[asking[part]] = self._search_together(queries.take(asking[part]), k)
-        return rows, cosines
+            best[asking[part]] = self._search_together(queries.take(asking[part]), k)
+        units, backwards = np.divmod(best[:, ::-1], _ROWS)
+        return np.where(units > 0, _ROWS - 1 - backwards, -1), units / _UNITS
 
-    def _search_together(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _search_together(self, queries: Vectors, k: int) -> np.ndarray:
+        """Each query's best neighbours, worst first."""
         contributions = queries.weights[:, None] * self._maxima[queries.terms]
-        bounds = np.add.reduceat(contributions, offsets_of(queries.counts)[:-1])
-        rows, cosines = np.full((len(bounds), k), -1), np.zeros((len(bounds), k))
-        for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
-            bound = bounds[np.arange(len(bounds)), blocks]
-            going = np.flatnonzero((bound > 0) & (bound + 10.0**-_DECIMALS >= cosines[:, -1]))
+        bounds = np.minimum(np.add.reduceat(contributions, offsets_of(queries.counts)[:-1]) + 1e-14, 1)
+        prospects = _as_neighbours(bounds, np.arange(self._blocks) * BLOCK)
+        best, going = np.full((len(bounds), k), _ROWS - 1), np.arange(len(bounds))
+        for blocks in np.argsort(-prospects, axis=1).T:
+            going = going[prospects[going, blocks[going]] > best[going, 0]]
             if not len(going):
                 break
-            seen_rows = np.hstack([rows[going], blocks[going, None] * BLOCK + np.arange(BLOCK)])
-            seen_cosines = np.hstack([cosines[going], self._score(queries.take(going), blocks[going])])
-            best = np.lexsort((seen_rows, -seen_cosines))[:, :k]
-            rows[going] = np.take_along_axis(seen_rows, best, 1)
-            cosines[going] = np.take_along_axis(seen_cosines, best, 1)
-        return rows, cosines
+            cosines = self._score(queries.take(going), blocks[going])
+            found = _as_neighbours(cosines, blocks[going, None] * BLOCK + np.arange(BLOCK))
+            best[going] = np.sort(np.hstack([best[going], found]), axis=1)[:, -k:]
+        return best
 
     def _score(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:
-        """Each query's cosines with the vectors of its block, rounded so that equal ones tie."""
+        """Each query's cosines with the vectors of its block."""
         query = owners_of(queries.counts)
         cells = queries.terms * self._blocks + blocks[query]
         lengths = self._starts[cells + 1] - self._starts[cells]
         postings = ranges(self._starts[cells], lengths)
         products = np.repeat(queries.weights, lengths) * self._weights[postings]
         sums = np.bincount(np.repeat(query, lengths) * BLOCK + self._slots[postings], products, len(blocks) * BLOCK)
-        return sums.reshape(-1, BLOCK).round(_DECIMALS)
+        return sums.reshape(-1, BLOCK)
+
+
+def _as_neighbours(cosines: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.rint(cosines * _UNITS).astype(np.int64) * _ROWS + (_ROWS - 1 - rows)

@@ -38,6 +38,8 @@ MAX_TERMS = 4096
 MAX_POSTINGS = 3_000_000
 CALIBRATION_EXAMPLES = 5000
 STEM_LENGTHS = (5, 7)
+MIN_ODDS_RATIO = 3
+CHANCE_TERMS = 7
 
 _SAMPLE_SHINGLES = 6
 
@@ -171,7 +173,10 @@ def _unit_vectors(counts: Vectors, idf: np.ndarray) -> Vectors:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that go with the toxic label more than any of so many terms would by chance, by the G-test."""
+    """The terms that raise the odds of the toxic label by `MIN_ODDS_RATIO`, and not just by chance.
+
+    The bar for the likelihood ratio is such that at most about `CHANCE_TERMS` of all terms pass by accident.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
@@ -189,7 +194,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     texts, toxic = F.col("texts"), F.col("toxic")
     apart = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
     gain = apart - log_likelihood(all_toxic, all_texts)
-    telling = totals.where((toxic * all_texts > all_toxic * texts) & (gain >= math.log(1 + totals.count()) - 2))
+    clean, all_clean = texts - toxic, all_texts - all_toxic
+    is_strong = toxic * (all_clean - clean) > MIN_ODDS_RATIO * clean * (all_toxic - toxic)
+    telling = totals.where(is_strong & (gain >= math.log(1 + totals.count() / CHANCE_TERMS)))
     return np.sort(telling.orderBy(gain.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy())
 
 
