@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from callblotter.llm.arrays import in_chunks, list_array, shingle_sets, split_words
 from callblotter.llm.frames import attach_measured, short_digest, whole_text, with_text_results
 from callblotter.llm.parity_sketch import BANDS, SKETCH_WORDS, Pigeonholes, dense_sketches, spare_blocks
-from callblotter.operators.components import with_component
+from callblotter.operators.components import EDGES_PER_CHUNK, with_component
 from callblotter.operators.joins import attach
 from callblotter.operators.ranking import top_per_group
+from callblotter.plans.evaluation import with_columns_once
 from callblotter.plans.workspace import checkpoint
 
 SHINGLE_WORDS = 5
@@ -48,8 +49,6 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     any length are read whole. Repeated rows each get a row. Rows that share only their id are judged apart,
     and a null id names a group only if it has no other. Other columns are ignored; no rows give no rows.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent.")
     texts = docs.select("doc_id", whole_text()).withColumn("digest", short_digest("text"))
 
     def count_shingles(chunk: pa.Array) -> pa.StructArray:
@@ -82,33 +81,62 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     return marked.where(F.col("is_first").isNull()).unionByName(firsts).select("row.*")
 
 
+def similar_pairs(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Every link of `near_duplicate_groups` between different texts, once: `doc_id`, `other_id` and `jaccard`.
+
+    A text goes by the smallest id that has it, and of a pair's ids the smaller comes first. Among `n` near copies
+    there may be n(n - 1) / 2 links, so use this to inspect links, not to group a corpus.
+    """
+    texts = docs.select("doc_id", whole_text()).withColumn("digest", short_digest("text"))
+    members, sets = _candidates(texts, width, percent)
+    sketched = checkpoint(_sketched(checkpoint(_open_buckets(members, _apart(sets))), sets))
+    links = _verified(_close_pairs(sketched, percent), sets, percent)
+    names = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    named = attach(attach(links, names, ["digest"]), names.toDF("other_digest", "other_id"), ["other_digest"])
+    ends = F.array_sort(F.array(F.expr("(doc_id, digest)"), F.expr("(other_id AS doc_id, other_digest AS digest)")))
+    once = named.select(ends.alias("ends"), "jaccard").distinct()
+    return once.selectExpr("ends[0].doc_id AS doc_id", "ends[1].doc_id AS other_id", "jaccard")
+
+
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingle_sets(split_words(pc.ascii_lower(texts)), width)
 
 
-def _linked_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The `digest` and group `label` of each text that has a candidate partner.
+def _candidates(texts: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets that may hold a link, and the sets of these texts.
 
     Buckets name a text by a 64-bit `key`, which is cheaper to shuffle. Links are made between digests, so
     unrelated texts with one key are never taken for each other.
     """
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent.")
     keyed = texts.select(F.xxhash64("text").alias("key"), "digest", "text")
     members = checkpoint(_leave_crowded_buckets(checkpoint(_shared_blocks(keyed, width, percent))))
     candidates = attach_measured(keyed, checkpoint(members.select("key").distinct()), ["key"], "left_semi")
-    sets = checkpoint(_with_sets(candidates.dropDuplicates(["digest"]), width))
+    return members, checkpoint(_with_sets(candidates.dropDuplicates(["digest"]), width))
 
-    labels = sets.select("key", "digest", F.col("digest").alias("label"))
-    labels = _merge(labels, _verified(_leader_pairs(members), sets, percent))
-    members = checkpoint(_open_buckets(members, labels))
-    close = _close_pairs(members, sets, percent)
-    closest = checkpoint(top_per_group(close, ["key"], ["apart", "partner"], CLOSEST_FIRST, "rank"))
+
+def _apart(sets: DataFrame) -> DataFrame:
+    """The labels that put each text into a group of its own."""
+    return sets.select("key", "digest", F.col("digest").alias("label"))
+
+
+def _linked_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The `digest` and group `label` of each text that has a candidate partner."""
+    members, sets = _candidates(texts, width, percent)
+    labels = _merge(_apart(sets), _verified(_leader_pairs(members), sets, percent))
+
+    sketched = checkpoint(_sketched(checkpoint(_open_buckets(members, labels)), sets))
+    close = _close_pairs(sketched, percent)
+    closest = checkpoint(top_per_group(close, ["key"], ["distance", "partner"], CLOSEST_FIRST, "rank"))
     labels = _merge(labels, _verified(closest, sets, percent))
 
-    unfinished = closest.where(F.col("rank") == CLOSEST_FIRST).select("key")
+    unfinished = closest.where(F.col("rank") == CLOSEST_FIRST).select("key", F.lit(True).alias("is_unfinished"))
     if not unfinished.isEmpty():
-        their_buckets = attach(members, unfinished, ["key"]).select("bucket").distinct()
-        members = checkpoint(_open_buckets(attach(members, their_buckets, ["bucket"]), labels))
-        labels = _merge(labels, _verified(_close_pairs(members, sets, percent), sets, percent))
+        state = labels.select("key", F.col("label").alias("merged_label")).join(unfinished, "key", "left")
+        is_open = F.expr("b.is_unfinished AND a.merged_label != b.merged_label")
+        others = _close_pairs(attach(sketched, state, ["key"]), percent, is_open)
+        labels = _merge(labels, _verified(others, sets, percent))
     return labels.select("digest", "label")
 
 
@@ -201,10 +229,16 @@ def _pooled(members: DataFrame) -> DataFrame:
     return placed.select("main", "key", "label", "place.*").distinct()
 
 
-def _close_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each outsider's `key` with every `partner` of another group that the sketches allow, and how far `apart`."""
+def _sketched(members: DataFrame, sets: DataFrame) -> DataFrame:
     sketches = sets.select("key", F.size("shingles").cast("long").alias("size"), "sketch")
-    sketched = checkpoint(attach(_pooled(members), sketches, ["key"]))
+    return attach(_pooled(members), sketches, ["key"])
+
+
+def _close_pairs(sketched: DataFrame, percent: int, wanted: Column | bool = True) -> DataFrame:
+    """Each outsider's `key` with every `partner` of another group that the sketches allow, and their `distance`.
+
+    `wanted` is a further condition on the partner `a` and the outsider `b`.
+    """
 
     def strips(count: str) -> Column:
         return F.ceil(F.col(count) / TILE_SIDE)
@@ -219,22 +253,24 @@ def _close_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     distance = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS))
     least_difference = F.greatest(distance, F.abs(F.col("a.size") - F.col("b.size")))
     is_close = least_difference * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
-    close = everyone.join(outsiders, ["bucket", "members_strip", "outsiders_strip"]).where(is_new_pair & is_close)
-    return close.select("b.key", F.col("a.key").alias("partner"), least_difference.alias("apart"))
+    tiles = everyone.join(outsiders, ["bucket", "members_strip", "outsiders_strip"])
+    close = tiles.where(is_new_pair & wanted & is_close)
+    return close.select("b.key", F.col("a.key").alias("partner"), least_difference.alias("distance"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The `digest` and `other_digest` of the pairs that are similar."""
+    """The `digest` and `other_digest` of the pairs that are similar, with their `jaccard`."""
     own = sets.select("key", "digest", "shingles")
     half = attach(pairs.select("key", "partner").distinct(), own, ["key"])
     both = attach(half, own.toDF("partner", "other_digest", "other_shingles"), ["partner"])
-    shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    total = F.size("shingles").cast("long") + F.size("other_shingles")
-    return both.where(shared * (100 + percent) >= total * percent).select("digest", "other_digest")
+    compared = with_columns_once(both, shared=F.size(F.array_intersect("shingles", "other_shingles")).cast("long"))
+    shared, union = F.col("shared"), F.size("shingles") - F.col("shared") + F.size("other_shingles")
+    similar = compared.where(shared * 100 >= union * percent)
+    return similar.select("digest", "other_digest", (shared / union).alias("jaccard"))
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """The labels after joining the groups that `links` connect."""
-    edges = links.union(labels.select("digest", "label").where("digest != label")).hint("rebalance")
-    merged = with_component(labels, "digest", edges)
+    """The labels after joining the groups that `links` connect. Full chunks of edges need the fewest passes."""
+    edges = checkpoint(links.drop("jaccard").union(labels.select("digest", "label").where("digest != label")))
+    merged = with_component(labels, "digest", edges.coalesce(1 + edges.count() // EDGES_PER_CHUNK))
     return checkpoint(merged.select("key", "digest", F.col("component").alias("label")))
