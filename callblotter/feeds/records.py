@@ -28,9 +28,17 @@ def record_count(content: Column) -> Column:
 
 
 def record_texts(files: DataFrame) -> DataFrame:
-    """Each record as JSON `text`, with its `file_id` and its `record_index` in that file."""
+    """Each record as JSON `text`, with its `file_id` and its `record_index` in that file.
+
+    As text an object looks like a string that begins with a brace. Only files that may hold one are parsed twice.
+    """
     content = F.col("content")
-    texts = F.when(record_count(content).isNotNull(), parse_records(content, StringType()))
+    may_deceive = content.contains('"{') | content.contains('"\\u007')
+
+    def are_objects(texts: Column) -> Column:
+        return F.forall(texts, lambda text: text.startswith("{")) & (~may_deceive | record_count(content).isNotNull())
+
+    texts = F.get(F.filter(F.array(parse_records(content, StringType())), are_objects), 0)
     return files.select("file_id", F.posexplode(texts).alias("record_index", "text"))
 
 

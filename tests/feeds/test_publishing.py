@@ -67,3 +67,9 @@ def test_publishing_to_a_used_topic_returns_only_its_own_messages(spark, folder,
     folder.add("call_files", [delivery(1, [call()] * 3)])
     runs = [job(spark, folder.path, output_dir) for job in [jobs.publish_call_files, jobs.publish_archive_calls] * 2]
     assert [sent.count() for sent in runs] == [3, 2, 3, 2]
+
+
+def test_a_file_with_anything_but_objects_is_not_published(spark, folder):
+    unreadable = ['[{}, "{}"]', '[{}, "\\u007B}"]', "[{}, 1]", "[{}, null]", "[[{}]]"]
+    folder.add("call_files", [delivery(*file) for file in enumerate(['[{"note": "{}"}]', *unreadable])])
+    assert rows_of(jobs.publish_call_files(spark, folder.path).select("message")) == [('{"note":"{}"}',)]
