@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +15,15 @@ from callblotter.tuning import jobs as tuning
 
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {
-    name: member
-    for module in (streaming, feeds, archive, tuning, linking, models)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(streaming, feeds, archive, tuning, linking, models)

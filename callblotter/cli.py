@@ -6,7 +6,7 @@ import logging
 import signal
 import threading
 import typing
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,23 +18,23 @@ from callblotter.streaming.settings import DEFAULT_CAP, DEFAULT_TRIGGER_SECONDS,
 from callblotter.streaming.sinks import Sink, console_sink, topic_sink
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that `arguments` name, then print or save its result."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("callblotter").setLevel(logging.INFO)
-    result = _run(build_session(dict(options.conf)), options)
+    result = _run(build_session(dict(options.conf)), jobs[options.job], options)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(options.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="callblotter", description="Analytics for police calls for service.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         _add_common_options(command)
@@ -65,8 +65,7 @@ def stream_settings(
     )
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = JOBS[options.job]
+def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> DataFrame:
     names = [parameter.name for parameter in _parameters(job)]
     values = {name: getattr(options, name) for name in names if name != "settings"}
     if "settings" not in names:
