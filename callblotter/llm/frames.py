@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callblotter.functions.digests import text_digest
@@ -12,6 +12,12 @@ from callblotter.llm.arrays import text_slices
 from callblotter.operators.joins import attach
 from callblotter.plans.evaluation import with_columns_once
 from callblotter.plans.sizing import BROADCAST_LIMIT_BYTES, measured_bytes
+from callblotter.sources.tables import table_path
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    """One of a data folder's `documents`, `benchmark`, `labels`, `pages` and `embeddings`."""
+    return spark.read.parquet(table_path(data_dir, table))
 
 
 def whole_text(column: str = "text") -> Column:

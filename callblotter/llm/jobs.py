@@ -7,19 +7,15 @@ from pyspark.sql import functions as F
 
 from callblotter.llm import identifiers, secret_scan
 from callblotter.llm.decontamination import find_benchmark_passages
+from callblotter.llm.frames import read_corpus_table
 from callblotter.llm.hamming_search import nearest_codes, sign_code
-from callblotter.llm.jaccard_join import near_duplicate_groups
+from callblotter.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from callblotter.llm.language_id import fit_language_model, identify_languages
 from callblotter.llm.license_scan import scan_licenses
 from callblotter.llm.packing import pack_documents
 from callblotter.llm.sanitisation import sanitise
 from callblotter.llm.toxicity import fit_toxicity_model, score_toxicity
-from callblotter.sources.tables import table_path
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """One of `documents`, `benchmark`, `labels`, `pages` and `embeddings`."""
-    return spark.read.parquet(table_path(data_dir, table))
+from callblotter.llm.url_filter import judge_urls
 
 
 def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +43,17 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_pages(spark: SparkSession, data_dir: str, block_list: str | None = None) -> DataFrame:
+    """Each page judged by a block list: text files with one URL per line, by default the folder's `block_list.txt`."""
+    listed = spark.read.text(block_list or f"{data_dir}/block_list.txt").toDF("url")
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), listed)
+
+
+def list_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of different texts that are near copies of each other, with its Jaccard similarity."""
+    return similar_pairs(read_corpus_table(spark, data_dir))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the smallest id among its exact and near copies, and the size of that group."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir))

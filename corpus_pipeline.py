@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callblotter.llm.decontamination import drop_contaminated
+from callblotter.llm.frames import read_corpus_table
 from callblotter.llm.jaccard_join import drop_near_duplicates
-from callblotter.llm.jobs import read_corpus_table
 from callblotter.llm.language_id import fit_language_model, keep_identified
 from callblotter.llm.packing import pack_documents
 from callblotter.llm.sanitisation import sanitise

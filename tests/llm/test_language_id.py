@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callblotter.llm import jobs
+from callblotter.llm.frames import read_corpus_table
 from callblotter.llm.language_id import fit_language_model, identify_languages, keep_identified, presence_matrices
 from tests.comparison import assert_same_rows, records_of, rows_of
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
@@ -82,7 +83,7 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_da
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in held_out]) > 0.97
 
     is_held_out = F.col("doc_id").isin([row["doc_id"] for row in held_out])
-    docs = jobs.read_corpus_table(spark, sample_data)
+    docs = read_corpus_table(spark, sample_data)
     mislabelled = docs.withColumn("lang", F.when(is_held_out, "xx").otherwise(F.col("lang")))
     mislabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(jobs.predict_languages(spark, str(tmp_path)), [tuple(row.values()) for row in found])
