@@ -8,12 +8,14 @@ the other is moved. Like Spark's own checkpoints, that needs a rename that reade
 import math
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from callblotter.plans.evaluation import cached
+from callblotter.plans.workspace import checkpoint
 from callblotter.sources.filesystem import Location
 
 MIN_FILE_ROWS = 3000
@@ -53,7 +55,7 @@ class SegmentFeed:
 
         def cut(arrivals: DataFrame, number: int) -> None:
             if number == 0 and Location(self._spark, self._read_log).exists():
-                arrivals = arrivals.join(self._files_read(), "file", "left_anti")
+                arrivals = checkpoint(arrivals.join(self._files_read(), "file", "left_anti"))
             if not self._at(f"waiting/{number}").exists():
                 draft = f"waiting/draft-{uuid.uuid4().hex}"
                 _write_segments(narrow(arrivals.drop("file")), cap, order, f"{self._folder}/{draft}")
@@ -136,15 +138,20 @@ def _numbers(folder: Location) -> list[tuple[int, ...]]:
 
 
 def _write_segments(rows: DataFrame, cap: int | None, order: Sequence[str], path: str) -> None:
-    """Write a subfolder per segment; all but the last are full. A large one has a file for each core."""
+    """Write a subfolder per segment; all but the last are full. A large one has a file for each core.
+
+    Without an `order` the rows are cut as they are stored, with no shuffle. They are then read twice, so they must
+    come straight from files.
+    """
     if cap is None:
         rows.withColumn("segment", F.lit(0)).write.partitionBy("segment").parquet(path)
         return
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", None) or cores)
-    in_order = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    places = {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % 2**33}
-    with cached(in_order.withColumns(places)) as placed:
+    if order:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", None) or cores)
+        rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    placed = rows.withColumns({"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % 2**33})
+    with cached(placed) if order else nullcontext():
         rows_before = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
         one_per_task = placed.groupBy("_task").count().select("_task", rows_before.alias("_before"))
         segment = F.floor((F.col("_before") + F.col("_row")) / cap).alias("segment")

@@ -19,6 +19,7 @@ from callblotter.schemas import MESSAGE_SCHEMA
 from callblotter.sources.filesystem import Location
 from callblotter.sources.segments import ANY_FILE_AGE, SegmentFeed
 
+ANY_ORDER = ()
 OFFSET_ORDER = ("msg_offset", "msg_partition")
 SENDING_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
 
@@ -46,7 +47,8 @@ class Reading:
     Attributes:
         feed: Where a capped folder topic keeps its segments.
         cap: Most messages per micro-batch.
-        order: The order in which the capped micro-batches of a folder topic follow each other.
+        order: The order in which the capped micro-batches of a folder topic follow each other. `ANY_ORDER`
+            saves the sort.
         narrow: Reduces messages to the rows and columns that the query needs, which must include `order`.
         in_steps: Bound the micro-batches also without a cap.
     """

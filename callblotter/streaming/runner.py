@@ -76,8 +76,8 @@ class StreamJob:
         path = f"{self.folder}/output"
         Location(self.spark, path).make_folder()
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
-        with self._passing_on(path, rows.schema):
-            self._run(writer, large_state)
+        with self._passing_on(path, rows.schema) as helpers:
+            self._run(writer, large_state, *helpers)
         return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
     def replace_table(
@@ -120,21 +120,21 @@ class StreamJob:
         self._run(rows.writeStream.outputMode(mode).foreachBatch(handle), large_state)
 
     @contextmanager
-    def _passing_on(self, path: str, schema: StructType) -> Iterator[None]:
+    def _passing_on(self, path: str, schema: StructType) -> Iterator[list[StreamingQuery]]:
         """Spark's file sink takes no second destination, so a query of its own hands the new files to a sink."""
         if not self.settings.sink:
-            yield
+            yield []
             return
         stored = self.spark.readStream.schema(schema).options(**ANY_FILE_AGE).parquet(path)
         writer = stored.writeStream.foreachBatch(self.settings.sink).trigger(processingTime=f"{_POLL_SECONDS} seconds")
         query = writer.option("checkpointLocation", f"{self.folder}/sink_checkpoint").start()
         try:
-            yield
+            yield [query]
             self._await(query, query.processAllAvailable, math.inf)
         finally:
             query.stop()
 
-    def _run(self, writer: DataStreamWriter, large_state: bool) -> None:
+    def _run(self, writer: DataStreamWriter, large_state: bool, *helpers: StreamingQuery) -> None:
         settings = self.settings
         writer = writer.queryName(self.name).option("checkpointLocation", f"{self.folder}/checkpoint")
         ends_by_itself = settings.trigger_seconds is None and not (self._feed.is_serving or settings.input_complete)
@@ -147,7 +147,7 @@ class StreamJob:
         _log.info("Started %s in %s.", self.name, self.folder)
         ends_when_idle = not ends_by_itself and (self.topic.bounded or settings.input_complete)
         wait_for_end = partial(self._read_to_end, query) if ends_when_idle else query.awaitTermination
-        if self._await(query, wait_for_end, settings.time_limit_seconds or math.inf):
+        if self._await(query, wait_for_end, settings.time_limit_seconds or math.inf, *helpers):
             _log.info("Finished %s.", self.name)
         else:
             _log.warning("Stopped %s early. Its output covers only the micro-batches that were finished.", self.name)
@@ -183,13 +183,20 @@ class StreamJob:
                 sleep(_FEED_POLL_SECONDS)
         query.processAllAvailable()
 
-    def _await(self, query: StreamingQuery, wait_for_end: Callable[[], object], seconds: float) -> bool:
-        """Stop the query at its end, after that many seconds or on request. True if it came to its end."""
+    def _await(
+        self, query: StreamingQuery, wait_for_end: Callable[[], object], seconds: float, *helpers: StreamingQuery
+    ) -> bool:
+        """Stop the query at its end, after that many seconds, on request or if a helper fails. True at its end."""
         deadline = monotonic() + seconds
+
+        def may_go_on() -> bool:
+            is_wanted = not self.settings.stop_requested and monotonic() < deadline
+            return is_wanted and all(helper.isActive for helper in helpers)
+
         with ThreadPoolExecutor(max_workers=1) as waiter:
             ended = waiter.submit(wait_for_end)
             try:
-                while not ended.done() and not self.settings.stop_requested and monotonic() < deadline:
+                while not ended.done() and may_go_on():
                     wait([ended], _POLL_SECONDS)
                 has_ended = ended.done()
             finally:

@@ -6,13 +6,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from callblotter.catalog import JOBS
 from callblotter.schemas import CRIME_TYPE
 from callblotter.sources.topics import FolderTopic
 from callblotter.streaming import app, jobs
 from callblotter.streaming.runner import StreamJob
 from callblotter.streaming.settings import CATCH_UP, StreamSettings
 from callblotter.streaming.sinks import console_sink, topic_sink
-from tests.comparison import assert_matches_definition, records_of, rows_of
+from tests.comparison import assert_matches_definition, assert_same_rows, records_of, rows_of
 from tests.samples import at, call, code
 
 
@@ -178,3 +179,22 @@ def test_a_failure_reaches_the_caller_and_the_session_is_left_as_it_was(spark, f
         jobs.stream_schema_drift(spark, folder.path, replace(CATCH_UP, sink=fail, shuffle_partitions=3))
     assert spark.conf.getAll == before
     assert not spark.streams.active
+
+
+def test_a_failing_sink_ends_a_live_query_that_appends_rows(spark):
+    def fail(_rows, _batch_id):
+        raise RuntimeError("sink is down")
+
+    job = StreamJob(EndlessTopic(spark), "live", StreamSettings(trigger_seconds=0.2, sink=fail))
+    with pytest.raises(Exception, match="sink is down"):
+        job.append_rows(job.messages())
+    assert not spark.streams.active
+
+
+@pytest.mark.parametrize("name", ["land_topic_calls", "stream_address_episodes", "stream_amended_counts"])
+def test_a_sink_gets_the_rows_that_a_job_has_stored(spark, folder, name):
+    passed_on = []
+    folder.send(call(crime_id="1"), call("Theft", 5000, crime_id="2"))
+    settings = replace(CATCH_UP, sink=lambda rows, _: passed_on.extend(rows_of(rows)))
+    assert_same_rows(JOBS[name](spark, folder.path, settings), passed_on)
+    assert len(passed_on) == 2
