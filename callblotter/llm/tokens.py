@@ -1,8 +1,8 @@
 """Token ids of whole texts, from a file of the `tokenizers` library."""
 
-import itertools
 import json
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,9 @@ from callblotter.llm.arrays import list_array, offsets_of, ranges, split_words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_BYTES = 64 * 1024 * 1024
 
-_TEXTS_PER_CALL = 4096
+# New words are encoded as one text, with this rare word between them to tell where each one's ids end.
+_SEPARATOR = "¦"
+_WORDS_PER_CALL = 128
 _COLLAPSES_WHITE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
@@ -32,17 +34,20 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark gives a task one core, and the library's own threads would compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._drops_white_space(json.loads(definition))
+        self._separator = self._ids(_SEPARATOR)
+        self._by_word = bool(self._separator) and self._drops_white_space(json.loads(definition))
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of the texts' ids, and all ids."""
         if not self._by_word:
-            ids = self._encode_each(texts)
+            ids = self._encode_each(texts.to_pylist())
             return ids.offsets.to_numpy(), ids.values.to_numpy()
         words = split_words(texts)
         ids = self._encode_words(words.vocabulary.cast(pa.string()))
@@ -54,25 +59,40 @@ class Encoder:
         wanted_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_as >= 0)
         new = np.setdiff1d(np.arange(len(words)), wanted_as[known], assume_unique=True)
-        new_ids = self._encode_each(words.take(new))
+        new_ids = self._encode_joined(words.take(new).to_numpy(zero_copy_only=False))
         ids = pa.concat_arrays([self._word_ids.take(known), new_ids])
         if self._words.nbytes + self._word_ids.nbytes < REMEMBERED_BYTES:
             self._words = pa.concat_arrays([self._words, words.take(new)])
             self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         return ids.take(np.argsort(np.concatenate([wanted_as[known], new])))
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        counts, ids = [], [np.empty(0, np.uint32)]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            counts += map(len, encodings)
-            ids.append(np.fromiter(itertools.chain.from_iterable(each.ids for each in encodings), np.uint32))
-        return list_array(np.array(counts, np.int64), np.concatenate(ids))
+    def _encode_joined(self, words: np.ndarray) -> pa.ListArray:
+        """The same as `_encode_each`, in far fewer calls. Words that have the separator's last id are taken singly."""
+        separator, ids, ends = self._separator, [], []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            joined = np.array(self._ids(f" {_SEPARATOR} ".join([*some, ""])), np.uint32)
+            found = np.flatnonzero(joined == separator[-1]) + 1
+            if len(found) != len(some):
+                singly = self._encode_each([f"{word} {_SEPARATOR}" for word in some])
+                joined, found = singly.values.to_numpy(), singly.offsets.to_numpy()[1:]
+            ids.append(joined)
+            ends.append(found + (ends[-1][-1] if ends else 0))
+        if not ids:
+            return self._encode_each([])
+        bounds = np.concatenate([[0], *ends])
+        own_ids = np.delete(np.concatenate(ids), bounds[1:, None] - np.arange(1, len(separator) + 1))
+        return list_array(np.diff(bounds) - len(separator), own_ids)
+
+    def _encode_each(self, texts: Sequence[str]) -> pa.ListArray:
+        return pa.array(map(self._ids, texts), pa.list_(pa.uint32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _drops_white_space(self, definition: dict) -> bool:
         """Whether all white space becomes a space, and a space is a border that leaves no trace in the ids."""
         normalizer = definition.get("normalizer") or {}
         words = ["It's", "42", "...", "to", "be", "(é)"]
-        together, apart = (self._encode_each(pa.array(texts)).values for texts in ([" ".join(words)], words))
+        together, apart = (self._encode_each(texts).values for texts in ([" ".join(words)], words))
         return _COLLAPSES_WHITE_SPACE in normalizer.get("normalizers", [normalizer]) and together == apart

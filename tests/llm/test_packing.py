@@ -20,6 +20,7 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.samples import stored_rows
 
 AWKWARD_TEXTS = ["", " ", "It's  a\ttest's\n", "ΟΔΟΣ ΟΔΟΣ.", "e ́ é é", "a<|endoftext|>b <|ENDOFTEXT|>", "😀 \x1c 1 12"]
+AWKWARD_TEXTS += ["a ¦ b¦ ¦¦ c Ħ"]
 
 
 @pytest.fixture(scope="module")
