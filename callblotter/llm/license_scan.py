@@ -3,7 +3,8 @@
 A licence may be a whole file, a paragraph of a header, a line or a sentence, so all of these passages are
 compared. Two bounds choose the templates worth comparing, and neither loses a match. Sets of sizes `a` and `b`
 reach at most 2 min(a, b) / (a + b). And a match can lack only so many of a template's bigrams, so it has one
-of any larger number of them; the longest ones serve as these anchors.
+of any larger number of them; the longest ones serve as these anchors. Only documents that have an anchor
+anywhere are cut into passages.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -39,10 +40,11 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, percent:
 
     texts = docs.select("doc_id", whole_text()).withColumn("digest", short_digest("text"))
     passages = F.array_distinct(F.concat(F.array("text"), *(F.split("text", border) for border in _BORDERS)))
-    sets = _with_bigrams(texts.select("digest", F.explode(passages).alias("passage")))
+    anchors = _anchors(known, percent)
+    sets = _with_bigrams(_anchored_texts(texts, anchors).select("digest", F.explode(passages).alias("passage")))
 
     shared = F.size(F.array_intersect("bigrams", "expected"))
-    compared = attach_measured(_candidates(sets, known, percent), known, ["template"], "inner")
+    compared = attach_measured(_candidates(sets, anchors, percent), known, ["template"], "inner")
     scored = with_columns_once(compared, dice=2 * shared / (F.size("bigrams") + F.size("expected")))
     found = (
         scored.where(F.col("dice") >= percent / 100)
@@ -65,8 +67,8 @@ def _with_bigrams(rows: DataFrame) -> DataFrame:
     return with_columns_once(split, bigrams=F.array_distinct(bigrams)).drop("passage", "words")
 
 
-def _candidates(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Each `digest` and `bigrams` with every `template` that passes both bounds. Nothing else is shuffled."""
+def _anchors(known: DataFrame, percent: int) -> DataFrame:
+    """Each `template` and `template_size` with every anchor `bigram`. They are checked to fit into a broadcast."""
 
     def longest_first(a: Column, b: Column) -> Column:
         return F.length(b) - F.length(a)
@@ -77,8 +79,22 @@ def _candidates(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     anchors = known.select("template", size.alias("template_size"), anchor.alias("bigram"))
     if measured_bytes(anchors) > BROADCAST_LIMIT_BYTES:
         raise ValueError("The templates are too large to broadcast; scan for them in several groups.")
+    return F.broadcast(anchors)
 
+
+def _anchored_texts(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The distinct texts that hold any anchor."""
+    words, place = F.col("words"), F.col("place")
+    split = with_columns_once(texts, words=normal_words(F.col("text")))
+    places = split.select("digest", "words", F.explode(indices(F.size(words) - 1)).alias("place"))
+    bigrams = places.select("digest", F.concat(words[place], F.lit(" "), words[place + 1]).alias("bigram"))
+    anchored = checkpoint(bigrams.join(anchors, "bigram", "left_semi").select("digest").distinct())
+    return attach_measured(texts, anchored, ["digest"], "left_semi").select("digest", "text").distinct()
+
+
+def _candidates(sets: DataFrame, anchors: DataFrame, percent: int) -> DataFrame:
+    """Each `digest` and `bigrams` with every `template` that passes both bounds."""
     own_size = F.size("bigrams").cast("long")
     sizes_fit = 200 * F.least(own_size, "template_size") >= percent * (own_size + F.col("template_size"))
-    anchored = sets.withColumn("bigram", F.explode("bigrams")).join(F.broadcast(anchors), "bigram")
+    anchored = sets.withColumn("bigram", F.explode("bigrams")).join(anchors, "bigram")
     return anchored.where(sizes_fit).select("digest", "bigrams", "template").distinct()
