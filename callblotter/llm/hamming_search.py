@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from callblotter.llm.arrays import offsets_of, ranges, slices_by_cost
@@ -27,6 +27,7 @@ QUERIES_PER_BLOCK = 100_000
 _SEGMENT_VALUES = 2**16
 _PROBES_AT_ONCE = 1_000_000
 _WAVE_GROWTH = 8
+_MAX_TASKS = 100_000
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -154,9 +155,11 @@ def _search_wave(queries: DataFrame, codes: DataFrame, shards: range, blocks: in
         columns = [asked["code"].take(query), shard["id"].take(row), distance.astype(np.int32)]
         return pa.table(columns, ["code", "id", "distance"])
 
-    def copies(rows: DataFrame, name: str, numbers: range):
+    def copies(rows: DataFrame, name: str, numbers: range) -> GroupedData:
+        """The number of tasks is stated, since adaptive execution would merge them by their few bytes."""
         each = F.explode(F.sequence(F.lit(numbers.start).cast("long"), F.lit(numbers.stop - 1)))
-        return rows.withColumns({"width": F.length("code"), name: each}).groupBy("width", "shard", "block")
+        tile, copied = ["width", "shard", "block"], rows.withColumns({"width": F.length("code"), name: each})
+        return copied.repartition(min(2 * len(shards) * blocks, _MAX_TASKS), *tile).groupBy(*tile)
 
     in_wave = codes.where(F.col("shard").between(shards.start, shards.stop - 1))
     pairs = copies(queries, "shard", shards).cogroup(copies(in_wave, "block", range(blocks)))
