@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 2 * 1024 * 1024
 
 
 class Words(NamedTuple):
@@ -29,8 +29,13 @@ def slices_by_cost(costs: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Slices with at most `CHUNK_BYTES` of text. A longer text stays whole, in a slice of its own."""
-    return slices_by_cost(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+    """Slices with at most `CHUNK_BYTES` of text. A longer text stays whole, in a slice of its own.
+
+    After each, Arrow gives back its free memory, which it would otherwise keep for the life of the worker.
+    """
+    for rows in slices_by_cost(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

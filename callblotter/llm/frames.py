@@ -1,19 +1,23 @@
 """Column expressions and DataFrame steps that several corpus operators use."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callblotter.functions.digests import text_digest
-from callblotter.llm.arrays import text_slices
+from callblotter.llm.arrays import CHUNK_BYTES, in_chunks, text_slices
 from callblotter.operators.joins import attach
 from callblotter.plans.evaluation import with_columns_once
 from callblotter.plans.sizing import BROADCAST_LIMIT_BYTES, measured_bytes
 from callblotter.sources.tables import table_path
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of a data folder's `documents`, `benchmark`, `labels`, `pages` and `embeddings`."""
@@ -55,6 +59,12 @@ def attach_measured(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     return attach(rows, F.broadcast(lookup) if fits else lookup, keys, how)
 
 
+def map_text_chunks(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` over chunks with a bounded amount of `text`."""
+    _limit_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: work(in_chunks(batches)), schema)
+
+
 def with_text_results(docs: DataFrame, compute: Callable[..., pa.StructArray], schema: str, *more: Column) -> DataFrame:
     """Add the columns of `schema`, replacing those of the same names, without a shuffle.
 
@@ -64,7 +74,14 @@ def with_text_results(docs: DataFrame, compute: Callable[..., pa.StructArray], s
     def compute_in_chunks(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in text_slices(columns[0])])
 
+    _limit_arrow_batches(docs.sparkSession)
     name = private_name()
     computed = with_columns_once(docs, **{name: F.arrow_udf(compute_in_chunks, schema)(whole_text(), *more)})
     fields = computed.schema[name].dataType.names
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """A batch on its way to Python is held several times outside the heap. A session's own limit is left as it is."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, CHUNK_BYTES * 7 // 8)

@@ -11,16 +11,21 @@
 Only pairs that are already connected go unexamined, so the groups are those of the complete join.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callblotter.llm.arrays import in_chunks, list_array, shingle_sets, split_words
-from callblotter.llm.frames import attach_measured, short_digest, whole_text, with_text_results
+from callblotter.llm.arrays import list_array, shingle_sets, split_words
+from callblotter.llm.frames import (
+    Batches,
+    attach_measured,
+    map_text_chunks,
+    short_digest,
+    whole_text,
+    with_text_results,
+)
 from callblotter.llm.parity_sketch import BANDS, SKETCH_WORDS, Pigeonholes, dense_sketches, spare_blocks
 from callblotter.operators.components import EDGES_PER_CHUNK, with_component
 from callblotter.operators.joins import attach
@@ -147,8 +152,8 @@ def _shared_blocks(texts: DataFrame, width: int, percent: int) -> DataFrame:
     a `lane` of its own, so a hot bucket sends two rows per chunk to one task.
     """
 
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+    def offer(chunks: Batches) -> Batches:
+        for chunk in chunks:
             keys, distinct = np.unique(chunk["key"].to_numpy(), return_index=True)
             owners, buckets = Pigeonholes(percent).signatures(*_shingles(chunk["text"].take(distinct), width))
             order = np.argsort(buckets)
@@ -157,7 +162,7 @@ def _shared_blocks(texts: DataFrame, width: int, percent: int) -> DataFrame:
             lanes = pa.array(keys[owners], mask=~is_proven)
             yield pa.record_batch([buckets, keys[owners], lanes], ["bucket", "key", "lane"])
 
-    offers = texts.select("key", "text").mapInArrow(offer, "bucket long, key long, lane long")
+    offers = map_text_chunks(texts.select("key", "text"), offer, "bucket long, key long, lane long")
     lane = Window.partitionBy("bucket", "lane")
     is_shared = F.col("lane").isNotNull() | (F.min("key").over(lane) != F.max("key").over(lane))
     return offers.withColumn("is_shared", is_shared).where("is_shared").select("bucket", "key").distinct()

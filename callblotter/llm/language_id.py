@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callblotter.llm.arrays import in_chunks
-from callblotter.llm.frames import whole_text, with_text_results
+from callblotter.llm.frames import Batches, map_text_chunks, whole_text, with_text_results
 from callblotter.plans.workspace import checkpoint
 
 UNDETERMINED = "und"
@@ -139,15 +138,16 @@ def _moments(examples: DataFrame, languages: tuple[str, ...], packed_landmarks:
     """K'K beside K'Y, for the kernel values K of the examples with the landmarks and their one-hot labels Y."""
     shape = len(packed_landmarks), len(packed_landmarks) + len(languages)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(chunks: Batches) -> Batches:
         used, features = _landmark_features(np.unpackbits(packed_landmarks, axis=1).view(bool))
         total = np.zeros(shape)
-        for chunk in in_chunks(batches):
+        for chunk in chunks:
             kernel = np.concatenate([_unit_product(each, features, used) for each in presence_matrices(chunk["text"])])
             label = pc.index_in(chunk["lang"], pa.array(languages)).to_numpy()
             total += kernel.T @ np.hstack([kernel, np.eye(len(languages))[label]])
         yield pa.record_batch([np.arange(total.size), total.ravel()], ["cell", "value"])
 
     spread = examples.repartition(min(examples.sparkSession.sparkContext.defaultParallelism, 32))
-    sums = spread.mapInArrow(add_up, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    per_task = map_text_chunks(spread, add_up, "cell long, value double")
+    sums = per_task.groupBy("cell").agg(F.sum("value").alias("value"))
     return sums.toArrow().sort_by("cell")["value"].to_numpy().reshape(shape)

@@ -7,16 +7,15 @@ of a class are then ranked, and each rank belongs to one place of that plan.
 
 import math
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callblotter.llm.arrays import in_chunks, list_array, offsets_of, owners_of, ranges
+from callblotter.llm.arrays import list_array, offsets_of, owners_of, ranges
 from callblotter.llm.cutting_stock import plan_bins
-from callblotter.llm.frames import whole_text
+from callblotter.llm.frames import Batches, map_text_chunks, whole_text
 from callblotter.llm.tokens import Encoder, tokenizer_definition
 from callblotter.operators.ordered import ROWS_PER_BLOCK, with_running
 from callblotter.plans.workspace import checkpoint
@@ -97,8 +96,8 @@ def _cut(docs: DataFrame, definition: str, sequence_length: int, end_id: int, wi
     # A worker keeps a broadcast value between its tasks, and with it the words that its encoder has learned.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+    def cut(chunks: Batches) -> Batches:
+        for chunk in chunks:
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["definition"])
             bounds, ids = shared.value["encoder"].encode(chunk["text"])
@@ -115,7 +114,7 @@ def _cut(docs: DataFrame, definition: str, sequence_length: int, end_id: int, wi
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long"
-    return docs.select("doc_id", whole_text()).mapInArrow(cut, f"{schema}, ids array<int>" if with_ids else schema)
+    return map_text_chunks(docs.select("doc_id", whole_text()), cut, schema + (", ids array<int>" if with_ids else ""))
 
 
 def _places(plan: list[tuple[np.ndarray, int]]) -> pa.Table:

@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callblotter.llm.arrays import count_pairs, fold, hash_strings, in_chunks, list_array, owners_of, split_words
-from callblotter.llm.frames import attach_measured, private_name, short_digest, whole_text, with_text_results
+from callblotter.llm.frames import (
+    Batches,
+    attach_measured,
+    map_text_chunks,
+    private_name,
+    short_digest,
+    whole_text,
+    with_text_results,
+)
 from callblotter.llm.identifiers import TELLTALE, Span, find_identifiers, identity
 from callblotter.operators.joins import attach
 from callblotter.plans.workspace import checkpoint
@@ -108,19 +116,19 @@ def _risky_terms(texts: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+    def count(chunks: Batches) -> Batches:
+        for chunk in chunks:
             _, codes, hashes = _term_sets(fold(chunk["text"]), policy)
             yield pa.record_batch([hashes, np.bincount(codes, minlength=len(hashes))], ["term", "count"])
 
-    return texts.mapInArrow(count, "term long, count long").groupBy("term").agg(F.sum("count").alias("with_term"))
+    return map_text_chunks(texts, count, "term long, count long").groupBy("term").agg(F.sum("count").alias("with_term"))
 
 
 def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
     """For each row's `digest` and each `entity` that it mentions, the distinct `terms` near the mentions."""
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+    def gather(chunks: Batches) -> Batches:
+        for chunk in chunks:
             surroundings: dict[tuple[int, str], list[str]] = {}
             for row, text, rest, mentions in _with_mentions(chunk["text"], policy):
                 for span in mentions:
@@ -135,7 +143,7 @@ def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
                     yield part.drop_columns("text").append_column("terms", terms)
 
     keyed = texts.withColumn("digest", short_digest("text"))
-    return keyed.mapInArrow(gather, "digest binary, entity long, terms array<long>")
+    return map_text_chunks(keyed, gather, "digest binary, entity long, terms array<long>")
 
 
 def _term_sets(folded: pa.Array, policy: Policy) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

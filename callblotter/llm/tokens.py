@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from callblotter.llm.arrays import list_array, offsets_of, ranges, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_BYTES = 64 * 1024 * 1024
+REMEMBERED_BYTES = 32 * 1024 * 1024
 
 # New words are encoded as one text, with this rare word between them to tell where each one's ids end.
 _SEPARATOR = "¦"

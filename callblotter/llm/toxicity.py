@@ -7,7 +7,6 @@ in which examples judge each other, turns the vote into a probability.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,7 +19,6 @@ from callblotter.llm.arrays import (
     count_pairs,
     fold,
     hash_strings,
-    in_chunks,
     list_array,
     offsets_of,
     owners_of,
@@ -29,7 +27,7 @@ from callblotter.llm.arrays import (
     split_words,
 )
 from callblotter.llm.block_max import BlockMaxIndex, Vectors
-from callblotter.llm.frames import whole_text, with_text_results
+from callblotter.llm.frames import Batches, map_text_chunks, whole_text, with_text_results
 from callblotter.plans.workspace import checkpoint
 
 NEIGHBOURS = 15
@@ -178,8 +176,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     The bar for the likelihood ratio is such that at most about `CHANCE_TERMS` of all terms pass by accident.
     """
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+    def tally(chunks: Batches) -> Batches:
+        for chunk in chunks:
             found = _count_terms(chunk["text"])
             terms, codes, texts = np.unique(found.terms, return_inverse=True, return_counts=True)
             toxic = np.bincount(codes, np.repeat(chunk["toxic"].to_numpy(), found.counts), len(terms))
@@ -188,7 +186,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     def log_likelihood(toxic: Column, texts: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / texts)).otherwise(0) for count in (toxic, texts - toxic))
 
-    tallies = examples.select("text", "toxic").mapInArrow(tally, "term long, texts long, toxic long")
+    tallies = map_text_chunks(examples.select("text", "toxic"), tally, "term long, texts long, toxic long")
     totals = checkpoint(tallies.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
     all_texts, all_toxic = (F.lit(count).cast("long") for count in examples.agg(F.count("*"), F.sum("toxic")).first())
     texts, toxic = F.col("texts"), F.col("toxic")
@@ -201,13 +199,13 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def _inverse_document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(chunks: Batches) -> Batches:
         counts = np.zeros(len(terms), np.int64)
-        for chunk in in_chunks(batches):
+        for chunk in chunks:
             counts += np.bincount(_count_terms(chunk["text"], terms).terms, minlength=len(terms))
         yield pa.record_batch([np.arange(len(terms)), counts], ["term", "texts"])
 
-    tallies = docs.select(whole_text()).mapInArrow(tally, "term long, texts long")
+    tallies = map_text_chunks(docs.select(whole_text()), tally, "term long, texts long")
     frequencies = tallies.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow().sort_by("term")
     return 1 + np.log((1 + docs.count()) / (1 + frequencies["texts"].to_numpy()))
 
