@@ -13,7 +13,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether driver and executors are one process."""
+    """Whether the whole session runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
