@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,43 +42,12 @@ def pack_documents(
     the ids as little-endian 32-bit integers. Without `with_ids` the result is the layout alone.
 
     A null or empty text is `end_id` alone, and a very long one fills as many sequences as it needs. Every row
-    is packed, also if it repeats or has a null id. Pieces of one size are placed in an order that depends on
-    their content only. Other columns are ignored; no rows give no rows.
+    is packed, also if it repeats or has a null id. Where ids are unique, pieces of one size are placed in an order
+    that depends on their content only. Other columns are ignored; no rows give no rows.
     """
     pieces = _cut(docs, tokenizer_definition(tokenizer_path), sequence_length, end_id, with_ids)
-    return place_pieces(checkpoint(pieces), sequence_length)
-
-
-def place_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces that have a `doc_id`, `start`, `length` and `ids_crc32`.
-
-    Lengths are rounded up to a grain, so on average half a grain of padding is lost per piece.
-    """
-    grain = math.ceil(sequence_length / SIZE_CLASSES)
-    capacity = sequence_length // grain
-    sized = pieces.withColumn("size", F.least(F.ceil(F.col("length") / grain), F.lit(capacity)))
-    demand = np.zeros(capacity + 1, np.int64)
-    for size, count in sized.groupBy("size").count().collect():
-        demand[size] = count
-
-    order = ["doc_id", "start", "length", "ids_crc32"]
-    block = F.pmod(F.xxhash64(*order), F.lit(max(_LEAST_BLOCKS, int(demand.max()) // ROWS_PER_BLOCK)))
-    counted = sized.withColumn("one", F.lit(1))
-    ranked = with_running(counted, "rank", F.sum, "one", keys=["size"], order=order, block=block)
-
-    # The plan has at most two patterns per size class, so its size does not depend on the corpus.
-    places = pieces.sparkSession.createDataFrame(_places(plan_bins(demand)))
-    turn = F.col("rank") - F.col("first_rank")
-    placed = (
-        ranked.join(F.broadcast(places), "size")
-        .where((turn >= 0) & (turn < F.col("per_sequence") * F.col("sequences")))
-        .select(
-            *pieces.columns,
-            (F.col("first_sequence") + F.floor(turn / F.col("per_sequence"))).alias("sequence_id"),
-        )
-    )
-    so_far = Window.partitionBy("sequence_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return placed.withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
+    salted = pieces.withColumn("salt", F.when(F.col("is_repeat"), F.monotonically_increasing_id())).drop("is_repeat")
+    return _place(checkpoint(salted), sequence_length).drop("salt")
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
@@ -106,18 +76,51 @@ def _cut(docs: DataFrame, definition: str, sequence_length: int, end_id: int, wi
             doc, start = owners_of(counts), ranges(np.zeros_like(counts), counts) * sequence_length
             length = np.minimum(doc_tokens[doc] - start, sequence_length)
             checksums = np.fromiter(map(zlib.crc32, np.split(ids, offsets_of(length)[1:-1])), np.int64)
+            is_repeat = pc.index_in(chunk["doc_id"], chunk["doc_id"]).to_numpy()[doc] < doc
             pieces = pa.record_batch(
-                [chunk["doc_id"].take(doc), start, length, checksums, doc_tokens[doc]],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
+                [chunk["doc_id"].take(doc), start, length, checksums, doc_tokens[doc], is_repeat],
+                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "is_repeat"],
             )
             yield pieces.append_column("ids", list_array(length, ids)) if with_ids else pieces
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long"
+    schema = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, is_repeat boolean"
     return map_text_chunks(docs.select("doc_id", whole_text()), cut, schema + (", ids array<int>" if with_ids else ""))
 
 
-def _places(plan: list[tuple[np.ndarray, int]]) -> pa.Table:
+def _place(pieces: DataFrame, sequence_length: int) -> DataFrame:
+    """Add `sequence_id` and `offset` to the pieces. Their `salt` spreads a flood of equal rows over the blocks.
+
+    Lengths are rounded up to a grain, so on average half a grain of padding is lost per piece.
+    """
+    grain = math.ceil(sequence_length / SIZE_CLASSES)
+    capacity = sequence_length // grain
+    sized = pieces.withColumn("size", F.least(F.ceil(F.col("length") / grain), F.lit(capacity)))
+    demand = np.zeros(capacity + 1, np.int64)
+    for size, count in sized.groupBy("size").count().collect():
+        demand[size] = count
+
+    order = ["doc_id", "start", "length", "ids_crc32"]
+    block = F.pmod(F.xxhash64(*order, "salt"), F.lit(max(_LEAST_BLOCKS, int(demand.max()) // ROWS_PER_BLOCK)))
+    counted = sized.withColumn("one", F.lit(1))
+    ranked = with_running(counted, "rank", F.sum, "one", keys=["size"], order=order, block=block)
+
+    # The plan has at most two patterns per size class, so its size does not depend on the corpus.
+    places = pieces.sparkSession.createDataFrame(_rank_ranges(plan_bins(demand)))
+    turn = F.col("rank") - F.col("first_rank")
+    placed = (
+        ranked.join(F.broadcast(places), "size")
+        .where((turn >= 0) & (turn < F.col("per_sequence") * F.col("sequences")))
+        .select(
+            *pieces.columns,
+            (F.col("first_sequence") + F.floor(turn / F.col("per_sequence"))).alias("sequence_id"),
+        )
+    )
+    so_far = Window.partitionBy("sequence_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return placed.withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
+
+
+def _rank_ranges(plan: list[tuple[np.ndarray, int]]) -> pa.Table:
     """For each size and pattern, the ranks from `first_rank` on that fill the pattern's run of sequences."""
     rows, next_ranks, next_sequence = [], {}, 0
     for pattern, sequences in plan:
