@@ -53,10 +53,10 @@ def attach_measured(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     """Join wide rows to a checkpointed lookup; null keys match each other.
 
     A lookup within the broadcast limit leaves the rows where they are. Beyond it both sides are shuffled,
-    in a join whose hot keys adaptive execution splits.
+    whatever Spark estimates, in a join whose hot keys adaptive execution splits.
     """
     fits = measured_bytes(lookup) <= BROADCAST_LIMIT_BYTES
-    return attach(rows, F.broadcast(lookup) if fits else lookup, keys, how)
+    return attach(rows, F.broadcast(lookup) if fits else lookup.hint("merge"), keys, how)
 
 
 def map_text_chunks(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:

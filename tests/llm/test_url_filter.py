@@ -1,6 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from callblotter.catalog import jobs_in
+from callblotter.cli import main
+from callblotter.llm import jobs
 from callblotter.llm.frames import short_digest
 from callblotter.llm.url_filter import MAX_BLOCKS, Rule, bloom_filter, judge_urls, with_bloom_test
 from tests.comparison import assert_same_rows, rows_of
@@ -69,3 +72,13 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     assert judge(spark, [], ["http://x.example/"]).count() == 0
     assert rows_of(judge(spark, ["http://x.example/"]).select("verdict")) == [("allow",)]
+
+
+def test_the_command_line_filters_pages_by_a_list_in_a_text_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("callblotter.cli.build_session", lambda _settings: spark)
+    pages = frame(spark, [(1, "http://a.example/"), (2, "http://b.example/")], "page_id bigint, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    (tmp_path / "block_list.txt").write_text("# Made up for the test\nhttps://www.b.example\n")
+    main(["filter_pages", "--data", str(tmp_path), "--save", f"{tmp_path}/judged"], jobs_in(jobs))
+    judged = spark.read.parquet(f"{tmp_path}/judged")
+    assert_same_rows(judged.select("page_id", "verdict"), [(1, "allow"), (2, "block")])
