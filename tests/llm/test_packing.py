@@ -49,6 +49,17 @@ def test_the_encoder_gives_the_tokenizers_own_ids_also_for_remembered_words(name
         assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return Encoder(tokenizer_definition())
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(text=st.text(st.characters(codec="utf-8") | st.sampled_from(" \t\n\v\f\r\x85\xa0's.Σ\u0301¦")))
+def test_any_text_is_encoded_word_by_word_as_it_is_whole(encoder, ids_of, text):
+    assert encoder.encode(pa.array([text]))[1].tolist() == ids_of(text)[:-1]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**10]), min_size=1, max_size=24))
 def test_a_plan_holds_exactly_the_demand(counts):
