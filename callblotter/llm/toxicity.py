@@ -1,7 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
 Texts are TF-IDF vectors over the words and word stems that tell the labels apart; over all words the nearest
-texts would merely share a topic or a language. Document frequencies come from the whole corpus. Each text's
+texts would merely share a topic or a language. All other words count as one more term, so that a stray word in a
+long text lies far from a text that is full of it. Document frequencies come from the whole corpus. Each text's
 nearest examples, found exactly in a block-max index, vote with their cosines. A logistic curve, fitted to votes
 in which examples judge each other, turns the vote into a probability.
 """
@@ -39,12 +40,18 @@ STEM_LENGTHS = (5, 7)
 MIN_ODDS_RATIO = 3
 CHANCE_TERMS = 7
 
+# Any two texts share their ordinary words, so the weight of a vote must fall steeply with the cosine.
+VOTE_POWER = 8
+
 _SAMPLE_SHINGLES = 6
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the `terms` with their `idf`, and the examples' `index`, `ids` and `labels`."""
+    """The sorted hashes of the `terms` with their `idf`, and the examples' `index`, `ids` and `labels`.
+
+    The index has one more term, numbered last, that stands for all other words.
+    """
 
     terms: np.ndarray
     idf: np.ndarray
@@ -67,8 +74,8 @@ class ToxicityModel:
         )
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """The toxic neighbours' share of the squared cosines; 0 without neighbours."""
-        weights = cosines**2
+        """The toxic neighbours' share of the cosines to the `VOTE_POWER`; 0 without neighbours."""
+        weights = cosines**VOTE_POWER
         toxic = (weights * np.append(self.labels, 0)[rows]).sum(axis=1)
         return toxic / np.maximum(weights.sum(axis=1), np.finfo(float).tiny)
 
@@ -93,10 +100,8 @@ def fit_toxicity_model(
     ids, toxic, counts = _collect(examples, terms, max_postings)
     vectors = _unit_vectors(counts, idf)
 
-    heaviest = np.lexsort((-vectors.weights, owners_of(vectors.counts)))
-    indexed = np.flatnonzero(vectors.counts)
-    indexed = indexed[np.argsort(vectors.terms[heaviest[offsets_of(vectors.counts)[indexed]]], kind="stable")]
-    index = BlockMaxIndex(vectors.take(indexed), len(terms))
+    indexed = _similar_together(vectors, len(terms))
+    index = BlockMaxIndex(vectors.take(indexed), len(terms) + 1)
     model = ToxicityModel(terms, idf, index, ids[indexed], toxic[indexed], neighbours)
 
     judged = np.arange(min(len(ids), CALIBRATION_EXAMPLES))
@@ -154,22 +159,38 @@ def _term_hashes(vocabulary: pa.Array) -> np.ndarray:
 
 
 def _count_terms(texts: pa.Array, terms: np.ndarray | None = None) -> Vectors:
-    """How often each text has each of the sorted `terms`, by their numbers. Without `terms`: all, by their hashes."""
+    """How often each text has each of the sorted `terms`, by their numbers. Without `terms`: all, by their hashes.
+
+    In a text that has any of the `terms`, the other words are counted under the next number.
+    """
     words = split_words(fold(texts))
     hashes = _term_hashes(words.vocabulary)
     known = np.unique(hashes[hashes != 0]) if terms is None else terms
     places = np.searchsorted(known, hashes)
-    codes = np.where((np.append(known, 0)[places] == hashes) & (hashes != 0), places, -1)[:, words.codes]
+    numbers = np.where((np.append(known, 0)[places] == hashes) & (hashes != 0), places, -1)
+    numbers[0, (numbers < 0).all(axis=0)] = len(known)
+    codes = numbers[:, words.codes]
     owners = np.broadcast_to(owners_of(np.diff(words.offsets)), codes.shape)
     rows, found, counts = count_pairs(owners[codes >= 0], codes[codes >= 0])
+    has_terms = np.isin(rows, rows[found < len(known)])
+    rows, found, counts = rows[has_terms], found[has_terms], counts[has_terms]
     return Vectors(np.bincount(rows, minlength=len(texts)), known[found] if terms is None else found, counts)
 
 
 def _unit_vectors(counts: Vectors, idf: np.ndarray) -> Vectors:
-    weights, owners = (1 + np.log(counts.weights)) * idf[counts.terms], owners_of(counts.counts)
+    """The other words weigh as little as a term that every document has."""
+    weights, owners = (1 + np.log(counts.weights)) * np.append(idf, 1)[counts.terms], owners_of(counts.counts)
     return Vectors(counts.counts, counts.terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners])
 
 
+def _similar_together(vectors: Vectors, n_terms: int) -> np.ndarray:
+    """The rows that have terms, ordered by the heaviest of these and its weight, which keeps block maxima tight."""
+    by_weight = np.lexsort((-vectors.weights, vectors.terms == n_terms, owners_of(vectors.counts)))
+    rows = np.flatnonzero(vectors.counts)
+    heaviest = by_weight[offsets_of(vectors.counts)[rows]]
+    return rows[np.lexsort((vectors.weights[heaviest], vectors.terms[heaviest]))]
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The terms that raise the odds of the toxic label by `MIN_ODDS_RATIO`, and not just by chance.
 
@@ -202,7 +223,7 @@ def _inverse_document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndar
     def tally(chunks: Batches) -> Batches:
         counts = np.zeros(len(terms), np.int64)
         for chunk in chunks:
-            counts += np.bincount(_count_terms(chunk["text"], terms).terms, minlength=len(terms))
+            counts += np.bincount(_count_terms(chunk["text"], terms).terms, minlength=len(terms))[: len(terms)]
         yield pa.record_batch([np.arange(len(terms)), counts], ["term", "texts"])
 
     tallies = map_text_chunks(docs.select(whole_text()), tally, "term long, texts long")

@@ -71,8 +71,9 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_over_the_whole_corpus(mo
     idf = {word: 1 + math.log(601 / (1 + sum(word in own for own in counts.values()))) for word in known}
 
     def vector(number):
-        weights = np.array([(1 + math.log(n)) * idf[word] if (n := counts[number][word]) else 0 for word in known])
-        return weights / np.linalg.norm(weights)
+        weights = [(1 + math.log(n)) * idf[word] if (n := counts[number][word]) else 0 for word in known]
+        weights.append(1 + math.log(sum(n for word, n in counts[number].items() if word not in known)))
+        return np.array(weights) / np.linalg.norm(weights)
 
     cosines = {example: vector(500) @ vector(example) for example in range(0, 400, 5)}
     evidence = model.judge(pa.array([text_of(500)]))[0].as_py()["evidence"]
@@ -94,6 +95,16 @@ def test_a_much_copied_toxic_text_does_not_taint_its_ordinary_words(spark):
     assert fitted.judge(pa.array([prose(0, 300), "zork vex"])).field("predicted").to_pylist() == [0, 1]
 
 
+def test_a_stray_word_is_told_from_a_text_that_is_full_of_it(spark):
+    def text_with(number, insults):
+        return " ".join(random.Random(number).choices(FILLER, k=60) + ["zork"] * insults)
+
+    rows = [(number, text_with(number, {0: 5, 1: 1, 2: 1}.get(number % 10, 0))) for number in range(500)]
+    fitted = fit_toxicity_model(documents(spark, rows), labels(spark, [(n, int(n % 10 == 0)) for n, _ in rows]))
+    judged = fitted.judge(pa.array([text_with(1000, insults) for insults in (0, 1, 4, 6)]))
+    assert judged.field("predicted").to_pylist() == [0, 0, 1, 1]
+
+
 def test_the_model_keeps_to_its_bounds(spark):
     bounds = {"max_examples": 300, "max_terms": 3, "max_postings": 20}
     fitted = fit_toxicity_model(documents(spark, ROWS), labels(spark, LABELS), **bounds)
