@@ -44,9 +44,9 @@ def find_benchmark_passages(
     at least that `similarity`. Case and punctuation don't count, and `start` is in words. Of equally good
     windows the first is reported. An item with fewer words than a shingle matches only verbatim.
 
-    Null texts and texts without words match nothing, on either side, and a document shorter than an item has
-    no window for it. Texts of any length are read whole. Rows with one id, null included, are reported together.
-    Other columns are ignored; if either table is empty, so is the result.
+    Null texts and texts without words match nothing, on either side. A document shorter than an item is one
+    window, reported with the item's `n_words`. Texts of any length are read whole. Rows with one id, null included,
+    are reported together. Other columns are ignored; if either table is empty, so is the result.
     """
     items = benchmark.select("item_id", normal_words(whole_text()).alias("words")).distinct()
     items = checkpoint(_fingerprinted(items.withColumn("n_words", F.size("words")).where("n_words > 0"), width))
@@ -179,7 +179,8 @@ def _windows_around(words: DataFrame, anchors: DataFrame, width: int) -> DataFra
         inside = F.filter("hits", lambda hit: hit["place"].between(start, start + size - width))
         return F.aggregate(inside, F.lit(0).cast("long"), lambda total, hit: total + hit["weight"]) >= F.col("needed")
 
-    starts = F.filter(indices(F.least(size, F.size("words") - size + 1)), is_promising)
+    room = F.greatest(F.size("words") - size + 1, (F.col("first") == 0).cast("int"))
+    starts = F.filter(indices(F.least(size, room)), is_promising)
     return stretches.withColumn("start", F.explode(starts)).select(
         "doc_id",
         "n_words",

@@ -35,7 +35,7 @@ def matches_of_all_windows(rows, items, similarity=0.8, radius=17):
     for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
         for item_id, item in ((item_id, words_of(text)) for item_id, text in items if words_of(text)):
             wanted = shingles_of(item)
-            for start in range(len(words) - len(item) + 1):
+            for start in range(max(len(words) - len(item) + 1, 1)):
                 window = shingles_of(words[start : start + len(item)])
                 share = sum(map(len, window & wanted)) / sum(map(len, window | wanted))
                 if share >= similarity and (distance := (simhash(window) ^ simhash(wanted)).bit_count()) <= radius:
@@ -69,7 +69,17 @@ def test_odd_rows(spark):
     found = find_benchmark_passages(*map(with_clashing_columns, (documents(spark, rows), benchmark(spark, items))))
     starts = {4: 0, 5: 1, 6: 200_000}
     whole = [(doc_id, item_id, start, 20, 0, 1.0) for doc_id, start in starts.items() for item_id in (1, 2)]
-    assert_same_rows(found, [*whole, (None, None, 1, 3, 0, 1.0)])
+    nearly_whole = matches_of_all_windows(rows[2:3], items)
+    assert len(nearly_whole) == 2
+    assert_same_rows(found, [*whole, *nearly_whole, (None, None, 1, 3, 0, 1.0)])
+
+
+def test_a_document_that_is_most_of_an_item_matches_it(spark):
+    item = ITEMS[6][1].split()
+    rows = [(cut, " ".join(item[cut // 2 : len(item) - (cut + 1) // 2])) for cut in range(len(item))]
+    expected = matches_of_all_windows(rows, ITEMS)
+    assert {1, 2, 5} <= {match[0] for match in expected} <= set(range(20))
+    assert_same_rows(find_benchmark_passages(documents(spark, rows), benchmark(spark)), expected)
 
 
 def test_only_contaminated_texts_are_dropped_even_if_they_share_an_id(spark):
