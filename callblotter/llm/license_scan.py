@@ -7,6 +7,9 @@ of any larger number of them; the longest ones serve as these anchors. Only docu
 anywhere are cut into passages.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,12 +42,10 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, percent:
     known = checkpoint(known.withColumn("template", F.xxhash64("bigrams")).withColumnRenamed("bigrams", "expected"))
 
     texts = docs.select("doc_id", whole_text()).withColumn("digest", short_digest("text"))
-    passages = F.array_distinct(F.concat(F.array("text"), *(F.split("text", border) for border in _BORDERS)))
-    anchors = _anchors(known, percent)
-    sets = _with_bigrams(_anchored_texts(texts, anchors).select("digest", F.explode(passages).alias("passage")))
+    passes = (_candidates(texts, anchors, percent) for anchors in _anchor_groups(known, percent))
 
     shared = F.size(F.array_intersect("bigrams", "expected"))
-    compared = attach_measured(_candidates(sets, anchors, percent), known, ["template"], "inner")
+    compared = attach_measured(reduce(DataFrame.unionByName, passes), known, ["template"], "inner")
     scored = with_columns_once(compared, dice=2 * shared / (F.size("bigrams") + F.size("expected")))
     found = (
         scored.where(F.col("dice") >= percent / 100)
@@ -67,8 +68,11 @@ def _with_bigrams(rows: DataFrame) -> DataFrame:
     return with_columns_once(split, bigrams=F.array_distinct(bigrams)).drop("passage", "words")
 
 
-def _anchors(known: DataFrame, percent: int) -> DataFrame:
-    """Each `template` and `template_size` with every anchor `bigram`. They are checked to fit into a broadcast."""
+def _anchor_groups(known: DataFrame, percent: int) -> list[DataFrame]:
+    """Each `template` and `template_size` with every anchor `bigram`, in groups that each fit into a broadcast.
+
+    Every group costs a pass over the corpus. One holds about 150,000 anchors.
+    """
 
     def longest_first(a: Column, b: Column) -> Column:
         return F.length(b) - F.length(a)
@@ -77,9 +81,9 @@ def _anchors(known: DataFrame, percent: int) -> DataFrame:
     may_lack = (size - F.ceil(size * percent / (200 - percent))).cast("int")
     anchor = F.explode(F.slice(F.array_sort("expected", longest_first), 1, may_lack + 1))
     anchors = known.select("template", size.alias("template_size"), anchor.alias("bigram"))
-    if measured_bytes(anchors) > BROADCAST_LIMIT_BYTES:
-        raise ValueError("The templates are too large to broadcast; scan for them in several groups.")
-    return F.broadcast(anchors)
+    groups = max(1, math.ceil(2 * measured_bytes(anchors) / BROADCAST_LIMIT_BYTES))
+    group = F.pmod(F.xxhash64("template", "bigram"), F.lit(groups))
+    return [F.broadcast(anchors.where(group == number)) for number in range(groups)]
 
 
 def _anchored_texts(texts: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -92,8 +96,10 @@ def _anchored_texts(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     return attach_measured(texts, anchored, ["digest"], "left_semi").select("digest", "text").distinct()
 
 
-def _candidates(sets: DataFrame, anchors: DataFrame, percent: int) -> DataFrame:
-    """Each `digest` and `bigrams` with every `template` that passes both bounds."""
+def _candidates(texts: DataFrame, anchors: DataFrame, percent: int) -> DataFrame:
+    """Each text's `digest` and the `bigrams` of each of its passages, with every `template` that passes both bounds."""
+    passages = F.array_distinct(F.concat(F.array("text"), *(F.split("text", border) for border in _BORDERS)))
+    sets = _with_bigrams(_anchored_texts(texts, anchors).select("digest", F.explode(passages).alias("passage")))
     own_size = F.size("bigrams").cast("long")
     sizes_fit = 200 * F.least(own_size, "template_size") >= percent * (own_size + F.col("template_size"))
     anchored = sets.withColumn("bigram", F.explode("bigrams")).join(anchors, "bigram")

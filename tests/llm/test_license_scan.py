@@ -4,7 +4,7 @@ import textwrap
 import pytest
 import regex
 
-from callblotter.llm import jobs
+from callblotter.llm import jobs, license_scan
 from callblotter.llm.license_scan import scan_licenses
 from callblotter.llm.license_templates import TEXTS, template_texts
 from tests.comparison import assert_same_rows, rows_of
@@ -41,6 +41,15 @@ def test_pruning_loses_no_match(spark, only_built_ins, percent):
         assert_same_rows(found, list(compared_with_all_templates(rows, percent)))
 
 
+def test_templates_beyond_the_broadcast_limit_give_the_same_matches(spark, monkeypatch, no_broadcasts):
+    passes, one_pass = [], license_scan._candidates
+    monkeypatch.setattr(license_scan, "_candidates", lambda *given: passes.append(given) or one_pass(*given))
+    monkeypatch.setattr(license_scan, "BROADCAST_LIMIT_BYTES", 40_000)
+    rows = [(number, edited(text, number, number % 3)) for number, (_, text) in enumerate(template_texts())]
+    assert_same_rows(scan_licenses(documents(spark, rows)), list(compared_with_all_templates(rows)))
+    assert len(passes) > 2
+
+
 def test_the_sample_corpus_is_scanned_as_against_all_templates(spark, sample_data):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_data, "documents")]
     expected = list(compared_with_all_templates(rows))
