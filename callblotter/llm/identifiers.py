@@ -23,6 +23,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # A number that runs into a neighbouring one makes too long a match above. These stop at its likely end.
 _BARE_CARD = re.compile(r"[0-9](?<![0-9]{2})[0-9]{13,18}(?![0-9])")
+_GROUPED_CARD = re.compile(
+    r"[3-6](?<![0-9]{2})(?=([0-9]{3}([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{4,5}))(?![0-9]))"
+)
 _BARE_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}?(?![0-9])")
 
 
@@ -43,8 +46,8 @@ def find_identifiers(text: str) -> list[Span]:
         *(Span(*found.span(), "phone") for found in _PHONE.finditer(text) if 10 <= len(_digits(found[0])) <= 15),
     ]
     starts = {span.start for span in spans if span.kind in ("card", "phone")}
-    bare = [*(found for found in _BARE_CARD.finditer(text) if _is_card(found[0])), *_BARE_PHONE.finditer(text)]
-    return spans + [Span(*found.span(), EMBEDDED) for found in bare if found.start() not in starts]
+    embedded = [*_embedded_cards(text), *(found.span() for found in _BARE_PHONE.finditer(text))]
+    return spans + [Span(start, end, EMBEDDED) for start, end in embedded if start not in starts]
 
 
 def identity(text: str, span: Span) -> str:
@@ -63,6 +66,13 @@ def _emails(text: str) -> Iterator[Span]:
         free_from = found.end() if is_address else found.start() + 1
 
 
+def _embedded_cards(text: str) -> list[tuple[int, int]]:
+    """Start and end of the card numbers that are one run of digits, or grouped as they are printed on cards."""
+    bare = [found.span() for found in _BARE_CARD.finditer(text)]
+    grouped = [(found.start(), found.end(1)) for found in _GROUPED_CARD.finditer(text)]
+    return [(start, end) for start, end in bare + grouped if _is_card(text[start:end])]
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 

@@ -60,6 +60,15 @@ def test_identifiers_are_the_checked_matches_of_their_plain_patterns(text):
     assert sorted(span for span in find_identifiers(text) if span.kind in KINDS) == sorted(plain_spans(text))
 
 
+def test_a_card_number_is_masked_also_between_other_numbers(spark):
+    cards = [CARD, "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"]
+    contexts = ["paid {} 12 2031 999", "order 5000 {} 123", "{} 4000 4000"]
+    texts = [context.format(card) for context in contexts for card in cards]
+    harmless = ["4111 1111 1111 1112 12 2031", "1996 1997 1998 1999 2000 2001 2002 2003 2004 2005 2006 2007 2008"]
+    masked = [context.format("[NUMBER]") for context in contexts for _ in cards]
+    assert sanitised_texts(spark, texts + harmless, Policy(min_support=100)) == masked + harmless
+
+
 @pytest.mark.parametrize("piece", ["a", "1", "@", "a@", "1 ", "+1", "1.", "-"])
 def test_long_runs_take_linear_time(piece):
     began = time.process_time()
