@@ -88,7 +88,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the model's languages with at least `min_score`."""
+    """The rows, unchanged, whose text is in one of the model's languages with at least `min_score`.
+
+    A model that has learned no language has no ground to reject a text, so then all that have a letter stay.
+    """
+    if model.languages == (UNDETERMINED,):
+        return docs.where(whole_text().rlike(r"\p{L}"))
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 

@@ -2,21 +2,27 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.comparison import records_of
+from tests.comparison import assert_same_rows, records_of
 from tests.llm.corpus import SYLLABLES, prose, with_clashing_columns
 from tests.samples import frame
 
 ITEM = prose(999, 30)
 
 
-def run_on(spark, folder, rows):
-    """The rows that each stage has written."""
+def fill(spark, folder, rows):
+    """Write a data folder and return its documents."""
     docs = frame(spark, rows, "doc_id bigint, text string, lang string").withColumn("n_chars", F.lit(-1).cast("long"))
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     frame(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def run_on(spark, folder, rows):
+    """The rows that each stage has written."""
+    docs = fill(spark, folder, rows)
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
     results = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES]
-    assert all(result.dtypes == with_clashing_columns(docs).dtypes for result in results[:-1])
+    assert all(result.dtypes == docs.dtypes for result in results[:-1])
     return [records_of(result) for result in results]
 
 
@@ -39,6 +45,26 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert sum(piece["start"] == 0 for piece in pieces) == len(clean) + 1
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("near_duplicates", [1, 1, 2, None, 3, 4]),
+        ("decontamination", [1, 1, 2, None, 3, 3]),
+        ("personal_data", [1, 1, 2, None, 3, 3, 4]),
+        ("packing", [1, 1, 2, None, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, kept):
+    texts = [(1, None), (1, None), (2, ""), (None, prose(1, 30)), (3, prose(2, 30)), (3, prose(2, 30)), (4, ITEM)]
+    docs = fill(spark, tmp_path, [(*row, None) for row in texts])
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    assert_same_rows(result.select("doc_id"), [(doc_id,) for doc_id in kept])
+    if stage != "packing":
+        assert result.dtypes == docs.dtypes
+        assert {(row["doc_id"], row["text"]) for row in records_of(result)} <= set(texts)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_nothing_usable_gives_empty_results(spark, tmp_path, rows):
     assert run_on(spark, tmp_path, rows) == [[]] * 5
