@@ -1,7 +1,8 @@
 """From raw documents to the layout of training sequences, in five stages of `callblotter.llm`.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return rows of `documents`.
+return rows of `documents`, with any extra columns unchanged, whatever their names. Every stage reads texts of any
+length whole, takes nulls in any column, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,34 @@ from callblotter.plans.workspace import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or resemble none of the languages that `lang` gives examples of."""
+    """Drop texts that are null, have no letter or resemble none of the languages that `lang` gives examples of.
+
+    Only the text decides, so repeated rows share their fate. If no row has a `lang`, all texts with a letter stay.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row with the smallest id from each group of exact and near copies."""
+    """Keep one row with the smallest id from each group of exact and near copies.
+
+    A null id comes last, and a tie between texts goes to the least digest. Null and blank texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the data folder's `benchmark`. Null and empty texts stay."""
+    """Drop documents that hold an item of the data folder's `benchmark`.
+
+    Only the text decides, so repeated rows share their fate. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep every row, with its text sanitised. Where that changes the text, `n_chars` follows."""
+    """Keep every row, with its text sanitised. Where that changes the text, `n_chars` follows.
+
+    Equal texts get equal results. Null and empty texts stay as they are.
+    """
     sanitised = sanitise(docs.select("text", F.struct("*").alias("row")))
     rewritten = F.col("row").withField("text", F.col("sanitised"))
     if "n_chars" in docs.columns:
@@ -42,7 +55,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place all tokens of every row in sequences of 4096, and return one row per piece."""
+    """Place all tokens of every row in sequences of 4096, and return one row per piece.
+
+    A null or empty text is the end token alone. Repeated rows and rows without an id are packed like any other.
+    """
     return pack_documents(docs, with_ids=False)
 
 
