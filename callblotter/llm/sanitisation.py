@@ -3,11 +3,12 @@
 The protected entities are the direct identifiers in the corpus and any listed names. An entity `c` carries the
 information IC(c) = -log p(c), and a term `t` discloses PMI(c; t) = log p(c, t) / (p(c) p(t)) of it. A term that
 discloses IC(c) / alpha or more is risky (Sánchez and Batet, 2016). Probabilities are shares of all documents,
-and a term occurs with an entity where it stands near a mention. In a document that mentions the entity, a risky
+and a term occurs with an entity wherever one text holds both. In every document that mentions the entity, a risky
 term gives way to its generalisation, or is removed if that is risky too.
 
-Only hashes of entities and terms are shuffled. An entity has at most a bounded number of terms per mention, and
-all counts are summed before the shuffle, so neither a long list of addresses nor a ubiquitous one is a problem.
+Only hashes of entities and terms are shuffled, and two rules that lose nothing keep their pairs few. A term is not
+paired with an entity if it is too frequent to be risky even when all of the entity's documents hold it. And entities
+that stand in the very same texts, as in a long list of addresses, have the same risky terms, so one stands for all.
 """
 
 import re
@@ -17,10 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callblotter.llm.arrays import count_pairs, fold, hash_strings, in_chunks, list_array, owners_of, split_words
+from callblotter.llm.arrays import count_pairs, fold, hash_strings, list_array, owners_of, split_words
 from callblotter.llm.frames import (
     Batches,
     attach_measured,
@@ -36,7 +37,6 @@ from callblotter.plans.workspace import checkpoint
 
 ALPHA = 1.1
 MIN_SUPPORT = 3
-CONTEXT_CHARACTERS = 200
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
@@ -52,13 +52,12 @@ class Policy:
 
     `names` are protected beside the direct identifiers. An `alpha` of 1 removes only the terms that occur nowhere
     without their entity, and larger values remove more. An association counts once `min_support` different texts
-    show it, within `context` characters of a mention. `generalise` maps an array of terms to broader ones.
+    show it. `generalise` maps an array of terms to broader ones.
     """
 
     names: Sequence[str] = ()
     alpha: float = ALPHA
     min_support: int = MIN_SUPPORT
-    context: int = CONTEXT_CHARACTERS
     generalise: Callable[[pa.Array], pa.Array] = to_initials
 
 
@@ -95,26 +94,40 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _risky_terms(texts: DataFrame, policy: Policy) -> DataFrame:
-    """The `digest` of each text that has risky terms near its mentions, with the hashes of these `terms`."""
-    contexts = checkpoint(
-        _contexts(texts, policy).groupBy("digest", "entity", "terms").agg(F.count("*").alias("copies"))
+    """The `digest` of each text that holds risky terms of its entities, with the hashes of these `terms`."""
+    contents = checkpoint(
+        _contents(texts, policy).groupBy("digest", "entities", "terms").agg(F.count("*").alias("copies"))
     )
-    is_supported = F.col("support") >= policy.min_support
-    entities = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("support"))
-    supported = checkpoint(attach(contexts, entities.where(is_supported).drop("support"), ["entity"]))
-    occurrences = supported.select("digest", "entity", "with_entity", "copies", F.explode("terms").alias("term"))
-    pairs = occurrences.groupBy("entity", "with_entity", "term").agg(
+    information = F.log(F.lit(float(texts.count())) / F.col("with_entity"))
+
+    def discloses(share: Column) -> Column:
+        """Whether a term is risky if this share of its documents mentions the entity."""
+        return (information > 0) & ((information + F.log(share)) * policy.alpha >= information)
+
+    terms = contents.select("digest", "copies", F.explode("terms").alias("term"))
+    counted = attach(terms, _document_frequencies(texts, policy), ["term"])
+    paired = attach(counted, _distinct_mentions(contents), ["digest"])
+    occurrences = checkpoint(paired.where(discloses(F.col("with_entity") / F.col("with_term"))))
+    pairs = occurrences.groupBy("entity", "with_entity", "term", "with_term").agg(
         F.sum("copies").alias("with_both"), F.count("*").alias("support")
     )
 
-    information = F.log(F.lit(float(texts.count())) / F.col("with_entity"))
-    disclosure = information + F.log(F.col("with_both") / F.col("with_term"))
-    counted = attach(pairs.where(is_supported), _document_frequencies(texts, policy), ["term"])
-    risky = counted.where((information > 0) & (disclosure * policy.alpha >= information)).select("entity", "term")
+    share = F.col("with_both") / F.col("with_term")
+    risky = pairs.where((F.col("support") >= policy.min_support) & discloses(share)).select("entity", "term")
     found = attach(occurrences, risky, ["entity", "term"], "left_semi")
     return found.groupBy("digest").agg(F.collect_set("term").alias("terms"))
 
 
+def _distinct_mentions(contents: DataFrame) -> DataFrame:
+    """Each `digest` with each `entity` and its count `with_entity`. Of entities in the very same texts one is kept."""
+    mentions = contents.select("digest", "copies", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("digest")).alias("texts")
+    )
+    kept = entities.groupBy("texts", "with_entity").agg(F.min("entity").alias("entity")).drop("texts")
+    return attach(mentions.drop("copies"), kept, ["entity"])
+
+
 def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
     def count(chunks: Batches) -> Batches:
         for chunk in chunks:
@@ -124,26 +137,24 @@ def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
     return map_text_chunks(texts, count, "term long, count long").groupBy("term").agg(F.sum("count").alias("with_term"))
 
 
-def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each row's `digest` and each `entity` that it mentions, the distinct `terms` near the mentions."""
+def _contents(texts: DataFrame, policy: Policy) -> DataFrame:
+    """For each row that mentions an entity: its `digest`, and the distinct `entities` and `terms` of its whole text."""
 
     def gather(chunks: Batches) -> Batches:
         for chunk in chunks:
-            surroundings: dict[tuple[int, str], list[str]] = {}
-            for row, text, rest, mentions in _with_mentions(chunk["text"], policy):
-                for span in mentions:
-                    surroundings.setdefault((row, identity(text, span)), []).append(_around(rest, span, policy.context))
-            if surroundings:
-                rows, entities = zip(*surroundings)
-                nearby = pa.array(map(" ".join, surroundings.values()), pa.large_string())
-                columns = [chunk["digest"].take(list(rows)), hash_strings(pa.array(entities)), nearby]
-                for part in in_chunks([pa.record_batch(columns, ["digest", "entity", "text"])]):
-                    owners, codes, hashes = _term_sets(part["text"], policy)
-                    terms = list_array(np.bincount(owners, minlength=len(part)), hashes[codes])
-                    yield part.drop_columns("text").append_column("terms", terms)
+            named = {
+                row: sorted({identity(text, span) for span in mentions})
+                for row, text, _, mentions in _with_mentions(chunk["text"], policy)
+            }
+            if named:
+                rows, names = chunk.take(list(named)), pa.array(list(named.values()))
+                entities = pa.ListArray.from_arrays(names.offsets, hash_strings(names.values))
+                owners, codes, hashes = _term_sets(fold(rows["text"]), policy)
+                terms = list_array(np.bincount(owners, minlength=len(rows)), hashes[codes])
+                yield pa.record_batch([rows["digest"], entities, terms], ["digest", "entities", "terms"])
 
     keyed = texts.withColumn("digest", short_digest("text"))
-    return map_text_chunks(keyed, gather, "digest binary, entity long, terms array<long>")
+    return map_text_chunks(keyed, gather, "digest binary, entities array<long>, terms array<long>")
 
 
 def _term_sets(folded: pa.Array, policy: Policy) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,15 +183,6 @@ def _with_mentions(texts: pa.Array, policy: Policy) -> Iterator[tuple[int, str,
             yield row, text, points.tobytes().decode("utf-32-le"), mentions
 
 
-def _around(folded: str, span: Span, reach: int) -> str:
-    """The words that lie wholly within `reach` characters of a span."""
-    first, last = span.start - reach - 1, span.end + reach + 1
-    stretch = folded[max(first, 0) : last]
-    if first >= 0:
-        stretch = stretch.partition(" ")[2]
-    return stretch.rpartition(" ")[0] if last <= len(folded) else stretch
-
-
 def _term_edits(folded: str, risky: np.ndarray, policy: Policy) -> dict[Span, str]:
     """What to put in the place of each occurrence of a risky term."""
     words = split_words(pa.array([folded])).vocabulary

@@ -100,17 +100,38 @@ def test_risky_terms_are_those_over_the_disclosure_threshold(spark, no_broadcast
     assert sanitised_texts(spark, texts, Policy(alpha=1.25)) == expected
 
 
-def test_names_are_protected_and_terms_generalised_by_a_taxonomy_within_their_context(spark):
+def test_names_are_protected_and_terms_generalised_by_a_taxonomy(spark):
     def broaden(terms):
         return pa.array(["town" if term in ("zedton", "yarrow") else term for term in terms.to_pylist()], pa.string())
 
     texts = [f"{verb} Ada  QUILL of Zedton{' so' * 20} faraway" for verb in ("ask", "see", "meet")]
     others = ["ask, see or meet one of Yarrow so"] * 20
-    policy = Policy(names=["Ada Quill", "Ada", " "], context=30, generalise=broaden)
-    expected = [text.replace("Ada  QUILL of Zedton", "[NAME] of town") for text in texts]
+    policy = Policy(names=["Ada Quill", "Ada", " "], generalise=broaden)
+    expected = [text.replace("Ada  QUILL of Zedton", "[NAME] of town").replace("faraway", "[TERM]") for text in texts]
     assert sanitised_texts(spark, texts + others, policy) == expected + others
 
 
+def test_a_term_is_counted_and_edited_however_far_it_stands_from_the_mention(spark):
+    texts = [f"Zedton{' so' * gap} a@example.org" for gap in (1, 100, 1000, 20_000)]
+    others = ["so zed"] * 30
+    expected = [text.replace("Zedton", "zed*").replace("a@example.org", "[EMAIL]") for text in texts]
+    assert sanitised_texts(spark, texts + others) == expected + others
+
+
+def test_a_word_of_an_address_is_edited_where_it_stands_alone(spark):
+    texts = [f"{heading} so quill@example.org" for heading in ("Quill", "ask", "see", "meet")]
+    others = ["ask, see or meet so quickly"] * 30
+    expected = [f"{heading} so [EMAIL]" for heading in ("qui*", "ask", "see", "meet")]
+    assert sanitised_texts(spark, texts + others) == expected + others
+
+
+def test_a_long_list_of_addresses_has_all_its_terms_edited(spark):
+    listed = " ".join(f"town{number} p{number}@example.org" for number in range(20_000))
+    verbs, others = ("ask", "see", "meet"), ["ask, see or meet in town"] * 30
+    expected = [verb + " tow* [EMAIL]" * 20_000 for verb in verbs]
+    assert sanitised_texts(spark, [f"{verb} {listed}" for verb in verbs] + others) == expected + others
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     texts = ["rare word a@example.org"] * 9 + ["other"] * 30
     assert sanitised_texts(spark, texts) == ["rare word [EMAIL]"] * 9 + ["other"] * 30
