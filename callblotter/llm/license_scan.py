@@ -1,10 +1,13 @@
 """Recognising licences by the Dice coefficient over word bigrams, with built-in functions only.
 
 A licence may be a whole file, a paragraph of a header, a line or a sentence, so all of these passages are
-compared. Two bounds choose the templates worth comparing, and neither loses a match. Sets of sizes `a` and `b`
-reach at most 2 min(a, b) / (a + b). And a match can lack only so many of a template's bigrams, so it has one
-of any larger number of them; the longest ones serve as these anchors. Only documents that have an anchor
-anywhere are cut into passages.
+compared. It may also span several of them or lie inside one. So a template is also compared with every window of
+as many words as it has, and with every run of lines and sentences up to the length that the size bound allows.
+
+Two bounds choose what is worth comparing, and neither loses a match. Sets of sizes `a` and `b` reach at most
+2 min(a, b) / (a + b). And a match can lack only so many of a template's bigrams, so it has one of any larger
+number of them; the longest ones serve as these anchors. Only documents that have an anchor anywhere are cut into
+passages, and windows and runs are cut only where enough of the template's bigrams stand together.
 """
 
 import math
@@ -31,6 +34,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, percent:
 
     `templates` has a `license` and a `text`, with any number of texts per licence. A licence is found if a
     passage has a Dice coefficient of at least `percent` with one of them, regardless of case and punctuation.
+    A passage is the text, a paragraph, a line, a sentence, any window of the template's length, or any run of
+    lines and sentences of at most (200 - `percent`) / `percent` times that length.
     Of equally good licences the one that sorts first is the best. Without any, `license` and `dice` are null.
 
     Null texts and texts of fewer than two words match nothing, and templates without a licence are ignored.
@@ -39,10 +44,11 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, percent:
     """
     templates = standard_templates(docs.sparkSession) if templates is None else templates
     known = _with_bigrams(templates.select("license", whole_text().alias("passage")).dropna().distinct())
-    known = checkpoint(known.withColumn("template", F.xxhash64("bigrams")).withColumnRenamed("bigrams", "expected"))
+    known = known.withColumn("template", F.xxhash64("bigrams", "length"))
+    known = checkpoint(known.withColumnsRenamed({"bigrams": "expected", "length": "template_length"}))
 
     texts = docs.select("doc_id", whole_text()).withColumn("digest", short_digest("text"))
-    passes = (_candidates(texts, anchors, percent) for anchors in _anchor_groups(known, percent))
+    passes = (_candidates(texts, wanted, percent) for wanted in _template_groups(known, percent))
 
     shared = F.size(F.array_intersect("bigrams", "expected"))
     compared = attach_measured(reduce(DataFrame.unionByName, passes), known, ["template"], "inner")
@@ -60,47 +66,117 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, percent:
     return judged.select("doc_id", "license", "dice", F.coalesce("licenses", F.array()).alias("licenses"))
 
 
+def _bigrams_in_order(words: Column) -> Column:
+    return F.transform(indices(F.size(words) - 1), lambda at: F.concat(words[at], F.lit(" "), words[at + 1]))
+
+
 def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """Replace `passage` by its distinct `bigrams`, and drop the rows that have none."""
+    """Replace `passage` by its distinct `bigrams` and its `length` in bigrams, and drop the rows that have none."""
     words = F.col("words")
-    bigrams = F.transform(indices(F.size(words) - 1), lambda at: F.concat(words[at], F.lit(" "), words[at + 1]))
     split = with_columns_once(rows, words=normal_words(F.col("passage"))).where(F.size(words) > 1)
-    return with_columns_once(split, bigrams=F.array_distinct(bigrams)).drop("passage", "words")
+    sets = with_columns_once(split, bigrams=F.array_distinct(_bigrams_in_order(words)), length=F.size(words) - 1)
+    return sets.drop("passage", "words")
 
 
-def _anchor_groups(known: DataFrame, percent: int) -> list[DataFrame]:
-    """Each `template` and `template_size` with every anchor `bigram`, in groups that each fit into a broadcast.
+def _least_shared(size: Column, percent: int) -> Column:
+    """How many of a template's bigrams every match has."""
+    return F.ceil(size * percent / (200 - percent)).cast("int")
 
-    Every group costs a pass over the corpus. One holds about 150,000 anchors.
+
+def _template_groups(known: DataFrame, percent: int) -> list[DataFrame]:
+    """Each `template`, its size and length with every `bigram` and `is_anchor`, in groups that fit into a broadcast.
+
+    Every group costs a pass over the corpus. One holds whole templates with about 130,000 bigrams.
     """
 
     def longest_first(a: Column, b: Column) -> Column:
         return F.length(b) - F.length(a)
 
-    size = F.size("expected").cast("long")
-    may_lack = (size - F.ceil(size * percent / (200 - percent))).cast("int")
-    anchor = F.explode(F.slice(F.array_sort("expected", longest_first), 1, may_lack + 1))
-    anchors = known.select("template", size.alias("template_size"), anchor.alias("bigram"))
-    groups = max(1, math.ceil(2 * measured_bytes(anchors) / BROADCAST_LIMIT_BYTES))
-    group = F.pmod(F.xxhash64("template", "bigram"), F.lit(groups))
-    return [F.broadcast(anchors.where(group == number)) for number in range(groups)]
+    size = F.col("template_size")
+    ranked = known.withColumn("template_size", F.size("expected").cast("long")).select(
+        "template", size, "template_length", F.posexplode(F.array_sort("expected", longest_first)).alias("at", "bigram")
+    )
+    wanted = ranked.withColumn("is_anchor", F.col("at") <= size - _least_shared(size, percent)).drop("at")
+    groups = max(1, math.ceil(2 * measured_bytes(wanted) / BROADCAST_LIMIT_BYTES))
+    group = F.pmod("template", F.lit(groups))
+    return [F.broadcast(wanted.where(group == number)) for number in range(groups)]
 
 
-def _anchored_texts(texts: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The distinct texts that hold any anchor."""
+def _placed_bigrams(texts: DataFrame) -> DataFrame:
+    """Each text's `digest` with every `bigram` and its `place`."""
     words, place = F.col("words"), F.col("place")
     split = with_columns_once(texts, words=normal_words(F.col("text")))
     places = split.select("digest", "words", F.explode(indices(F.size(words) - 1)).alias("place"))
-    bigrams = places.select("digest", F.concat(words[place], F.lit(" "), words[place + 1]).alias("bigram"))
-    anchored = checkpoint(bigrams.join(anchors, "bigram", "left_semi").select("digest").distinct())
+    return places.select("digest", "place", F.concat(words[place], F.lit(" "), words[place + 1]).alias("bigram"))
+
+
+def _anchored_texts(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The distinct texts that hold any anchor."""
+    anchored = checkpoint(_placed_bigrams(texts).join(anchors, "bigram", "left_semi").select("digest").distinct())
     return attach_measured(texts, anchored, ["digest"], "left_semi").select("digest", "text").distinct()
 
 
-def _candidates(texts: DataFrame, anchors: DataFrame, percent: int) -> DataFrame:
-    """Each text's `digest` and the `bigrams` of each of its passages, with every `template` that passes both bounds."""
+def _candidates(texts: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """Each text's `digest` and the `bigrams` of each of its passages, with every `template` that passes the bounds."""
+    anchors = wanted.where("is_anchor")
+    anchored = checkpoint(_anchored_texts(texts, anchors))
+    return _single_passages(anchored, anchors, percent).unionByName(_windows_and_runs(anchored, wanted, percent))
+
+
+def _single_passages(texts: DataFrame, anchors: DataFrame, percent: int) -> DataFrame:
+    """The candidates among whole texts, paragraphs, lines and sentences."""
     passages = F.array_distinct(F.concat(F.array("text"), *(F.split("text", border) for border in _BORDERS)))
-    sets = _with_bigrams(_anchored_texts(texts, anchors).select("digest", F.explode(passages).alias("passage")))
+    sets = _with_bigrams(texts.select("digest", F.explode(passages).alias("passage")))
     own_size = F.size("bigrams").cast("long")
     sizes_fit = 200 * F.least(own_size, "template_size") >= percent * (own_size + F.col("template_size"))
     anchored = sets.withColumn("bigram", F.explode("bigrams")).join(anchors, "bigram")
     return anchored.where(sizes_fit).select("digest", "bigrams", "template").distinct()
+
+
+def _stretches(texts: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """Each `digest` with the `stretches` in which a window or a run has enough of a `template` to match it.
+
+    A hit is a place with one of the template's bigrams. A passage that starts from `earliest` to `first_hit` has
+    enough hits once it includes `last_hit`, and may be `longest` bigrams long. No start lies in two stretches.
+    """
+    hits, at = F.col("hits"), F.col("at")
+    needed = _least_shared(F.col("template_size"), percent)
+    gathered = (
+        _placed_bigrams(texts)
+        .join(wanted, "bigram")
+        .groupBy("digest", "template", "template_size", "template_length")
+        .agg(F.sort_array(F.collect_set("place")).alias("hits"), F.bool_or("is_anchor").alias("is_anchored"))
+        .where(F.col("is_anchored") & (F.size(hits) >= needed))
+    )
+    bounded = (
+        gathered.select("*", F.posexplode(hits).alias("at", "first_hit"))
+        .withColumn("last_hit", F.get(hits, at + needed - 1))
+        .withColumn("longest", F.floor(F.col("template_length").cast("long") * (200 - percent) / percent).cast("int"))
+        .where(F.col("last_hit") - F.col("first_hit") < F.col("longest"))
+        .withColumn("earliest", F.greatest(F.get(hits, at - 1), F.col("last_hit") - F.col("longest"), F.lit(-1)) + 1)
+    )
+    stretch = F.struct("template", "template_length", "longest", "earliest", "first_hit", "last_hit")
+    return bounded.groupBy("digest").agg(F.collect_list(stretch).alias("stretches"))
+
+
+def _windows_and_runs(texts: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """The candidates among windows of a template's length and runs of lines and sentences."""
+
+    def first_word_marked(part: Column) -> Column:
+        return F.transform(normal_words(part), lambda _, at: at == 0)
+
+    marks = F.flatten(F.transform(F.split("text", "|".join(_BORDERS)), first_word_marked))
+    promising = attach(texts, _stretches(texts, wanted, percent), ["digest"])
+    split = with_columns_once(promising, words=normal_words(F.col("text")), borders=F.array_append(marks, True))
+    ordered = with_columns_once(split, in_order=_bigrams_in_order(F.col("words")))
+
+    start, length, window = F.col("start"), F.col("length"), F.col("template_length")
+    shortest = F.col("last_hit") - start + 1
+    lengths = F.when(F.get("borders", start), F.sequence(shortest, "longest")).when(window >= shortest, F.array(window))
+    return (
+        ordered.select("digest", "in_order", "borders", F.inline("stretches"))
+        .withColumn("start", F.explode(F.sequence("earliest", "first_hit")))
+        .withColumn("length", F.explode(lengths))
+        .where((start + length <= F.size("in_order")) & ((length == window) | F.get("borders", start + length + 1)))
+        .select("digest", F.array_distinct(F.slice("in_order", start + 1, length)).alias("bigrams"), "template")
+    )

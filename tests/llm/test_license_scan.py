@@ -12,18 +12,34 @@ from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 from tests.samples import frame, stored_rows
 
 
+def words_of(text):
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
+
+
 def bigrams(text):
-    return set(itertools.pairwise(regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())))
+    return set(itertools.pairwise(words_of(text)))
+
+
+def windows_and_runs(text, length, percent):
+    in_order = list(itertools.pairwise(words_of(text)))
+    borders = {0, *itertools.accumulate(len(words_of(part)) for part in regex.split(r"\n|[.!?]\s", text))}
+    for start in range(len(in_order) - length + 1):
+        yield set(in_order[start : start + length])
+    for start, end in itertools.combinations(sorted(borders), 2):
+        if (end - 1 - start) * percent <= length * (200 - percent):
+            yield set(in_order[start : end - 1])
 
 
 def compared_with_all_templates(rows, percent=80):
-    templates = [(name, bigrams(text)) for name, text in template_texts()]
+    templates = [(name, bigrams(text), len(words_of(text)) - 1) for name, text in template_texts()]
     for doc_id, text in rows:
         parts = (regex.split(border, text) for border in (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s"))
+        whole, single = bigrams(text), list(map(bigrams, {text}.union(*parts)))
         scores = sorted(
             (-dice, name)
-            for passage in map(bigrams, {text}.union(*parts))
-            for name, template in templates
+            for name, template, length in templates
+            if 2 * len(whole & template) / (len(whole & template) + len(template)) >= percent / 100
+            for passage in itertools.chain(single, windows_and_runs(text, length, percent))
             if (dice := 2 * len(passage & template) / (len(passage) + len(template))) >= percent / 100
         )
         best = (scores[0][1], -scores[0][0]) if scores else (None, None)
@@ -41,6 +57,35 @@ def test_pruning_loses_no_match(spark, only_built_ins, percent):
         assert_same_rows(found, list(compared_with_all_templates(rows, percent)))
 
 
+def in_paragraphs(name):
+    return regex.sub(r"(?<=[.:])\n\s*", "\n\n", TEXTS[name])
+
+
+def test_a_licence_of_several_paragraphs_is_found_inside_a_long_document(spark):
+    cases = [
+        (name, text)
+        for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause")
+        for text in (
+            f"{prose(1, 300)}\n\n{in_paragraphs(name)}\n\n{prose(2, 300)}",
+            f"{textwrap.indent(in_paragraphs(name), '# ', bool)}\n{prose(3, 1000)}",
+            f"{prose(4, 300)} {in_paragraphs(name)} {prose(5, 50_000)}",
+            f"{prose(6, 300)} {in_paragraphs(name)}",
+        )
+    ]
+    found = scan_licenses(documents(spark, enumerate(text for _, text in cases)))
+    expected = [(number, name, 1.0) for number, (name, _) in enumerate(cases)]
+    assert_same_rows(found.select("doc_id", "license", "dice"), expected)
+
+
+def test_a_licence_with_a_paragraph_more_or_less_is_found_inside_a_long_document(spark):
+    mit, bsd = in_paragraphs("MIT").split("\n\n"), in_paragraphs("BSD-2-Clause").split("\n\n")
+    variants = [[mit[0], prose(3, 55), *mit[1:]], [bsd[0], *bsd[2:]], [*mit, prose(4, 20), *mit]]
+    rows = list(enumerate("\n\n".join([prose(1, 300), *variant, prose(2, 300)]) for variant in variants))
+    expected = list(compared_with_all_templates(rows))
+    assert [row[1] for row in expected] == ["MIT", "BSD-2-Clause", "MIT"]
+    assert_same_rows(scan_licenses(documents(spark, rows)), expected)
+
+
 def test_templates_beyond_the_broadcast_limit_give_the_same_matches(spark, monkeypatch, no_broadcasts):
     passes, one_pass = [], license_scan._candidates
     monkeypatch.setattr(license_scan, "_candidates", lambda *given: passes.append(given) or one_pass(*given))
