@@ -51,8 +51,9 @@ class Policy:
     """What is protected, and how strictly.
 
     `names` are protected beside the direct identifiers. An `alpha` of 1 removes only the terms that occur nowhere
-    without their entity, and larger values remove more. An association counts once `min_support` different texts
-    show it. `generalise` maps an array of terms to broader ones.
+    without their entity, and larger values remove more. An association counts in full once `min_support` different
+    texts show it. With fewer it is smoothed, as if one more text showed the term to be independent of the entity.
+    `generalise` maps an array of terms to broader ones.
     """
 
     names: Sequence[str] = ()
@@ -112,8 +113,10 @@ def _risky_terms(texts: DataFrame, policy: Policy) -> DataFrame:
         F.sum("copies").alias("with_both"), F.count("*").alias("support")
     )
 
-    share = F.col("with_both") / F.col("with_term")
-    risky = pairs.where((F.col("support") >= policy.min_support) & discloses(share)).select("entity", "term")
+    share, support = F.col("with_both") / F.col("with_term"), F.col("support")
+    smoothed = (support * share + F.exp(-information)) / (support + 1)
+    estimate = F.when(support >= policy.min_support, share).otherwise(smoothed)
+    risky = pairs.where(discloses(estimate)).select("entity", "term")
     found = attach(occurrences, risky, ["entity", "term"], "left_semi")
     return found.groupBy("digest").agg(F.collect_set("term").alias("terms"))
 

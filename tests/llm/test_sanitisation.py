@@ -137,6 +137,16 @@ def test_copies_of_one_text_are_no_evidence(spark):
     assert sanitised_texts(spark, texts) == ["rare word [EMAIL]"] * 9 + ["other"] * 30
 
 
+@pytest.mark.parametrize(
+    ("size", "once", "twice"), [(30, "Yarrow", "Zedton"), (300, "Yarrow", "zed*"), (3000, "yar*", "zed*")]
+)
+def test_entities_seen_once_or_twice_are_judged_by_a_smoothed_estimate(spark, size, once, twice):
+    texts = ["Yarrow a@example.org", "Zedton b@example.org", "Zedton so b@example.org"]
+    others = ["so yard zed"] * size
+    expected = [f"{once} [EMAIL]", f"{twice} [EMAIL]", f"{twice} so [EMAIL]"]
+    assert sanitised_texts(spark, texts + others) == expected + others
+
+
 def test_odd_rows(spark):
     long = prose(1, 800_000)
     cases = [
