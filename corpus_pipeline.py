@@ -1,4 +1,4 @@
-"""From raw documents to the layout of training sequences, in five stages of `callblotter.llm`.
+"""From raw documents to the packed tokens of training sequences, in five stages of `callblotter.llm`.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return rows of `documents`, with any extra columns unchanged, whatever their names. Every stage reads texts of any
@@ -55,11 +55,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place all tokens of every row in sequences of 4096, and return one row per piece.
+    """Place all tokens of every row in sequences of 4096, and return one row per piece, with its token `ids`.
 
     A null or empty text is the end token alone. Repeated rows and rows without an id are packed like any other.
     """
-    return pack_documents(docs, with_ids=False)
+    return pack_documents(docs)
 
 
 STAGES = [

@@ -1,7 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from callblotter.llm.packing import END_OF_DOCUMENT, assemble_sequences
+from callblotter.llm.tokens import tokenizer_definition
 from tests.comparison import assert_same_rows, records_of
 from tests.llm.corpus import SYLLABLES, prose, with_clashing_columns
 from tests.samples import frame
@@ -65,6 +68,18 @@ def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, kept):
         assert {(row["doc_id"], row["text"]) for row in records_of(result)} <= set(texts)
 
 
+def test_the_last_stage_holds_the_tokens_of_the_sequences(spark, tmp_path):
+    texts = [prose(1, 30), prose(2, 5000), ""]
+    docs = fill(spark, tmp_path, [(doc_id, text, "en") for doc_id, text in enumerate(texts)])
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    sequences = {row["sequence_id"]: row["ids"] for row in records_of(assemble_sequences(pieces))}
+    restored = [[] for _ in texts]
+    for piece in records_of(pieces.orderBy("start")):
+        restored[piece["doc_id"]] += sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+    tokenizer = Tokenizer.from_str(tokenizer_definition())
+    assert restored == [[*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT] for text in texts]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_nothing_usable_gives_empty_results(spark, tmp_path, rows):
     assert run_on(spark, tmp_path, rows) == [[]] * 5
