@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,9 +57,12 @@ class VersionedTable:
         """The number of the last write, or -1 before the first."""
         return max((part.last for part in self._parts()), default=-1)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with a row of `matching` in its columns."""
-        return self._fold(self._parts(), matching)
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The table's rows, or only those that agree with a row of `matching` in its columns.
+
+        `where` is a condition on the keys, which narrows the scan before anything is merged.
+        """
+        return self._fold(self._parts(), matching, where)
 
     def last_written(self) -> DataFrame:
         """The rows of the last `add` or `replace`."""
@@ -109,8 +112,10 @@ class VersionedTable:
                 current.append(part)
         return current
 
-    def _fold(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
+    def _fold(self, parts: list[_Part], matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         rows = self._scan([part.path for part in parts])
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
         return self.merge(rows).select(rows.columns) if self.merge and len(parts) > 1 else rows

@@ -49,7 +49,12 @@ def keep_current_calls(job: StreamJob, archive: DataFrame) -> DataFrame:
     if current.version < 0:
         unsent = {name: F.lit(None).cast(versions.schema[name].dataType) for name in SENDING_ORDER}
         current.replace(newest_versions(archive.select(*CALL_FIELDS).withColumns(unsent)))
-    job.for_each_batch(versions, lambda batch, _: current.add(newest_versions(batch)), current.last_written)
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch):
+            current.add(newest_versions(batch))
+
+    job.for_each_batch(versions, upsert, current.last_written)
     origin = F.when(F.col("msg_offset").isNull(), "archive").otherwise("topic")
     return current.read().select(*CALL_FIELDS, origin.alias("origin"))
 
@@ -59,7 +64,7 @@ def rows_of_calls(table: VersionedTable, calls: DataFrame) -> DataFrame:
     if table.version < 0:
         return table.read()
     is_near = near_values(calls, "crime_id", F.substring("crime_id", 1, _ZONE_DIGITS))
-    return table.read(matching=calls.select("crime_id").distinct()).where(is_near)
+    return table.read(matching=calls.select("crime_id").distinct(), where=is_near)
 
 
 def keep_amended_counts(job: StreamJob) -> DataFrame:
@@ -74,7 +79,7 @@ def keep_amended_counts(job: StreamJob) -> DataFrame:
     counts = job.table("output", f"call_day date, {CRIME_TYPE} string, disposition string, calls bigint", _net_calls)
 
     def move(batch: DataFrame, batch_id: int) -> None:
-        with cached(_last_sent(batch)) as arrived, cached(rows_of_calls(current, arrived)) as before:
+        with cached(batch), cached(_last_sent(batch)) as arrived, cached(rows_of_calls(current, arrived)) as before:
             after = _last_sent(before.unionByName(arrived))
             moves = after.withColumn("calls", F.lit(1)).unionByName(before.withColumn("calls", F.lit(-1)))
             counts.add(_net_calls(moves.where(all_present(*_COUNTED_BY))), batch_id)

@@ -1,9 +1,11 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from callblotter.operators import ranking
 from callblotter.operators.ranking import greatest_per_key, top_per_group
-from tests.comparison import assert_same_rows, final_plan
+from tests.comparison import assert_same_rows, final_plan, rows_of
 from tests.samples import frame
 
 
@@ -21,3 +23,30 @@ def test_the_greatest_row_wins_whole_with_null_lowest(spark):
         "key string, note string, version int",
     )
     assert_same_rows(greatest_per_key(rows, ["key"], ["version"]), [("a", None, 2), ("b", "y", None), (None, "n", 0)])
+
+
+def test_a_large_input_is_dealt_out_before_it_is_sorted(spark):
+    rows = spark.range(0, 300_000, numPartitions=1).selectExpr("id % 5000 AS key", "id AS version")
+    winners = greatest_per_key(rows, ["key"], ["version"])
+    assert_same_rows(winners, [(key, 295_000 + key) for key in range(5000)])
+    assert "Sort" not in final_plan(winners).partition("Exchange")[2]
+
+
+@pytest.mark.parametrize(
+    "key, version",
+    [("id % 5000", "id"), ("IF(id % 2 = 0, NULL, id)", "id"), ("IF(id % 2 = 0, 0, id)", "id % 2")],
+    ids=["even keys", "a frequent null key", "copies of one row"],
+)
+def test_no_task_sorts_much_more_than_its_share(spark, monkeypatch, key, version):
+    rows = spark.range(0, 20_000, numPartitions=20).selectExpr(f"{key} AS key", f"{version} AS version")
+    greatest, task_sizes = ranking._greatest, []
+
+    def note_task_sizes(dealt, *arguments):
+        task_sizes.extend(size for _, size in rows_of(dealt.groupBy(F.spark_partition_id()).count()))
+        return greatest(dealt, *arguments)
+
+    monkeypatch.setattr(ranking, "ROWS_PER_SORT", 1000)
+    monkeypatch.setattr(ranking, "_greatest", note_task_sizes)
+    assert_same_rows(greatest_per_key(rows, ["key"], ["version"]), rows_of(rows.groupBy("key").max("version")))
+    assert sum(task_sizes) == 20_000
+    assert max(task_sizes) < 3000
