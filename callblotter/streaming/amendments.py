@@ -16,6 +16,7 @@ from callblotter.operators.ordered import in_blocks, same_as_previous, steps_whe
 from callblotter.operators.ranking import greatest_per_key
 from callblotter.plans.evaluation import cached
 from callblotter.plans.pruning import near_values
+from callblotter.plans.sizing import rows_in_files
 from callblotter.schemas import CALL_FIELDS, COUNTED_FIELDS, CRIME_TYPE
 from callblotter.sources.topics import SENDING_ORDER
 from callblotter.sources.versioned import VersionedTable
@@ -34,9 +35,10 @@ _ZONE_DIGITS = 5
 _last_sent = partial(greatest_per_key, keys=["crime_id"], order=SENDING_ORDER)
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
+def newest_versions(versions: DataFrame, total_if_even: int | None = None) -> DataFrame:
     """The last sent version of each call. Archive rows have no stamp, so any message beats them."""
-    return greatest_per_key(versions.where(is_filled("crime_id")), ["crime_id"], [*SENDING_ORDER, "report_date"])
+    identified = versions.where(is_filled("crime_id"))
+    return greatest_per_key(identified, ["crime_id"], [*SENDING_ORDER, "report_date"], total_if_even)
 
 
 def keep_current_calls(job: StreamJob, archive: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def keep_current_calls(job: StreamJob, archive: DataFrame) -> DataFrame:
     The winner depends on the rows alone, so neither the order of batches nor a repeated one matters.
     """
     versions = decode_calls(job.messages()).select(*CALL_FIELDS, *SENDING_ORDER)
-    current = job.table("output", versions.schema, newest_versions)
+    current = job.table("output", versions.schema, _merge_writes)
     if current.version < 0:
         unsent = {name: F.lit(None).cast(versions.schema[name].dataType) for name in SENDING_ORDER}
         current.replace(newest_versions(archive.select(*CALL_FIELDS).withColumns(unsent)))
@@ -137,6 +139,11 @@ def record_outcome_changes(job: StreamJob) -> DataFrame:
     return changes.read().where(~F.col("old_disposition").eqNullSafe(F.col("new_disposition"))).drop("revision")
 
 
+def _merge_writes(stored: DataFrame) -> DataFrame:
+    """Each write holds a call only once, so none is frequent, and the files' row counts suffice to size the merge."""
+    return newest_versions(stored, total_if_even=rows_in_files(stored))
+
+
 def _around_stragglers(history: VersionedTable, messages: DataFrame, last: DataFrame) -> DataFrame:
     """The history of each call that has a straggler among `messages`, from the message before its earliest on."""
     sent = F.struct(*SENDING_ORDER)

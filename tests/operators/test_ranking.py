@@ -50,3 +50,34 @@ def test_no_task_sorts_much_more_than_its_share(spark, monkeypatch, key, version
     assert_same_rows(greatest_per_key(rows, ["key"], ["version"]), rows_of(rows.groupBy("key").max("version")))
     assert sum(task_sizes) == 20_000
     assert max(task_sizes) < 3000
+
+
+@pytest.mark.parametrize("known, passes", [({}, 1), ({"total_if_even": 600}, 0)], ids=["unknown size", "known size"])
+def test_sizing_reads_the_rows_at_most_once(spark, monkeypatch, known, passes):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def note_reading(_id):
+        rows_read.add(1)
+        return True
+
+    monkeypatch.setattr(ranking, "ROWS_PER_SORT", 50)
+    rows = spark.range(600).where(note_reading("id")).selectExpr("id % 200 AS key", "id")
+    winners = greatest_per_key(rows, ["key"], **known)
+    assert rows_read.value == passes * 600
+    assert_same_rows(winners, [(key, 400 + key) for key in range(200)])
+    assert winners.rdd.getNumPartitions() >= 12
+
+
+@pytest.mark.parametrize("key, is_spread", [("id", False), ("IF(id % 5 = 0, NULL, id)", True)])
+def test_a_frequent_key_is_found_among_more_tasks_than_buckets(spark, monkeypatch, key, is_spread):
+    monkeypatch.setattr(ranking, "ROWS_PER_SORT", 1000)
+    monkeypatch.setattr(ranking, "_BUCKETS", 6)
+    rows = spark.range(20_000).selectExpr(f"{key} AS key", "id")
+    winners = greatest_per_key(rows, ["key"])
+    assert_same_rows(winners, rows_of(rows.groupBy("key").max("id")))
+    assert ("Union" in final_plan(winners)) == is_spread
+
+
+def test_no_rows_have_no_winner(spark):
+    assert_same_rows(greatest_per_key(frame(spark, [], "key string, version int"), ["key"]), [])
