type_pairs_at_address: gather and count baskets in one shuffle

Symptom: The query wrote and read 198 MB of shuffle for 36 MB of calls.
Evidence: The calls went through four shuffles: to drop repeats, to count the baskets, to meet the frequent types, and to gather the baskets. The third was written although the join then ran as a broadcast.
Fix: After repeats are dropped, one shuffle gathers the baskets as lists of type ids, and they are counted from that. Rare types are still left out first, by a low estimate of the basket count that the exact count must confirm. The support threshold bounds the kept types, which are broadcast only if they measure small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 490 -> 432 s, shuffle 2.00 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1682 -> 1631 s, shuffle 11.97 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 423 -> 384 s, shuffle 1.69 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -8,11 +8,15 @@ from callblotter.functions.times import utc_day
 from callblotter.operators.codec import timed_calls
 from callblotter.operators.joins import attach
 from callblotter.operators.ranking import top_per_group
+from callblotter.plans.sizing import broadcast_if_small
 from callblotter.plans.workspace import checkpoint
 from callblotter.schemas import ARREST, CRIME_TYPE
 
 _PLACE_LEVELS = ("state", "city", "address_type")
 
+# An estimated count has a standard error of 5%, so this share of it is hardly ever above the true one.
+_SAFE_SHARE_OF_ESTIMATE = 0.8
+
 
 def busiest_addresses(calls: DataFrame, size: int) -> DataFrame:
     """Each city's `size` addresses with most calls, with their arrests and most frequent crime type."""
@@ -47,35 +51,63 @@ def types_seen_together(calls: DataFrame, min_baskets: int, one_in: int) -> Data
     """Pairs of crime types that share at least `min_baskets` baskets, and `one_in` so many of all baskets.
 
     A basket is the set of types at one address on one day. As in Apriori, a type that misses the
-    threshold on its own is removed first. That bounds a basket by `one_in` times the mean basket size,
-    however many spellings a busy address has. What follows a type in its basket is then counted as a
-    whole, so equal remainders are expanded once and a large basket is shared out among tasks.
+    threshold on its own is removed first. That bounds a basket by about `one_in` times the mean basket size,
+    however many spellings a busy address has. A low estimate of the number of baskets is enough for this, so
+    they are gathered and counted exactly in one shuffle; if it proves too high, they are gathered again.
+    What follows a type in its basket is then counted as a whole, so equal remainders are expanded once and
+    a large basket is shared out among tasks.
     """
+
+    def is_frequent(among: int) -> Column:
+        return (F.col("baskets") >= min_baskets) & (F.col("baskets") * one_in >= among)
+
     items = checkpoint(
         timed_calls(calls.where(is_filled("address")), CRIME_TYPE)
         .select("address", utc_day("event_time").alias("call_day"), F.col(CRIME_TYPE).alias("type"))
         .distinct()
     )
-    all_baskets = items.select("address", "call_day").distinct().count()
-    is_frequent = (F.col("baskets") >= min_baskets) & (F.col("baskets") * one_in >= all_baskets)
-    frequent = checkpoint(items.groupBy("type").agg(F.count("*").alias("baskets")).where(is_frequent))
+    assumed_baskets = _low_basket_estimate(items)
+    types, baskets = _gather_baskets(items, is_frequent(assumed_baskets))
+    all_baskets = baskets.count()
+    if all_baskets < assumed_baskets:
+        types, baskets = _gather_baskets(items, is_frequent(all_baskets))
     remainders = (
-        attach(items, frequent.select("type"), ["type"])
-        .groupBy("address", "call_day")
-        .agg(F.sort_array(F.collect_list("type")).alias("types"))
-        .select("types", F.posexplode(F.slice("types", 1, F.size("types") - 1)).alias("index", "type_a"))
-        .groupBy("type_a", F.slice("types", F.col("index") + 2, F.size("types")).alias("remainder"))
+        baskets.where(F.size("ids") > 1)
+        .select("ids", F.posexplode(F.slice("ids", 1, F.size("ids") - 1)).alias("index", "id_a"))
+        .groupBy("id_a", F.slice("ids", F.col("index") + 2, F.size("ids")).alias("remainder"))
         .count()
     )
-    pairs = (
-        remainders.select("type_a", F.explode("remainder").alias("type_b"), "count")
-        .groupBy("type_a", "type_b")
+    pairs = checkpoint(
+        remainders.select("id_a", F.explode("remainder").alias("id_b"), "count")
+        .groupBy("id_a", "id_b")
         .agg(F.sum("count").alias("baskets"))
-        .where(is_frequent)
+        .where(is_frequent(all_baskets))
     )
     for side in "ab":
-        pairs = attach(pairs, frequent.toDF(f"type_{side}", f"baskets_{side}"), [f"type_{side}"])
-    return pairs.withColumn("lift", F.col("baskets") / F.col("baskets_a") * all_baskets / F.col("baskets_b"))
+        pairs = attach(pairs, types.toDF(f"type_{side}", f"baskets_{side}", f"id_{side}"), [f"id_{side}"])
+    lift = F.col("baskets") / F.col("baskets_a") * all_baskets / F.col("baskets_b")
+    return pairs.select("type_a", "type_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def _low_basket_estimate(items: DataFrame) -> int:
+    estimate = items.agg(F.approx_count_distinct(F.xxhash64("address", "call_day"))).first()[0]
+    return int(estimate * _SAFE_SHARE_OF_ESTIMATE)
+
+
+def _gather_baskets(items: DataFrame, is_kept: Column) -> tuple[DataFrame, DataFrame]:
+    """The kept types, each with an `id` that rises with its name, and the sorted `ids` of every basket.
+
+    A basket without a kept type stays, as an empty one. The threshold rises with the data and so bounds the
+    number of kept types, which lets them be broadcast.
+    """
+    kept = items.groupBy("type").agg(F.count("*").alias("baskets")).where(is_kept)
+    types = broadcast_if_small(checkpoint(kept.orderBy("type").withColumn("id", F.monotonically_increasing_id())))
+    baskets = (
+        attach(items, types.select("type", "id"), ["type"], "left")
+        .groupBy("address", "call_day")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    )
+    return types, checkpoint(baskets.select("ids"))
 
 
 def _tallies() -> list[Column]:

@@ -22,6 +22,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Have joins broadcast `rows` if their measured size is within the limit; else leave the choice to Spark."""
+    return F.broadcast(rows) if measured_bytes(rows) <= BROADCAST_LIMIT_BYTES else rows
+
+
 def rows_in_files(stored: DataFrame) -> int:
     """How many rows the Parquet files behind `stored` hold, as their footers say. Nothing is scanned."""
     jvm, settings = stored.sparkSession._jvm, stored.sparkSession._jsparkSession.sessionState().newHadoopConf()

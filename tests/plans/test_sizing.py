@@ -1,4 +1,4 @@
-from callblotter.plans.sizing import rows_in_files
+from callblotter.plans.sizing import broadcast_if_small, rows_in_files
 
 
 def test_stored_rows_are_added_up_over_all_files_whatever_their_paths(spark, tmp_path):
@@ -6,3 +6,8 @@ def test_stored_rows_are_added_up_over_all_files_whatever_their_paths(spark, tmp
     for path, size in sizes.items():
         spark.range(0, size, numPartitions=3).write.parquet(path)
     assert rows_in_files(spark.read.parquet(*sizes)) == 75
+
+
+def test_a_table_beyond_the_limit_is_not_marked_for_broadcasting(spark):
+    rows = spark.range(2_000_000)
+    assert broadcast_if_small(rows) is rows
