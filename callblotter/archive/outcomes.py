callback_rates: copy only the calls at the start of a slot

Symptom: The query wrote and read 252 MB of shuffle for 36 MB of calls.
Evidence: Every call was sent to its own one-day slot and to the slot before, so the window's shuffle carried 3,932,420 rows and 170 MB for 2 million calls.
Fix: A slot now lasts four periods, and only the calls of its first period go to the slot before as well. Rows carry their time once. Equal calls are still tallied first, so a flood of them cannot land in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 400 -> 324 s, shuffle 2.65 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 269 MB; at 6 GB of input CPU 1507 -> 1210 s, shuffle 15.95 -> 11.12 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 418 -> 355 s, shuffle 2.49 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,6 +9,9 @@ from callblotter.operators.codec import timed_calls
 from callblotter.operators.joins import attach
 from callblotter.schemas import CRIME_TYPE
 
+# One call in this many is shuffled twice. Longer slots would save little more, and split a busy address less finely.
+_PERIODS_PER_SLOT = 4
+
 
 def outcome_shares(calls: DataFrame, codes: DataFrame) -> DataFrame:
     """Each outcome's `share` within a crime type, and its `lift` over the outcome's share of all calls."""
@@ -28,18 +31,21 @@ def outcome_shares(calls: DataFrame, codes: DataFrame) -> DataFrame:
 def callbacks(calls: DataFrame, within_seconds: int) -> DataFrame:
     """Per outcome: how often, and how soon, the same type of call comes again from the same address.
 
-    Time is cut into slots as long as the period, and each call is also shown to the slot before its own.
-    A busy address is thus searched slot by slot, side by side.
+    Time is cut into slots of a few periods, and the calls of a slot's first period are also shown to the slot
+    before. A busy address is thus searched slot by slot, side by side. Equal calls are tallied first, so a
+    flood of them never reaches one task.
     """
+    period = slot_number(F.timestamp_micros("moment"), within_seconds)
+    own_slot = F.floor(period / _PERIODS_PER_SLOT)
+    slot_of_period_before = F.floor((period - 1) / _PERIODS_PER_SLOT)
     moments = (
         timed_calls(calls.where(is_filled("address")), CRIME_TYPE)
-        .groupBy("address", CRIME_TYPE, "event_time", "disposition")
+        .groupBy("disposition", CRIME_TYPE, "address", F.unix_micros("event_time").alias("moment"))
         .count()
-        .withColumn("slots_back", F.explode(F.lit([0, 1])))
-        .withColumn("moment", F.unix_micros("event_time"))
+        .withColumn("slot", F.explode(F.sequence(slot_of_period_before, own_slot)))
     )
     later_calls = (
-        Window.partitionBy("address", CRIME_TYPE, slot_number("event_time", within_seconds) - F.col("slots_back"))
+        Window.partitionBy("address", CRIME_TYPE, "slot")
         .orderBy(F.desc("moment"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
@@ -47,7 +53,7 @@ def callbacks(calls: DataFrame, within_seconds: int) -> DataFrame:
     called_back = F.when(F.col("wait") <= within_seconds, F.col("count")).otherwise(0)
     return (
         moments.withColumn("wait", wait)
-        .where(F.col("slots_back") == 0)
+        .where(F.col("slot") == own_slot)
         .groupBy("disposition")
         .agg(
             F.sum("count").alias("calls"),
